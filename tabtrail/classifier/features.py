@@ -1,12 +1,10 @@
 """What a site's classifier learns from: labelled titles as TF-IDF vectors and 0/1 targets."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabtrail.functions.labels import label_set
-from tabtrail.functions.text import all_matches
+from tabtrail.functions.text import title_terms
 from tabtrail.operators.joins import lookup_join
 from tabtrail.operators.layout import spread
 from tabtrail.operators.ordering import numbered
@@ -38,21 +36,11 @@ def distinct_titles(rows: DataFrame) -> DataFrame:
     return counted.select("*", title_key())
 
 
-def tokens(title: Column) -> Column:
-    """The lower-cased runs of two or more letters, numbers or underscores."""
-    return all_matches(F.lower(title), r"([\p{L}\p{N}_]{2,}+)")
-
-
 def term_frequencies(titles: DataFrame) -> DataFrame:
-    """How often each word and each pair of neighbouring words occurs in each distinct title."""
-    following = F.slice("tokens", 2, F.size("tokens")).alias("following")
-    word_and_pair = F.array("tokens", F.concat("tokens", F.lit(" "), "following"))
+    """How often each term occurs in each distinct title."""
     return (
         spread(titles, *TITLE)
-        .withColumn("tokens", tokens(F.col("title")))
-        .select(*TITLE, "rows", F.inline(F.arrays_zip("tokens", following)))
-        .select(*TITLE, "rows", F.explode(word_and_pair).alias("term"))
-        .where(F.isnotnull("term"))
+        .select(*TITLE, "rows", F.explode(title_terms(F.col("title"))).alias("term"))
         .groupBy(*TITLE, "rows", "term")
         .agg(F.count("*").alias("frequency"))
     )
@@ -63,12 +51,10 @@ def learn_vocabulary(titles: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame
     counts = stage(
         term_frequencies(titles)
         .groupBy("domain", "term")
-        .agg(
-            F.sum(F.col("frequency") * F.col("rows")).alias("term_count"),
-            F.sum("rows").alias("doc_count"),
-        )
+        .agg(F.expr("sum(frequency * rows) AS term_count"), F.sum("rows").alias("doc_count"))
     ).withColumn("rarity", -F.col("term_count"))
-    kept = numbered(counts, ["domain"], ["rarity", "term"], "rank").where(F.col("rank") <= max_terms)
+    ranked = numbered(counts, ["domain"], ["rarity", "term"], "rank")
+    kept = ranked.where(F.col("rank") <= max_terms)
     sizes = titles.groupBy("domain").agg(F.sum("rows").alias("site_rows"))
     return lookup_join(kept, sizes, ["domain"], "inner").selectExpr(
         "domain",
@@ -80,22 +66,12 @@ def learn_vocabulary(titles: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame
     )
 
 
-def title_vectors(titles: DataFrame, vocabulary: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """The unit-length TF-IDF ``vector`` of each distinct title that has a vocabulary term.
-
-    A vector lists, for each such term, the vocabulary's ``carry`` columns and the ``weight``.
-    It can't be longer than the vocabulary.
-    """
+def term_weights(titles: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """One row per distinct title and vocabulary term in it, with its unit-length ``weight``."""
     known = lookup_join(term_frequencies(titles), vocabulary, ["domain", "term"], "inner")
-    raw = F.col("frequency") * F.col("idf")
-    unscaled = known.groupBy(TITLE).agg(
-        F.collect_list(F.struct(*carry, raw.alias("weight"))).alias("vector"),
-        F.sqrt(F.sum(raw * raw)).alias("length"),
-    )
-    scaled = F.transform(
-        "vector", lambda term: term.withField("weight", term["weight"] / F.col("length"))
-    )
-    return unscaled.select(*TITLE, scaled.alias("vector"))
+    product = F.col("frequency") * F.col("idf")
+    length = F.sqrt(F.sum(product * product).over(Window.partitionBy("title_key", "domain")))
+    return known.select(*TITLE, "term", "term_index", (product / length).alias("weight"))
 
 
 def site_labels(training: DataFrame) -> DataFrame:
@@ -127,5 +103,5 @@ def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's training titles as sparse unit vectors, one row per title and term."""
     titles = distinct_titles(training_rows(read_table(spark, data_dir, "url_topics")))
-    vectors = title_vectors(titles, learn_vocabulary(titles), carry=["term"])
-    return vectors.join(titles, TITLE).select("domain", "title", F.inline_outer("vector"))
+    weights = term_weights(titles, learn_vocabulary(titles))
+    return weights.join(titles, ["title_key", "domain"]).select("domain", "title", "term", "weight")

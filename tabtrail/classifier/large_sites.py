@@ -1,67 +1,94 @@
-"""Logistic regression across the cluster, for sites whose titles don't fit in one task."""
+"""Training across the cluster, for sites whose titles don't fit in one task."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabtrail.classifier import features
 from tabtrail.classifier.solver import MAX_ITERATIONS
-from tabtrail.sources.scratch import new_folder
-
-FITS = "domain string, label string, intercept double, objective double, weights array<double>"
+from tabtrail.operators.joins import lookup_join
+from tabtrail.schemas import TABLES
+from tabtrail.sources.scratch import new_folder, stage
 
 _CONCURRENT_FITS = 8
 _TOLERANCE = 1e-12
 
 
-def fit_large_sites(examples: DataFrame, targets: DataFrame) -> DataFrame:
-    """Fit each ``label`` in ``targets`` with Spark ML, one site after another.
+def train_large_sites(training: DataFrame, max_terms: int) -> DataFrame:
+    """The classifier rows of a few large sites, fitted with Spark ML one site after another.
 
-    ``targets`` also gives the site's number of ``terms`` and ``training_rows``. Examples are
-    first laid out by site, so that each site reads only its own.
+    The rows are first laid out by site, so that each site reads only its own.
     """
-    spark = examples.sparkSession
+    spark = training.sparkSession
     folder = new_folder(spark, "large-sites")
-    site_key = F.md5("domain").alias("site")
-    examples.select("*", site_key).write.partitionBy("site").parquet(f"{folder}/examples")
-    sites = targets.groupBy("domain", site_key, "terms", "training_rows").agg(
-        F.collect_list("label").alias("labels")
+    keyed = training.withColumn("site", F.md5("domain"))
+    keyed.write.partitionBy("site").parquet(f"{folder}/rows")
+    for domain, site, size in keyed.groupBy("domain", "site").count().toLocalIterator():
+        own = spark.read.schema(training.schema).parquet(f"{folder}/rows/site={site}")
+        rows = [
+            {"domain": domain, "training_rows": size, **row}
+            for row in _train_site(own, size, max_terms)
+        ]
+        classifier = spark.createDataFrame(rows, TABLES["classifiers"])
+        classifier.write.mode("append").parquet(f"{folder}/classifiers")
+    return spark.read.schema(TABLES["classifiers"]).parquet(f"{folder}/classifiers")
+
+
+def _train_site(training: DataFrame, size: int, max_terms: int) -> list[dict]:
+    titles = features.distinct_titles(training)
+    vocabulary = stage(features.learn_vocabulary(titles, max_terms))
+    terms = vocabulary.orderBy("term_index").take(max_terms)
+    vectors = (
+        features.term_weights(titles, vocabulary)
+        .groupBy(features.TITLE)
+        .agg(F.sort_array(F.collect_list(F.struct("term_index", "weight"))).alias("cells"))
     )
-    for site in sites.toLocalIterator():
-        own = spark.read.schema(examples.schema).parquet(f"{folder}/examples/site={site.site}")
-        own = own.withColumn("features", _sparse_vector(site.terms)).persist()
-        try:
-            with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-                running = [pool.submit(_fit, own, name, site.training_rows) for name in site.labels]
-                fits = [(site.domain, *fit.result()) for fit in running]
-        finally:
-            own.unpersist()
-        spark.createDataFrame(fits, FITS).write.mode("append").parquet(f"{folder}/fits")
-    return spark.read.schema(FITS).parquet(f"{folder}/fits")
+    examples = training.groupBy("domain", features.title_key(), "topics").count()
+    examples = lookup_join(examples, vectors, features.TITLE, "left").select(
+        "topics", "count", _ml_vector(F.coalesce("cells", F.array()), len(terms)).alias("features")
+    )
+    labels = features.site_labels(training).toLocalIterator()
+    try:
+        with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+            rows = list(pool.map(partial(_fit_label, examples.persist(), size), labels))
+    finally:
+        examples.unpersist()
+    rows.append({"vocabulary": [each.term for each in terms], "idf": [each.idf for each in terms]})
+    return [{**row, "terms": len(terms)} for row in rows]
 
 
-def _fit(
-    examples: DataFrame, label: str, training_rows: int
-) -> tuple[str, float, float, list[float]]:
-    positives = F.zeroifnull(F.map_from_arrays("labels", "positives")[label])
-    outcomes = F.posexplode(F.array(F.col("rows") - positives, positives)).alias("label", "weight")
+def _fit_label(examples: DataFrame, size: int, target: Row) -> dict:
+    row = {"label": target.label, "positive_rows": target.positive_rows}
+    if target.positive_rows == size:
+        return row
     # Spark averages the loss over the rows, so the penalty is divided by their number too.
     model = LogisticRegression(
-        regParam=1 / training_rows,
+        regParam=1 / size,
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=_TOLERANCE,
-        weightCol="weight",
-    ).fit(examples.select("features", outcomes).where("weight > 0"))
-    objective = model.summary.objectiveHistory[-1] * training_rows
-    return label, model.intercept, objective, model.coefficients.toArray().tolist()
+        weightCol="count",
+    ).fit(examples.withColumn("label", F.array_contains("topics", target.label).cast("double")))
+    return {
+        **row,
+        "weights": model.coefficients.toArray().tolist(),
+        "intercept": model.intercept,
+        "objective": model.summary.objectiveHistory[-1] * size,
+    }
 
 
-def _sparse_vector(terms: int) -> Column:
-    """An ML vector by way of its JSON form, the only constructor that needs no Python."""
-    parts = F.struct(F.lit(0).alias("type"), F.lit(max(terms, 1)).alias("size"), "indices", "values")
+def _ml_vector(cells: Column, width: int) -> Column:
+    """A sparse ML vector by way of its JSON form, the only constructor that needs no Python."""
+    parts = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(max(width, 1)).alias("size"),
+        cells["term_index"].alias("indices"),
+        cells["weight"].alias("values"),
+    )
     wrapped = F.to_json(F.struct(parts.alias("vector")))
     return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]

@@ -2,44 +2,55 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tabtrail.classifier import features
-from tabtrail.classifier.training import Classifiers, load_or_train, train
+from tabtrail.classifier.tasks import predict_share
+from tabtrail.classifier.training import load_or_train, train
 from tabtrail.functions.labels import NONE
+from tabtrail.functions.text import null_to_empty, title_terms
 from tabtrail.operators.joins import lookup_join
+from tabtrail.operators.layout import ship_code_with_tasks, spread
 from tabtrail.sources.scratch import stage
 from tabtrail.sources.warehouse import Sandbox, read_table
 from tabtrail.topics.batches import pending_urls
 
+PAGES_PER_SHARE = 20_000
+
+_TOPICS = StructField("topics", ArrayType(StringType()))
+
 # A quarter of the URLs are held out: those whose MD5 starts with one of these digits.
 _HELD_OUT = r"\A[0-3]"
 
 
-def with_predicted_topics(pages: DataFrame, classifiers: Classifiers) -> DataFrame:
-    """Add ``topics`` to the pages of the sites that have a classifier; other pages are left out.
+def with_predicted_topics(
+    pages: DataFrame, classifiers: DataFrame, pages_per_share: int = PAGES_PER_SHARE
+) -> DataFrame:
+    """Add ``topics`` to distinct pages, leaving out those of sites without a classifier.
 
-    A page gets every label that scores above zero, which may be none. A page without a title
-    gets ``None``. Each distinct title is scored once, by joining its terms to their weights.
+    A page gets every label that scores above zero, which may be none; without a title it gets
+    ``None``. A site's pages are cut into shares of bounded size that each meet a copy of its
+    classifier, so pages are shuffled once and their terms never are.
     """
-    titles = features.distinct_titles(pages.where(F.col("title") != ""))
-    terms = classifiers.terms.select("domain", "term", "idf", "weights")
-    vectors = features.title_vectors(titles, terms, carry=["weights"])
-    evidence = vectors.select(*features.TITLE, _weighted_sum(F.col("vector")).alias("evidence"))
-
-    label = F.struct("label_index", "label", "intercept", "always_on")
-    per_site = classifiers.labels.groupBy("domain").agg(
-        F.sort_array(F.collect_list(label)).alias("site_labels")
+    ship_code_with_tasks()
+    shares = pages.groupBy("domain").agg(F.ceil(F.count("*") / pages_per_share).alias("shares"))
+    dealt = lookup_join(pages, shares, ["domain"], "inner").withColumn(
+        "share", F.pmod(F.xxhash64(*pages.columns), "shares")
     )
-    keyed = pages.select("*", features.title_key())
-    scored = lookup_join(keyed, evidence, features.TITLE, "left")
-    chosen = F.filter(
-        "site_labels",
-        lambda each, index: each["always_on"]
-        | (each["intercept"] + F.zeroifnull(F.get("evidence", index)) > 0),
+    copied = classifiers.join(shares, "domain").withColumn(
+        "share", F.explode(F.expr("sequence(0, shares - 1)"))
     )
-    topics = F.when(F.col("title") != "", chosen["label"]).otherwise(F.lit([NONE]))
-    return lookup_join(scored, per_site, ["domain"], "inner").select(
-        *pages.columns, topics.alias("topics")
+    task = ["domain", "share"]
+    terms = title_terms(null_to_empty(F.col("title"))).alias("terms")
+    scored = (
+        spread(dealt, *task)
+        .select(*pages.columns, "share", terms)
+        .groupBy(task)
+        .cogroup(spread(copied, *task).groupBy(task))
+        .applyInArrow(predict_share, StructType([*pages.schema, _TOPICS]))
+    )
+    return scored.withColumn(
+        "topics", F.when(F.col("title") != "", F.col("topics")).otherwise(F.lit([NONE]))
     )
 
 
@@ -51,7 +62,8 @@ def holdout_quality(labels: DataFrame) -> DataFrame:
     is_held_out = F.coalesce(F.md5("url").rlike(_HELD_OUT), F.lit(False))
     rows = features.training_rows(labels)
     classifiers = train(rows.where(~is_held_out))
-    tests = rows.where(is_held_out).groupBy("domain", "title", F.col("topics").alias("given")).count()
+    held_out = rows.where(is_held_out).withColumnRenamed("topics", "given")
+    tests = held_out.groupBy("domain", "title", "given").count()
     outcomes = stage(with_predicted_topics(tests, classifiers).drop("title"))
 
     def rows_where(condition: Column) -> Column:
@@ -74,9 +86,8 @@ def holdout_quality(labels: DataFrame) -> DataFrame:
         .join(per_site, "domain")
         .join(per_label, ["domain", "label"], "left")
         .fillna(0)
-        .withColumns(
-            {"precision": F.try_divide("hits", "predicted"), "recall": F.try_divide("hits", "actual")}
-        )
+        .withColumn("precision", F.try_divide("hits", "predicted"))
+        .withColumn("recall", F.try_divide("hits", "actual"))
     )
 
 
@@ -87,7 +98,7 @@ def predict_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     pending = pending_urls(
         warehouse.read("raw_history"),
         warehouse.read_or_empty("url_topics"),
-        classifiers.labels.select("domain").distinct(),
+        classifiers.where(F.isnull("label")),
     )
     return with_predicted_topics(stage(pending.drop("first_id")), classifiers)
 
@@ -95,15 +106,3 @@ def predict_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_holdout_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each site's classifier reproduces labels that it wasn't trained on."""
     return holdout_quality(read_table(spark, data_dir, "url_topics"))
-
-
-def _weighted_sum(vector: Column) -> Column:
-    """Per label, the sum over a title's terms of their weight in the title times the label's."""
-    zeros = F.array_repeat(F.lit(0.0), F.size(vector[0]["weights"]))
-    return F.aggregate(
-        vector,
-        zeros,
-        lambda sums, term: F.zip_with(
-            sums, term["weights"], lambda total, weight: total + weight * term["weight"]
-        ),
-    )

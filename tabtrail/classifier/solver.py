@@ -1,103 +1,62 @@
-"""Logistic regression inside one task, for the many sites whose titles fit in memory.
+"""Logistic regression on the sparse vectors that one task holds.
 
 The objective is half the squared length of the weights plus the summed log loss, with an
 unpenalized intercept. It is minimized by Newton steps, each solved by conjugate gradients.
 """
 
-from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 MAX_ITERATIONS = 1_000
 
 _GRADIENT_TOLERANCE = 1e-6
 _LEAST_STEP = 1e-9
 
-_FITS = pa.schema(
-    [
-        ("domain", pa.string()),
-        ("label", pa.string()),
-        ("intercept", pa.float64()),
-        ("objective", pa.float64()),
-        ("weights", pa.list_(pa.float64())),
-    ]
-)
 
+class Vectors(NamedTuple):
+    """A sparse matrix by its cells. It acts as if it had a last column of ones: the intercept's."""
 
-class _Design:
-    """A sparse matrix of title vectors, with a last column of ones for the intercept."""
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+    height: int
+    width: int
 
-    def __init__(self, examples: pa.Table):
-        indices = examples["indices"].combine_chunks()
-        self.row = pc.list_parent_indices(indices).to_numpy()
-        self.column = indices.flatten().to_numpy().astype(np.int64)
-        self.value = examples["values"].combine_chunks().flatten().to_numpy()
-        self.height = examples.num_rows
-        self.terms = int(self.column.max(initial=-1)) + 1
+    def times(self, point: np.ndarray) -> np.ndarray:
+        """Each row's score under weights that are followed by an intercept."""
+        return np.bincount(self.row, self.value * point[self.column], self.height) + point[-1]
 
-    def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, self.value * vector[self.column], self.height) + vector[-1]
+    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
+        """The sum of the rows, each scaled by its number in ``per_row``."""
+        per_column = np.bincount(self.column, self.value * per_row[self.row], self.width)
+        return np.append(per_column, per_row.sum())
 
-    def transposed_times(self, vector: np.ndarray) -> np.ndarray:
-        per_term = np.bincount(self.column, self.value * vector[self.row], self.terms)
-        return np.append(per_term, vector.sum())
 
+def fit_logistic(
+    vectors: Vectors, copies: np.ndarray, is_positive: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The best weights followed by the intercept, and the objective that they reach.
 
-def fit_labels(examples: pa.Table) -> pa.Table:
-    """Fit each label that some, but not all, of one site's training rows have.
-
-    An example is a distinct title: its vector as ``indices`` and ``values``, its number of
-    ``rows``, and for each of its ``labels`` how many of those rows are ``positives``.
+    Each row counts ``copies`` times. Both outcomes must occur.
     """
-    examples = examples.sort_by("title_key")
-    design = _Design(examples)
-    rows = examples["rows"].to_numpy().astype(float)
-    label_lists = examples["labels"].combine_chunks()
-    example_of = pc.list_parent_indices(label_lists).to_numpy()
-    labels = label_lists.flatten().dictionary_encode()
-    counts = examples["positives"].combine_chunks().flatten().to_numpy()
-
-    fits = []
-    for code, label in enumerate(labels.dictionary.to_pylist()):
-        has_label = labels.indices.to_numpy() == code
-        positives = np.bincount(example_of[has_label], counts[has_label], len(rows))
-        if positives.sum() < rows.sum():
-            solution, objective = _minimize(design, positives, rows - positives)
-            fits.append(
-                {
-                    "domain": examples["domain"][0].as_py(),
-                    "label": label,
-                    "intercept": solution[-1],
-                    "objective": objective,
-                    "weights": solution[:-1],
-                }
-            )
-    return pa.Table.from_pylist(fits, _FITS)
-
-
-def _minimize(
-    design: _Design, positives: np.ndarray, negatives: np.ndarray
-) -> tuple[np.ndarray, float]:
-    penalized = np.append(np.ones(design.terms), 0.0)
-    rows = positives + negatives
+    penalized = np.append(np.ones(vectors.width), 0.0)
 
     def objective(point: np.ndarray, scores: np.ndarray) -> float:
-        loss = rows * np.logaddexp(0, scores) - positives * scores
-        return float(0.5 * _dot(point, penalized * point) + loss.sum())
+        losses = np.logaddexp(0, np.where(is_positive, -scores, scores))
+        return float(_dot(point, penalized * point) / 2 + _dot(copies, losses))
 
-    point = np.append(np.zeros(design.terms), np.log(positives.sum() / negatives.sum()))
-    scores = design.times(point)
+    odds = copies[is_positive].sum() / copies[~is_positive].sum()
+    point = np.append(np.zeros(vectors.width), np.log(odds))
+    scores = vectors.times(point)
     reached = objective(point, scores)
     for _ in range(MAX_ITERATIONS):
         chance = 0.5 + 0.5 * np.tanh(scores / 2)
-        gradient = penalized * point + design.transposed_times(rows * chance - positives)
+        gradient = penalized * point + vectors.transposed_times(copies * (chance - is_positive))
         if np.abs(gradient).max() < _GRADIENT_TOLERANCE:
             break
-        hessian = _hessian(design, penalized, rows * chance * (1 - chance))
-        direction = _conjugate_gradients(hessian, -gradient)
-        score_change, slope, step = design.times(direction), _dot(gradient, direction), 1.0
+        direction = _newton_step(vectors, penalized, copies * chance * (1 - chance), gradient)
+        score_change, slope, step = vectors.times(direction), _dot(gradient, direction), 1.0
         while step > _LEAST_STEP:
             trial = objective(point + step * direction, scores + step * score_change)
             if trial < reached + 1e-4 * step * slope:
@@ -109,27 +68,22 @@ def _minimize(
     return point, reached
 
 
-def _hessian(
-    design: _Design, penalized: np.ndarray, curvature: np.ndarray
-) -> Callable[[np.ndarray], np.ndarray]:
-    return lambda v: penalized * v + design.transposed_times(curvature * design.times(v))
-
-
-def _conjugate_gradients(
-    times: Callable[[np.ndarray], np.ndarray], target: np.ndarray
+def _newton_step(
+    vectors: Vectors, penalized: np.ndarray, curvature: np.ndarray, gradient: np.ndarray
 ) -> np.ndarray:
-    """Solve ``times(x) = target`` to within 3%, which is all that a Newton step needs."""
-    solution, residual, direction = np.zeros_like(target), target, target
+    """Solve ``Hessian * step = -gradient`` to within 3%, without forming the Hessian."""
+    step, residual, direction = np.zeros_like(gradient), -gradient, -gradient
     error = first_error = _dot(residual, residual)
-    for _ in range(len(target)):
-        image = times(direction)
-        step = error / _dot(direction, image)
-        solution, residual = solution + step * direction, residual - step * image
+    for _ in range(len(gradient)):
+        bent = vectors.transposed_times(curvature * vectors.times(direction))
+        image = penalized * direction + bent
+        length = error / _dot(direction, image)
+        step, residual = step + length * direction, residual - length * image
         error, last_error = _dot(residual, residual), error
         if error < 1e-3 * first_error:
             break
         direction = residual + error / last_error * direction
-    return solution
+    return step
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> float:

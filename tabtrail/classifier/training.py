@@ -1,170 +1,117 @@
-"""Training, saving and loading one multi-label title classifier per site."""
+"""Training and saving one multi-label title classifier per site.
 
-import uuid
-from typing import NamedTuple
+A site's classifier is a few rows of one table: a row per label with its ``weights`` and
+``intercept``, and a row without a label that holds the ``vocabulary`` and its ``idf``. A label
+that every training row has can't be fitted. It has no weights and is always predicted.
+"""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tabtrail.classifier import features
-from tabtrail.classifier.large_sites import FITS, fit_large_sites
-from tabtrail.classifier.solver import fit_labels
+from tabtrail.classifier.large_sites import train_large_sites
+from tabtrail.classifier.tasks import fit_share
+from tabtrail.functions.text import title_terms
 from tabtrail.operators.joins import lookup_join
 from tabtrail.operators.layout import ship_code_with_tasks, spread
-from tabtrail.sources.scratch import stage
-from tabtrail.sources.warehouse import Sandbox, Warehouse
+from tabtrail.operators.top_rows import top_rows
+from tabtrail.schemas import TABLES
+from tabtrail.sources.warehouse import Sandbox, Warehouse, empty_table
 
-TERMS_TABLE = "classifier_terms"
-LABELS_TABLE = "classifier_labels"
+CLASSIFIERS_TABLE = "classifiers"
 
-# The most characters of distinct titles that one task trains on: some 300,000 titles, which
-# take about 150 MB as vectors. Larger sites are trained across the cluster.
-TASK_CHARACTERS = 20_000_000
+# The most bytes of training rows that one task takes: about 200,000 titles, twenty times the
+# usual labelling budget. Larger sites are trained across the cluster.
+TASK_BYTES = 16_000_000
 
-# Beyond this many title characters times labels, a site's labels are dealt out to several tasks.
-_TASK_WORK = 500_000
-
-
-class Classifiers(NamedTuple):
-    """The classifiers of any number of sites.
-
-    ``labels`` has a row per site and label, with its intercept. ``terms`` has a row per site and
-    term, with its ``idf`` and its ``weights`` in ``label_index`` order.
-    """
-
-    labels: DataFrame
-    terms: DataFrame
+# A site's labels are dealt out to one task per this many bytes, and to 32 tasks at most.
+_SHARE_BYTES = 100_000
+_MOST_SHARES = 32
 
 
 def train(
-    training: DataFrame,
-    max_terms: int = features.MAX_TERMS,
-    task_characters: int = TASK_CHARACTERS,
-) -> Classifiers:
-    """Fit one logistic regression per site and label on the site's own training rows.
-
-    A label that every row of its site has can't be fitted; it is marked ``always_on``.
-    """
-    titles = stage(_titles_with_labels(training))
-    vocabulary = stage(features.learn_vocabulary(titles, max_terms))
-    labels = stage(_label_facts(training, titles, vocabulary))
-    fits = stage(_fit(_examples(titles, vocabulary), labels.where("NOT always_on"), task_characters))
-
-    fitted = labels.join(fits, ["domain", "label"], "left")
-    unfitted = F.array_repeat(F.lit(0.0), F.col("terms").cast("int"))
-    weight = F.posexplode(F.coalesce("weights", unfitted)).alias("term_index", "weight")
-    in_label_order = F.sort_array(F.collect_list(F.struct("label_index", "weight")))["weight"]
-    per_term = (
-        fitted.select("domain", "label_index", weight)
-        .groupBy("domain", "term_index")
-        .agg(in_label_order.alias("weights"))
-    )
-    return Classifiers(fitted.drop("weights"), vocabulary.join(per_term, ["domain", "term_index"]))
-
-
-def save(warehouse: Warehouse, classifiers: Classifiers) -> None:
-    """Add the classifiers of sites that have none saved.
-
-    The labels are written last and name the training they belong to, so the terms of a save
-    that stopped halfway are never used.
-    """
-    training_id = F.lit(uuid.uuid4().hex)
-    warehouse.append(TERMS_TABLE, classifiers.terms.withColumn("training_id", training_id))
-    warehouse.append(LABELS_TABLE, classifiers.labels.withColumn("training_id", training_id))
-
-
-def load(warehouse: Warehouse) -> Classifiers:
-    """Every saved classifier."""
-    labels = warehouse.read_or_empty(LABELS_TABLE)
-    training = ["domain", "training_id"]
-    complete = labels.select(training).distinct()
-    terms = lookup_join(warehouse.read_or_empty(TERMS_TABLE), complete, training, "left_semi")
-    return Classifiers(labels, terms)
-
-
-def load_or_train(warehouse: Warehouse, sites: DataFrame | None = None) -> Classifiers:
-    """The saved classifiers, after training and saving those that ``sites`` still lack."""
+    training: DataFrame, max_terms: int = features.MAX_TERMS, task_bytes: int = TASK_BYTES
+) -> DataFrame:
+    """Fit one logistic regression per site and label, on the site's own training rows alone."""
+    row_bytes = F.octet_length(F.concat_ws(" ", "domain", "title", "topics"))
+    sizes = training.groupBy("domain").agg(F.sum(row_bytes).alias("bytes"))
+    largest = sizes.agg(F.max("bytes")).first()[0]
+    if largest is None:
+        return empty_table(training.sparkSession, TABLES[CLASSIFIERS_TABLE])
+    is_small = F.col("bytes") <= task_bytes
+    classifiers = _train_small_sites(training, sizes.where(is_small), max_terms)
+    if largest <= task_bytes:
+        return classifiers
+    of_large_sites = lookup_join(training, sizes.where(~is_small), ["domain"], "left_semi")
+    return classifiers.unionByName(train_large_sites(of_large_sites, max_terms))
+
+
+def load_or_train(warehouse: Warehouse, sites: DataFrame | None = None) -> DataFrame:
+    """The saved classifiers, after training and saving those that ``sites``, or any site, lack."""
     training = features.training_rows(warehouse.read_or_empty("url_topics"))
     if sites is not None:
         training = lookup_join(training, sites, ["domain"], "left_semi")
-    saved = warehouse.read_or_empty(LABELS_TABLE).select("domain").distinct()
-    training = lookup_join(training, saved, ["domain"], "left_anti")
-    if not training.isEmpty():
-        save(warehouse, train(training))
-    return load(warehouse)
+    saved = warehouse.read_or_empty(CLASSIFIERS_TABLE).where(F.isnull("label")).select("domain")
+    untrained = lookup_join(training, saved, ["domain"], "left_anti")
+    warehouse.append(CLASSIFIERS_TABLE, train(untrained))
+    return warehouse.read(CLASSIFIERS_TABLE)
+
+
+def telling_terms(classifiers: DataFrame, places: int = 10) -> DataFrame:
+    """For each site and label, the terms whose weights speak most strongly for it."""
+    vocabularies = classifiers.where(F.isnull("label")).select("domain", "vocabulary")
+    weighted = (
+        classifiers.select("domain", "label", "weights")
+        .join(vocabularies, "domain")
+        .select("domain", "label", F.inline(F.arrays_zip("vocabulary", "weights")))
+        .toDF("domain", "label", "term", "weight")
+        .where("weight > 0")
+    )
+    return top_rows(weighted, ["domain", "label"], [F.desc("weight"), "term"], places)
 
 
 def train_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a title classifier for each labelled site, and report on each label's fit."""
-    return load_or_train(Sandbox(spark, data_dir)).labels.select(
-        "domain", "label", "training_rows", "positive_rows", "terms", "always_on", "objective"
-    )
-
-
-def _titles_with_labels(training: DataFrame) -> DataFrame:
-    """Each distinct title's ``rows``, its ``labels``, and how many rows are their ``positives``."""
-    return (
-        training.select("domain", "title", F.posexplode("topics").alias("index", "label"))
-        .groupBy("domain", "title", "label")
-        .agg(F.count_if(F.col("index") == 0).alias("rows"), F.count("*").alias("positives"))
-        .groupBy("domain", "title")
-        .agg(F.sum("rows").alias("rows"), F.collect_list(F.struct("label", "positives")).alias("of"))
-        .select(
-            "domain",
-            "title",
-            features.title_key(),
-            "rows",
-            F.col("of.label").alias("labels"),
-            "of.positives",
-        )
+    fits = load_or_train(Sandbox(spark, data_dir)).where(F.isnotnull("label"))
+    always_on = (F.col("positive_rows") == F.col("training_rows")).alias("always_on")
+    return fits.select(
+        "domain", "label", "training_rows", "positive_rows", "terms", always_on, "objective"
     )
 
 
-def _label_facts(training: DataFrame, titles: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    sizes = titles.groupBy("domain").agg(
-        F.sum("rows").alias("training_rows"), F.sum(F.length("title") + 1).alias("characters")
-    )
-    terms = vocabulary.groupBy("domain").agg(F.count("*").alias("terms"))
-    return (
-        features.site_labels(training)
-        .join(sizes, "domain")
-        .join(terms, "domain", "left")
-        .fillna({"terms": 0})
-        .withColumn("always_on", F.col("positive_rows") == F.col("training_rows"))
-    )
+def classifier_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten title terms that speak most for each label, read from the saved classifiers."""
+    return telling_terms(load_or_train(Sandbox(spark, data_dir)))
 
 
-def _examples(titles: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each distinct title with its vector, which is empty if it has no vocabulary term."""
-    vectors = features.title_vectors(titles, vocabulary, carry=["term_index"])
-    vector = F.coalesce(F.sort_array("vector"), F.array())
-    return (
-        titles.drop("title")
-        .join(vectors, features.TITLE, "left")
-        .withColumns({"indices": vector["term_index"], "values": vector["weight"]})
-        .drop("vector")
-    )
+def _train_small_sites(training: DataFrame, sizes: DataFrame, max_terms: int) -> DataFrame:
+    """Train all sites of a checked size side by side, each share of a site's labels in one task."""
+    ship_code_with_tasks()
+    schema = StructType.fromDDL(TABLES[CLASSIFIERS_TABLE])
+    arrow_schema = to_arrow_schema(schema)
 
+    def fit(key: tuple, examples: pa.Table) -> pa.Table:
+        _, share, shares = (part.as_py() for part in key)
+        return pa.Table.from_pylist(fit_share(examples, share, shares, max_terms), arrow_schema)
 
-def _fit(examples: DataFrame, targets: DataFrame, task_characters: int) -> DataFrame:
-    """Fit the sites that are small enough inside tasks, and the rest across the cluster."""
-    ship_code_with_tasks()
-    is_small = F.col("characters") <= task_characters
-    shares = F.least(F.count("*"), F.ceil(F.sum("characters") / _TASK_WORK))
-    small_sites = targets.where(is_small).groupBy("domain").agg(shares.alias("shares"))
-    own = F.filter(
-        F.arrays_zip("labels", "positives"),
-        lambda target: F.pmod(F.hash(target["labels"]), F.col("shares")) == F.col("share"),
+    examples = training.groupBy("domain", "title", "topics").agg(F.count("*").alias("copies"))
+    shares = F.least(F.ceil(F.col("bytes") / _SHARE_BYTES), F.lit(_MOST_SHARES)).alias("shares")
+    dealt = lookup_join(examples, sizes.select("domain", shares), ["domain"], "inner").withColumn(
+        "share", F.explode(F.expr("sequence(0, shares - 1)"))
     )
-    dealt = (
-        lookup_join(examples, small_sites, ["domain"], "inner")
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .withColumns({"labels": own["labels"], "positives": own["positives"]})
+    task = ["domain", "share", "shares"]
+    return (
+        spread(dealt, *task)
+        .select(
+            *task,
+            "topics",
+            "copies",
+            title_terms(F.col("title")).alias("terms"),
+            F.xxhash64("title", "topics").alias("position"),
+        )
+        .groupBy(task)
+        .applyInArrow(fit, schema)
     )
-    fits = spread(dealt, "domain", "share").groupBy("domain", "share").applyInArrow(fit_labels, FITS)
-
-    large = targets.where(~is_small)
-    if large.isEmpty():
-        return fits
-    of_large = lookup_join(examples, large.select("domain").distinct(), ["domain"], "left_semi")
-    return fits.unionByName(fit_large_sites(of_large, large))

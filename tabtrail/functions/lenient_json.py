@@ -6,12 +6,10 @@ value of the wrong shape never spoils its neighbours. Read that way, the string
 number ``5`` would look alike, so every quoted string is first given a leading mark.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabtrail.functions.text import first_match
+from tabtrail.functions.text import first_match, let
 
 _OPTIONS = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true"}
 _STRING_MARK = "~"
@@ -50,12 +48,12 @@ def reply_members(reply: Column) -> Column:
     listed = F.concat(F.lit("["), first_match(text, _ONLY_KNOWN_TOKENS), F.lit(',{"":0}]'))
     objects = F.from_json(listed, "array<map<string, string>>", _OPTIONS)
     latest_first = F.transform(
-        F.map_entries(_let(objects, _only_object)),
+        F.map_entries(let(objects, _only_object)),
         lambda entry, position: F.struct(
             _key_text(entry).alias("key"), (-position).alias("age"), entry["value"].alias("value")
         ),
     )
-    return _let(F.sort_array(latest_first), _first_of_each_key)
+    return let(F.sort_array(latest_first), _first_of_each_key)
 
 
 def member(members: Column, key: Column | str) -> Column:
@@ -104,8 +102,3 @@ def _first_of_each_key(members: Column) -> Column:
     return F.filter(
         members, lambda entry, at: ~entry["key"].eqNullSafe(F.get(members, at - 1)["key"])
     )
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often the body mentions it."""
-    return F.transform(F.array(value), body)[0]

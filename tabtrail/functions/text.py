@@ -1,4 +1,6 @@
-"""Small string expressions that Spark's built-ins only cover for ASCII or for empty matches."""
+"""String expressions that are aware of Unicode and tell a missing match from an empty one."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,3 +39,26 @@ def null_to_empty(text: Column) -> Column:
 def loose_form(name: Column) -> Column:
     """A form in which names that differ only in case or outer spaces are equal."""
     return F.lower(F.trim(name))
+
+
+def tokens(title: Column) -> Column:
+    """The lower-cased runs of two or more letters, numbers or underscores."""
+    return all_matches(F.lower(title), r"([\p{L}\p{N}_]{2,}+)")
+
+
+def title_terms(title: Column) -> Column:
+    """A title's :func:`tokens`, followed by each two neighbouring ones joined by a space."""
+
+    def with_pairs(singles: Column) -> Column:
+        pairs = F.transform(
+            F.slice(singles, 2, F.array_size(singles)),
+            lambda second, index: F.concat_ws(" ", singles[index], second),
+        )
+        return F.concat(singles, pairs)
+
+    return let(tokens(title), with_pairs)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body mentions it."""
+    return F.transform(F.array(value), body)[0]

@@ -48,6 +48,11 @@ def truncated(time: Column, seconds: int = 1) -> Column:
     return F.timestamp_add("SECOND", start, F.expr(_YEAR_ONE))
 
 
+def first_day(time: Column, period: str) -> Column:
+    """The date on which the ``month`` or the ``week`` of ``time`` begins; weeks do on Monday."""
+    return F.trunc(time.cast("date"), period)
+
+
 def day_of_week(time: Column) -> Column:
     """0 for Sunday through 6 for Saturday."""
     return (F.dayofweek(time.cast("date")) - 1).cast("bigint")

@@ -14,7 +14,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     join that shares its partitioning with an aggregation before or after it. Joining on a hash
     of the key as well makes sure that the partitioning is never shared.
     """
-    key_hash = F.hash(*on)
+    # Hashed as text, so that equal numbers of different widths still meet.
+    key_hash = F.expr(f"hash({', '.join(f'string(`{name}`)' for name in on)})")
     return (
         rows.withColumn("_key_hash", key_hash)
         .join(lookup.withColumn("_key_hash", key_hash), [*on, "_key_hash"], how)

@@ -20,6 +20,10 @@ from pyspark.sql.types import ArrayType
 
 from tabtrail.operators.layout import shuffle_partitions
 
+# The session setting for the number of rows below which a key isn't worth cutting.
+LEAST_ROWS_SETTING = "spark.tabtrail.leastRowsToCut"
+_LEAST_ROWS = 25_000
+
 _SLICES_PER_PARTITION = 4
 
 # Bounds the sample, the cuts and the broadcast table of one row per slice.
@@ -45,17 +49,17 @@ class Ordering:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
         """Choose cuts from a sample of ``rows``, which should be a stored or staged table."""
-        slices = min(MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(rows))
-        wanted = max(_LEAST_SAMPLES, _SAMPLES_PER_SLICE * slices)
-        positions = rows.select(_position_fields(keys, order))
-        sample = positions.sample(wanted / max(wanted, rows.count()), seed=0).toArrow()
-        if not sample.num_rows:
+        total = rows.count()
+        setting = rows.sparkSession.conf.get(LEAST_ROWS_SETTING, str(_LEAST_ROWS))
+        # Without keys there is nothing else to spread the work by, so any size is worth cutting.
+        least_rows = int(setting) if keys else 1
+        if total <= least_rows:
             return cls(keys, order)
-        sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
-        picks = sorted({number * sample.num_rows // slices for number in range(1, slices)})
-        cuts = sample.take(picks).to_pylist()
+        slices = min(MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(rows))
+        cuts = _even_cuts(rows.select(_position_fields(keys, order)), total, slices)
+        least_cuts = max(_SLICES_PER_PARTITION + 1, least_rows * (slices - 1) / total)
         per_key = Counter(cut["key"] for cut in cuts)
-        return cls(keys, order, [c for c in cuts if per_key[c["key"]] > _SLICES_PER_PARTITION])
+        return cls(keys, order, [cut for cut in cuts if per_key[cut["key"]] >= least_cuts])
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position within its key, from 1."""
@@ -74,21 +78,29 @@ class Ordering:
         return self._accumulated(rows, name, greatest, F.max, value, F.greatest)
 
     def with_neighbours(
-        self, rows: DataFrame, columns: Sequence[str], running_sums: Mapping[str, Column]
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        running_sums: Mapping[str, Column],
+        outline: Callable[[DataFrame, list[str]], DataFrame] | None = None,
     ) -> DataFrame:
         """Add the structs ``previous`` and ``next``, and running sums of steps that use them.
 
         The structs hold ``columns`` of the neighbouring rows and are null at the ends of a key.
         A step is a non-null whole number computed from ``columns`` and ``previous``.
+
+        Summing up the slices takes a second, narrow shuffle of the keys that are cut. To shrink
+        it, ``outline`` is given those rows and the columns that identify a slice, and may leave
+        out any rows that change neither a slice's two ends nor its sums.
         """
-        window = self._within_slice()
-        own = F.struct(*columns)
-        linked = self._sliced(rows).withColumns(
-            {"previous": F.lag(own).over(window), "next": F.lead(own).over(window)}
-        )
-        sums = {name: F.sum(step).over(_up_to(window, 0)) for name, step in running_sums.items()}
+        sliced = self._sliced(rows)
+        linked = self._linked(sliced, columns)
+        so_far = _up_to(self._within_slice(), 0)
+        sums = {name: F.sum(step).over(so_far) for name, step in running_sums.items()}
         if self.cuts:
-            edges = self._slice_edges(linked, own, running_sums)
+            cut = sliced.where(self._is_cut())
+            cut = outline(cut, [*self.keys, _SLICE]) if outline else cut
+            edges = self._slice_edges(cut, columns, running_sums)
             linked = self._join_per_slice(linked, edges).withColumns(
                 {side: F.coalesce(side, f"_{side}") for side in ("previous", "next")}
             )
@@ -96,6 +108,13 @@ class Ordering:
         totals = [total.alias(name) for name, total in sums.items()]
         return linked.select(*rows.columns, "previous", "next", *totals)
 
+    def _linked(self, sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add the neighbours that lie in the same slice."""
+        own, window = F.struct(*columns), self._within_slice()
+        return sliced.withColumns(
+            {"previous": F.lag(own).over(window), "next": F.lead(own).over(window)}
+        )
+
     def _accumulated(
         self,
         rows: DataFrame,
@@ -118,16 +137,16 @@ class Ordering:
         return joined.select(*rows.columns, combine(F.col(name), F.col("_earlier")).alias(name))
 
     def _slice_edges(
-        self, linked: DataFrame, own: Column, running_sums: Mapping[str, Column]
+        self, cut: DataFrame, columns: Sequence[str], running_sums: Mapping[str, Column]
     ) -> DataFrame:
         """Per slice: the rows just before and after it, and the sums of all earlier slices."""
-        is_first = F.col("previous").isNull()
+        own, is_first = F.struct(*columns), F.isnull("previous")
         ends = (
-            linked.where(self._is_cut())
+            self._linked(cut, columns)
             .groupBy(*self.keys, _SLICE)
             .agg(
                 F.first(F.when(is_first, own), ignorenulls=True).alias("_first"),
-                F.first(F.when(F.col("next").isNull(), own), ignorenulls=True).alias("_last"),
+                F.first(F.when(F.isnull("next"), own), ignorenulls=True).alias("_last"),
                 *[
                     F.sum(F.when(is_first, 0).otherwise(step)).alias(f"_{name}")
                     for name, step in running_sums.items()
@@ -152,9 +171,10 @@ class Ordering:
         """Add the number of cuts below each row, by a binary search with one step per column."""
         if not self.cuts:
             return rows
-        position = F.struct(_position_fields(self.keys, self.order))
-        rows = rows.withColumns({_POSITION: position, _SLICE: F.lit(0)})
-        cut_list = ArrayType(rows.schema[_POSITION].dataType)
+        fields = _position_fields(self.keys, self.order)
+        position_type = rows.select(fields).schema.toNullable()
+        cut_list = ArrayType(position_type)
+        rows = rows.withColumns({_POSITION: F.struct(fields).cast(position_type), _SLICE: F.lit(0)})
         found = F.col(_SLICE)
         for level in reversed(range(len(self.cuts).bit_length())):
             stride = 2**level
@@ -185,6 +205,15 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
     return Ordering.of(rows, keys, order).numbered(rows, name)
 
 
+def _even_cuts(positions: DataFrame, total: int, slices: int) -> list[dict]:
+    """Sampled positions that divide all ``total`` rows into slices of about equal size."""
+    wanted = max(_LEAST_SAMPLES, _SAMPLES_PER_SLICE * slices)
+    sample = positions.sample(min(1.0, wanted / total), seed=0).toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
+    picks = sorted({number * sample.num_rows // slices for number in range(1, slices)})
+    return sample.take(picks).to_pylist()
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 

@@ -31,7 +31,8 @@ def pagerank(
         drift = F.max(F.abs(F.col("walking") - decay * F.col("walked")))
         if not walking or state.agg(drift).first()[0] <= tolerance * (1 - decay):
             expected = F.col("visits") + F.col("walking") / (1 - decay)
-            return state.select("node", (expected / (visits + walking / (1 - decay))).alias("score"))
+            all_expected = visits + walking / (1 - decay)
+            return state.select("node", (expected / all_expected).alias("score"))
 
 
 def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:

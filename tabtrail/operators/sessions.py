@@ -1,6 +1,7 @@
 """Gaps and sessions on a timeline of events."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ def timeline(
     and ``next`` with the neighbours' ``second`` and ``carry`` columns, and for each of
     ``counters`` the running total of its expression. By default that is ``session_id``, which
     counts sessions from 1. The other functions of this module read the added columns.
+
+    A counter that uses no ``carry`` column may only advance when the minute changes.
     """
     if counters is None:
         counters = {"session_id": starts_session()}
@@ -30,6 +33,7 @@ def timeline(
         events.withColumn("second", clock_second(F.col(ordering.order[0]))),
         ["second", *carry],
         {name: step.cast("bigint") for name, step in counters.items()},
+        outline=None if carry else partial(_ends_of_minutes, ordering.order),
     )
 
 
@@ -78,3 +82,14 @@ def ends_session(idle_minutes: int = IDLE_MINUTES) -> Column:
 def dwell_seconds() -> Column:
     """The seconds until the session's next event; 0 for its last."""
     return F.when(ends_session(), 0).otherwise(seconds_until_next())
+
+
+def _ends_of_minutes(order: Sequence[str], events: DataFrame, slices: list[str]) -> DataFrame:
+    """The first and last time of each minute, and every undated event: the same sessions."""
+    time, *ties = order
+    undated_only = [F.when(F.isnull(time), F.col(name)).alias(name) for name in ties]
+    return (
+        events.groupBy(*slices, F.floor(F.col("second") / 60), *undated_only)
+        .agg(F.explode(F.array_distinct(F.array(F.min(time), F.max(time)))).alias(time))
+        .withColumn("second", clock_second(F.col(time)))
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtrail.plans import staging
-from tabtrail.plans.fact import FACT_TABLE, fact_from_staging
+from tabtrail.plans.fact import FACT_TABLE, fact_from_staging, with_topic_columns
 from tabtrail.sources.scratch import new_folder
 from tabtrail.sources.warehouse import Warehouse
 
@@ -26,11 +26,13 @@ def rebuild_models(
     target_root: str,
     views: Collection[str] = (),
     timelines: Sequence[str] = (),
+    topic_columns: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """Replace every model in full, staging first, and return the models by name.
 
     A model is stored as a table under ``target_root``, or, if it is named in ``views``, kept as
-    a view of the session. A build that stopped halfway is simply run again.
+    a view of the session. ``topic_columns`` gives the fact table a column of labels for each
+    ``name: domain`` pair. A build that stopped halfway is simply run again.
     """
     if unknown := set(views) - set(MODELS):
         raise ValueError(f"no such model: {', '.join(sorted(unknown))}")
@@ -47,7 +49,10 @@ def rebuild_models(
     sessions = keep(staging.SESSIONS_TABLE, staging.sessions_model(history, timelines))
     times = keep(staging.TIMES_TABLE, staging.times_model(history))
     urls = keep(staging.URLS_TABLE, staging.urls_model(history))
-    keep(FACT_TABLE, fact_from_staging(history, sessions, times, urls))
+    fact = fact_from_staging(history, sessions, times, urls, timelines)
+    if topic_columns:
+        fact = with_topic_columns(fact, source.read_or_empty("url_topics"), topic_columns)
+    keep(FACT_TABLE, fact)
     return built
 
 

@@ -1,6 +1,6 @@
 """A look at each uploaded browser export before it is loaded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtrail.functions.times import from_epoch_micros
@@ -61,9 +61,13 @@ def _file_facts(files: DataFrame) -> DataFrame:
         "file_id",
         "account_id",
         status.alias("status"),
-        *[F.zeroifnull(F.array_size(of)).cast("bigint").alias(name) for name, of in counted.items()],
+        *[_length(listed).alias(name) for name, listed in counted.items()],
         F.array_min(times).alias("first_visit"),
         F.array_max(times).alias("last_visit"),
         F.sha2("content", 256).alias("digest"),
         F.when(F.isnull("history"), F.col("content")).alias("content"),
     )
+
+
+def _length(listed: Column) -> Column:
+    return F.zeroifnull(F.array_size(listed)).cast("bigint")

@@ -59,11 +59,15 @@ def fact_model(
 
 
 def fact_from_staging(
-    history: DataFrame, sessions: DataFrame, times: DataFrame, urls: DataFrame
+    history: DataFrame,
+    sessions: DataFrame,
+    times: DataFrame,
+    urls: DataFrame,
+    timelines: Sequence[str] = (),
 ) -> DataFrame:
     """The same rows as :func:`fact_model`, assembled from staging models that are stored anyway."""
     visits = fact_visits(history).join(sessions, "id").join(times, "id")
-    return lookup_join(visits, urls, ["url"], "inner").selectExpr(*_FACT_COLUMNS)
+    return lookup_join(visits, urls, ["url"], "inner").selectExpr(*timelines, *_FACT_COLUMNS)
 
 
 def with_topic_columns(

@@ -14,9 +14,9 @@ from tabtrail.plans.fact import FACT_TABLE, fact_model
 from tabtrail.schemas import VISIT_FIELDS, VISIT_IDENTITY, VISIT_TEXT_FIELDS
 from tabtrail.sources.browser_json import exported_visits
 from tabtrail.sources.export_folder import read_whole_files
-from tabtrail.sources.history_csv import csv_visits
+from tabtrail.sources.history_csv import bad_records, csv_visits
 from tabtrail.sources.scratch import stage
-from tabtrail.sources.warehouse import Sandbox, Warehouse
+from tabtrail.sources.warehouse import Sandbox, Warehouse, read_table
 
 REJECTED_TABLE = "history_csv_rejected"
 
@@ -38,10 +38,7 @@ def as_history(visits: DataFrame, last_id: int = 0, tie_breakers: Sequence[str]
 def load_csv_folder(warehouse: Warehouse, csv_folder: str) -> DataFrame:
     """Replace the history with the good records of CSV files, and set the bad ones aside."""
     records = stage(csv_visits(read_whole_files(warehouse.spark, csv_folder)))
-    bad = records.where(F.isnotnull("problem"))
-    warehouse.replace(
-        REJECTED_TABLE, bad.select("file_id", "account_id", "record_no", "problem", "bad_record")
-    )
+    warehouse.replace(REJECTED_TABLE, bad_records(records))
     good = records.where(F.isnull("problem"))
     return warehouse.replace("raw_history", as_history(good, tie_breakers=["file_id", "record_no"]))
 
@@ -92,3 +89,8 @@ def history_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Sandbox(spark, data_dir)
     append_new_visits(warehouse, warehouse.read("browser_exports"))
     return warehouse.written("raw_history")
+
+
+def history_csv_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the uploaded CSV files that a load would set aside, and why."""
+    return bad_records(csv_visits(read_table(spark, data_dir, "history_csv_files")))

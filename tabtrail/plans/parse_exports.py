@@ -65,6 +65,21 @@ def analytics_folder_to_csv(spark: SparkSession, export_folder: str, csv_folder:
     return _replace_activity_csv(rows, ANALYTICS_HEADERS, csv_folder)
 
 
+def browser_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visit in the uploaded browser exports, typed, without going through CSV."""
+    return exported_visits(read_table(spark, data_dir, "browser_exports"))
+
+
+def video_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watch history in the uploaded video exports, without going through CSV."""
+    return video_rows(read_table(spark, data_dir, "video_exports"))
+
+
+def analytics_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity in the uploaded analytics exports, without going through CSV."""
+    return analytics_rows(read_table(spark, data_dir, "analytics_exports"))
+
+
 def activity_html_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of both kinds of HTML export, with its plain text and links."""
     records = activity_html.with_text_and_links(_all_records(spark, data_dir))

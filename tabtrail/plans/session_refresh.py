@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tabtrail.functions.times import clock_second
 from tabtrail.operators import sessions
 from tabtrail.operators.joins import lookup_join
+from tabtrail.operators.ordering import Ordering
 from tabtrail.sources.keyed_table import KeyedTable
 from tabtrail.sources.scratch import stage
+from tabtrail.sources.warehouse import read_table
 
 _VISIT = ("id", "account_id", "datetime")
 _VALUES = ("seconds_since_last_visit", "seconds_until_next_visit", "session_id")
@@ -46,8 +48,9 @@ def merge_visits(table: KeyedTable, arrivals: DataFrame) -> DataFrame:
         tails, sessions.account_ordering(tails), ["resumed_session"], {"session_id": step}
     )
     since = F.coalesce(sessions.seconds_since_previous(), "old.seconds_since_last_visit")
+    until = sessions.seconds_until_next()
     recomputed = linked.withColumns(
-        {"seconds_since_last_visit": since, "seconds_until_next_visit": sessions.seconds_until_next()}
+        {"seconds_since_last_visit": since, "seconds_until_next_visit": until}
     )
     changes = stage(
         recomputed.where(~F.struct(*_VALUES).eqNullSafe(F.col("old"))).select(
@@ -61,6 +64,32 @@ def merge_visits(table: KeyedTable, arrivals: DataFrame) -> DataFrame:
     return changes.drop("datetime")
 
 
+def with_load_lag(history: DataFrame) -> DataFrame:
+    """The dated visits, with how far each ``lag``s behind those of its account loaded before it.
+
+    A visit is ``late`` if that is more than a day.
+    """
+    visits = sessions.dated_visits(history)
+    in_load_order = Ordering.of(visits, ["account_id"], ["id"])
+    return in_load_order.with_running_max(visits, "latest", F.col("datetime")).selectExpr(
+        *visits.columns, "latest - datetime AS lag", "latest - datetime > INTERVAL 1 DAY AS late"
+    )
+
+
+def late_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, how many visits were loaded late, and how far back a refresh had to reach."""
+    return (
+        with_load_lag(read_table(spark, data_dir, "raw_history"))
+        .groupBy("account_id")
+        .agg(
+            F.count("*").alias("visits"),
+            F.count_if("late").alias("late_visits"),
+            F.max("lag").cast("bigint").alias("longest_lag_seconds"),
+            F.min(F.when(F.col("late"), F.col("datetime"))).alias("earliest_late_visit"),
+        )
+    )
+
+
 def _stored_tails(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Each touched account's stored rows, from the last one before its earliest arrival."""
     earliest = arrivals.groupBy("account_id").agg(clock_second(F.min("datetime")).alias("earliest"))

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from tabtrail.functions.times import truncated
 from tabtrail.operators.ordering import Ordering
 from tabtrail.operators.sessions import dated_visits, timeline
-from tabtrail.sources import activity_html
-from tabtrail.sources.activity_html import VideoMarkup, dated_links, split_records
+from tabtrail.sources.activity_html import (
+    VideoMarkup,
+    dated_links,
+    split_records,
+    with_analytics_fields,
+    with_video_fields,
+)
 from tabtrail.sources.scratch import stage
 from tabtrail.sources.warehouse import Sandbox
 
@@ -26,13 +31,11 @@ def merge_timelines(
 
     HTML records are only dated to the second, so visits are cut to seconds to meet them.
     """
-    visits = dated_visits(history).where(F.col("url") != "")
+    second = truncated(F.col("datetime")).alias("activity_at")
     sources = {
-        "analytics": dated_links(activity_html.with_analytics_fields(split_records(analytics_files))),
-        "browser": visits.select(
-            "account_id", truncated(F.col("datetime")).alias("activity_at"), "url"
-        ),
-        "video": dated_links(activity_html.with_video_fields(split_records(video_files), markup)),
+        "analytics": dated_links(with_analytics_fields(split_records(analytics_files))),
+        "browser": dated_visits(history).where("url != ''").select("account_id", second, "url"),
+        "video": dated_links(with_video_fields(split_records(video_files), markup)),
     }
     tagged = [rows.withColumn("source", F.lit(name)) for name, rows in sources.items()]
     reporting = [F.when(F.bool_or(F.col("source") == name), name) for name in sources]

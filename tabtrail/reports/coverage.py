@@ -48,7 +48,10 @@ def compare_sites(history: DataFrame, analytics_files: DataFrame) -> DataFrame:
         visits.unionByName(records)
         .dropna(subset=["domain", "datetime"])
         .groupBy("account_id", "domain", F.col("datetime").cast("date"))
-        .agg(F.expr("bool_or(in_browser) AS browser"), F.expr("bool_or(NOT in_browser) AS analytics"))
+        .agg(
+            F.bool_or("in_browser").alias("browser"),
+            F.bool_or(~F.col("in_browser")).alias("analytics"),
+        )
         .groupBy("account_id", "domain")
         .agg(
             F.count_if("browser").alias("browser_days"),

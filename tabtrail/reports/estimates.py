@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabtrail.functions.times import first_day
 from tabtrail.operators.layout import shuffle_partitions
 from tabtrail.operators.sessions import account_timeline, seconds_until_next
 from tabtrail.sources.warehouse import Sandbox, read_table
@@ -22,7 +23,7 @@ _RANK_ACCURACY = 2_000
 
 def monthly_sketches(history: DataFrame) -> DataFrame:
     """Per site and month, the visits and HyperLogLog sketches of its pages and its people."""
-    month = F.trunc(F.col("datetime").cast("date"), "month")
+    month = first_day(F.col("datetime"), "month")
     # Sketches skip empty strings, so URLs go in as hashes.
     return (
         history.dropna(subset=["datetime", "url", "domain"])
@@ -76,6 +77,8 @@ def frequent_urls(history: DataFrame, one_in: int = 1_000) -> DataFrame:
         history.where(F.isnotnull("url"))
         .groupBy(merger)
         .agg(F.expr(f"approx_top_k_accumulate(url, {tracked}) AS sketch"), F.count("*").alias("n"))
+        # With a group, an empty history gives no row instead of a sketch that can't be read.
+        .groupBy(F.lit(True))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
             F.sum("n").alias("total_visits"),

@@ -22,13 +22,13 @@ def week_grids(history: DataFrame) -> DataFrame:
     """For each account, all 168 hours of the week with their visits, empty ones included."""
     time = F.col("datetime")
     cell = times.day_of_week(time) * _HOURS + times.hour_of_day(time)
-    filled = F.struct("cell", F.struct("visits", "active_days"))
+    grid = F.map_from_entries(F.collect_list(F.struct("cell", F.struct("visits", "active_days"))))
     return (
         history.dropna(subset=["datetime", "url"])
         .groupBy("account_id", cell.alias("cell"))
         .agg(F.count("*").alias("visits"), F.count_distinct(time.cast("date")).alias("active_days"))
         .groupBy("account_id")
-        .agg(F.map_from_entries(F.collect_list(filled)).alias("grid"), F.sum("visits").alias("total"))
+        .agg(grid.alias("grid"), F.sum("visits").alias("total"))
         .withColumn("cell", F.explode(F.expr(f"sequence(0L, {_WEEK_HOURS - 1}L)")))
         .selectExpr(
             "account_id",
@@ -104,8 +104,9 @@ def count_revisits(history: DataFrame) -> DataFrame:
         "reloads": wait <= _RELOAD_SECONDS,
         "return_visits": wait > _RELOAD_SECONDS,
     }
+    count = F.col("count")
     totals = waits.groupBy("domain").agg(
-        *[F.sum(F.when(kind, F.col("count")).otherwise(0)).alias(name) for name, kind in kinds.items()]
+        *[F.sum(F.when(kind, count).otherwise(0)).alias(name) for name, kind in kinds.items()]
     )
     returns = waits.where(kinds["return_visits"])
     medians = exact_medians(returns, ["domain"], "wait", "median_return_seconds")

@@ -31,7 +31,7 @@ def site_moves(history: DataFrame) -> DataFrame:
 
 
 def count_transitions(history: DataFrame) -> DataFrame:
-    """Per two sites, the moves from one to the other and their share of all that leave the first."""
+    """The moves from each site to each other one, and their share of all that leave the first."""
     pairs = stage(
         site_moves(history)
         .groupBy("from_domain", "to_domain")
@@ -61,12 +61,11 @@ def rank_sites(history: DataFrame) -> DataFrame:
 def drill_down(history: DataFrame) -> DataFrame:
     """Hosts and their first two path levels as a tree, with visits, pages, people and shares."""
     pages = _under_each_node(_with_depths(history.groupBy("url").count()))
-    visitors = _with_depths(history.select("account_id", "url")).distinct()
+    visitors = _under_each_node(_with_depths(history.select("account_id", "url")).distinct())
     node = ["depth", "node"]
-    traffic = stage(
-        pages.groupBy(*node, "parent").agg(F.sum("count").alias("visits"), F.count("*").alias("urls"))
-    )
-    people = _under_each_node(visitors).groupBy(node).agg(F.count_distinct("account_id").alias("accounts"))
+    measures = [F.sum("count").alias("visits"), F.count("*").alias("urls")]
+    traffic = stage(pages.groupBy(*node, "parent").agg(*measures))
+    people = visitors.groupBy(node).agg(F.count_distinct("account_id").alias("accounts"))
 
     parents = traffic.selectExpr("depth + 1 AS depth", "node AS parent", "visits AS parent_visits")
     all_visits = traffic.where("depth = 1").agg(F.sum("visits")).scalar()
@@ -124,8 +123,9 @@ def _with_depths(rows: DataFrame) -> DataFrame:
 
 def _under_each_node(rows: DataFrame) -> DataFrame:
     """Repeat each row for the three nodes that it lies under."""
-    nodes = [
-        F.struct(F.lit(depth).cast("bigint").alias("depth"), F.col(node).alias("node"), parent.alias("parent"))
-        for depth, (node, parent) in enumerate(zip(_DEPTHS, [F.lit(None), *map(F.col, _DEPTHS)]), 1)
-    ]
-    return rows.select("*", F.inline(F.array(nodes)))
+    return rows.select("*", F.posexplode(F.array(_DEPTHS)).alias("index", "node")).withColumns(
+        {
+            "depth": (F.col("index") + 1).cast("bigint"),
+            "parent": F.get(F.array(_DEPTHS), F.col("index") - 1),
+        }
+    )

@@ -51,7 +51,8 @@ def sweep_thresholds(history: DataFrame, minutes: Sequence[int] = SWEPT_MINUTES)
     stretches = linked.groupBy("account_id", *counters).agg(
         F.count("*").alias("visits"), F.min("second").alias("first"), F.max("second").alias("last")
     )
-    per_threshold = F.map_from_arrays(F.lit(list(minutes)).cast("array<bigint>"), F.array(*counters))
+    thresholds = F.lit(list(minutes)).cast("array<bigint>")
+    per_threshold = F.map_from_arrays(thresholds, F.array(*counters))
     return (
         stretches.select("*", F.explode(per_threshold).alias("threshold_minutes", "session_id"))
         .groupBy("threshold_minutes", "account_id", "session_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabtrail.functions.times import day_of_week, time_of_day
+from tabtrail.functions.times import day_of_week, first_day, time_of_day
 from tabtrail.operators.joins import lookup_join
 from tabtrail.operators.sessions import account_timeline, dwell_seconds, starts_session
 from tabtrail.operators.top_rows import top_rows
@@ -49,21 +49,20 @@ def daily_trend(history: DataFrame) -> DataFrame:
     }
     active = (
         account_timeline(history)
-        .groupBy("account_id", F.col("datetime").cast("date").alias("active_day"))
+        .groupBy("account_id", F.unix_date(F.col("datetime").cast("date")).alias("active_day"))
         .agg(*[measure.alias(name) for name, measure in measures.items()])
     )
     # From here on an account has one row per day, however many visits it has.
     account = Window.partitionBy("account_id")
-    next_active = F.lead("active_day").over(account.orderBy("active_day"))
+    idle_until = F.lead("active_day").over(account.orderBy("active_day")) - 1
     is_active = F.col("day") == F.col("active_day")
     week = account.orderBy("day").rowsBetween(-6, 0)
     return (
-        active.withColumn("idle_until", F.coalesce(F.date_sub(next_active, 1), "active_day"))
-        .withColumn("day", F.explode(F.sequence(F.unix_date("active_day"), F.unix_date("idle_until"))))
-        .withColumn("day", F.date_from_unix_date("day"))
+        active.withColumn("idle_until", F.coalesce(idle_until, "active_day"))
+        .withColumn("day", F.explode(F.sequence("active_day", "idle_until")))
         .select(
             "account_id",
-            "day",
+            F.date_from_unix_date("day").alias("day"),
             *[F.when(is_active, F.col(name)).otherwise(0).alias(name) for name in measures],
         )
         .withColumn("dwell_7d_avg", F.avg("dwell_seconds").over(week))
@@ -75,7 +74,7 @@ def top_sites_by_month(history: DataFrame, places: int = 10) -> DataFrame:
     monthly = (
         account_timeline(history)
         .where(F.isnotnull("domain"))
-        .groupBy("account_id", F.trunc(F.col("datetime").cast("date"), "month").alias("month"), "domain")
+        .groupBy("account_id", first_day(F.col("datetime"), "month").alias("month"), "domain")
         .agg(F.count("*").alias("visits"), F.sum(dwell_seconds()).alias("dwell_seconds"))
     )
     months = Window.partitionBy("account_id", "domain").orderBy("month")
@@ -95,7 +94,7 @@ def weekly_topic_time(history: DataFrame, labels: DataFrame) -> DataFrame:
     per_page = (
         account_timeline(history)
         .where(F.isnotnull("url"))
-        .groupBy("account_id", F.trunc(F.col("datetime").cast("date"), "week").alias("week"), "url")
+        .groupBy("account_id", first_day(F.col("datetime"), "week").alias("week"), "url")
         .agg(F.count("*").alias("visits"), F.sum(dwell_seconds()).alias("seconds"))
     )
     return (

@@ -35,12 +35,9 @@ TABLES = {
     "model_replies": (
         "prompt_id string, stage string, domain string, batch_no bigint, reply string, error string"
     ),
-    "classifier_terms": (
-        "domain string, training_id string, term string, idf double, weights array<double>"
-    ),
-    "classifier_labels": (
-        "domain string, training_id string, label string, label_index bigint, "
-        "training_rows bigint, positive_rows bigint, terms bigint, always_on boolean, "
-        "intercept double, objective double"
+    "classifiers": (
+        "domain string, label string, training_rows bigint, positive_rows bigint, terms bigint, "
+        "objective double, intercept double, weights array<double>, "
+        "vocabulary array<string>, idf array<double>"
     ),
 }

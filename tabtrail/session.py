@@ -11,6 +11,10 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch or a topic run has more stages than the default cache of 100 classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No jars are added per session, and sharing one class loader shares the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

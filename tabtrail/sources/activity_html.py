@@ -36,6 +36,12 @@ class VideoMarkup:
     searched_phrase: str = "Vous avez recherché"
     date_time_pattern: str = r"(\d{1,2} \w+ 2025), (\d{2}:\d{2}:\d{2}) CEST"
 
+    @classmethod
+    def of_site(cls, site: str) -> "VideoMarkup":
+        """The usual wording, with links to the site at this address."""
+        root = site.rstrip("/")
+        return cls(watch_prefix=f"{root}/watch?v=", channel_prefix=f"{root}/channel/")
+
 
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record, with the file's ids, its ``record_no`` from 1 and its inner ``html``.
@@ -43,10 +49,9 @@ def split_records(files: DataFrame) -> DataFrame:
     Reading a record's fields costs far more than moving it, so records are dealt out to all
     tasks and one huge export doesn't hold up the job.
     """
-    pieces = F.posexplode(html.split_at_divs(F.col("content"), "outer-cell"))
-    ids = [name for name in files.columns if name != "content"]
-    records = spread(files.select(*ids, pieces.alias("index", "piece")), "file_id", "index", "piece")
-    return records.select(
+    piece = F.posexplode(html.split_at_divs(F.col("content"), "outer-cell")).alias("index", "piece")
+    ids = files.drop("content").columns
+    return spread(files.select(*ids, piece), "file_id", "index", "piece").select(
         *ids,
         (F.col("index") + 1).cast("bigint").alias("record_no"),
         html.until_div_end(F.col("piece")).alias("html"),

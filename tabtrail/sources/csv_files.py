@@ -17,7 +17,8 @@ _DIALECT = {
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`replace_csv` wrote. CSV can't tell empty text from null: both are null."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(folder)
+    reader = spark.read.schema(schema).options(**_DIALECT)
+    return reader.csv(folder, multiLine=True, charToEscapeQuoteEscaping='"')
 
 
 def replace_csv(rows: DataFrame, folder: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Visits in CSV files that may hold damaged records."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabtrail.functions.text import all_matches
-from tabtrail.schemas import VISIT_FIELDS, VISIT_TEXT
+from tabtrail.functions.text import all_matches, first_match
+from tabtrail.schemas import VISIT_TEXT, VISIT_TEXT_FIELDS
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
@@ -13,18 +15,31 @@ _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 _SCHEMA = f"datetime string, {VISIT_TEXT}, misshapen string"
 _OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
 
+# Spark's CSV parser uses NUL and U+FFFF as markers, and one of them in a title would garble that
+# record and the next. So they pass through it percent-encoded, like the encoding's own signs.
+_ENCODED = "%+\0\uffff"
+
+# Files that this package converts from many exports name each visit's origin before its fields.
+_ORIGIN_HEADER = "file_id,account_id,"
+_ORIGIN = r"\A-?\d+,(-?\d+),"
+
 
 def csv_visits(files: DataFrame) -> DataFrame:
     """One row per record after the header, typed, and numbered within its file by ``record_no``.
 
     ``problem`` is null for a good record. A bad one keeps its text in ``bad_record``.
     """
-    records = files.select(
-        "file_id",
-        "account_id",
-        F.posexplode(all_matches(F.col("content"), _RECORD)).alias("record_no", "record"),
-    ).where("record_no > 0")
-    fields = records.select("*", F.inline(F.array(F.from_csv("record", _SCHEMA, _OPTIONS))))
+    content, record, has_origin = F.col("content"), F.col("record"), F.col("has_origin")
+    records = (
+        files.withColumn("has_origin", content.startswith(_ORIGIN_HEADER))
+        .select("*", F.posexplode(all_matches(content, _RECORD)).alias("record_no", "record"))
+        .where("record_no > 0")
+    )
+    own_account = F.when(has_origin, first_match(record, _ORIGIN).try_cast("bigint"))
+    visit = F.when(has_origin, F.regexp_replace(record, _ORIGIN, "")).otherwise(record)
+    for character in _ENCODED:
+        visit = F.replace(visit, F.lit(character), F.lit(quote(character)))
+    fields = records.select("*", F.inline(F.array(F.from_csv(visit, _SCHEMA, _OPTIONS))))
 
     written = F.col("datetime")
     time = F.when(written.rlike(_TIME), written.try_cast("timestamp_ntz"))
@@ -33,9 +48,16 @@ def csv_visits(files: DataFrame) -> DataFrame:
     )
     return fields.withColumns({"datetime": time, "problem": problem}).select(
         "file_id",
-        "account_id",
-        "record_no",
-        *VISIT_FIELDS,
+        F.coalesce(own_account, "account_id").alias("account_id"),
+        F.col("record_no").cast("bigint"),
+        "datetime",
+        *[F.url_decode(name).alias(name) for name in VISIT_TEXT_FIELDS],
         "problem",
-        F.when(F.isnotnull("problem"), F.col("record")).alias("bad_record"),
+        F.when(F.isnotnull("problem"), record).alias("bad_record"),
     )
+
+
+def bad_records(records: DataFrame) -> DataFrame:
+    """Where each bad record among the :func:`csv_visits` is, what is wrong and what it says."""
+    bad = records.where(F.isnotnull("problem"))
+    return bad.select("file_id", "account_id", "record_no", "problem", "bad_record")

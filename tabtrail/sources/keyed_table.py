@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabtrail.sources import paths
 from tabtrail.sources.warehouse import empty_table
@@ -25,13 +26,23 @@ class KeyedTable:
     Each upsert is a numbered version in a folder of its own, and counts once Spark has marked
     that folder complete. Reading takes the latest row of each key. To keep the folders few,
     every 8th version also absorbs the 7 before it, every 64th the 63 before it, and so on.
+
+    If the writer never repeats a key, ``insert_only`` saves readers the search for the latest.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        insert_only: bool = False,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
+        self.insert_only = insert_only
 
     def version(self) -> int:
         """The number of the last complete upsert; -1 before the first."""
@@ -56,7 +67,7 @@ class KeyedTable:
             return
         deleted = F.col("_deleted") if "_deleted" in rows.columns else F.lit(False)
         changes = rows.select(
-            *empty_table(self.spark, self.schema).columns,
+            *StructType.fromDDL(self.schema).names,
             F.lit(version).cast("bigint").alias("_version"),
             deleted.alias("_deleted"),
         )
@@ -79,7 +90,7 @@ class KeyedTable:
         """Every version folder, newest first."""
         names = paths.children(self.spark, self.path)
         matches = filter(None, (re.fullmatch(r"versions-(\d+)-(\d+)", name) for name in names))
-        parts = [_Part(int(found[1]), int(found[2]), f"{self.path}/{found[0]}") for found in matches]
+        parts = [_Part(int(name[1]), int(name[2]), f"{self.path}/{name[0]}") for name in matches]
         return sorted(parts, key=lambda part: -part.last)
 
     def _live_parts(self) -> list[_Part]:
@@ -95,6 +106,8 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(*[part.path for part in parts])
 
     def _latest(self, rows: DataFrame) -> DataFrame:
+        if self.insert_only:
+            return rows
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 

@@ -1,6 +1,9 @@
 """A folder of named Parquet tables."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tabtrail.schemas import TABLES
 from tabtrail.sources import paths
@@ -39,7 +42,9 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The table's rows as of now: files appended later don't show up in the result."""
         reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
-        return reader.parquet(self.path(name))
+        # Spark takes two scans of one folder to be the same, and may reuse one's shuffle for the
+        # other even if files were appended in between. An option of its own keeps each read apart.
+        return reader.option("read_id", uuid.uuid4().hex).parquet(self.path(name))
 
     def read_or_empty(self, name: str) -> DataFrame:
         """Like :meth:`read`, but a declared table that doesn't exist yet has no rows."""
@@ -56,8 +61,7 @@ class Warehouse:
         Normally nothing becomes visible unless the whole write succeeds. With
         ``commit_each_task``, the rows of finished tasks stay even if the job then fails.
         """
-        columns = empty_table(self.spark, TABLES[name]).columns
-        writer = rows.select(columns).write.mode("append")
+        writer = rows.select(StructType.fromDDL(TABLES[name]).names).write.mode("append")
         if commit_each_task:
             writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         writer.parquet(self.path(name))

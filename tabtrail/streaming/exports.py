@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabtrail.operators.joins import not_matching
 from tabtrail.schemas import VISIT, VISIT_IDENTITY
 from tabtrail.sources.activity_html import VideoMarkup, video_watches
 from tabtrail.sources.browser_json import exported_visits
 from tabtrail.sources.keyed_table import KeyedTable
-from tabtrail.streaming.job import StreamJob, add_to, cached, period_of
+from tabtrail.streaming.job import StreamJob, add_to, cached, first_seen, period_of
 
 
 class ExportedVisits(StreamJob):
@@ -38,8 +37,7 @@ class ExportedVisits(StreamJob):
 class DailyChannelWatches(StreamJob):
     """Each account's watches per day and channel.
 
-    A second table remembers the watches already counted, as later exports repeat them. It is
-    written last, so a batch that stopped between the two writes finds the same new watches again.
+    A second table remembers the watches already counted, as later exports repeat them.
     """
 
     source_table = "video_exports"
@@ -59,18 +57,19 @@ class DailyChannelWatches(StreamJob):
             f"{folder}/counted",
             "account_id bigint, day date, channel string, watched_at timestamp_ntz, url string",
             [*self.table.keys, "watched_at", "url"],
+            insert_only=True,
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        day = F.col("watched_at").cast("date")
-        with cached(video_watches(batch, self.markup).withColumn("day", day).distinct()) as watches:
-            period = period_of(watches, "day")
-            new = not_matching(watches, self.counted.read().where(period), self.counted.keys)
-            changes = new.groupBy(self.table.keys).agg(
-                F.count("*").alias("watches"), F.max("watched_at").alias("last_watched_at")
-            )
-            add_to(self.table, changes, {"watches": F.sum, "last_watched_at": F.max}, period, batch_id)
-            self.counted.upsert(new, batch_id)
+        watches = video_watches(batch, self.markup).distinct()
+        totals = {"watches": F.sum, "last_watched_at": F.max}
+        with cached(watches.withColumn("day", F.col("watched_at").cast("date"))) as dated:
+            period = period_of(dated, "day")
+            with first_seen(self.counted, dated, period, batch_id) as new:
+                changes = new.selectExpr(
+                    *self.table.keys, "1L AS watches", "watched_at AS last_watched_at"
+                )
+                add_to(self.table, changes, totals, period, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

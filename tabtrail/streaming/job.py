@@ -2,7 +2,7 @@
 
 Exports arrive up to a year late and nothing may be dropped, so no watermark could ever release
 state. The jobs therefore keep none in Spark: each micro-batch is reduced to a summary, merged
-with the stored rows it touches, and upserted under its batch number, which makes a replay harmless.
+with the stored rows it touches, and upserted under its batch number, so a replay is harmless.
 """
 
 from abc import ABC, abstractmethod
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabtrail.operators.joins import matching
+from tabtrail.operators.joins import matching, not_matching
 from tabtrail.schemas import TABLES
 from tabtrail.sources.keyed_table import KeyedTable
 
@@ -90,3 +90,16 @@ def add_to(
     stored = matching(table.read().where(period), changes, table.keys)
     merged = changes.unionByName(stored).groupBy(table.keys)
     table.upsert(merged.agg(*[total(name).alias(name) for name, total in totals.items()]), batch_id)
+
+
+@contextmanager
+def first_seen(
+    seen: KeyedTable, rows: DataFrame, period: Column, batch_id: int
+) -> Iterator[DataFrame]:
+    """The rows whose keys no earlier batch had. They are added to ``seen`` on the way out.
+
+    Adding them last means that a batch which stopped halfway finds the same rows new again.
+    """
+    with cached(not_matching(rows, seen.read().where(period), seen.keys)) as new:
+        yield new
+        seen.upsert(new, batch_id)

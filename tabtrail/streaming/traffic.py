@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtrail.functions.times import truncated
-from tabtrail.operators.joins import not_matching
 from tabtrail.sources.keyed_table import KeyedTable
 from tabtrail.sources.scratch import stage
-from tabtrail.streaming.job import StreamJob, add_to, cached, period_of
+from tabtrail.streaming.job import StreamJob, add_to, cached, first_seen, period_of
 from tabtrail.topics.taxonomy import label_sets
 
 
 class HourlySiteVisits(StreamJob):
     """Visits and exact numbers of visitors per hour and site.
 
-    A second table remembers who was counted in each hour. It is written last, so a batch that
-    stopped between the two writes finds the same new visitors again.
+    A second table remembers who was counted in each hour.
     """
 
     source_table = "raw_history"
@@ -27,7 +25,11 @@ class HourlySiteVisits(StreamJob):
             spark, f"{folder}/hourly", f"{cell}, visits bigint, accounts bigint", keys
         )
         self.counted = KeyedTable(
-            spark, f"{folder}/counted", f"{cell}, account_id bigint", [*keys, "account_id"]
+            spark,
+            f"{folder}/counted",
+            f"{cell}, account_id bigint",
+            [*keys, "account_id"],
+            insert_only=True,
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -36,14 +38,13 @@ class HourlySiteVisits(StreamJob):
             .groupBy(truncated(F.col("datetime"), 3600).alias("hour_start"), "domain", "account_id")
             .count()
         )
+        totals = {"visits": F.sum, "accounts": F.sum}
         with cached(visitors):
             period = period_of(visitors, "hour_start")
-            new = not_matching(visitors, self.counted.read().where(period), self.counted.keys)
-            changes = visitors.selectExpr(*self.table.keys, "count AS visits", "0L AS accounts").union(
-                new.selectExpr(*self.table.keys, "0L", "1L")
-            )
-            add_to(self.table, changes, {"visits": F.sum, "accounts": F.sum}, period, batch_id)
-            self.counted.upsert(new, batch_id)
+            with first_seen(self.counted, visitors, period, batch_id) as new:
+                visits = visitors.selectExpr(*self.table.keys, "count AS visits", "0L AS accounts")
+                accounts = new.selectExpr(*self.table.keys, "0L AS visits", "1L AS accounts")
+                add_to(self.table, visits.unionByName(accounts), totals, period, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -18,21 +18,28 @@ from tabtrail.topics.sites import (
 )
 
 
-def first_visits(visits: DataFrame) -> DataFrame:
-    """Each site's distinct URLs, with the ``title`` and ``first_id`` of the first visit loaded."""
+def pending_urls(visits: DataFrame, labels: DataFrame, sites: DataFrame) -> DataFrame:
+    """The sites' visited URLs that have no label row, not even an empty one.
+
+    Each comes once, with the ``title`` and ``first_id`` of the first of its visits to be loaded.
+    """
+    visited = on_sites(visits, sites).select("domain", "url", "title", "id")
+    labelled = labels.selectExpr("domain", "url", "true AS labelled")
     return (
-        visits.where(F.isnotnull("url"))
-        .groupBy("domain", "url")
-        .agg(F.min_by("title", "id").alias("title"), F.min("id").alias("first_id"))
+        visited.unionByName(labelled, allowMissingColumns=True)
+        .where(F.isnotnull("url"))
+        # Picking a title makes Spark sort by the group, which a leading number speeds up.
+        .groupBy(F.xxhash64("url"), "domain", "url")
+        .agg(
+            F.min_by("title", "id").alias("title"),
+            F.min("id").alias("first_id"),
+            F.count("labelled").alias("label_rows"),
+        )
+        .where("label_rows = 0")
+        .select("domain", "url", "title", "first_id")
     )
 
 
-def pending_urls(visits: DataFrame, labels: DataFrame, sites: DataFrame) -> DataFrame:
-    """The :func:`first_visits` of the sites' URLs that have no label row, not even an empty one."""
-    pages = first_visits(on_sites(visits, sites))
-    return pages.join(distinct_urls(labels), ["domain", "url"], "left_anti")
-
-
 def in_batches(pages: DataFrame, order: Sequence[str], size: int) -> DataFrame:
     """Add each staged page's ``position`` within its site, and its ``batch_no`` from 0."""
     positioned = numbered(pages, ["domain"], order, "position")

@@ -25,7 +25,8 @@ def sampled_visits(history: DataFrame, settings: DataFrame) -> DataFrame:
         .numbered(limited, "load_rank")
         .where("load_rank <= sample_limit")
     )
-    return on_sites(visits, settings.where(~is_limited)).unionByName(earliest.select(visits.columns))
+    unlimited = on_sites(visits, settings.where(~is_limited))
+    return unlimited.unionByName(earliest.select(visits.columns))
 
 
 def shuffled_batches(
@@ -82,6 +83,12 @@ def discover(
     return new
 
 
+def discovery_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits that discovery would send out for the listed sites, for review beforehand."""
+    warehouse = Warehouse(spark, data_dir)
+    return sampled_visits(warehouse.read("raw_history"), warehouse.read("site_settings"))
+
+
 def discovery_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed site's visits, shuffled and packed into JSON batches for topic discovery."""
     warehouse = Warehouse(spark, data_dir)

@@ -10,8 +10,8 @@ _MOST_LABELS = 3
 
 
 def label_by_keyword(prompt: str) -> str:
-    """Answer a labelling request: a topic fits if its name's first word occurs in the title."""
-    data = prompt.rpartition(f"\n{TAXONOMY_HEADING}\n")[2]
+    """Answer a request for labels: a topic fits if its name's first word occurs in the title."""
+    instructions, _, data = prompt.rpartition(f"\n{TAXONOMY_HEADING}\n")
     taxonomy, pages = map(json.loads, data.split(f"\n{PAGES_HEADING}\n"))
     names = sorted({topic["name"] for topic in taxonomy})
     keywords = {name: name.partition(" ")[0].lower() for name in names}
@@ -22,6 +22,12 @@ def label_by_keyword(prompt: str) -> str:
         lowered = title.lower()
         return [name for name in names if keywords[name] in lowered][:_MOST_LABELS] or [OTHER]
 
+    def reason(name: str) -> str:
+        return f'The title mentions "{keywords[name]}".' if name in keywords else "No topic fits."
+
+    if '"reasoning"' in instructions:
+        fitting = classes(pages[0]["title"])
+        return json.dumps({name: {"reasoning": reason(name)} for name in fitting})
     return json.dumps({page["url"]: {"classes": classes(page["title"])} for page in pages})
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tabtrail.classifier.prediction import with_predicted_topics
 from tabtrail.classifier.training import load_or_train
+from tabtrail.functions.labels import label_set
+from tabtrail.operators.checks import repeated_values
 from tabtrail.operators.joins import lookup_join
 from tabtrail.sources.scratch import stage
 from tabtrail.sources.warehouse import Sandbox, Warehouse
@@ -122,6 +124,15 @@ def classify_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.written("url_topics").select(*APPENDED_COLUMNS)
 
 
+def explain_conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyword model's second opinion, with reasons, on URLs whose label rows disagree."""
+    warehouse = Sandbox(spark, data_dir)
+    labels = label_set(F.col("topics"))
+    details = [F.min("title").alias("title"), (F.min(labels) != F.max(labels)).alias("disputed")]
+    repeated = repeated_values(warehouse.read("url_topics"), "url", ["domain"], details)
+    return explain(warehouse, repeated.where("disputed"), KEYWORD_MODEL)
+
+
 def _all_pending(warehouse: Warehouse) -> DataFrame:
     return pending_batches(
         warehouse.read("raw_history"),

@@ -59,10 +59,10 @@ def refine(
             prompts.refinement_prompt().alias("prompt"),
         )
     )
-    topics = reply_topics(ask(warehouse, requests, model))
-    new = stage(
-        unstored_topics(topics, stored).select("domain", "topic_name", *TOPIC_DETAILS, "topics_sent")
+    topics = reply_topics(ask(warehouse, requests, model)).select(
+        "domain", "topic_name", *TOPIC_DETAILS, "topics_sent"
     )
+    new = stage(unstored_topics(topics, stored))
     warehouse.append("refined_topics", new)
     return new
 

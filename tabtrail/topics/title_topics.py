@@ -1,17 +1,16 @@
 """Candidate topics from page titles alone, for sites that have no language-model budget.
 
-Each title first joins the topic of its most telling word. Then, a few times over, it moves to
-the topic whose other titles use its words most in excess of chance, which merges topics that
-were only split by wording. Titles are never compared in pairs, and all sites are handled at once.
+Each title first joins the topic of its most telling word. Then, twice over, it moves to
+the topic whose titles use its words most in excess of chance, which merges topics that were
+only split by wording. Titles are never compared in pairs, and all sites are handled at once.
 """
 
-from collections.abc import Sequence
-
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabtrail.classifier.features import TITLE, distinct_titles, tokens
+from tabtrail.classifier.features import TITLE, distinct_titles
+from tabtrail.functions.text import tokens
 from tabtrail.operators.joins import lookup_join
 from tabtrail.operators.top_rows import top_rows
 from tabtrail.sources.scratch import stage
@@ -19,11 +18,13 @@ from tabtrail.sources.warehouse import read_table
 from tabtrail.topics.sites import TopicOptions
 
 _LANGUAGES = ("english", "french")
-_PASSES = 2
 _TYPICAL_WORDS = 8
 _NAME_WORDS = 3
 _EXAMPLES = 3
 
+# Groups below this share of their site's largest one are leftovers rather than topics.
+_LEAST_RELATIVE_SIZE = 0.1
+
 _WORD = ["domain", "word"]
 _TOPIC = ["domain", "topic"]
 
@@ -40,28 +41,36 @@ def find_title_topics(visits: DataFrame, topics_per_site: int = 10) -> DataFrame
 
     A topic needs two distinct titles that share a word, so a site that has none gets no rows.
     """
-    titles = stage(distinct_titles(visits.where(F.col("title") != "")))
+    titles = distinct_titles(visits.where(F.col("title") != ""))
+    titles = stage(titles.withColumn("words", _meaningful_words()))
     words = stage(_shared_words(titles))
     members = words.groupBy(TITLE).agg(F.max(F.struct("salience", "word"))["word"].alias("topic"))
-    for _ in range(_PASSES):
-        members = stage(_best_topics(words, members, 2 * topics_per_site))
+    # At first a topic's own word is in all its titles by construction, so it is no evidence.
+    for is_evidence in (F.col("word") != F.col("topic"), F.lit(True)):
+        usage = _word_usage(words, members).where(is_evidence)
+        members = stage(_best_topics(words, members, usage, 2 * topics_per_site))
 
     members = members.join(titles, TITLE)
     sizes = members.groupBy(_TOPIC).agg(F.count("*").alias("titles"), F.sum("rows").alias("visits"))
     usage = _word_usage(words, members).where("uses > 1")
-    typicality = F.col("uses") * F.col("uses") / F.col("word_titles")
-    described = sizes.join(
-        _best_of(usage, typicality, "word", _TYPICAL_WORDS, "typical_words"), _TOPIC
-    ).join(_best_of(members, F.col("fit"), "title", _EXAMPLES, "example_titles"), _TOPIC)
+    typical = _best_of(usage, F.expr("uses / word_titles * uses"), "word", _TYPICAL_WORDS)
+    examples = _best_of(members, F.col("fit"), "title", _EXAMPLES)
+    described = sizes.join(typical, _TOPIC).join(examples, _TOPIC)
+
     order = [F.desc("titles"), F.desc("visits"), "topic"]
-    return top_rows(described, ["domain"], order, topics_per_site).select(
-        "domain",
-        F.col("place").alias("topic_no"),
-        F.array_join(F.slice("typical_words", 1, _NAME_WORDS), ", ").alias("topic_name"),
-        "typical_words",
-        "example_titles",
-        "titles",
-        "visits",
+    return (
+        top_rows(described, ["domain"], order, topics_per_site)
+        .withColumn("largest", F.max("titles").over(Window.partitionBy("domain")))
+        .where(F.col("titles") >= _LEAST_RELATIVE_SIZE * F.col("largest"))
+        .select(
+            "domain",
+            F.col("place").alias("topic_no"),
+            F.array_join(F.slice("word", 1, _NAME_WORDS), ", ").alias("topic_name"),
+            F.col("word").alias("typical_words"),
+            F.col("title").alias("example_titles"),
+            "titles",
+            "visits",
+        )
     )
 
 
@@ -72,53 +81,79 @@ def title_topic_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_title_topics(visits_without_budget(history, settings))
 
 
+def _meaningful_words() -> Column:
+    """A title's distinct words without stop words, numbers and the site's name, in hashed order."""
+    listed = map(StopWordsRemover.loadDefaultStopWords, _LANGUAGES)
+    stop_words = F.split(F.lit(" ".join(word for words in listed for word in words)), " ")
+    kept = F.filter(
+        F.array_except(tokens(F.col("title")), tokens(F.col("domain"))),
+        lambda word: word.rlike(r"\p{L}") & ~F.array_contains(stop_words, word),
+    )
+    drawn = F.transform(kept, lambda word: F.struct(F.hash("title_key", word), word.alias("word")))
+    return F.sort_array(drawn)["word"]
+
+
 def _shared_words(titles: DataFrame) -> DataFrame:
-    """One row per title and meaningful word that another title of its site also has.
+    """One row per title and word that another title of its site also has.
 
-    Stop words, numbers and the site's own name mean nothing. A word's ``salience`` is high if
-    it is common on its site and rare among all titles.
+    A word's ``salience`` is high if it is common on its site and keeps particular company.
     """
-    stop_words = " ".join(
-        word for language in _LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)
-    )
-    ignored = F.concat(F.split(F.lit(stop_words), " "), tokens(F.col("domain")))
-    words = titles.select(
-        *TITLE, F.explode(F.array_except(tokens(F.col("title")), ignored)).alias("word")
-    ).where(F.col("word").rlike(r"\p{L}"))
-
-    on_site = words.groupBy(_WORD).agg(F.count("*").alias("word_titles"))
-    anywhere = on_site.groupBy("word").agg(F.sum("word_titles").alias("anywhere"))
-    rarity = F.log1p(titles.agg(F.count("*")).scalar() / F.col("anywhere"))
-    shared = lookup_join(on_site.where("word_titles > 1"), anywhere, ["word"], "inner").select(
-        *_WORD, "word_titles", (F.col("word_titles") * rarity).alias("salience")
+    words = titles.select(*TITLE, F.explode("words").alias("word"))
+    on_site = words.groupBy(_WORD).agg(F.count("*").alias("word_titles")).where("word_titles > 1")
+    shared = lookup_join(on_site, _word_lifts(titles), ["word"], "left").selectExpr(
+        *_WORD, "word_titles", "round(word_titles * ln(greatest(lift, 1.05)), 6) AS salience"
     )
     return lookup_join(words, shared, _WORD, "inner")
 
 
+def _word_lifts(titles: DataFrame) -> DataFrame:
+    """How much more often than by chance each word meets the same companion twice.
+
+    That is about 1 for filler such as "best" or "guide". Each occurrence of a word is given one
+    companion, the next word in hashed order, so the work stays linear in a title's length.
+    """
+    rotated = F.expr("slice(words, 2, size(words)) || array(words[0])")
+    meetings = (
+        titles.where("size(words) > 1")
+        .select(F.inline(F.arrays_zip("words", rotated)).alias("word", "companion"))
+        .groupBy("word", "companion")
+        .count()
+    )
+    companions = meetings.groupBy("companion").agg(F.sum("count").alias("occurrences"))
+    return (
+        lookup_join(meetings, companions, ["companion"], "inner")
+        .withColumn("chance", F.col("occurrences") / meetings.agg(F.sum("count")).scalar())
+        .groupBy("word")
+        .agg(F.expr("sum(count / chance * (count - 1)) AS repeats"), F.sum("count").alias("n"))
+        .selectExpr("word", "try_divide(repeats / n, n - 1) AS lift")
+    )
+
+
 def _word_usage(words: DataFrame, members: DataFrame) -> DataFrame:
     """How many of each topic's titles use each word."""
     used = words.join(members.select(*TITLE, "topic"), TITLE)
     return used.groupBy(*_TOPIC, "word", "word_titles").agg(F.count("*").alias("uses"))
 
 
-def _best_topics(words: DataFrame, members: DataFrame, topics: int) -> DataFrame:
+def _best_topics(words: DataFrame, members: DataFrame, usage: DataFrame, topics: int) -> DataFrame:
     """Move each title to whichever of its site's largest ``topics`` it has the best ``fit`` to."""
     sizes = members.groupBy(_TOPIC).count()
     totals = sizes.groupBy("domain").agg(F.sum("count").alias("total"))
     largest = top_rows(sizes, ["domain"], [F.desc("count"), "topic"], topics).join(totals, "domain")
-    excess = F.col("uses") / F.col("word_titles") - F.col("count") / F.col("total")
-    votes = lookup_join(_word_usage(words, members), largest, _TOPIC, "inner").select(
-        *_WORD, "topic", excess.cast("decimal(9, 6)").alias("vote")
+    votes = lookup_join(usage, largest, _TOPIC, "inner").selectExpr(
+        *_WORD, "topic", "cast(uses / word_titles - count / total AS decimal(7, 6)) AS vote"
+    )
+    return (
+        lookup_join(words, votes, _WORD, "inner")
+        .groupBy(*TITLE, "topic")
+        .agg(F.sum("vote").alias("fit"))
+        .groupBy(TITLE)
+        .agg(F.max(F.struct("fit", "topic")).alias("best"))
+        .select(*TITLE, "best.*")
     )
-    fits = lookup_join(words, votes, _WORD, "inner").groupBy(*TITLE, "topic").agg(F.sum("vote").alias("fit"))
-    best = fits.groupBy(TITLE).agg(F.max(F.struct("fit", "topic")).alias("best"))
-    return best.select(*TITLE, "best.*")
 
 
-def _best_of(rows: DataFrame, merit: Column, column: str, places: int, name: str) -> DataFrame:
-    """Per topic, a list of the ``column`` values with the highest merit."""
-    order: Sequence[Column | str] = [merit.desc(), column]
-    best = top_rows(rows, _TOPIC, order, places)
-    return best.groupBy(_TOPIC).agg(
-        F.sort_array(F.collect_list(F.struct("place", column)))[column].alias(name)
-    )
+def _best_of(rows: DataFrame, merit: Column, column: str, places: int) -> DataFrame:
+    """Per topic, ``column`` as a list of the values with the highest merit."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", column)))[column].alias(column)
+    return top_rows(rows, _TOPIC, [merit.desc(), column], places).groupBy(_TOPIC).agg(in_order)
