@@ -1,9 +1,8 @@
 """The JSON object inside a language model's free-text reply.
 
-Spark's JSON reader does the parsing and already accepts single quotes and bare keys. Comments
-and trailing commas are removed beforehand. Values are read one level at a time, as text, so one
-value of the wrong shape never spoils its neighbours. Read that way, the string ``"5"`` and the
-number ``5`` would look alike, so every quoted string is first given a leading mark.
+Spark's JSON reader does the parsing, after a few replacements have prepared the text for it.
+Values are read one level at a time, as text, so one value of the wrong shape never spoils its
+neighbours. Use the ``as_`` functions to take them further.
 """
 
 from pyspark.sql import Column
@@ -11,21 +10,33 @@ from pyspark.sql import functions as F
 
 from tabtrail.functions.text import first_match, let
 
-_OPTIONS = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true"}
+_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
 _STRING_MARK = "~"
 
 _DOUBLE_QUOTED_REST = r'''(?:[^"\\]++|\\[^'])*+"'''
 _SINGLE_QUOTED_REST = r"""(?:[^'\\]++|\\.)*+'"""
-_STRING = f""""{_DOUBLE_QUOTED_REST}|'{_SINGLE_QUOTED_REST}"""
-_QUOTE_AND_REST = f"""(["'])((?<="){_DOUBLE_QUOTED_REST}|(?<='){_SINGLE_QUOTED_REST})"""
-_STRING_OR_COMMENT = rf"(?s)({_STRING})|//[^\r\n]*+|/\*.*?\*/"
-_STRING_OR_TRAILING_COMMA = rf"({_STRING}|[\[{{]\s*+,)|,(?=\s*+[\]}}])"
-
-# Spark would also let through bare keys such as a-b and values such as NaN.
-_ONLY_KNOWN_TOKENS = (
-    rf"\A((?:[\s{{}}\[\]:,]++|{_STRING}|[\p{{L}}\p{{N}}_]++(?=\s*+:)"
-    r"|(?:true|false|null|[-+.0-9eE]++)(?=\s*+[,\]}]))*+)\z"
+_STRING = f"""(?:"{_DOUBLE_QUOTED_REST}|'{_SINGLE_QUOTED_REST})"""
+_UNQUOTED = """[^"']"""
+_WORD = r"[\p{L}\p{N}_]++"
+_COLON = r"[ \t\r\n]*+:"
+
+# Each pattern steps over whole strings, so text inside them is never changed.
+_REPLACEMENTS = (
+    # Comments go.
+    (rf"(?s)({_STRING})|//[^\r\n]*+|/\*.*?\*/", "$1 "),
+    # Trailing commas go.
+    (rf"({_STRING}|[\[{{]\s*+,)|,(?=\s*+[\]}}])", "$1"),
+    # Bare keys get quotes.
+    (rf"\G((?:{_STRING}|{_WORD}(?!{_COLON})|(?!{_WORD}){_UNQUOTED})*+)({_WORD})", '$1"$2"'),
+    # Strings get a leading mark, as "5" and 5 would look alike when read as text.
+    (
+        f"""(["'])((?<="){_DOUBLE_QUOTED_REST}|(?<='){_SINGLE_QUOTED_REST})""",
+        f"$1{_STRING_MARK}$2",
+    ),
+    # Keys become values, as the reader refuses keys as long as some URLs are.
+    (rf"\G((?:{_UNQUOTED}++|{_STRING}(?!{_COLON}))*+)({_STRING}){_COLON}", '$1"key":$2,"value":'),
 )
+_ONLY_WHOLE_STRINGS = rf"\A((?:{_UNQUOTED}++|{_STRING})*+)\z"
 
 
 def candidate(reply: Column) -> Column:
@@ -37,20 +48,19 @@ def reply_members(reply: Column) -> Column:
     """The ``key`` and ``value`` of each member of the reply's object, sorted by key.
 
     Of a repeated key only the last value is kept. The result is null unless the
-    :func:`candidate` as a whole is exactly one object. Read the values with the ``as_``
-    functions.
+    :func:`candidate` as a whole is exactly one object.
     """
-    text = F.regexp_replace(candidate(reply), _STRING_OR_COMMENT, "$1 ")
-    text = F.regexp_replace(text, _STRING_OR_TRAILING_COMMA, "$1")
-    text = F.regexp_replace(text, _QUOTE_AND_REST, f"$1{_STRING_MARK}$2")
+    text = candidate(reply)
+    for pattern, replacement in _REPLACEMENTS:
+        text = F.regexp_replace(text, pattern, replacement)
     # The reader ignores whatever follows the first value, so the text is put in a list whose
-    # last element must be reached. Only that element can have an unmarked empty key.
-    listed = F.concat(F.lit("["), first_match(text, _ONLY_KNOWN_TOKENS), F.lit(',{"":0}]'))
+    # last element must be reached.
+    listed = F.concat(F.lit("["), first_match(text, _ONLY_WHOLE_STRINGS), F.lit(',{"end":0}]'))
     objects = F.from_json(listed, "array<map<string, string>>", _OPTIONS)
     latest_first = F.transform(
-        F.map_entries(let(objects, _only_object)),
+        let(objects, _members_of_only_object),
         lambda entry, position: F.struct(
-            _key_text(entry).alias("key"), (-position).alias("age"), entry["value"].alias("value")
+            entry["key"].alias("key"), (-position).alias("age"), entry["value"].alias("value")
         ),
     )
     return let(F.sort_array(latest_first), _first_of_each_key)
@@ -69,9 +79,8 @@ def is_object(value: Column) -> Column:
 
 def as_members(value: Column) -> Column:
     """The ``key`` and ``value`` of each member if the value is an object, else null."""
-    entries = F.map_entries(F.from_json(value, "map<string, string>", _OPTIONS))
-    named = F.transform(entries, lambda entry: entry.withField("key", _key_text(entry)))
-    return F.when(is_object(value), named)
+    parsed = F.from_json(value, "map<string, string>", _OPTIONS)
+    return F.when(is_object(value), let(parsed, _members))
 
 
 def as_elements(value: Column) -> Column:
@@ -90,12 +99,20 @@ def strings_among(elements: Column) -> Column:
     return F.coalesce(F.transform(strings, as_string), F.array())
 
 
-def _key_text(entry: Column) -> Column:
-    return F.regexp_replace(entry["key"], rf"\A{_STRING_MARK}", "")
+def _members(parsed: Column) -> Column:
+    """Pair up the keys and values that alternate in a parsed object."""
+    texts = F.map_values(parsed)
+    return F.transform(
+        F.filter(texts, lambda _, index: index % 2 == 0),
+        lambda key, index: F.struct(
+            F.substr(key, F.lit(2)).alias("key"), F.get(texts, 2 * index + 1).alias("value")
+        ),
+    )
 
 
-def _only_object(objects: Column) -> Column:
-    return F.when((F.size(objects) == 2) & F.map_contains_key(F.get(objects, 1), ""), objects[0])
+def _members_of_only_object(objects: Column) -> Column:
+    is_whole = (F.size(objects) == 2) & F.map_contains_key(F.get(objects, 1), "end")
+    return F.when(is_whole, _members(objects[0]))
 
 
 def _first_of_each_key(members: Column) -> Column:

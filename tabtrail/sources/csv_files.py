@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tabtrail.sources.paths import require_only_output
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -23,5 +25,6 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
 
 def replace_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Write one file per task in place of any earlier output, and return the rows read back."""
+    require_only_output(rows.sparkSession, folder, "part-")
     rows.write.mode("overwrite").options(**_DIALECT).csv(folder)
     return read_csv(rows.sparkSession, folder, rows.schema)

@@ -2,19 +2,19 @@
 
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabtrail.functions.text import all_matches, first_match
 from tabtrail.schemas import VISIT_TEXT, VISIT_TEXT_FIELDS
 
+_SCHEMA = f"datetime string, {VISIT_TEXT}"
+
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_WHOLE_VISIT = rf"\A({_FIELD}(?:,{_FIELD}){{{len(VISIT_TEXT_FIELDS)}}})\z"
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 
-_SCHEMA = f"datetime string, {VISIT_TEXT}, misshapen string"
-_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
-
 # Spark's CSV parser uses NUL and U+FFFF as markers, and one of them in a title would garble that
 # record and the next. So they pass through it percent-encoded, like the encoding's own signs.
 _ENCODED = "%+\0\uffff"
@@ -30,30 +30,30 @@ def csv_visits(files: DataFrame) -> DataFrame:
     ``problem`` is null for a good record. A bad one keeps its text in ``bad_record``.
     """
     content, record, has_origin = F.col("content"), F.col("record"), F.col("has_origin")
-    records = (
-        files.withColumn("has_origin", content.startswith(_ORIGIN_HEADER))
-        .select("*", F.posexplode(all_matches(content, _RECORD)).alias("record_no", "record"))
-        .where("record_no > 0")
-    )
     own_account = F.when(has_origin, first_match(record, _ORIGIN).try_cast("bigint"))
-    visit = F.when(has_origin, F.regexp_replace(record, _ORIGIN, "")).otherwise(record)
-    for character in _ENCODED:
-        visit = F.replace(visit, F.lit(character), F.lit(quote(character)))
-    fields = records.select("*", F.inline(F.array(F.from_csv(visit, _SCHEMA, _OPTIONS))))
+    fields = F.when(has_origin, F.regexp_replace(record, _ORIGIN, "")).otherwise(record)
 
-    written = F.col("datetime")
+    written = F.col("visit.datetime")
     time = F.when(written.rlike(_TIME), written.try_cast("timestamp_ntz"))
-    problem = F.when(F.isnotnull("misshapen"), "wrong number of fields").when(
-        written.isNotNull() & time.isNull(), "unreadable time"
+    problem = F.when(F.isnull("visit"), "wrong number of fields").when(
+        written.isNotNull() & F.isnull("datetime"), "unreadable time"
     )
-    return fields.withColumns({"datetime": time, "problem": problem}).select(
-        "file_id",
-        F.coalesce(own_account, "account_id").alias("account_id"),
-        F.col("record_no").cast("bigint"),
-        "datetime",
-        *[F.url_decode(name).alias(name) for name in VISIT_TEXT_FIELDS],
-        "problem",
-        F.when(F.isnotnull("problem"), record).alias("bad_record"),
+    return (
+        files.withColumn("has_origin", content.startswith(_ORIGIN_HEADER))
+        .select("*", F.posexplode(all_matches(content, _RECORD)).alias("record_no", "record"))
+        .where("record_no > 0")
+        .withColumn("visit", F.explode(F.array(_parsed(fields))))
+        .withColumn("datetime", time)
+        .withColumn("problem", problem)
+        .select(
+            "file_id",
+            F.coalesce(own_account, "account_id").alias("account_id"),
+            F.col("record_no").cast("bigint"),
+            "datetime",
+            *[F.url_decode(f"visit.{name}").alias(name) for name in VISIT_TEXT_FIELDS],
+            "problem",
+            F.when(F.isnotnull("problem"), record).alias("bad_record"),
+        )
     )
 
 
@@ -61,3 +61,11 @@ def bad_records(records: DataFrame) -> DataFrame:
     """Where each bad record among the :func:`csv_visits` is, what is wrong and what it says."""
     bad = records.where(F.isnotnull("problem"))
     return bad.select("file_id", "account_id", "record_no", "problem", "bad_record")
+
+
+def _parsed(record: Column) -> Column:
+    """The record's fields, still percent-encoded; null unless there are as many as a visit has."""
+    text = first_match(record, _WHOLE_VISIT)
+    for character in _ENCODED:
+        text = F.replace(text, F.lit(character), F.lit(quote(character)))
+    return F.from_csv(text, _SCHEMA, {"escape": '"'})

@@ -21,3 +21,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def require_only_output(spark: SparkSession, folder: str, prefix: str) -> None:
+    """Raise if replacing ``folder`` would lose anything but earlier output named ``prefix...``."""
+    for name in children(spark, folder):
+        if not name.lstrip(".").startswith((prefix, "_SUCCESS", "_temporary")):
+            raise FileExistsError(f"{folder} holds {name}, which this job didn't write")

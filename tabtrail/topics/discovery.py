@@ -84,7 +84,7 @@ def discover(
 
 
 def discovery_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits that discovery would send out for the listed sites, for review beforehand."""
+    """The visits that discovery would send out for the listed sites, to inspect beforehand."""
     warehouse = Warehouse(spark, data_dir)
     return sampled_visits(warehouse.read("raw_history"), warehouse.read("site_settings"))
 

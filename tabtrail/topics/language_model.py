@@ -62,7 +62,9 @@ class TextModel:
                     yield answered
 
         schema = requests.drop("prompt").schema.add("reply", "string").add("error", "string")
-        dealt = requests.repartition(self.tasks or shuffle_partitions(requests), "prompt_id")
+        # Spark would drop a repartition by the id itself as redundant, and then merge the tasks.
+        tasks = self.tasks or shuffle_partitions(requests)
+        dealt = requests.repartition(tasks, F.xxhash64("prompt_id"))
         return dealt.mapInArrow(answer_batches, schema)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabtrail.operators.joins import lookup_join
 from tabtrail.operators.layout import shuffle_partitions
+from tabtrail.sources.paths import require_only_output
 from tabtrail.sources.scratch import new_folder
 from tabtrail.sources.warehouse import Warehouse
 
@@ -34,6 +35,7 @@ def site_table_name(domain: Column, suffix: str) -> Column:
 
 def export_site_tables(warehouse: Warehouse, folder: str) -> None:
     """Replace the export with one subfolder per site and table, lists written as JSON text."""
+    require_only_output(warehouse.spark, folder, "site_table=")
     rows = reduce(DataFrame.unionByName, (_export_rows(warehouse, table) for table in SUFFIXES))
     sharing = rows.groupBy("table_name").agg((F.count_distinct("domain") > 1).alias("name_shared"))
     (

@@ -188,3 +188,9 @@ def test_model_call_health(spark, data_dir):
         counts = [ends[status] for status in ("ok", "no_reply", "no_object", "invalid")]
         expected.append((*key, len(own), *counts, max(call["called_at"] for call in own)))
     assert_same_rows(spending.model_call_health(spark, data_dir), expected)
+
+
+def test_a_very_long_url_does_not_spoil_its_batch(spark):
+    url = "data:" + "a" * 200_000
+    found = statuses(spark, [json.dumps({url: {}, "b": {}})]).drop("reply")
+    assert_same_rows(found, [("ok", ["b", url])])

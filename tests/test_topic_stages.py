@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tabtrail.plain_sql import plain_sql
 from tabtrail.sources.warehouse import Sandbox, Warehouse
@@ -213,6 +214,13 @@ def test_a_prompt_is_paid_for_once_and_only_failures_are_retried(spark, tmp_path
     assert calls_made(call_log) == ["", "a", "bad", "bad"]
 
 
+def test_calls_are_spread_over_all_tasks_however_small_the_prompts(spark, tmp_path):
+    model = TextModel(lambda prompt: str(TaskContext.get().partitionId()), "task number")
+    prompts = spark.range(200).selectExpr("string(id) AS prompt")
+    replies = complete_prompts(Warehouse(spark, tmp_path), prompts, model)
+    assert replies.select("reply").distinct().count() == 8
+
+
 def test_a_run_from_nothing_isolates_a_failing_site_and_then_resumes(
     spark, awkward_dir, tmp_path, call_log
 ):
