@@ -1,94 +1,92 @@
-"""Training across the cluster, for sites whose titles don't fit in one task."""
+"""Training across the cluster, for sites whose titles don't fit in one task.
 
+A site's vectors stay spread over the executors. Each step of the solver is one job that sums the
+loss and gradient of many labels at once. Spark ML would run a job per label and step, and it
+rescales sparse features in a way that takes ten times the steps on this objective.
+"""
+
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import islice
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tabtrail.classifier import features
-from tabtrail.classifier.solver import MAX_ITERATIONS
+from tabtrail.classifier import features, tasks
+from tabtrail.classifier.solver import fit_labels
 from tabtrail.operators.joins import lookup_join
 from tabtrail.schemas import TABLES
 from tabtrail.sources.scratch import new_folder, stage
 
-_CONCURRENT_FITS = 8
-_TOLERANCE = 1e-12
+_CONCURRENT_SITES = 4
+_ROWS_PER_TASK = 20_000
 
+# Bounds what a step broadcasts and brings back: 10 MB for a vocabulary of 20,000 terms.
+_LABELS_AT_ONCE = 64
 
-def train_large_sites(training: DataFrame, max_terms: int) -> DataFrame:
-    """The classifier rows of a few large sites, fitted with Spark ML one site after another.
+_LOG_LOSSES = "label string, log_loss binary"
 
-    The rows are first laid out by site, so that each site reads only its own.
-    """
+
+def train_large_sites(training: DataFrame, max_terms: int) -> DataFrame:
+    """The classifier rows of a few large sites. Each reads only its own training rows."""
     spark = training.sparkSession
     folder = new_folder(spark, "large-sites")
     keyed = training.withColumn("site", F.md5("domain"))
     keyed.write.partitionBy("site").parquet(f"{folder}/rows")
-    for domain, site, size in keyed.groupBy("domain", "site").count().toLocalIterator():
-        own = spark.read.schema(training.schema).parquet(f"{folder}/rows/site={site}")
-        rows = [
-            {"domain": domain, "training_rows": size, **row}
-            for row in _train_site(own, size, max_terms)
-        ]
-        classifier = spark.createDataFrame(rows, TABLES["classifiers"])
-        classifier.write.mode("append").parquet(f"{folder}/classifiers")
-    return spark.read.schema(TABLES["classifiers"]).parquet(f"{folder}/classifiers")
-
-
-def _train_site(training: DataFrame, size: int, max_terms: int) -> list[dict]:
+
+    def train_and_store(site: Row) -> None:
+        own = spark.read.schema(training.schema).parquet(f"{folder}/rows/site={site.site}")
+        for rows in _train_site(own, site.domain, site["count"], max_terms):
+            spark.createDataFrame(rows).write.mode("append").parquet(f"{folder}/fits/{site.site}")
+
+    with ThreadPoolExecutor(_CONCURRENT_SITES) as pool:
+        list(pool.map(train_and_store, keyed.groupBy("domain", "site").count().toLocalIterator()))
+    reader = spark.read.schema(TABLES["classifiers"])
+    return reader.parquet(f"{folder}/fits", recursiveFileLookup=True)
+
+
+def _train_site(training: DataFrame, domain: str, size: int, max_terms: int) -> Iterator[pa.Table]:
     titles = features.distinct_titles(training)
     vocabulary = stage(features.learn_vocabulary(titles, max_terms))
-    terms = vocabulary.orderBy("term_index").take(max_terms)
+    terms = vocabulary.orderBy("term_index").limit(max_terms).toArrow().to_pydict()
+    width = len(terms["term"])
+    as_rows = partial(tasks.classifier_rows, domain, size, width)
+    yield as_rows([{"vocabulary": terms["term"], "idf": terms["idf"]}])
+
     vectors = (
         features.term_weights(titles, vocabulary)
         .groupBy(features.TITLE)
-        .agg(F.sort_array(F.collect_list(F.struct("term_index", "weight"))).alias("cells"))
+        .agg(F.collect_list(F.struct("term_index", "weight")).alias("vector"))
     )
     examples = training.groupBy("domain", features.title_key(), "topics").count()
-    examples = lookup_join(examples, vectors, features.TITLE, "left").select(
-        "topics", "count", _ml_vector(F.coalesce("cells", F.array()), len(terms)).alias("features")
+    examples = (
+        lookup_join(examples, vectors, features.TITLE, "left")
+        .repartition(1 + size // _ROWS_PER_TASK, "title_key", "topics")
+        .selectExpr("topics", "count AS copies", "coalesce(vector, array()) AS vector")
+        .persist()
     )
-    labels = features.site_labels(training).toLocalIterator()
     try:
-        with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-            rows = list(pool.map(partial(_fit_label, examples.persist(), size), labels))
+        labels = features.site_labels(training).select("label", "positive_rows").toLocalIterator()
+        while positives := dict(islice(labels, _LABELS_AT_ONCE)):
+            yield as_rows(fit_labels(partial(_log_losses, examples), positives, size, width))
     finally:
         examples.unpersist()
-    rows.append({"vocabulary": [each.term for each in terms], "idf": [each.idf for each in terms]})
-    return [{**row, "terms": len(terms)} for row in rows]
-
-
-def _fit_label(examples: DataFrame, size: int, target: Row) -> dict:
-    row = {"label": target.label, "positive_rows": target.positive_rows}
-    if target.positive_rows == size:
-        return row
-    # Spark averages the loss over the rows, so the penalty is divided by their number too.
-    model = LogisticRegression(
-        regParam=1 / size,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=_TOLERANCE,
-        weightCol="count",
-    ).fit(examples.withColumn("label", F.array_contains("topics", target.label).cast("double")))
-    return {
-        **row,
-        "weights": model.coefficients.toArray().tolist(),
-        "intercept": model.intercept,
-        "objective": model.summary.objectiveHistory[-1] * size,
-    }
-
-
-def _ml_vector(cells: Column, width: int) -> Column:
-    """A sparse ML vector by way of its JSON form, the only constructor that needs no Python."""
-    parts = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(max(width, 1)).alias("size"),
-        cells["term_index"].alias("indices"),
-        cells["weight"].alias("values"),
-    )
-    wrapped = F.to_json(F.struct(parts.alias("vector")))
-    return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _log_losses(examples: DataFrame, points: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Each label's log loss and its gradient at the label's point, summed over all examples."""
+    shared = examples.sparkSession.sparkContext.broadcast(points)
+    try:
+        totals = (
+            examples.mapInArrow(
+                lambda rows: tasks.share_log_losses(rows, shared.value), _LOG_LOSSES
+            )
+            .groupBy("label")
+            .applyInArrow(tasks.sum_log_losses, _LOG_LOSSES)
+        )
+        return {label: np.frombuffer(log_loss) for label, log_loss in totals.collect()}
+    finally:
+        shared.destroy()

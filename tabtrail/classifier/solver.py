@@ -1,9 +1,11 @@
-"""Logistic regression on the sparse vectors that one task holds.
+"""Logistic regression for several labels at once, on vectors in one task or across a cluster.
 
-The objective is half the squared length of the weights plus the summed log loss, with an
-unpenalized intercept. It is minimized by Newton steps, each solved by conjugate gradients.
+The objective is half the squared length of the weights plus the summed log loss. A *point* is
+the weights followed by the intercept, which isn't penalized.
 """
 
+from collections import deque
+from collections.abc import Callable, Generator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -11,11 +13,12 @@ import numpy as np
 MAX_ITERATIONS = 1_000
 
 _GRADIENT_TOLERANCE = 1e-6
-_LEAST_STEP = 1e-9
+_REMEMBERED_STEPS = 20
+_STEP_LENGTHS = [0.25**cuts for cuts in range(20)]
 
 
 class Vectors(NamedTuple):
-    """A sparse matrix by its cells. It acts as if it had a last column of ones: the intercept's."""
+    """A sparse matrix by its cells."""
 
     row: np.ndarray
     column: np.ndarray
@@ -23,67 +26,88 @@ class Vectors(NamedTuple):
     height: int
     width: int
 
-    def times(self, point: np.ndarray) -> np.ndarray:
-        """Each row's score under weights that are followed by an intercept."""
+    def scores(self, point: np.ndarray) -> np.ndarray:
+        """Each row times the weights, plus the intercept."""
         return np.bincount(self.row, self.value * point[self.column], self.height) + point[-1]
 
-    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
-        """The sum of the rows, each scaled by its number in ``per_row``."""
-        per_column = np.bincount(self.column, self.value * per_row[self.row], self.width)
-        return np.append(per_column, per_row.sum())
+    def log_loss(self, copies: np.ndarray, positive: np.ndarray, point: np.ndarray) -> np.ndarray:
+        """The gradient of the rows' log loss, followed by the loss. Results of rows add up."""
+        scores = self.scores(point)
+        errors = copies * (0.5 + 0.5 * np.tanh(scores / 2) - positive)
+        per_term = np.bincount(self.column, self.value * errors[self.row], self.width)
+        loss = _dot(copies, np.logaddexp(0, np.where(positive, -scores, scores)))
+        return np.append(per_term, [errors.sum(), loss])
 
 
-def fit_logistic(
-    vectors: Vectors, copies: np.ndarray, is_positive: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The best weights followed by the intercept, and the objective that they reach.
+def fit_labels(
+    log_losses: Callable[[dict[str, np.ndarray]], Mapping[str, np.ndarray]],
+    positives: Mapping[str, int],
+    rows: int,
+    width: int,
+) -> list[dict]:
+    """Minimize each label's objective, with one call of ``log_losses`` per step for all of them.
 
-    Each row counts ``copies`` times. Both outcomes must occur.
+    ``positives`` counts each label among the ``rows``. A label that all have gets no weights.
     """
-    penalized = np.append(np.ones(vectors.width), 0.0)
-
-    def objective(point: np.ndarray, scores: np.ndarray) -> float:
-        losses = np.logaddexp(0, np.where(is_positive, -scores, scores))
-        return float(_dot(point, penalized * point) / 2 + _dot(copies, losses))
-
-    odds = copies[is_positive].sum() / copies[~is_positive].sum()
-    point = np.append(np.zeros(vectors.width), np.log(odds))
-    scores = vectors.times(point)
-    reached = objective(point, scores)
+    fits = {label: {"label": label, "positive_rows": count} for label, count in positives.items()}
+    searches = {
+        label: _search(count, rows, width) for label, count in positives.items() if count < rows
+    }
+    points = {label: next(search) for label, search in searches.items()}
+    while points:
+        for label, log_loss in log_losses(points).items():
+            try:
+                points[label] = searches[label].send(_penalized(points[label], log_loss))
+            except StopIteration as finished:
+                fits[label].update(finished.value)
+                del points[label]
+    return list(fits.values())
+
+
+def _penalized(point: np.ndarray, log_loss: np.ndarray) -> tuple[float, np.ndarray]:
+    weights = np.append(point[:-1], 0)
+    return log_loss[-1] + _dot(weights, weights) / 2, log_loss[:-1] + weights
+
+
+def _search(positives: int, rows: int, width: int) -> Generator[np.ndarray, tuple, dict]:
+    """L-BFGS. Yields each point whose objective and gradient it needs, and returns the fit."""
+    rate = positives / rows
+    point = np.append(np.zeros(width), np.log(rate / (1 - rate)))
+    # Every row pulls on the intercept, so its steps are scaled down by its curvature.
+    scale = np.append(np.ones(width), 1 / (rows * rate * (1 - rate)))
+    memory = deque(maxlen=_REMEMBERED_STEPS)
+    objective, gradient = yield point
     for _ in range(MAX_ITERATIONS):
-        chance = 0.5 + 0.5 * np.tanh(scores / 2)
-        gradient = penalized * point + vectors.transposed_times(copies * (chance - is_positive))
         if np.abs(gradient).max() < _GRADIENT_TOLERANCE:
             break
-        direction = _newton_step(vectors, penalized, copies * chance * (1 - chance), gradient)
-        score_change, slope, step = vectors.times(direction), _dot(gradient, direction), 1.0
-        while step > _LEAST_STEP:
-            trial = objective(point + step * direction, scores + step * score_change)
-            if trial < reached + 1e-4 * step * slope:
+        direction = _direction(gradient, memory, scale)
+        for length in _STEP_LENGTHS:
+            step = length * direction
+            reached, new_gradient = yield point + step
+            if reached <= objective * (1 + 1e-12) + 1e-4 * _dot(gradient, step):
                 break
-            step /= 2
-        else:
-            break
-        point, scores, reached = point + step * direction, scores + step * score_change, trial
-    return point, reached
-
-
-def _newton_step(
-    vectors: Vectors, penalized: np.ndarray, curvature: np.ndarray, gradient: np.ndarray
-) -> np.ndarray:
-    """Solve ``Hessian * step = -gradient`` to within 3%, without forming the Hessian."""
-    step, residual, direction = np.zeros_like(gradient), -gradient, -gradient
-    error = first_error = _dot(residual, residual)
-    for _ in range(len(gradient)):
-        bent = vectors.transposed_times(curvature * vectors.times(direction))
-        image = penalized * direction + bent
-        length = error / _dot(direction, image)
-        step, residual = step + length * direction, residual - length * image
-        error, last_error = _dot(residual, residual), error
-        if error < 1e-3 * first_error:
+        change = new_gradient - gradient
+        bend = _dot(step, change)
+        if bend <= 0:
             break
-        direction = residual + error / last_error * direction
-    return step
+        memory.append((step, change, bend))
+        point, objective, gradient = point + step, reached, new_gradient
+    return {"weights": point[:-1], "intercept": point[-1], "objective": objective}
+
+
+def _direction(gradient: np.ndarray, memory: deque, scale: np.ndarray) -> np.ndarray:
+    """The two-loop recursion: downhill, corrected by the curvature seen in recent steps."""
+    direction, shares = -gradient, []
+    for step, change, bend in reversed(memory):
+        shares.append(_dot(step, direction) / bend)
+        direction -= shares[-1] * change
+    direction *= scale
+    if memory:
+        _, change, bend = memory[-1]
+        direction *= bend / _dot(change, scale * change)
+    for step, change, bend in memory:
+        direction += (shares.pop() - _dot(change, direction) / bend) * step
+    return direction
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> float:

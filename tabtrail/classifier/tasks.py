@@ -1,58 +1,117 @@
-"""What one task does with a bounded share of one site's titles, already split into ``terms``."""
+"""What one task does with a bounded share of one site's titles."""
+
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tabtrail.classifier.solver import Vectors, fit_logistic
+from tabtrail.classifier.solver import Vectors, fit_labels
+
+_CLASSIFIER_ROW = pa.schema(
+    {
+        "domain": pa.string(),
+        "label": pa.string(),
+        "training_rows": pa.int64(),
+        "positive_rows": pa.int64(),
+        "terms": pa.int64(),
+        "objective": pa.float64(),
+        "intercept": pa.float64(),
+        "weights": pa.list_(pa.float64()),
+        "vocabulary": pa.list_(pa.string()),
+        "idf": pa.list_(pa.float64()),
+    }
+)
+
+
+def classifier_rows(domain: str, training_rows: int, terms: int, rows: list[dict]) -> pa.Table:
+    """Fitted labels, or a vocabulary, as rows of the classifiers table."""
+    site = {"domain": domain, "training_rows": training_rows, "terms": terms}
+    return pa.Table.from_pylist([{**site, **row} for row in rows], _CLASSIFIER_ROW)
+
 
+def fit_share(examples: pa.Table, max_terms: int) -> pa.Table:
+    """Fit one ``share`` of the labels of a small site on all its examples.
 
-def fit_share(examples: pa.Table, share: int, shares: int, max_terms: int) -> list[dict]:
-    """Classifier rows for every ``shares``-th label of a site; share 0 adds the vocabulary row."""
+    An example is a title's ``terms``, its ``topics`` and the number of ``copies`` of that row.
+    The first share also returns the vocabulary row.
+    """
     examples = examples.sort_by("position")
-    copies = examples["copies"].to_numpy()
-    terms, topics = examples["terms"].combine_chunks(), examples["topics"].combine_chunks()
+    domain, share, shares = (examples[name][0].as_py() for name in ("domain", "share", "shares"))
+    copies, terms = examples["copies"].to_numpy(), examples["terms"].combine_chunks()
+    topics = examples["topics"].combine_chunks()
     labels = sorted(topics.flatten().unique().to_pylist())[share::shares]
     if not labels:
-        return []
+        return _CLASSIFIER_ROW.empty_table()
     vocabulary, idf = _vocabulary(terms, copies, max_terms)
     vectors = _title_vectors(terms, vocabulary, idf)
 
-    rows = [{"vocabulary": vocabulary.to_pylist(), "idf": idf}] if share == 0 else []
-    for label in labels:
-        has_label = np.zeros(len(copies), dtype=bool)
-        has_label[_cells(topics, pa.array([label]))[0]] = True
-        row = {"label": label, "positive_rows": copies[has_label].sum()}
-        if not has_label.all():
-            point, objective = fit_logistic(vectors, copies, has_label)
-            row.update(weights=point[:-1], intercept=point[-1], objective=objective)
-        rows.append(row)
-    site = {"domain": examples["domain"][0].as_py(), "training_rows": copies.sum()}
-    return [{**site, **row, "terms": len(idf)} for row in rows]
+    def fit(label: str) -> dict:
+        positive = _has_label(topics, label)
+
+        def log_losses(points: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+            return {label: vectors.log_loss(copies, positive, points[label])}
+
+        return fit_labels(log_losses, {label: copies[positive].sum()}, copies.sum(), len(idf))[0]
+
+    rows = [fit(label) for label in labels]
+    if share == 0:
+        rows.append({"vocabulary": vocabulary.to_pylist(), "idf": idf})
+    return classifier_rows(domain, copies.sum(), len(idf), rows)
+
+
+def share_log_losses(
+    batches: Iterable[pa.RecordBatch], points: Mapping[str, np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Per label, the log loss of one share of a large site's examples, which carry a ``vector``."""
+    totals = {label: np.zeros(len(point) + 1) for label, point in points.items()}
+    for batch in batches:
+        rows = pc.list_parent_indices(batch["vector"]).to_numpy()
+        columns, values = (part.to_numpy() for part in batch["vector"].flatten().flatten())
+        copies, topics = batch["copies"].to_numpy(), batch["topics"]
+        for label, point in points.items():
+            vectors = Vectors(rows, columns, values, batch.num_rows, len(point) - 1)
+            totals[label] += vectors.log_loss(copies, _has_label(topics, label), point)
+    yield _packed(totals)
+
+
+def sum_log_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what :func:`share_log_losses` gave, holding one batch at a time."""
+    totals = {}
+    for batch in batches:
+        for label, log_loss in zip(*batch.to_pydict().values()):
+            totals[label] = totals.get(label, 0) + np.frombuffer(log_loss)
+    yield _packed(totals)
 
 
 def predict_share(pages: pa.Table, classifier: pa.Table) -> pa.Table:
     """Swap the pages' ``terms`` for the ``topics`` that their site's classifier rows give them."""
-    if not pages.num_rows or not classifier.num_rows:
-        pages, topics = pages.slice(0, 0), []
-    else:
-        classifier = classifier.sort_by("label")
-        vocabulary, idf = (classifier[name][-1].values for name in ("vocabulary", "idf"))
-        vectors = _title_vectors(pages["terms"].combine_chunks(), vocabulary, idf.to_numpy())
-        topics = [[] for _ in range(pages.num_rows)]
-        fits = classifier[:-1]
-        for label, weights, intercept in zip(
-            fits["label"].to_pylist(), fits["weights"], fits["intercept"].to_pylist()
-        ):
-            chosen = range(pages.num_rows)
-            if weights.is_valid:
-                chosen = np.flatnonzero(vectors.times(np.append(weights.values, intercept)) > 0)
-            for page in chosen:
-                topics[page].append(label)
+    if not classifier.num_rows:
+        pages = pages.slice(0, 0)
+    topics = _predict(pages["terms"].combine_chunks(), classifier) if pages.num_rows else []
     kept = pages.drop_columns(["share", "terms"])
     return kept.append_column("topics", pa.array(topics, pa.list_(pa.string())))
 
 
+def _predict(terms: pa.ListArray, classifier: pa.Table) -> list[list[str]]:
+    *fits, known = classifier.sort_by("label").to_struct_array()
+    vectors = _title_vectors(terms, known["vocabulary"].values, known["idf"].values.to_numpy())
+    topics = [[] for _ in range(len(terms))]
+    for fit in fits:
+        label, chosen = fit["label"].as_py(), range(len(terms))
+        if fit["weights"].is_valid:
+            point = np.append(fit["weights"].values, fit["intercept"].as_py())
+            chosen = np.flatnonzero(vectors.scores(point) > 0)
+        for title in chosen:
+            topics[title].append(label)
+    return topics
+
+
+def _packed(log_losses: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+    packed = [log_loss.tobytes() for log_loss in log_losses.values()]
+    return pa.record_batch({"label": list(log_losses), "log_loss": packed})
+
+
 def _cells(lists: pa.ListArray, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each list and ``known`` value in it: the list's index, the value's, and how often."""
     found = pc.index_in(lists.flatten(), known)
@@ -61,6 +120,11 @@ def _cells(lists: pa.ListArray, known: pa.Array) -> tuple[np.ndarray, np.ndarray
     return *np.divmod(cells, max(len(known), 1)), counts
 
 
+def _has_label(topics: pa.ListArray, label: str) -> np.ndarray:
+    holders = pc.list_parent_indices(topics).filter(pc.equal(topics.flatten(), label))
+    return np.bincount(holders, minlength=len(topics)) > 0
+
+
 def _vocabulary(
     terms: pa.ListArray, copies: np.ndarray, max_terms: int
 ) -> tuple[pa.Array, np.ndarray]:

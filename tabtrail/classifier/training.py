@@ -5,11 +5,8 @@ A site's classifier is a few rows of one table: a row per label with its ``weigh
 that every training row has can't be fitted. It has no weights and is always predicted.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tabtrail.classifier import features
 from tabtrail.classifier.large_sites import train_large_sites
@@ -36,6 +33,7 @@ def train(
     training: DataFrame, max_terms: int = features.MAX_TERMS, task_bytes: int = TASK_BYTES
 ) -> DataFrame:
     """Fit one logistic regression per site and label, on the site's own training rows alone."""
+    ship_code_with_tasks()
     row_bytes = F.octet_length(F.concat_ws(" ", "domain", "title", "topics"))
     sizes = training.groupBy("domain").agg(F.sum(row_bytes).alias("bytes"))
     largest = sizes.agg(F.max("bytes")).first()[0]
@@ -89,14 +87,6 @@ def classifier_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_small_sites(training: DataFrame, sizes: DataFrame, max_terms: int) -> DataFrame:
     """Train all sites of a checked size side by side, each share of a site's labels in one task."""
-    ship_code_with_tasks()
-    schema = StructType.fromDDL(TABLES[CLASSIFIERS_TABLE])
-    arrow_schema = to_arrow_schema(schema)
-
-    def fit(key: tuple, examples: pa.Table) -> pa.Table:
-        _, share, shares = (part.as_py() for part in key)
-        return pa.Table.from_pylist(fit_share(examples, share, shares, max_terms), arrow_schema)
-
     examples = training.groupBy("domain", "title", "topics").agg(F.count("*").alias("copies"))
     shares = F.least(F.ceil(F.col("bytes") / _SHARE_BYTES), F.lit(_MOST_SHARES)).alias("shares")
     dealt = lookup_join(examples, sizes.select("domain", shares), ["domain"], "inner").withColumn(
@@ -113,5 +103,5 @@ def _train_small_sites(training: DataFrame, sizes: DataFrame, max_terms: int) ->
             F.xxhash64("title", "topics").alias("position"),
         )
         .groupBy(task)
-        .applyInArrow(fit, schema)
+        .applyInArrow(lambda share: fit_share(share, max_terms), TABLES[CLASSIFIERS_TABLE])
     )

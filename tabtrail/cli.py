@@ -3,6 +3,7 @@
 import argparse
 import pkgutil
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from tabtrail.streaming.sessions import AccountSessions
 from tabtrail.streaming.traffic import HourlySiteVisits, TopicTrends
 from tabtrail.topics.language_model import TextModel
 from tabtrail.topics.run import model_topics
+from tabtrail.topics.sites import TopicOptions
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -75,7 +77,9 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
 def _topics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Discover, refine and assign topics for the given sites, or those in site_settings."""
     warehouse = Warehouse(spark, args.warehouse)
-    model_topics(warehouse, _settings(warehouse, args), _model(args)).show(truncate=False)
+    options = TopicOptions(**{name: getattr(args, name) for name in asdict(TopicOptions())})
+    added = model_topics(warehouse, _settings(warehouse, args), _model(args), options=options)
+    added.show(truncate=False)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -159,6 +163,8 @@ def _parser() -> argparse.ArgumentParser:
     topics.add_argument("--llm-limit", type=int, help="URLs that the model may label per site")
     topics.add_argument("--sample-limit", type=int, help="visits that discovery reads per site")
     topics.add_argument("--scrolling-urls", help="comma-separated texts that mark feed URLs")
+    for name, default in asdict(TopicOptions()).items():
+        topics.add_argument(f"--{name.replace('_', '-')}", type=int, default=default)
 
     stream = command("stream", _stream, _STREAMS, "inbox", "warehouse", parents=[video, model])
     stream.add_argument("--every", help='such as "1 minute"; without it, stop when caught up')

@@ -15,7 +15,7 @@ from tabtrail.schemas import VISIT_FIELDS, VISIT_IDENTITY, VISIT_TEXT_FIELDS
 from tabtrail.sources.browser_json import exported_visits
 from tabtrail.sources.export_folder import read_whole_files
 from tabtrail.sources.history_csv import bad_records, csv_visits
-from tabtrail.sources.scratch import stage
+from tabtrail.sources.scratch import stage, temporary_stages
 from tabtrail.sources.warehouse import Sandbox, Warehouse, read_table
 
 REJECTED_TABLE = "history_csv_rejected"
@@ -35,6 +35,7 @@ def as_history(visits: DataFrame, last_id: int = 0, tie_breakers: Sequence[str]
     )
 
 
+@temporary_stages()
 def load_csv_folder(warehouse: Warehouse, csv_folder: str) -> DataFrame:
     """Replace the history with the good records of CSV files, and set the bad ones aside."""
     records = stage(csv_visits(read_whole_files(warehouse.spark, csv_folder)))
@@ -43,6 +44,7 @@ def load_csv_folder(warehouse: Warehouse, csv_folder: str) -> DataFrame:
     return warehouse.replace("raw_history", as_history(good, tie_breakers=["file_id", "record_no"]))
 
 
+@temporary_stages()
 def load_export_folder(warehouse: Warehouse, export_folder: str) -> DataFrame:
     """Go from JSON exports to a new history table and a checked fact table, which is returned.
 
@@ -63,6 +65,7 @@ def load_export_folder(warehouse: Warehouse, export_folder: str) -> DataFrame:
     return fact
 
 
+@temporary_stages()
 def append_new_visits(warehouse: Warehouse, files: DataFrame) -> None:
     """Append the visits of JSON exports that the history lacks.
 

@@ -27,7 +27,8 @@ class KeyedTable:
     that folder complete. Reading takes the latest row of each key. To keep the folders few,
     every 8th version also absorbs the 7 before it, every 64th the 63 before it, and so on.
 
-    If the writer never repeats a key, ``insert_only`` saves readers the search for the latest.
+    Files are sorted by the first key, so a filter on it skips most of their pages. If the writer
+    never repeats a key, ``insert_only`` saves readers the search for the latest row.
     """
 
     def __init__(
@@ -76,7 +77,8 @@ class KeyedTable:
         if absorbed:
             changes = self._latest(changes.unionByName(self._scan(absorbed)))
         (
-            changes.write.mode("overwrite")
+            changes.sortWithinPartitions(self.keys[0])
+            .write.mode("overwrite")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(f"{self.path}/versions-{first}-{version}")
         )

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabtrail.sources import paths
+
+_staged: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("staged")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -34,9 +41,28 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
     rows.write.parquet(path)
+    _staged.get([]).append((spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove, at the end, the folders that :func:`stage` makes inside this block or function.
+
+    This is for jobs whose results are all in tables by then, so that one which runs on every
+    micro-batch doesn't fill the shared folder.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    outer = _staged.set(made)
+    try:
+        yield
+    finally:
+        _staged.reset(outer)
+        for spark, path in made:
+            file_system, location = paths.resolve(spark, path)
+            file_system.delete(location, True)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Checkpoint the state of an iteration, so that its plan stops growing."""
     shared_folder(rows.sparkSession)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabtrail.schemas import VISIT, VISIT_IDENTITY
+from tabtrail.schemas import VISIT, VISIT_FIELDS
 from tabtrail.sources.activity_html import VideoMarkup, video_watches
 from tabtrail.sources.browser_json import exported_visits
 from tabtrail.sources.keyed_table import KeyedTable
@@ -18,12 +18,12 @@ class ExportedVisits(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{VISIT}, copies bigint, first_file_id bigint"
-        self.table = KeyedTable(spark, f"{folder}/visits", schema, VISIT_IDENTITY)
+        self.table = KeyedTable(spark, f"{folder}/visits", schema, [*VISIT_FIELDS, "account_id"])
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         visits = (
             exported_visits(batch)
-            .groupBy(*VISIT_IDENTITY)
+            .groupBy(self.table.keys)
             .agg(F.count("*").alias("copies"), F.min("file_id").alias("first_file_id"))
         )
         with cached(visits):
@@ -50,7 +50,7 @@ class DailyChannelWatches(StreamJob):
             f"{folder}/daily",
             "account_id bigint, day date, channel string, "
             "watches bigint, last_watched_at timestamp_ntz",
-            ["account_id", "day", "channel"],
+            ["day", "account_id", "channel"],
         )
         self.counted = KeyedTable(
             spark,

@@ -69,7 +69,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def period_of(rows: DataFrame, time: str) -> Column:
-    """A filter for the times that ``rows`` cover, with which scans skip all other row groups."""
+    """A filter for the times that ``rows`` cover, with which scans skip the rest of a table."""
     column = F.col(time)
     first, last, undated = rows.agg(
         F.min(column).cast("string"), F.max(column).cast("string"), F.bool_or(column.isNull())

@@ -29,7 +29,7 @@ class AccountSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, idle_minutes: int = IDLE_MINUTES):
         super().__init__(spark, folder)
         self.idle_minutes = idle_minutes
-        self.table = KeyedTable(spark, f"{folder}/sessions", _SCHEMA, ["account_id", "ended_at"])
+        self.table = KeyedTable(spark, f"{folder}/sessions", _SCHEMA, ["ended_at", "account_id"])
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._spans(batch)) as spans:

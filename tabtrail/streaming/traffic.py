@@ -1,5 +1,7 @@
 """Live traffic figures per site and per topic."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,13 +53,13 @@ class HourlySiteVisits(StreamJob):
 
 
 class TopicTrends(StreamJob):
-    """Visits per topic in windows of several days that advance daily. Labels are read at start."""
+    """Visits per topic in windows of several days that advance daily. Labels are read once."""
 
     source_table = "raw_history"
 
     def __init__(self, spark: SparkSession, folder: str, labels: DataFrame, window_days: int = 7):
         super().__init__(spark, folder)
-        self.labels = stage(label_sets(labels, ["url"]))
+        self.labels = labels
         self.window_days = window_days
         self.table = KeyedTable(
             spark,
@@ -75,7 +77,7 @@ class TopicTrends(StreamJob):
             batch.dropna(subset=["datetime", "url"])
             .groupBy("url", F.col("datetime").cast("date").alias("day"))
             .agg(F.count("*").alias("visits"), F.max("datetime").alias("last_visit_at"))
-            .join(self.labels, "url")
+            .join(self._labels_per_url, "url")
             .withColumn("topic", F.explode("labels"))
             .groupBy("day", "topic")
             .agg(*combined)
@@ -87,3 +89,7 @@ class TopicTrends(StreamJob):
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+    @cached_property
+    def _labels_per_url(self) -> DataFrame:
+        return stage(label_sets(self.labels, ["url"]))

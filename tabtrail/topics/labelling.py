@@ -8,7 +8,7 @@ from tabtrail.classifier.training import load_or_train
 from tabtrail.functions.labels import label_set
 from tabtrail.operators.checks import repeated_values
 from tabtrail.operators.joins import lookup_join
-from tabtrail.sources.scratch import stage
+from tabtrail.sources.scratch import stage, temporary_stages
 from tabtrail.sources.warehouse import Sandbox, Warehouse
 from tabtrail.topics import prompts
 from tabtrail.topics.batches import pending_batches, routed_batches
@@ -68,6 +68,7 @@ def explain(warehouse: Warehouse, pages: DataFrame, model: LanguageModel) -> Dat
     return reasons.select("domain", "url", "title", "topic", "reasoning", "in_taxonomy")
 
 
+@temporary_stages()
 def classify(
     warehouse: Warehouse,
     visits: DataFrame,

@@ -1,5 +1,6 @@
 """The topic tables exported as one table per site, for tools that expect that layout."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,10 +34,13 @@ def site_table_name(domain: Column, suffix: str) -> Column:
     return F.concat(F.upper(F.when(stem != "", stem).otherwise(domain)), F.lit(f"_{suffix}"))
 
 
-def export_site_tables(warehouse: Warehouse, folder: str) -> None:
+def export_site_tables(
+    warehouse: Warehouse, folder: str, suffixes: Mapping[str, str] = SUFFIXES
+) -> None:
     """Replace the export with one subfolder per site and table, lists written as JSON text."""
     require_only_output(warehouse.spark, folder, "site_table=")
-    rows = reduce(DataFrame.unionByName, (_export_rows(warehouse, table) for table in SUFFIXES))
+    tables = [_export_rows(warehouse, table, suffix) for table, suffix in suffixes.items()]
+    rows = reduce(DataFrame.unionByName, tables)
     sharing = rows.groupBy("table_name").agg((F.count_distinct("domain") > 1).alias("name_shared"))
     (
         lookup_join(rows, sharing, ["table_name"], "inner")
@@ -57,10 +61,10 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     return stored.withColumns({name: F.from_json(name, "array<string>") for name in _FIELDS[2:]})
 
 
-def read_site_table(spark: SparkSession, folder: str, domain: str, table: str) -> DataFrame:
-    """One site's export of one source table, without touching any other site's files."""
+def read_site_table(spark: SparkSession, folder: str, domain: str, suffix: str) -> DataFrame:
+    """One exported table of one site, without touching any other site's files."""
     site = F.lit(domain)
-    subfolder = _subfolder(site_table_name(site, SUFFIXES[table]), site)
+    subfolder = _subfolder(site_table_name(site, suffix), site)
     return read_export(spark, f"{folder}/site_table={spark.range(1).select(subfolder).first()[0]}")
 
 
@@ -71,13 +75,13 @@ def topic_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, folder)
 
 
-def _export_rows(warehouse: Warehouse, table: str) -> DataFrame:
+def _export_rows(warehouse: Warehouse, table: str, suffix: str) -> DataFrame:
     sources = _LABEL_FIELDS if table == "url_topics" else _TOPIC_FIELDS
     rows = warehouse.read_or_empty(table).selectExpr("domain", *sources).toDF("domain", *_FIELDS)
     return rows.withColumns(
         {
             **{name: F.to_json(F.coalesce(name, F.array())) for name in _FIELDS[2:]},
-            "table_name": site_table_name(F.col("domain"), SUFFIXES[table]),
+            "table_name": site_table_name(F.col("domain"), suffix),
             "row_hash": F.xxhash64("subject", "detail"),
         }
     )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tabtrail.operators.checks import ColumnChecks, run_checks
 from tabtrail.plans import build, fact, session_refresh, staging
-from tabtrail.sources import catalog
+from tabtrail.sources import catalog, paths
 from tabtrail.sources.keyed_table import KeyedTable
-from tabtrail.sources.scratch import shared_folder, stage
+from tabtrail.sources.scratch import shared_folder, stage, temporary_stages
 from tabtrail.sources.warehouse import Sandbox, Warehouse, read_table
 from tests.support.compare import assert_same_rows
 
@@ -20,6 +20,13 @@ def test_staged_rows_go_to_the_configured_shared_folder(spark):
     assert files and all(configured.removeprefix("file:") in path for path in files)
 
 
+def test_a_job_removes_only_the_stages_that_it_made(spark):
+    kept = stage(spark.range(3))
+    with temporary_stages():
+        (own, *_) = stage(kept).inputFiles()
+    assert kept.count() == 3 and not paths.exists(spark, own)
+
+
 def test_an_earlier_read_keeps_its_rows_even_in_one_plan_with_a_later_read(
     spark, awkward_dir, tmp_path
 ):
