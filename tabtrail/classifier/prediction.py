@@ -10,7 +10,7 @@ from tabtrail.classifier.training import load_or_train, train
 from tabtrail.functions.labels import NONE
 from tabtrail.functions.text import null_to_empty, title_terms
 from tabtrail.operators.joins import lookup_join
-from tabtrail.operators.layout import ship_code_with_tasks, spread
+from tabtrail.operators.layout import copy_per_share, ship_code_with_tasks, spread
 from tabtrail.sources.scratch import stage
 from tabtrail.sources.warehouse import Sandbox, read_table
 from tabtrail.topics.batches import pending_urls
@@ -37,9 +37,7 @@ def with_predicted_topics(
     dealt = lookup_join(pages, shares, ["domain"], "inner").withColumn(
         "share", F.pmod(F.xxhash64(*pages.columns), "shares")
     )
-    copied = classifiers.join(shares, "domain").withColumn(
-        "share", F.explode(F.expr("sequence(0, shares - 1)"))
-    )
+    copied = copy_per_share(classifiers.join(shares, "domain"), ["domain", "label"])
     task = ["domain", "share"]
     terms = title_terms(null_to_empty(F.col("title"))).alias("terms")
     scored = (

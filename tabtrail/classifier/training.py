@@ -13,7 +13,7 @@ from tabtrail.classifier.large_sites import train_large_sites
 from tabtrail.classifier.tasks import fit_share
 from tabtrail.functions.text import title_terms
 from tabtrail.operators.joins import lookup_join
-from tabtrail.operators.layout import ship_code_with_tasks, spread
+from tabtrail.operators.layout import deal, ship_code_with_tasks, turn_number
 from tabtrail.operators.top_rows import top_rows
 from tabtrail.schemas import TABLES
 from tabtrail.sources.warehouse import Sandbox, Warehouse, empty_table
@@ -24,9 +24,9 @@ CLASSIFIERS_TABLE = "classifiers"
 # usual labelling budget. Larger sites are trained across the cluster.
 TASK_BYTES = 16_000_000
 
-# A site's labels are dealt out to one task per this many bytes, and to 32 tasks at most.
+# A site's labels are dealt out to one task per this many bytes, and to eight tasks at most.
 _SHARE_BYTES = 100_000
-_MOST_SHARES = 32
+_MOST_SHARES = 8
 
 
 def train(
@@ -89,19 +89,21 @@ def _train_small_sites(training: DataFrame, sizes: DataFrame, max_terms: int) ->
     """Train all sites of a checked size side by side, each share of a site's labels in one task."""
     examples = training.groupBy("domain", "title", "topics").agg(F.count("*").alias("copies"))
     shares = F.least(F.ceil(F.col("bytes") / _SHARE_BYTES), F.lit(_MOST_SHARES)).alias("shares")
-    dealt = lookup_join(examples, sizes.select("domain", shares), ["domain"], "inner").withColumn(
+    copied = lookup_join(examples, sizes.select("domain", shares), ["domain"], "inner").withColumn(
         "share", F.explode(F.expr("sequence(0, shares - 1)"))
     )
-    task = ["domain", "share", "shares"]
     return (
-        spread(dealt, *task)
+        deal(copied.withColumn("turn", turn_number(["domain"], F.col("share"))), "turn")
         .select(
-            *task,
+            "domain",
+            "turn",
+            "share",
+            "shares",
             "topics",
             "copies",
             title_terms(F.col("title")).alias("terms"),
             F.xxhash64("title", "topics").alias("position"),
         )
-        .groupBy(task)
+        .groupBy("turn", "domain")
         .applyInArrow(lambda share: fit_share(share, max_terms), TABLES[CLASSIFIERS_TABLE])
     )

@@ -1,5 +1,7 @@
 """Where, and how often, costly per-row work runs."""
 
+from collections.abc import Sequence
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +17,38 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Deal rows out to all tasks before work that costs far more than their size suggests.
+    """Hash rows over all tasks before work that costs far more than their size suggests.
 
     The partition count is explicit because adaptive execution would merge partitions by bytes.
     """
     return rows.repartition(shuffle_partitions(rows), *by)
 
 
+def turn_number(keys: Sequence[str], part: Column) -> Column:
+    """Consecutive numbers for the parts of one key, from a start that differs between keys."""
+    return (F.shiftrightunsigned(F.hash(*keys), 2) + part if keys else part).cast("int")
+
+
+def deal(rows: DataFrame, turn: str) -> DataFrame:
+    """Hand parts to the tasks in order of their :func:`turn_number`.
+
+    Hashing a few large parts would give some tasks several of them and others none.
+    """
+    return rows.repartitionById(shuffle_partitions(rows), turn)
+
+
+def copy_per_share(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Repeat each row once for every ``share`` from 0 up to its number of ``shares``.
+
+    The copies are made in two steps with a shuffle between them, so that no task has to write
+    more than the square root of a row's copies.
+    """
+    block = "bigint(ceil(sqrt(shares)))"
+    blocks = rows.withColumn("first", F.explode(F.expr(f"sequence(0, shares - 1, {block})")))
+    own_shares = F.expr(f"sequence(first, least(first + {block}, shares) - 1)")
+    return spread(blocks, *keys, "first").withColumn("share", F.explode(own_shares)).drop("first")
+
+
 def filter_afterwards(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that are costly to compute, computing them only once.
 

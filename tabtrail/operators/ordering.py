@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tabtrail.operators.layout import shuffle_partitions
+from tabtrail.operators.layout import deal, shuffle_partitions, turn_number
 
 # The session setting for the number of rows below which a key isn't worth cutting.
 LEAST_ROWS_SETTING = "spark.tabtrail.leastRowsToCut"
@@ -94,7 +94,7 @@ class Ordering:
         out any rows that change neither a slice's two ends nor its sums.
         """
         sliced = self._sliced(rows)
-        linked = self._linked(sliced, columns)
+        linked = self._linked(deal(sliced, _SLICE) if self.cuts else rows, columns)
         so_far = _up_to(self._within_slice(), 0)
         sums = {name: F.sum(step).over(so_far) for name, step in running_sums.items()}
         if self.cuts:
@@ -133,7 +133,8 @@ class Ordering:
             .agg(aggregate(value).alias("_total"))
             .select(*self.keys, _SLICE, earlier.alias("_earlier"))
         )
-        joined = self._join_per_slice(sliced.withColumn(name, within_slice), per_slice)
+        running = deal(sliced, _SLICE).withColumn(name, within_slice)
+        joined = self._join_per_slice(running, per_slice)
         return joined.select(*rows.columns, combine(F.col(name), F.col("_earlier")).alias(name))
 
     def _slice_edges(
@@ -168,7 +169,7 @@ class Ordering:
         )
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the number of cuts below each row, by a binary search with one step per column."""
+        """Add each row's slice, found by a binary search of the cuts with a projection per step."""
         if not self.cuts:
             return rows
         fields = _position_fields(self.keys, self.order)
@@ -181,7 +182,7 @@ class Ordering:
             probed = json.dumps(self.cuts[stride - 1 :: 2 * stride], default=_iso_text)
             above = F.col(_POSITION) > F.get(F.from_json(F.lit(probed), cut_list), found)
             rows = rows.withColumn(_SLICE, found * 2 + F.when(above, 1).otherwise(0))
-        return rows.drop(_POSITION)
+        return rows.withColumn(_SLICE, turn_number(self.keys, found)).drop(_POSITION)
 
     def _is_cut(self) -> Column:
         return _key_hash(self.keys).isin({cut["key"] for cut in self.cuts})

@@ -76,7 +76,9 @@ class RecordedModel:
     name: str = "recorded"
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        logged = self.calls.groupBy(_CALL).agg(F.min_by("reply", "call_id").alias("reply"))
+        # A site is refined in one request, whatever batch number the log gives it.
+        calls = self.calls.withColumn("batch_no", F.expr("if(stage = 'refine', 0, batch_no)"))
+        logged = calls.groupBy(_CALL).agg(F.min_by("reply", "call_id").alias("reply"))
         answered = requests.drop("prompt").join(logged, _CALL, "left")
         return answered.withColumn("error", F.when(F.isnull("reply"), "no reply was logged"))
 

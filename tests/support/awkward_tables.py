@@ -336,7 +336,7 @@ def _calls(dice: random.Random, visits: list[dict]) -> list[dict]:
                 "call_id": call_id,
                 "domain": dice.choice([*SITES, "unvisited.example"]),
                 "stage": stage,
-                "batch_no": dice.randrange(3) if stage in ("discover", "assign") else 0,
+                "batch_no": dice.randrange(3) if stage in ("discover", "assign") else call_id % 2,
                 "called_at": _START,
                 "entries": pages if stage in ("assign", "explain") else None,
                 "reply": _reply(dice, members),

@@ -27,7 +27,10 @@ def sql_rows(data_dir, name):
 
 def first_replies(data_dir, stage):
     calls = plain_replies.distinct_calls(table_rows(data_dir, "llm_calls"), stage)
-    return {(call["domain"], call["batch_no"]): call["reply"] for call in reversed(calls)}
+    return {
+        (call["domain"], 0 if stage == "refine" else call["batch_no"]): call["reply"]
+        for call in reversed(calls)
+    }
 
 
 def expected_discoveries(data_dir):
