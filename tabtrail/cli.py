@@ -90,10 +90,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a table current from the Parquet files that arrive in a folder."""
+    """Keep a table current from the files that arrive in a folder."""
     warehouse = Warehouse(spark, args.warehouse)
     job = _STREAMS[args.kind](warehouse, f"{warehouse.root}/streams/{args.kind}", args)
-    job.start(args.inbox, args.files_per_batch, args.every).awaitTermination()
+    job.start(args.inbox, args.files_per_batch, args.every, args.export_files).awaitTermination()
     job.read().show()
 
 
@@ -169,4 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, _STREAMS, "inbox", "warehouse", parents=[video, model])
     stream.add_argument("--every", help='such as "1 minute"; without it, stop when caught up')
     stream.add_argument("--files-per-batch", type=int, default=1_000)
+    stream.add_argument(
+        "--export-files", action="store_true", help="the inbox holds JSON or HTML, not Parquet"
+    )
     return parser

@@ -8,7 +8,8 @@ neighbours. Use the ``as_`` functions to take them further.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabtrail.functions.text import first_match, let
+from tabtrail.functions.binding import let
+from tabtrail.functions.text import first_match
 
 _OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
 _STRING_MARK = "~"

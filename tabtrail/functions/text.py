@@ -1,10 +1,10 @@
 """String expressions that are aware of Unicode and tell a missing match from an empty one."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabtrail.functions.binding import let
+
 
 def strip(text: Column) -> Column:
     """``text`` without outer Unicode white space, no-break spaces included."""
@@ -57,8 +57,3 @@ def title_terms(title: Column) -> Column:
         return F.concat(singles, pairs)
 
     return let(tokens(title), with_pairs)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often the body mentions it."""
-    return F.transform(F.array(value), body)[0]

@@ -48,7 +48,10 @@ class Ordering:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
-        """Choose cuts from a sample of ``rows``, which should be a stored or staged table."""
+        """Choose cuts from a sample of ``rows``, which should be a stored or staged table.
+
+        The cuts serve just as well for any selection of these rows.
+        """
         total = rows.count()
         setting = rows.sparkSession.conf.get(LEAST_ROWS_SETTING, str(_LEAST_ROWS))
         # Without keys there is nothing else to spread the work by, so any size is worth cutting.

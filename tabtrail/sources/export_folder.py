@@ -6,6 +6,7 @@ account 0 and is numbered by a hash of its path, so one person's exports need no
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tabtrail.functions.text import first_match
 
@@ -19,6 +20,12 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     return _with_ids(files, F.col("value"))
 
 
+def stream_whole_files(reader: DataStreamReader, folder: str) -> DataFrame:
+    """:func:`read_whole_files` as a stream of the files that arrive."""
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    return _with_ids(files, F.col("value"))
+
+
 def read_activity_pages(spark: SparkSession, folder: str) -> DataFrame:
     """UTF-8 HTML exports as one row per record, so a large file is read by many tasks."""
     pieces = spark.read.text(folder, lineSep=_RECORD_START, recursiveFileLookup=True)

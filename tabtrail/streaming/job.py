@@ -15,11 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabtrail.operators.joins import matching, not_matching
 from tabtrail.schemas import TABLES
+from tabtrail.sources.export_folder import stream_whole_files
 from tabtrail.sources.keyed_table import KeyedTable
 
+# Spark ignores files a week older than the newest it has seen, but copied files keep their dates.
+_ANY_AGE = "36500d"
+
 
 class StreamJob(ABC):
-    """A job that follows a folder of arriving Parquet files and keeps a table current.
+    """A job that follows a folder of arriving files and keeps a table current.
 
     Its progress is recorded in ``folder``, so starting it again continues where it stopped.
     """
@@ -39,15 +43,27 @@ class StreamJob(ABC):
         """The table's current rows."""
 
     def start(
-        self, inbox: str, files_per_batch: int = 1_000, interval: str | None = None
+        self,
+        inbox: str,
+        files_per_batch: int = 1_000,
+        interval: str | None = None,
+        export_files: bool = False,
     ) -> StreamingQuery:
-        """Look for new files every ``interval``; without one, stop after those already there."""
+        """Look for new files every ``interval``; without one, stop after those already there.
+
+        The inbox holds Parquet files of the ``source_table``. For a table of uploads it may hold
+        the ``export_files`` themselves instead.
+        """
+        reader = self.spark.readStream.options(
+            maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE
+        )
+        if export_files:
+            arrivals = stream_whole_files(reader, inbox)
+        else:
+            arrivals = reader.schema(TABLES[self.source_table]).parquet(inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.spark.readStream.schema(TABLES[self.source_table])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(inbox)
-            .writeStream.foreachBatch(self.update)
+            arrivals.writeStream.foreachBatch(self.update)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()

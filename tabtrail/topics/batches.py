@@ -1,12 +1,10 @@
 """The URLs that still need a label, their batches, and which batches the budget pays for."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtrail.operators.joins import lookup_join
-from tabtrail.operators.ordering import numbered
+from tabtrail.operators.ordering import Ordering
 from tabtrail.sources.scratch import stage
 from tabtrail.sources.warehouse import Warehouse
 from tabtrail.topics.sites import (
@@ -40,9 +38,9 @@ def pending_urls(visits: DataFrame, labels: DataFrame, sites: DataFrame) -> Data
     )
 
 
-def in_batches(pages: DataFrame, order: Sequence[str], size: int) -> DataFrame:
-    """Add each staged page's ``position`` within its site, and its ``batch_no`` from 0."""
-    positioned = numbered(pages, ["domain"], order, "position")
+def in_batches(pages: DataFrame, per_site: Ordering, size: int) -> DataFrame:
+    """Add each page's ``position`` within its site, and its ``batch_no`` from 0."""
+    positioned = per_site.numbered(pages, "position")
     return positioned.withColumn("batch_no", F.floor((F.col("position") - 1) / size))
 
 
@@ -51,7 +49,8 @@ def pending_batches(
 ) -> DataFrame:
     """The :func:`pending_urls` in labelling batches, oldest first."""
     pending = stage(pending_urls(visits, labels, sites))
-    return in_batches(pending, ["first_id"], options.labelling_batch_size)
+    oldest_first = Ordering.of(pending, ["domain"], ["first_id"])
+    return in_batches(pending, oldest_first, options.labelling_batch_size)
 
 
 def routed_batches(

@@ -34,8 +34,9 @@ def shuffled_batches(
 ) -> DataFrame:
     """Each listed site's sampled visits in seeded random order, packed as JSON batches."""
     lot = F.xxhash64("id", F.lit(options.shuffle_seed))
-    visits = stage(sampled_visits(history, settings).withColumn("lot", lot))
-    batches = prompts.pack_batches(in_batches(visits, ["lot", "id"], options.discovery_batch_size))
+    shuffled = Ordering.of(history.withColumn("lot", lot), ["domain"], ["lot", "id"])
+    visits = sampled_visits(history, settings).withColumn("lot", lot)
+    batches = prompts.pack_batches(in_batches(visits, shuffled, options.discovery_batch_size))
     return batches.select(
         "domain",
         "batch_no",
