@@ -1,4 +1,4 @@
-"""Command line for the jobs. A warehouse is a folder of ``<table>.parquet`` tables."""
+"""Command line for the jobs. A warehouse is a folder of <name>.parquet tables."""
 
 import argparse
 import pkgutil

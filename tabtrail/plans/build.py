@@ -57,7 +57,7 @@ def rebuild_models(
 
 
 def measure_models(built: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per model with its size and the state of its key."""
+    """One row per model with its size, the state of its key and its distinct session numbers."""
     return reduce(DataFrame.unionByName, (_measure(name, rows) for name, rows in built.items()))
 
 
