@@ -82,7 +82,7 @@ def _export_rows(warehouse: Warehouse, table: str, suffix: str) -> DataFrame:
         {
             **{name: F.to_json(F.coalesce(name, F.array())) for name in _FIELDS[2:]},
             "table_name": site_table_name(F.col("domain"), suffix),
-            "row_hash": F.xxhash64("subject", "detail"),
+            "row_hash": F.xxhash64("subject", "detail", F.spark_partition_id()),
         }
     )
 

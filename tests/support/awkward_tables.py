@@ -253,12 +253,11 @@ def _settings() -> list[dict]:
 
 def _topics(dice: random.Random, counts: dict[str, int]) -> list[dict]:
     examples = [None, "", " ", *WORDS]
+    spellings = [str, str, str.upper, "{} ".format, "{} 2".format]
     rows = [
         {
             "domain": site,
-            "topic_name": dice.choice([str, str, str.upper, "{} ".format, "{} 2".format])(
-                dice.choice(TOPICS)
-            ),
+            "topic_name": dice.choice(spellings)(dice.choice(TOPICS)),
             "description": dice.choice([None, "100% %s", _title(dice)]),
             "example_domains": dice.choice([None, [], [site, None]]),
             "example_titles": dice.choice(

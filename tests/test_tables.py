@@ -1,6 +1,7 @@
 """Warehouses, upserted tables, rebuilds and refreshes."""
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,12 @@ def test_staged_rows_go_to_the_configured_shared_folder(spark):
     assert files and all(configured.removeprefix("file:") in path for path in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_job_removes_only_the_stages_that_it_made(spark):
     kept = stage(spark.range(3))
     with temporary_stages():
