@@ -6,11 +6,13 @@ repetition is possessive, so long or cut-off input neither backtracks nor overfl
 
 import json
 import re
+from collections.abc import Callable
 from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabtrail.functions.binding import let
 from tabtrail.functions.text import all_matches, first_match, strip
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
@@ -40,18 +42,10 @@ _WINDOWS_1252 = "".join(
     bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)
 )
 
-# How many levels of nested divs are paired with their end tags. Exports use two.
-_DIV_DEPTH = 12
-
-
-def _div_content_pattern() -> str:
-    pattern = r"(?:[^<]++|<(?!/div\b))*+"
-    for _ in range(_DIV_DEPTH):
-        pattern = rf"(?:[^<]++|<(?!/?div\b)|<div\b{pattern}(?:</div\s*+>)?+)*+"
-    return f"((?i:{pattern}))"
-
-
-_DIV_CONTENT = _div_content_pattern()
+_BEFORE_DIV_TAG = r"(?i)(?=</?div\b)"
+_UNCLOSED_INVISIBLE = (
+    r"(?is)\A(?:[^<]++|<(?!!--|(?:script|style)\b)|<!--.*?-->|<(script|style)\b.*?</\1\s*+>)*+<"
+)
 
 
 def _div_start(css_class: str) -> str:
@@ -69,14 +63,55 @@ def split_at_divs(html: Column, css_class: str) -> Column:
     return F.filter(pieces, lambda _, position: position > 0)
 
 
+def ends_invisibly(html: Column) -> Column:
+    """Whether ``html`` stops inside a comment, script or style sheet."""
+    return html.rlike(_UNCLOSED_INVISIBLE)
+
+
 def until_div_end(html: Column) -> Column:
     """The part of ``html`` before the end tag of the div that it starts inside."""
-    return F.regexp_extract(html, _DIV_CONTENT, 1)
+    return F.get(_outermost_divs(html, lambda piece: F.lit(False), depth=1), 0)
 
 
 def divs(html: Column, css_class: str) -> Column:
-    """The inner HTML of each div of a class, in document order."""
-    return all_matches(html, _div_start(css_class) + _DIV_CONTENT)
+    """The inner HTML of each outermost div of a class, in document order."""
+    start_tag = rf"\A{_div_start(css_class)}"
+    found = _outermost_divs(html, lambda piece: piece.rlike(start_tag), depth=0)
+    return F.transform(found, lambda div: F.regexp_replace(div, start_tag, ""))
+
+
+def _outermost_divs(html: Column, is_wanted: Callable[[Column], Column], depth: int) -> Column:
+    """Each wanted div up to its own end tag, or the end of the text, however deep it nests.
+
+    ``html`` is cut before every div tag, and a scan of the pieces counts the ``depth``.
+    """
+
+    def state(seen: Column, depth: Column, first: Column, found: Column) -> Column:
+        values = {"seen": seen, "depth": depth, "first": first, "found": found}
+        return F.struct(*[value.alias(name) for name, value in values.items()])
+
+    def scan(pieces: Column) -> Column:
+        def with_open_div(at: Column) -> Column:
+            own = F.slice(pieces, at["first"] + 1, at["seen"] - at["first"])
+            return F.concat(at["found"], F.array(F.array_join(own, "")))
+
+        def step(at: Column, piece: Column) -> Column:
+            outside, closes = at["depth"] == 0, piece.rlike(r"(?i)\A</div\b")
+            opens = F.when(outside, is_wanted(piece)).otherwise(piece.rlike(r"(?i)\A<div\b"))
+            return state(
+                at["seen"] + 1,
+                at["depth"] + F.when(opens, 1).when(~outside & closes, -1).otherwise(0),
+                F.when(outside, at["seen"]).otherwise(at["first"]),
+                F.when((at["depth"] == 1) & closes, with_open_div(at)).otherwise(at["found"]),
+            )
+
+        def finish(at: Column) -> Column:
+            return F.when(at["depth"] > 0, with_open_div(at)).otherwise(at["found"])
+
+        start = state(F.lit(0), F.lit(depth), F.lit(0), F.array().cast("array<string>"))
+        return F.aggregate(pieces, start, step, finish)
+
+    return let(F.split(html, _BEFORE_DIV_TAG), scan)
 
 
 def first_paragraph(html: Column) -> Column:

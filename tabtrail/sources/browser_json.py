@@ -9,7 +9,7 @@ from tabtrail.schemas import VISIT_TEXT, VISIT_TEXT_FIELDS
 HISTORY_KEY = "Browser History"
 
 # Visits stay text at first and are typed one by one, so an odd one doesn't spoil its file.
-_FILE_SCHEMA = f"array<struct<`{HISTORY_KEY}`: array<string>, end_of_export: boolean>>"
+_FILE_SCHEMA = f"array<struct<`{HISTORY_KEY}`: array<string>, end_of_export: string>>"
 _VISIT_SCHEMA = f"time_usec bigint, {VISIT_TEXT}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -17,11 +17,11 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_exports(files: DataFrame) -> DataFrame:
     """Add ``readable``, whether a file is wholly one JSON object, and its ``history`` array."""
     # Spark ignores whatever follows a file's first value, so the file is put in a list whose
-    # last element must be reached.
-    listed = F.concat(F.lit("["), "content", F.lit(',{"end_of_export":true}]'))
-    readable = F.expr(
-        "(size(parsed) = 2 AND get(parsed, 0) IS NOT NULL AND get(parsed, 1).end_of_export) IS TRUE"
-    )
+    # last element must be reached. That holds the file's digest, which the file itself can't.
+    digest = F.md5("content")
+    listed = F.concat(F.lit("["), "content", F.lit(',{"end_of_export":"'), digest, F.lit('"}]'))
+    is_one_object = F.expr("size(parsed) = 2 AND get(parsed, 0) IS NOT NULL")
+    readable = (is_one_object & (F.get("parsed", 1)["end_of_export"] == digest)).eqNullSafe(True)
     return (
         files.withColumn("parsed", F.explode(F.array(F.from_json(listed, _FILE_SCHEMA, _STRICT))))
         .withColumn("readable", readable)

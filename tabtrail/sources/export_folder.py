@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tabtrail.functions.html import ends_invisibly
 from tabtrail.functions.text import first_match
 
 _RECORD_START = '<div class="outer-cell'
@@ -27,10 +28,23 @@ def stream_whole_files(reader: DataStreamReader, folder: str) -> DataFrame:
 
 
 def read_activity_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """UTF-8 HTML exports as one row per record, so a large file is read by many tasks."""
+    """UTF-8 HTML exports as one row per record, so a large file is read by many tasks.
+
+    A file that has the start of a record inside a comment, script or style sheet can't be cut
+    there, and is one row instead.
+    """
     pieces = spark.read.text(folder, lineSep=_RECORD_START, recursiveFileLookup=True)
     # The reader eats the separator. Every piece but a file's preamble gets it back.
-    return _with_ids(pieces, F.regexp_replace("value", _REST_OF_START_TAG, f"{_RECORD_START}$0"))
+    restored = F.regexp_replace("value", _REST_OF_START_TAG, f"{_RECORD_START}$0")
+    path = F.col("_metadata.file_path")
+    # These are at most the paths that Spark has just listed to plan the scan.
+    miscut = pieces.where(ends_invisibly(F.col("value"))).agg(F.collect_set(path)).first()[0]
+    if not miscut:
+        return _with_ids(pieces, restored)
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return _with_ids(pieces.where(~path.isin(miscut)), restored).unionByName(
+        _with_ids(files.where(path.isin(miscut)), F.col("value"))
+    )
 
 
 def _with_ids(files: DataFrame, content: Column) -> DataFrame:
