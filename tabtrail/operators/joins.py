@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most key hashes, of eight bytes each, that :func:`narrowed` sends to every executor.
+MOST_BROADCAST_KEYS = 2_000_000
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has one row, or a few, per key.
@@ -23,6 +26,18 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     )
 
 
+def narrowed(rows: DataFrame, others: DataFrame, on: Sequence[str], count: int) -> DataFrame:
+    """Leave out, during their scan, ``rows`` that can't equal any of ``count`` ``others``.
+
+    This spares a later join or aggregation the shuffle of a large table for the sake of a small
+    batch. If the others are too many to broadcast, all rows stay. Types must be the same.
+    """
+    if count > MOST_BROADCAST_KEYS:
+        return rows
+    wanted = others.select(F.xxhash64(*on).alias("_wanted"))
+    return rows.join(F.broadcast(wanted), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
+
+
 def matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that equal one of ``others`` in the given columns, nulls being equal."""
     return _null_safe_join(rows, others, on, "left_semi")

@@ -2,18 +2,26 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabtrail.sources import paths
 from tabtrail.sources.warehouse import empty_table
 
+MONTH = "_month"
+
 _FOLD_EVERY = 8
 
 
+def month_of(time: str) -> Column:
+    """The ``MONTH`` folder of a date or time, such as 202503; 0 if it is null."""
+    return F.zeroifnull(100 * F.year(time) + F.month(time))
+
+
 class _Part(NamedTuple):
     first: int
     last: int
@@ -27,8 +35,9 @@ class KeyedTable:
     that folder complete. Reading takes the latest row of each key. To keep the folders few,
     every 8th version also absorbs the 7 before it, every 64th the 63 before it, and so on.
 
-    Files are sorted by the first key, so a filter on it skips most of their pages. If the writer
-    never repeats a key, ``insert_only`` saves readers the search for the latest row.
+    Files are sorted by the first key, so a filter on it skips most of their pages. If that is a
+    time, ``by_month`` also partitions them by its month. If the writer never repeats a key,
+    ``insert_only`` saves readers the search for the latest row.
     """
 
     def __init__(
@@ -38,23 +47,25 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         insert_only: bool = False,
+        by_month: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.insert_only = insert_only
+        self.folders = [MONTH] if by_month else []
 
     def version(self) -> int:
         """The number of the last complete upsert; -1 before the first."""
         return max((part.last for part in self._live_parts()), default=-1)
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters and semi joins on key columns reach the Parquet scan."""
+    def read(self, months: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, of all or some ``months``. Filters and semi joins on keys reach the scan."""
         parts = self._live_parts()
         if not parts:
             return empty_table(self.spark, self.schema)
-        rows = self._scan(parts)
+        rows = self._scan(parts, months)
         latest = rows if len(parts) == 1 else self._latest(rows)
         return latest.where("NOT _deleted").drop("_version", "_deleted")
 
@@ -76,9 +87,12 @@ class KeyedTable:
         absorbed = [part for part in parts if part.first >= first]
         if absorbed:
             changes = self._latest(changes.unionByName(self._scan(absorbed)))
+        if self.folders:
+            changes = changes.withColumn(MONTH, month_of(self.keys[0])).hint("rebalance", MONTH)
         (
-            changes.sortWithinPartitions(self.keys[0])
-            .write.mode("overwrite")
+            changes.sortWithinPartitions(*self.folders, self.keys[0])
+            .write.partitionBy(self.folders)
+            .mode("overwrite")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(f"{self.path}/versions-{first}-{version}")
         )
@@ -103,9 +117,11 @@ class KeyedTable:
                 live.append(part)
         return live
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        schema = f"{self.schema}, _version bigint, _deleted boolean"
-        return self.spark.read.schema(schema).parquet(*[part.path for part in parts])
+    def _scan(self, parts: Sequence[_Part], months: Sequence[int] | None = None) -> DataFrame:
+        schema = f"{self.schema}, _version bigint, _deleted boolean, {MONTH} int"
+        scans = [self.spark.read.schema(schema).parquet(part.path) for part in parts]
+        rows = reduce(DataFrame.unionByName, scans)
+        return (rows if months is None else rows.where(F.col(MONTH).isin(months))).drop(MONTH)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         if self.insert_only:

@@ -7,7 +7,7 @@ from tabtrail.schemas import VISIT, VISIT_FIELDS
 from tabtrail.sources.activity_html import VideoMarkup, video_watches
 from tabtrail.sources.browser_json import exported_visits
 from tabtrail.sources.keyed_table import KeyedTable
-from tabtrail.streaming.job import StreamJob, add_to, cached, first_seen, period_of
+from tabtrail.streaming.job import Reach, StreamJob, add_to, cached, first_seen
 
 
 class ExportedVisits(StreamJob):
@@ -18,7 +18,8 @@ class ExportedVisits(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{VISIT}, copies bigint, first_file_id bigint"
-        self.table = KeyedTable(spark, f"{folder}/visits", schema, [*VISIT_FIELDS, "account_id"])
+        keys = [*VISIT_FIELDS, "account_id"]
+        self.table = KeyedTable(spark, f"{folder}/visits", schema, keys, by_month=True)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         visits = (
@@ -28,7 +29,7 @@ class ExportedVisits(StreamJob):
         )
         with cached(visits):
             totals = {"copies": F.sum, "first_file_id": F.min}
-            add_to(self.table, visits, totals, period_of(visits, "datetime"), batch_id)
+            add_to(self.table, visits, totals, Reach(visits, "datetime"), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -51,6 +52,7 @@ class DailyChannelWatches(StreamJob):
             "account_id bigint, day date, channel string, "
             "watches bigint, last_watched_at timestamp_ntz",
             ["day", "account_id", "channel"],
+            by_month=True,
         )
         self.counted = KeyedTable(
             spark,
@@ -58,18 +60,19 @@ class DailyChannelWatches(StreamJob):
             "account_id bigint, day date, channel string, watched_at timestamp_ntz, url string",
             [*self.table.keys, "watched_at", "url"],
             insert_only=True,
+            by_month=True,
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         watches = video_watches(batch, self.markup).distinct()
         totals = {"watches": F.sum, "last_watched_at": F.max}
         with cached(watches.withColumn("day", F.col("watched_at").cast("date"))) as dated:
-            period = period_of(dated, "day")
-            with first_seen(self.counted, dated, period, batch_id) as new:
+            reach = Reach(dated, "day")
+            with first_seen(self.counted, dated, reach, batch_id) as new:
                 changes = new.selectExpr(
                     *self.table.keys, "1L AS watches", "watched_at AS last_watched_at"
                 )
-                add_to(self.table, changes, totals, period, batch_id)
+                add_to(self.table, changes, totals, reach, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -6,17 +6,17 @@ with the stored rows it touches, and upserted under its batch number, so a repla
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabtrail.operators.joins import matching, not_matching
+from tabtrail.operators.joins import narrowed, not_matching
 from tabtrail.schemas import TABLES
 from tabtrail.sources.export_folder import stream_whole_files
-from tabtrail.sources.keyed_table import KeyedTable
+from tabtrail.sources.keyed_table import KeyedTable, month_of
 
 # Spark ignores files a week older than the newest it has seen, but copied files keep their dates.
 _ANY_AGE = "36500d"
@@ -84,38 +84,51 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def period_of(rows: DataFrame, time: str) -> Column:
-    """A filter for the times that ``rows`` cover, with which scans skip the rest of a table."""
-    column = F.col(time)
-    first, last, undated = rows.agg(
-        F.min(column).cast("string"), F.max(column).cast("string"), F.bool_or(column.isNull())
-    ).first()
-    kind = rows.schema[time].dataType
-    covered = column.between(F.lit(first).cast(kind), F.lit(last).cast(kind))
-    return covered | column.isNull() if undated else covered
+class Reach:
+    """What a micro-batch touches: the months and the range of its ``time``, and its keys."""
+
+    def __init__(self, summary: DataFrame, time: str):
+        column, kind = F.col(time), summary.schema[time].dataType
+        self._summary = summary
+        self._rows, self._months, first, last = summary.agg(
+            F.count("*"),
+            F.collect_set(month_of(time)),
+            F.min(column).cast("string"),
+            F.max(column).cast("string"),
+        ).first()
+        covered = column.between(F.lit(first).cast(kind), F.lit(last).cast(kind))
+        self._in_range = covered | column.isNull()
+
+    def stored(self, table: KeyedTable, on: Sequence[str] | None = None) -> DataFrame:
+        """At least the table's rows that share their keys, or those ``on``, with the batch.
+
+        Only the batch's months are read, and other keys are dropped before any shuffle.
+        """
+        nearby = table.read(self._months).where(self._in_range)
+        return narrowed(nearby, self._summary, on or table.keys, self._rows)
 
 
 def add_to(
     table: KeyedTable,
     changes: DataFrame,
     totals: Mapping[str, Callable[[str], Column]],
-    period: Column,
+    reach: Reach,
     batch_id: int,
 ) -> None:
     """Upsert the keys of ``changes``, combining each of ``totals`` with what is stored."""
-    stored = matching(table.read().where(period), changes, table.keys)
-    merged = changes.unionByName(stored).groupBy(table.keys)
-    table.upsert(merged.agg(*[total(name).alias(name) for name, total in totals.items()]), batch_id)
+    both = changes.withColumn("changed", F.lit(True)).unionByName(reach.stored(table), True)
+    combined = [total(name).alias(name) for name, total in {**totals, "changed": F.bool_or}.items()]
+    table.upsert(both.groupBy(table.keys).agg(*combined).where("changed"), batch_id)
 
 
 @contextmanager
 def first_seen(
-    seen: KeyedTable, rows: DataFrame, period: Column, batch_id: int
+    seen: KeyedTable, rows: DataFrame, reach: Reach, batch_id: int
 ) -> Iterator[DataFrame]:
     """The rows whose keys no earlier batch had. They are added to ``seen`` on the way out.
 
     Adding them last means that a batch which stopped halfway finds the same rows new again.
     """
-    with cached(not_matching(rows, seen.read().where(period), seen.keys)) as new:
+    with cached(not_matching(rows, reach.stored(seen), seen.keys)) as new:
         yield new
         seen.upsert(new, batch_id)

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tabtrail.functions.times import clock_second, minutes_between, truncated
 from tabtrail.operators.sessions import IDLE_MINUTES, dated_visits
 from tabtrail.sources.keyed_table import KeyedTable
-from tabtrail.streaming.job import StreamJob, cached
+from tabtrail.streaming.job import Reach, StreamJob, cached
 
 _SCHEMA = (
     "account_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, visits bigint, "
-    "entry_url string, entry_id bigint"
+    "entry_url string, entry_id bigint, day date"
 )
+_ACCOUNT_DAY = ["day", "account_id"]
 
 
 class AccountSessions(StreamJob):
@@ -21,7 +22,8 @@ class AccountSessions(StreamJob):
     no session can end. Spans and stored sessions are then merged as intervals, so however busy an
     account is, its window holds at most 144 rows per day at the usual threshold.
 
-    Sessions are keyed by their end, which lets a batch skip all that ended well before it.
+    Sessions are stored cut at midnight, and put together again when they are read. However long
+    they run, a batch therefore needs only the stored rows of its own accounts and days.
     """
 
     source_table = "raw_history"
@@ -29,11 +31,18 @@ class AccountSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, idle_minutes: int = IDLE_MINUTES):
         super().__init__(spark, folder)
         self.idle_minutes = idle_minutes
-        self.table = KeyedTable(spark, f"{folder}/sessions", _SCHEMA, ["ended_at", "account_id"])
+        keys = [*_ACCOUNT_DAY, "ended_at"]
+        self.table = KeyedTable(spark, f"{folder}/sessions", _SCHEMA, keys, by_month=True)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._spans(batch)) as spans:
-            merged = self._merged(spans, self._sessions_within_reach(spans))
+            stored = Reach(spans, "day").stored(self.table, _ACCOUNT_DAY)
+            merged = self._merged(
+                spans.unionByName(stored.withColumn("stored_end", F.col("ended_at")), True),
+                _ACCOUNT_DAY,
+                F.collect_list("stored_end").alias("stored_ends"),
+                F.bool_or(F.isnull("stored_end")).alias("changed"),
+            ).where("changed")
             # Each session is written under its own end, and deleted under the ends it outgrew.
             rows = merged.withColumn(
                 "end", F.explode(F.array_union(F.array("ended_at"), "stored_ends"))
@@ -41,42 +50,32 @@ class AccountSessions(StreamJob):
             self.table.upsert(rows, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("entry_id")
+        sessions = self._merged(self.table.read(), ["account_id"])
+        return sessions.select("account_id", "started_at", "ended_at", "visits", "entry_url")
 
     def _spans(self, visits: DataFrame) -> DataFrame:
         slot = truncated(F.col("started_at"), 60 * self.idle_minutes)
         singles = dated_visits(visits).selectExpr(
             "account_id",
+            "date(datetime) AS day",
             "datetime AS started_at",
             "datetime AS ended_at",
             "1L AS visits",
             "url AS entry_url",
             "id AS entry_id",
         )
-        return singles.groupBy("account_id", slot.alias("slot")).agg(*_joined_span()).drop("slot")
-
-    def _sessions_within_reach(self, spans: DataFrame) -> DataFrame:
-        reach = F.timestamp_add("MINUTE", F.lit(-self.idle_minutes), F.min("started_at"))
-        earliest = F.lit(spans.agg(reach.cast("string")).first()[0]).cast("timestamp_ntz")
-        recent = self.table.read().where(F.col("ended_at") >= earliest)
-        return recent.join(spans.select("account_id").distinct(), "account_id", "left_semi")
+        return singles.groupBy(*_ACCOUNT_DAY, slot.alias("slot")).agg(*_joined_span()).drop("slot")
 
-    def _merged(self, spans: DataFrame, stored: DataFrame) -> DataFrame:
-        """The sessions that hold a new span, with the ``stored_ends`` of those they replace."""
-        in_order = Window.partitionBy("account_id").orderBy("started_at", "entry_id")
+    def _merged(self, spans: DataFrame, within: list[str], *details: Column) -> DataFrame:
+        """Join the spans that no idle time separates."""
+        in_order = Window.partitionBy(within).orderBy("started_at", "entry_id")
         earlier_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         idle = minutes_between(clock_second(earlier_end), clock_second(F.col("started_at")))
         return (
-            spans.unionByName(stored.withColumn("stored_end", F.col("ended_at")), True)
-            .withColumn("starts", F.when(idle < self.idle_minutes, 0).otherwise(1))
+            spans.withColumn("starts", F.when(idle < self.idle_minutes, 0).otherwise(1))
             .withColumn("session_no", F.sum("starts").over(in_order))
-            .groupBy("account_id", "session_no")
-            .agg(
-                *_joined_span(),
-                F.collect_list("stored_end").alias("stored_ends"),
-                F.bool_or(F.isnull("stored_end")).alias("changed"),
-            )
-            .where("changed")
+            .groupBy(*within, "session_no")
+            .agg(*_joined_span(), *details)
         )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabtrail.functions.times import truncated
 from tabtrail.sources.keyed_table import KeyedTable
 from tabtrail.sources.scratch import stage
-from tabtrail.streaming.job import StreamJob, add_to, cached, first_seen, period_of
+from tabtrail.streaming.job import Reach, StreamJob, add_to, cached, first_seen
 from tabtrail.topics.taxonomy import label_sets
 
 
@@ -24,7 +24,11 @@ class HourlySiteVisits(StreamJob):
         super().__init__(spark, folder)
         cell, keys = "hour_start timestamp_ntz, domain string", ["hour_start", "domain"]
         self.table = KeyedTable(
-            spark, f"{folder}/hourly", f"{cell}, visits bigint, accounts bigint", keys
+            spark,
+            f"{folder}/hourly",
+            f"{cell}, visits bigint, accounts bigint",
+            keys,
+            by_month=True,
         )
         self.counted = KeyedTable(
             spark,
@@ -32,6 +36,7 @@ class HourlySiteVisits(StreamJob):
             f"{cell}, account_id bigint",
             [*keys, "account_id"],
             insert_only=True,
+            by_month=True,
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -42,11 +47,11 @@ class HourlySiteVisits(StreamJob):
         )
         totals = {"visits": F.sum, "accounts": F.sum}
         with cached(visitors):
-            period = period_of(visitors, "hour_start")
-            with first_seen(self.counted, visitors, period, batch_id) as new:
+            reach = Reach(visitors, "hour_start")
+            with first_seen(self.counted, visitors, reach, batch_id) as new:
                 visits = visitors.selectExpr(*self.table.keys, "count AS visits", "0L AS accounts")
                 accounts = new.selectExpr(*self.table.keys, "0L AS visits", "1L AS accounts")
-                add_to(self.table, visits.unionByName(accounts), totals, period, batch_id)
+                add_to(self.table, visits.unionByName(accounts), totals, reach, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -66,6 +71,7 @@ class TopicTrends(StreamJob):
             f"{folder}/trends",
             "window_start date, topic string, visits bigint, last_visit_at timestamp_ntz",
             ["window_start", "topic"],
+            by_month=True,
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -85,7 +91,7 @@ class TopicTrends(StreamJob):
             .agg(*combined)
         )
         with cached(changes):
-            add_to(self.table, changes, totals, period_of(changes, "window_start"), batch_id)
+            add_to(self.table, changes, totals, Reach(changes, "window_start"), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
