@@ -74,6 +74,20 @@ def term_weights(titles: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return known.select(*TITLE, "term", "term_index", (product / length).alias("weight"))
 
 
+def distinct_examples(training: DataFrame) -> DataFrame:
+    """Like :func:`distinct_titles`, but a title counts once for each set of ``topics`` it has."""
+    counted = training.groupBy("domain", "title", "topics").agg(F.count("*").alias("rows"))
+    return counted.withColumn("title_key", F.unhex(F.sha2(F.to_json(F.struct("title", "topics")), 256)))
+
+
+def example_vectors(examples: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Swap each example's title for its ``vector``, a list of ``term_index`` and ``weight``."""
+    cells = F.sort_array(F.collect_list(F.struct("term_index", "weight"))).alias("vector")
+    vectors = term_weights(examples, vocabulary).groupBy(TITLE).agg(cells)
+    joined = examples.drop("title").join(vectors, TITLE, "left")
+    return joined.withColumn("vector", F.coalesce("vector", F.array()))
+
+
 def site_labels(training: DataFrame) -> DataFrame:
     """Each site's labels, with their ``label_index`` in sorted order and ``positive_rows``."""
     index = F.row_number().over(Window.partitionBy("domain").orderBy("label")) - 1

@@ -1,92 +1,92 @@
-"""Training across the cluster, for sites whose titles don't fit in one task.
+"""Fitting across the cluster, for sites whose vectors don't fit in one task.
 
-A site's vectors stay spread over the executors. Each step of the solver is one job that sums the
-loss and gradient of many labels at once. Spark ML would run a job per label and step, and it
-rescales sparse features in a way that takes ten times the steps on this objective.
+The vectors stay spread over the executors. Each step of the solver is one job that sums the loss
+and gradient of many labels of many sites at once. Spark ML would run a job per label and step, and
+it rescales sparse features in a way that takes ten times the steps on this objective.
 """
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabtrail.classifier import features, tasks
-from tabtrail.classifier.solver import fit_labels
+from tabtrail.classifier import tasks
+from tabtrail.classifier.solver import Problem, fit_labels
 from tabtrail.operators.joins import lookup_join
 from tabtrail.schemas import TABLES
-from tabtrail.sources.scratch import new_folder, stage
+from tabtrail.sources.scratch import new_stage_folder, stage
 
-_CONCURRENT_SITES = 4
 _ROWS_PER_TASK = 20_000
 
-# Bounds what a step broadcasts and brings back: 10 MB for a vocabulary of 20,000 terms.
-_LABELS_AT_ONCE = 64
+# Bounds what a step broadcasts and brings back: 20 MB, or 128 labels of 20,000 terms.
+_WEIGHTS_AT_ONCE = 2_560_000
 
-_LOG_LOSSES = "label string, log_loss binary"
+_LOG_LOSSES = "point int, log_loss binary"
 
 
-def train_large_sites(training: DataFrame, max_terms: int) -> DataFrame:
-    """The classifier rows of a few large sites. Each reads only its own training rows."""
-    spark = training.sparkSession
-    folder = new_folder(spark, "large-sites")
-    keyed = training.withColumn("site", F.md5("domain"))
-    keyed.write.partitionBy("site").parquet(f"{folder}/rows")
-
-    def train_and_store(site: Row) -> None:
-        own = spark.read.schema(training.schema).parquet(f"{folder}/rows/site={site.site}")
-        for rows in _train_site(own, site.domain, site["count"], max_terms):
-            spark.createDataFrame(rows).write.mode("append").parquet(f"{folder}/fits/{site.site}")
-
-    with ThreadPoolExecutor(_CONCURRENT_SITES) as pool:
-        list(pool.map(train_and_store, keyed.groupBy("domain", "site").count().toLocalIterator()))
-    reader = spark.read.schema(TABLES["classifiers"])
-    return reader.parquet(f"{folder}/fits", recursiveFileLookup=True)
-
-
-def _train_site(training: DataFrame, domain: str, size: int, max_terms: int) -> Iterator[pa.Table]:
-    titles = features.distinct_titles(training)
-    vocabulary = stage(features.learn_vocabulary(titles, max_terms))
-    terms = vocabulary.orderBy("term_index").limit(max_terms).toArrow().to_pydict()
-    width = len(terms["term"])
-    as_rows = partial(tasks.classifier_rows, domain, size, width)
-    yield as_rows([{"vocabulary": terms["term"], "idf": terms["idf"]}])
-
-    vectors = (
-        features.term_weights(titles, vocabulary)
-        .groupBy(features.TITLE)
-        .agg(F.collect_list(F.struct("term_index", "weight")).alias("vector"))
+def fit_large_sites(examples: DataFrame, sites: DataFrame) -> DataFrame:
+    """The fitted labels of the ``sites``, which have their ``training_rows`` and ``terms``."""
+    spark = examples.sparkSession
+    # Stored in order of site, so that a group of sites reads only its own rows.
+    own = lookup_join(examples, sites.select("domain"), ["domain"], "left_semi")
+    examples = stage(own.orderBy("domain", "title_key"))
+    labels = (
+        examples.select("domain", "rows", F.explode("topics").alias("label"))
+        .groupBy("domain", "label")
+        .agg(F.sum("rows").alias("positive_rows"))
     )
-    examples = training.groupBy("domain", features.title_key(), "topics").count()
-    examples = (
-        lookup_join(examples, vectors, features.TITLE, "left")
-        .repartition(1 + size // _ROWS_PER_TASK, "title_key", "topics")
-        .selectExpr("topics", "count AS copies", "coalesce(vector, array()) AS vector")
+    problems = lookup_join(labels, sites, ["domain"], "inner").select(*Problem._fields)
+    folder = new_stage_folder(spark)
+    for group in _groups(map(Problem._make, problems.orderBy("domain", "label").toLocalIterator())):
+        fits = tasks.classifier_rows(_fit_together(examples, group))
+        spark.createDataFrame(fits).write.mode("append").parquet(folder)
+    return spark.read.schema(TABLES["classifiers"]).parquet(folder)
+
+
+def _groups(problems: Iterable[Problem]) -> Iterator[list[Problem]]:
+    group, weights = [], 0
+    for problem in problems:
+        group.append(problem)
+        weights += problem.terms + 1
+        if weights >= _WEIGHTS_AT_ONCE:
+            yield group
+            group, weights = [], 0
+    if group:
+        yield group
+
+
+def _fit_together(examples: DataFrame, problems: list[Problem]) -> list[dict]:
+    sizes = {problem.domain: problem.training_rows for problem in problems}
+    shares = (
+        examples.where(F.col("domain").isin(list(sizes)))
+        .repartitionByRange(1 + sum(sizes.values()) // _ROWS_PER_TASK, "domain", "title_key")
+        .select("domain", "topics", "rows", "vector")
         .persist()
     )
     try:
-        labels = features.site_labels(training).select("label", "positive_rows").toLocalIterator()
-        while positives := dict(islice(labels, _LABELS_AT_ONCE)):
-            yield as_rows(fit_labels(partial(_log_losses, examples), positives, size, width))
+        return fit_labels(partial(_log_losses, shares), problems)
     finally:
-        examples.unpersist()
+        shares.unpersist()
 
 
-def _log_losses(examples: DataFrame, points: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Each label's log loss and its gradient at the label's point, summed over all examples."""
-    shared = examples.sparkSession.sparkContext.broadcast(points)
+def _log_losses(
+    examples: DataFrame, points: dict[Problem, np.ndarray]
+) -> dict[Problem, np.ndarray]:
+    """Each label's log loss and its gradient at the label's point, summed over its site."""
+    problems = list(points)
+    shared = examples.sparkSession.sparkContext.broadcast(
+        [(problem.domain, problem.label, point) for problem, point in points.items()]
+    )
     try:
         totals = (
             examples.mapInArrow(
                 lambda rows: tasks.share_log_losses(rows, shared.value), _LOG_LOSSES
             )
-            .groupBy("label")
+            .groupBy("point")
             .applyInArrow(tasks.sum_log_losses, _LOG_LOSSES)
         )
-        return {label: np.frombuffer(log_loss) for label, log_loss in totals.collect()}
+        return {problems[number]: np.frombuffer(log_loss) for number, log_loss in totals.collect()}
     finally:
         shared.destroy()

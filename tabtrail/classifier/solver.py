@@ -5,7 +5,7 @@ the weights followed by the intercept, which isn't penalized.
 """
 
 from collections import deque
-from collections.abc import Callable, Generator, Mapping
+from collections.abc import Callable, Generator, Iterable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -39,19 +39,29 @@ class Vectors(NamedTuple):
         return np.append(per_term, [errors.sum(), loss])
 
 
+class Problem(NamedTuple):
+    """One label to fit: it is on ``positive_rows`` of its site's rows, which have ``terms`` columns."""
+
+    domain: str
+    label: str
+    training_rows: int
+    positive_rows: int
+    terms: int
+
+
 def fit_labels(
-    log_losses: Callable[[dict[str, np.ndarray]], Mapping[str, np.ndarray]],
-    positives: Mapping[str, int],
-    rows: int,
-    width: int,
+    log_losses: Callable[[dict[Problem, np.ndarray]], Mapping[Problem, np.ndarray]],
+    problems: Iterable[Problem],
 ) -> list[dict]:
     """Minimize each label's objective, with one call of ``log_losses`` per step for all of them.
 
-    ``positives`` counts each label among the ``rows``. A label that all have gets no weights.
+    A label that all rows have gets no weights.
     """
-    fits = {label: {"label": label, "positive_rows": count} for label, count in positives.items()}
+    fits = {label: label._asdict() for label in problems}
     searches = {
-        label: _search(count, rows, width) for label, count in positives.items() if count < rows
+        label: _search(label.positive_rows, label.training_rows, label.terms)
+        for label in fits
+        if label.positive_rows < label.training_rows
     }
     points = {label: next(search) for label, search in searches.items()}
     while points:

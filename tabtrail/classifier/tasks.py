@@ -1,12 +1,12 @@
 """What one task does with a bounded share of one site's titles."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tabtrail.classifier.solver import Vectors, fit_labels
+from tabtrail.classifier.solver import Problem, Vectors, fit_labels
 
 _CLASSIFIER_ROW = pa.schema(
     {
@@ -24,54 +24,40 @@ _CLASSIFIER_ROW = pa.schema(
 )
 
 
-def classifier_rows(domain: str, training_rows: int, terms: int, rows: list[dict]) -> pa.Table:
-    """Fitted labels, or a vocabulary, as rows of the classifiers table."""
-    site = {"domain": domain, "training_rows": training_rows, "terms": terms}
-    return pa.Table.from_pylist([{**site, **row} for row in rows], _CLASSIFIER_ROW)
+def classifier_rows(fits: list[dict]) -> pa.Table:
+    """Fitted labels as rows of the classifiers table."""
+    return pa.Table.from_pylist(fits, _CLASSIFIER_ROW)
 
 
-def fit_share(examples: pa.Table, max_terms: int) -> pa.Table:
-    """Fit one ``share`` of the labels of a small site on all its examples.
-
-    An example is a title's ``terms``, its ``topics`` and the number of ``copies`` of that row.
-    The first share also returns the vocabulary row.
-    """
-    examples = examples.sort_by("position")
-    domain, share, shares = (examples[name][0].as_py() for name in ("domain", "share", "shares"))
-    copies, terms = examples["copies"].to_numpy(), examples["terms"].combine_chunks()
-    topics = examples["topics"].combine_chunks()
-    labels = sorted(topics.flatten().unique().to_pylist())[share::shares]
-    if not labels:
-        return _CLASSIFIER_ROW.empty_table()
-    vocabulary, idf = _vocabulary(terms, copies, max_terms)
-    vectors = _title_vectors(terms, vocabulary, idf)
+def fit_share(examples: pa.Table) -> pa.Table:
+    """Fit one ``share`` of the labels of a small site on all its examples."""
+    (examples,) = examples.sort_by("title_key").combine_chunks().to_batches()
+    site = examples.select(["domain", "share", "shares", "terms"])[:1].to_pylist()[0]
+    copies, vectors = examples["rows"].to_numpy(), _stored_vectors(examples, site["terms"])
 
     def fit(label: str) -> dict:
-        positive = _has_label(topics, label)
-
-        def log_losses(points: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
-            return {label: vectors.log_loss(copies, positive, points[label])}
+        positive = _has_label(examples["topics"], label)
+        own = Problem(site["domain"], label, copies.sum(), copies[positive].sum(), site["terms"])
+        return fit_labels(lambda at: {own: vectors.log_loss(copies, positive, at[own])}, [own])[0]
 
-        return fit_labels(log_losses, {label: copies[positive].sum()}, copies.sum(), len(idf))[0]
-
-    rows = [fit(label) for label in labels]
-    if share == 0:
-        rows.append({"vocabulary": vocabulary.to_pylist(), "idf": idf})
-    return classifier_rows(domain, copies.sum(), len(idf), rows)
+    labels = sorted(examples["topics"].flatten().unique().to_pylist())
+    return classifier_rows([fit(label) for label in labels[site["share"] :: site["shares"]]])
 
 
 def share_log_losses(
-    batches: Iterable[pa.RecordBatch], points: Mapping[str, np.ndarray]
+    batches: Iterable[pa.RecordBatch], points: Sequence[tuple[str, str, np.ndarray]]
 ) -> Iterator[pa.RecordBatch]:
-    """Per label, the log loss of one share of a large site's examples, which carry a ``vector``."""
-    totals = {label: np.zeros(len(point) + 1) for label, point in points.items()}
+    """The log loss of one share of large sites' examples at each site's and label's point."""
+    totals = {}
     for batch in batches:
-        rows = pc.list_parent_indices(batch["vector"]).to_numpy()
-        columns, values = (part.to_numpy() for part in batch["vector"].flatten().flatten())
-        copies, topics = batch["copies"].to_numpy(), batch["topics"]
-        for label, point in points.items():
-            vectors = Vectors(rows, columns, values, batch.num_rows, len(point) - 1)
-            totals[label] += vectors.log_loss(copies, _has_label(topics, label), point)
+        for domain in batch["domain"].unique().to_pylist():
+            examples = batch.filter(pc.equal(batch["domain"], domain))
+            copies, vectors = examples["rows"].to_numpy(), None
+            for number, (site, label, point) in enumerate(points):
+                if site == domain:
+                    vectors = vectors or _stored_vectors(examples, len(point) - 1)
+                    log_loss = vectors.log_loss(copies, _has_label(examples["topics"], label), point)
+                    totals[number] = totals.get(number, 0) + log_loss
     yield _packed(totals)
 
 
@@ -79,8 +65,8 @@ def sum_log_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Add up what :func:`share_log_losses` gave, holding one batch at a time."""
     totals = {}
     for batch in batches:
-        for label, log_loss in zip(*batch.to_pydict().values()):
-            totals[label] = totals.get(label, 0) + np.frombuffer(log_loss)
+        for number, log_loss in zip(*batch.to_pydict().values()):
+            totals[number] = totals.get(number, 0) + np.frombuffer(log_loss)
     yield _packed(totals)
 
 
@@ -107,9 +93,15 @@ def _predict(terms: pa.ListArray, classifier: pa.Table) -> list[list[str]]:
     return topics
 
 
-def _packed(log_losses: Mapping[str, np.ndarray]) -> pa.RecordBatch:
-    packed = [log_loss.tobytes() for log_loss in log_losses.values()]
-    return pa.record_batch({"label": list(log_losses), "log_loss": packed})
+def _packed(log_losses: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    packed = pa.array([log_loss.tobytes() for log_loss in log_losses.values()], pa.binary())
+    return pa.record_batch({"point": pa.array(list(log_losses), pa.int32()), "log_loss": packed})
+
+
+def _stored_vectors(examples: pa.RecordBatch, width: int) -> Vectors:
+    rows = pc.list_parent_indices(examples["vector"]).to_numpy()
+    columns, values = (part.to_numpy() for part in examples["vector"].flatten().flatten())
+    return Vectors(rows, columns.astype(np.intp), values, examples.num_rows, width)
 
 
 def _cells(lists: pa.ListArray, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,18 +117,6 @@ def _has_label(topics: pa.ListArray, label: str) -> np.ndarray:
     return np.bincount(holders, minlength=len(topics)) > 0
 
 
-def _vocabulary(
-    terms: pa.ListArray, copies: np.ndarray, max_terms: int
-) -> tuple[pa.Array, np.ndarray]:
-    """The same terms and ``idf`` as :func:`features.learn_vocabulary` finds across a cluster."""
-    seen = terms.flatten().unique().sort()
-    rows, columns, counts = _cells(terms, seen)
-    term_counts = np.bincount(columns, copies[rows] * counts)
-    kept = np.argsort(-term_counts, kind="stable")[:max_terms]
-    doc_counts = np.bincount(columns, copies[rows])[kept]
-    return seen.take(kept), np.log((1 + copies.sum()) / (1 + doc_counts)) + 1
-
-
 def _title_vectors(terms: pa.ListArray, vocabulary: pa.Array, idf: np.ndarray) -> Vectors:
     rows, columns, counts = _cells(terms, vocabulary)
     products = counts * idf[columns]

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtrail.classifier import features
-from tabtrail.classifier.large_sites import train_large_sites
+from tabtrail.classifier.large_sites import fit_large_sites
 from tabtrail.classifier.tasks import fit_share
-from tabtrail.functions.text import title_terms
 from tabtrail.operators.joins import lookup_join
 from tabtrail.operators.layout import deal, ship_code_with_tasks, turn_number
 from tabtrail.operators.top_rows import top_rows
 from tabtrail.schemas import TABLES
+from tabtrail.sources.scratch import stage
 from tabtrail.sources.warehouse import Sandbox, Warehouse, empty_table
 
 CLASSIFIERS_TABLE = "classifiers"
@@ -32,19 +32,29 @@ _MOST_SHARES = 8
 def train(
     training: DataFrame, max_terms: int = features.MAX_TERMS, task_bytes: int = TASK_BYTES
 ) -> DataFrame:
-    """Fit one logistic regression per site and label, on the site's own training rows alone."""
+    """Fit one logistic regression per site and label, on the site's own training rows alone.
+
+    All sites get their vocabulary and vectors from the same Spark jobs, and are fitted by the
+    same solver. Their size decides only whether its sums are taken in one task or in many.
+    """
     ship_code_with_tasks()
+    examples = stage(features.distinct_examples(training))
     row_bytes = F.octet_length(F.concat_ws(" ", "domain", "title", "topics"))
-    sizes = training.groupBy("domain").agg(F.sum(row_bytes).alias("bytes"))
+    sizes = examples.groupBy("domain").agg(
+        F.sum(row_bytes).alias("bytes"), F.sum("rows").alias("training_rows")
+    )
     largest = sizes.agg(F.max("bytes")).first()[0]
     if largest is None:
         return empty_table(training.sparkSession, TABLES[CLASSIFIERS_TABLE])
+
+    vocabulary = stage(features.learn_vocabulary(examples, max_terms))
+    vectors = features.example_vectors(examples, vocabulary)
+    sites = _with_vocabulary(sizes, vocabulary)
     is_small = F.col("bytes") <= task_bytes
-    classifiers = _train_small_sites(training, sizes.where(is_small), max_terms)
-    if largest <= task_bytes:
-        return classifiers
-    of_large_sites = lookup_join(training, sizes.where(~is_small), ["domain"], "left_semi")
-    return classifiers.unionByName(train_large_sites(of_large_sites, max_terms))
+    fits = _fit_small_sites(vectors, sites.where(is_small))
+    if largest > task_bytes:
+        fits = fits.unionByName(fit_large_sites(vectors, sites.where(~is_small)))
+    return fits.unionByName(sites.drop("bytes"), allowMissingColumns=True)
 
 
 def load_or_train(warehouse: Warehouse, sites: DataFrame | None = None) -> DataFrame:
@@ -85,25 +95,22 @@ def classifier_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return telling_terms(load_or_train(Sandbox(spark, data_dir)))
 
 
-def _train_small_sites(training: DataFrame, sizes: DataFrame, max_terms: int) -> DataFrame:
-    """Train all sites of a checked size side by side, each share of a site's labels in one task."""
-    examples = training.groupBy("domain", "title", "topics").agg(F.count("*").alias("copies"))
-    shares = F.least(F.ceil(F.col("bytes") / _SHARE_BYTES), F.lit(_MOST_SHARES)).alias("shares")
-    copied = lookup_join(examples, sizes.select("domain", shares), ["domain"], "inner").withColumn(
-        "share", F.explode(F.expr("sequence(0, shares - 1)"))
+def _with_vocabulary(sites: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add each site's number of ``terms``, and its ``vocabulary`` and ``idf`` as lists."""
+    entries = F.sort_array(F.collect_list(F.struct("term_index", "term", "idf"))).alias("entries")
+    listed = sites.join(vocabulary.groupBy("domain").agg(entries), "domain", "left")
+    return listed.withColumn("entries", F.coalesce("entries", F.array())).selectExpr(
+        *sites.columns, "bigint(size(entries)) AS terms", "entries.term AS vocabulary", "entries.idf"
     )
+
+
+def _fit_small_sites(vectors: DataFrame, sites: DataFrame) -> DataFrame:
+    """Fit all sites of a checked size side by side, each share of a site's labels in one task."""
+    shares = F.least(F.ceil(F.col("bytes") / _SHARE_BYTES), F.lit(_MOST_SHARES)).alias("shares")
+    sized = lookup_join(vectors, sites.select("domain", "terms", shares), ["domain"], "inner")
+    copied = sized.withColumn("share", F.explode(F.expr("sequence(0, shares - 1)")))
     return (
         deal(copied.withColumn("turn", turn_number(["domain"], F.col("share"))), "turn")
-        .select(
-            "domain",
-            "turn",
-            "share",
-            "shares",
-            "topics",
-            "copies",
-            title_terms(F.col("title")).alias("terms"),
-            F.xxhash64("title", "topics").alias("position"),
-        )
         .groupBy("turn", "domain")
-        .applyInArrow(lambda share: fit_share(share, max_terms), TABLES[CLASSIFIERS_TABLE])
+        .applyInArrow(fit_share, TABLES[CLASSIFIERS_TABLE])
     )

@@ -34,15 +34,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_stage_folder(spark: SparkSession) -> str:
+    """A new path for intermediate rows, which :func:`temporary_stages` takes care of."""
+    path = new_folder(spark, "stage")
+    _staged.get([]).append((spark, path))
+    return path
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as Parquet, for a result that is read several times.
 
     Later passes read only the columns they need, and joins see the result's true size.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    path = new_stage_folder(spark)
     rows.write.parquet(path)
-    _staged.get([]).append((spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 

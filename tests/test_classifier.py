@@ -95,6 +95,21 @@ def test_sites_too_large_for_a_task_get_the_same_classifier(spark, awkward_dir):
         assert_same_rows(got, expected.collect(), 1e-7)
 
 
+def test_eight_large_sites_take_about_as_many_jobs_as_one(spark):
+    def jobs_for(sites):
+        rows = spark.range(20 * sites).selectExpr(
+            "string(id div 20) AS domain",
+            "if(id % 2 = 0, 'chess opening', 'garden tools') AS title",
+            "array(string(id % 2)) AS topics",
+        )
+        spark.sparkContext.setJobGroup(f"{sites} sites", "")
+        fits = training.train(rows, task_bytes=1).where("objective IS NOT NULL")
+        assert fits.count() == 2 * sites
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{sites} sites"))
+
+    assert jobs_for(8) <= jobs_for(1) + 5
+
+
 def test_vocabulary_keeps_the_most_frequent_terms_and_breaks_ties_by_term(spark):
     rows = [
         ("a", "spark sql"),
