@@ -16,9 +16,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from tabtrail.operators.layout import deal, shuffle_partitions, turn_number
+from tabtrail.sources.scratch import stage
 
 # The session setting for the number of rows below which a key isn't worth cutting.
 LEAST_ROWS_SETTING = "spark.tabtrail.leastRowsToCut"
@@ -31,6 +32,9 @@ MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 16
 _LEAST_SAMPLES = 2_048
 
+# How much of a text decides which range of a whole-table sort its row falls in.
+_RANGE_CHARS = 200
+
 _SLICE = "_slice"
 _POSITION = "_position"
 
@@ -209,6 +213,38 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
     return Ordering.of(rows, keys, order).numbered(rows, name)
 
 
+def numbered_by_content(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 by a sort key that may hold long texts, none of which enter the plan.
+
+    The rows are sorted and stored once with their place in their range. A table of one row per
+    range then adds the sizes of the ranges before it.
+    """
+    ranges = rows.repartitionByRange(*map(F.asc_nulls_last, _key_prefix(rows, order)))
+    in_order = ranges.sortWithinPartitions(*map(F.asc_nulls_last, order))
+    places = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    placed = stage(in_order.withColumns(places))
+    last_number = F.sum("size").over(_up_to(Window.orderBy(_SLICE), 0))
+    shifts = (
+        placed.groupBy(_SLICE)
+        .agg(F.count("*").alias("size"), F.max(_POSITION).alias("last"))
+        .select(_SLICE, (last_number - F.col("last")).alias("_shift"))
+    )
+    number = (F.col(_POSITION) + F.col("_shift")).alias(name)
+    return placed.join(F.broadcast(shifts), _SLICE).select(*rows.columns, number)
+
+
+def _key_prefix(rows: DataFrame, order: Sequence[str]) -> list[Column]:
+    """A short key that never contradicts the order: it ends inside the first long text."""
+    parts, whole_so_far = [], F.lit(True)
+    for name in order:
+        is_text = isinstance(rows.schema[name].dataType, StringType)
+        part = F.substring(name, 1, _RANGE_CHARS) if is_text else F.col(name)
+        parts.append(F.when(whole_so_far, part))
+        if is_text:
+            whole_so_far &= ~F.length(part).eqNullSafe(_RANGE_CHARS)
+    return parts
+
+
 def _even_cuts(positions: DataFrame, total: int, slices: int) -> list[dict]:
     """Sampled positions that divide all ``total`` rows into slices of about equal size."""
     wanted = max(_LEAST_SAMPLES, _SAMPLES_PER_SLICE * slices)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tabtrail.functions.text import empty_to_null
 from tabtrail.functions.urls import site_domain
 from tabtrail.operators.checks import ColumnChecks, require
-from tabtrail.operators.joins import lookup_join, not_matching
-from tabtrail.operators.ordering import numbered
+from tabtrail.operators.joins import lookup_join, narrowed, not_matching
+from tabtrail.operators.ordering import numbered_by_content
 from tabtrail.plans.fact import FACT_TABLE, fact_model
 from tabtrail.schemas import VISIT_FIELDS, VISIT_IDENTITY, VISIT_TEXT_FIELDS
 from tabtrail.sources.browser_json import exported_visits
@@ -27,7 +27,7 @@ def as_history(visits: DataFrame, last_id: int = 0, tie_breakers: Sequence[str]
     Ids follow the visits' own fields, time first, so they don't depend on how visits were
     spread over files. Where visits can repeat, ``tie_breakers`` must tell the copies apart.
     """
-    rows = numbered(visits, [], [*VISIT_FIELDS, "account_id", *tie_breakers], "number")
+    rows = numbered_by_content(visits, [*VISIT_FIELDS, "account_id", *tie_breakers], "number")
     return rows.select(
         (F.col("number") + last_id).alias("id"),
         *VISIT_IDENTITY,
@@ -73,10 +73,11 @@ def append_new_visits(warehouse: Warehouse, files: DataFrame) -> None:
     """
     history = warehouse.read_or_empty("raw_history")
     exported = stage(exported_visits(files).select(*VISIT_IDENTITY).distinct())
+    of_uploaders = narrowed(history, exported, ["account_id"], exported.count())
     # Eight-byte fingerprints narrow the history down before whole visits are compared.
     fingerprint = F.xxhash64(*VISIT_IDENTITY).alias("fingerprint")
     similar = lookup_join(
-        history.select(*VISIT_IDENTITY, fingerprint),
+        of_uploaders.select(*VISIT_IDENTITY, fingerprint),
         exported.select(fingerprint),
         ["fingerprint"],
         "left_semi",
@@ -84,7 +85,7 @@ def append_new_visits(warehouse: Warehouse, files: DataFrame) -> None:
     new = stage(not_matching(exported, similar.distinct(), VISIT_IDENTITY))
     last_id = history.agg(F.zeroifnull(F.max("id"))).first()[0]
     warehouse.append("raw_history", as_history(new, last_id))
-    require([ColumnChecks("raw_history", "id")], {"raw_history": warehouse.read("raw_history")})
+    _require_sound_ids(warehouse.read("raw_history"))
 
 
 def history_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +98,13 @@ def history_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_csv_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the uploaded CSV files that a load would set aside, and why."""
     return bad_records(csv_visits(read_table(spark, data_dir, "history_csv_files")))
+
+
+def _require_sound_ids(history: DataFrame) -> None:
+    """Count distinct ids in bitmaps, and shuffle the ids themselves only to describe a fault."""
+    seen = F.bitmap_construct_agg(F.bitmap_bit_position("id"))
+    buckets = history.groupBy(F.bitmap_bucket_number("id")).agg(
+        (F.count("*") - F.bitmap_count(seen)).alias("surplus")
+    )
+    if not buckets.where("surplus != 0").isEmpty():
+        require([ColumnChecks("raw_history", "id")], {"raw_history": history})

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tabtrail.operators.ordering import LEAST_ROWS_SETTING, Ordering
+from tabtrail.operators.ordering import LEAST_ROWS_SETTING, Ordering, numbered_by_content
 from tabtrail.plans import fact, staging
 from tabtrail.sources.warehouse import read_table
 from tests.support.compare import assert_same_rows
@@ -109,3 +109,24 @@ def test_the_fact_table_does_not_depend_on_partitioning(spark, configure, awkwar
     expected = fact.fact_model(history, ["account_id", "client_id"]).collect()
     configure({"spark.sql.shuffle.partitions": partitions})
     assert_same_rows(fact.fact_model(history.repartition(3), ["account_id", "client_id"]), expected)
+
+
+@pytest.mark.parametrize("partitions, coalescing", [("16384", "true"), ("23", "false")])
+def test_numbering_by_long_texts_keeps_them_out_of_the_plan(
+    spark, configure, capsys, partitions, coalescing
+):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": partitions,
+            "spark.sql.adaptive.coalescePartitions.enabled": coalescing,
+        }
+    )
+    titles = [None, "", "🌱", *("a" * length + end for length in (199, 200, 900) for end in " b")]
+    rows = [(titles[n % len(titles)], n * 7 % 500) for n in range(500)]
+    table = spark.createDataFrame(rows, "title string, tie int")
+    numbered = numbered_by_content(table, ["title", "tie"], "number")
+    rows.sort(key=lambda row: (row[0] is None, row[0] or "", row[1]))
+    assert_same_rows(numbered, [(*row, number) for number, row in enumerate(rows, 1)])
+    numbered.explain("extended")
+    plan = capsys.readouterr().out
+    assert "aaaa" not in plan and len(plan) < 20_000
