@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtrail.plans import staging
-from tabtrail.plans.fact import FACT_TABLE, fact_from_staging, with_topic_columns
+from tabtrail.plans.fact import FACT_TABLE, fact_from_staging, fact_statement, with_topic_columns
+from tabtrail.sources import catalog
 from tabtrail.sources.scratch import new_folder
 from tabtrail.sources.warehouse import Warehouse
 
@@ -27,15 +28,21 @@ def rebuild_models(
     views: Collection[str] = (),
     timelines: Sequence[str] = (),
     topic_columns: Mapping[str, str] | None = None,
+    database: str | None = None,
 ) -> dict[str, DataFrame]:
     """Replace every model in full, staging first, and return the models by name.
 
     A model is stored as a table under ``target_root``, or, if it is named in ``views``, kept as
     a view of the session. ``topic_columns`` gives the fact table a column of labels for each
     ``name: domain`` pair. A build that stopped halfway is simply run again.
+
+    With a ``database``, the models are also published in the catalog, where they outlast the
+    session. Only the fact table, without topic columns, can be a view there.
     """
     if unknown := set(views) - set(MODELS):
         raise ValueError(f"no such model: {', '.join(sorted(unknown))}")
+    if database and views and (set(views) != {FACT_TABLE} or topic_columns):
+        raise ValueError("only the fact table without topic columns can be a view in a database")
     target = Warehouse(source.spark, target_root)
     built = {}
 
@@ -43,12 +50,16 @@ def rebuild_models(
         if name in views:
             rows.createOrReplaceTempView(name)
         built[name] = source.spark.table(name) if name in views else target.replace(name, rows)
+        if database and name not in views:
+            catalog.publish(target, name, database)
         return built[name]
 
     history = source.read(source_table)
     sessions = keep(staging.SESSIONS_TABLE, staging.sessions_model(history, timelines))
     times = keep(staging.TIMES_TABLE, staging.times_model(history))
     urls = keep(staging.URLS_TABLE, staging.urls_model(history))
+    if database and views:
+        return built | {FACT_TABLE: _publish_fact_view(source, source_table, database, timelines)}
     fact = fact_from_staging(history, sessions, times, urls, timelines)
     if topic_columns:
         fact = with_topic_columns(fact, source.read_or_empty("url_topics"), topic_columns)
@@ -67,6 +78,19 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_models(rebuild_models(Warehouse(spark, data_dir), "raw_history", target_root))
 
 
+def _publish_fact_view(
+    source: Warehouse, source_table: str, database: str, timelines: Sequence[str]
+) -> DataFrame:
+    history = source.catalog_tables.get(source_table)
+    if history is None:
+        catalog.publish(source, source_table, database)
+        history = catalog.quoted(database, source_table)
+    *models, view = (catalog.quoted(database, name) for name in MODELS)
+    catalog.withdraw(source, FACT_TABLE, database)
+    source.spark.sql(f"CREATE VIEW {view} AS {fact_statement(history, *models, timelines)}")
+    return source.spark.table(view)
+
+
 def _measure(name: str, rows: DataFrame) -> DataFrame:
     key, session = MODELS[name]
     return rows.select(

@@ -70,6 +70,16 @@ def fact_from_staging(
     return lookup_join(visits, urls, ["url"], "inner").selectExpr(*timelines, *_FACT_COLUMNS)
 
 
+def fact_statement(
+    history: str, sessions: str, times: str, urls: str, timelines: Sequence[str] = ()
+) -> str:
+    """:func:`fact_from_staging` as SQL over named tables, which is what a catalog view stores."""
+    return (
+        f"SELECT {', '.join([*timelines, *_FACT_COLUMNS])} FROM {history} "
+        f"JOIN {sessions} USING (id) JOIN {times} USING (id) JOIN {urls} USING (url)"
+    )
+
+
 def with_topic_columns(
     fact: DataFrame, labels: DataFrame, columns: Mapping[str, str] = TOPIC_COLUMNS
 ) -> DataFrame:

@@ -8,19 +8,21 @@ def publish(warehouse: Warehouse, name: str, database: str = "default") -> None:
     warehouse.ensure(name)
     withdraw(warehouse, name, database)
     warehouse.spark.catalog.createTable(
-        _quoted(database, name), warehouse.path(name), "parquet", warehouse.read(name).schema
+        quoted(database, name), warehouse.path(name), "parquet", warehouse.read(name).schema
     )
 
 
 def withdraw(warehouse: Warehouse, name: str, database: str = "default") -> None:
-    """Take a published table out of the catalog, if it is there. Its files stay."""
-    catalog, table = warehouse.spark.catalog, _quoted(database, name)
+    """Take a published table or view out of the catalog, if it is there. Its files stay."""
+    catalog, table = warehouse.spark.catalog, quoted(database, name)
     if not catalog.tableExists(table):
         return
-    if catalog.getTable(table).tableType != "EXTERNAL":
+    kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(catalog.getTable(table).tableType)
+    if kind is None:
         raise ValueError(f"{table} wasn't published from a warehouse; dropping it would lose data")
-    warehouse.spark.sql(f"DROP TABLE {table}")
+    warehouse.spark.sql(f"DROP {kind} {table}")
 
 
-def _quoted(*parts: str) -> str:
+def quoted(*parts: str) -> str:
+    """A dotted name that SQL reads as exactly these parts."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``, unless there is one."""
+    file_system, location = resolve(spark, path)
+    file_system.createNewFile(location)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it doesn't exist."""
     file_system, location = resolve(spark, folder)

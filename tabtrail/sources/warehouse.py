@@ -1,6 +1,7 @@
 """A folder of named Parquet tables."""
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,23 +17,36 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 class Warehouse:
-    """Tables stored as ``<root>/<name>.parquet``. Each table takes one writer at a time."""
+    """Tables stored as ``<root>/<name>.parquet``. Each table takes one writer at a time.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``catalog_tables`` names sources that are read from Spark's catalog instead, such as
+    ``{"raw_history": "analytics.visits"}``. Jobs don't write to those.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, catalog_tables: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.catalog_tables = dict(catalog_tables or {})
 
     def path(self, name: str) -> str:
         """Where the table lives."""
+        if name in self.catalog_tables:
+            raise ValueError(f"{name} is the read-only catalog table {self.catalog_tables[name]}")
         return f"{self.root}/{name}.parquet"
 
     def exists(self, name: str) -> bool:
         """Whether the table has been created."""
-        return paths.exists(self.spark, self.path(name))
+        return name in self.catalog_tables or paths.exists(self.spark, self.path(name))
+
+    def mark(self, name: str, step: str) -> None:
+        """Note that a job has taken a step with the table. Replacing the table clears the notes."""
+        paths.touch(self.spark, f"{self.path(name)}/_{step}")
 
-    def finished(self, name: str) -> bool:
-        """Whether the last rebuild of the table ran to its end."""
-        return paths.exists(self.spark, f"{self.path(name)}/_SUCCESS")
+    def is_marked(self, name: str, step: str) -> bool:
+        """Whether the step has been noted since the table was last replaced."""
+        return paths.exists(self.spark, f"{self.path(name)}/_{step}")
 
     def ensure(self, name: str) -> None:
         """Create a declared table, empty, if it is absent."""
@@ -41,6 +55,9 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table's rows as of now: files appended later don't show up in the result."""
+        if name in self.catalog_tables:
+            table = self.spark.table(self.catalog_tables[name])
+            return table.to(StructType.fromDDL(TABLES[name])) if name in TABLES else table
         reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
         # Spark takes two scans of one folder to be the same, and may reuse one's shuffle for the
         # other even if files were appended in between. An option of its own keeps each read apart.

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from tabtrail.functions.labels import SCROLLING, label_set
 from tabtrail.operators.checks import ColumnChecks, null_rows, require
+from tabtrail.operators.joins import not_matching
 from tabtrail.sources.warehouse import Sandbox, Warehouse
 from tabtrail.topics.replies import logged_calls, reply_labels
 
 MERGED_TABLE = "url_topics_merged"
 REJECTED_TABLE = "url_topics_rejected"
 
+_PUBLISHING, _PUBLISHED = "PUBLISHING", "PUBLISHED"
+
 
 def merged_labels(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """One label row per site and URL, with the ``action`` that produced it.
@@ -54,12 +57,18 @@ def merge_replies(warehouse: Warehouse, calls: DataFrame, settings: DataFrame) -
     """Merge logged labelling replies into the label table, and return its rows and actions.
 
     The result is written to a table of its own and checked before it replaces the labels. If a
-    run stopped during that replacement, the next one first restores the labels from that table.
+    run stopped during that replacement, the next one first puts back the URLs that the label
+    table has lost. No row that is in the label table by then is touched.
     """
-    if warehouse.finished(MERGED_TABLE) and not warehouse.finished("url_topics"):
-        _publish(warehouse, warehouse.read(MERGED_TABLE))
+    begun, ended = (warehouse.is_marked(MERGED_TABLE, step) for step in (_PUBLISHING, _PUBLISHED))
+    if begun and not ended:
+        remaining = warehouse.read_or_empty("url_topics")
+        lost = not_matching(warehouse.read(MERGED_TABLE), remaining, ["domain", "url"])
+        warehouse.append("url_topics", lost)
+        warehouse.mark(MERGED_TABLE, _PUBLISHED)
     stored = warehouse.read_or_empty("url_topics")
-    warehouse.append(REJECTED_TABLE, null_rows(stored, "url"))
+    set_aside = warehouse.read_or_empty(REJECTED_TABLE)
+    warehouse.append(REJECTED_TABLE, null_rows(stored, "url").exceptAll(set_aside))
     incoming = reply_labels(logged_calls(calls, "assign"), settings)
     merged = warehouse.replace(MERGED_TABLE, merged_labels(stored, incoming))
     _publish(warehouse, merged)
@@ -80,4 +89,6 @@ def _is_answered(topics: str) -> Column:
 
 def _publish(warehouse: Warehouse, merged: DataFrame) -> None:
     require([ColumnChecks(MERGED_TABLE, "url", per="domain")], {MERGED_TABLE: merged})
+    warehouse.mark(MERGED_TABLE, _PUBLISHING)
     warehouse.replace("url_topics", merged.drop("action"))
+    warehouse.mark(MERGED_TABLE, _PUBLISHED)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tabtrail.sources.scratch import stage
 from tabtrail.sources.warehouse import Sandbox
 from tabtrail.topics import label_merge, replies, spending
 from tests.support import plain_replies as plain
@@ -167,15 +168,34 @@ def test_merging_again_changes_nothing(merged_warehouse, awkward_dir):
     assert merged_warehouse.read(label_merge.REJECTED_TABLE).count() == len(without_url)
 
 
-def test_labels_survive_a_stop_while_they_are_replaced(merged_warehouse, spark):
-    before = merged_warehouse.read("url_topics").collect()
-    with pytest.raises(Exception, match="stopped"):
-        merged_warehouse.replace(
-            "url_topics", spark.range(1).where("raise_error('stopped') IS NULL")
-        )
-    assert merged_warehouse.read("url_topics").isEmpty()
+@pytest.mark.parametrize("labels_are_gone", [False, True])
+def test_a_stop_while_publishing_loses_and_doubles_nothing(
+    merged_warehouse, spark, awkward_dir, monkeypatch, labels_are_gone
+):
+    stopping = Sandbox(spark, awkward_dir)
+
+    def replace_until_labels(name, rows):
+        if name != "url_topics":
+            return Sandbox.replace(stopping, name, rows)
+        if labels_are_gone:
+            Sandbox.replace(stopping, name, rows.limit(0))
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(stopping, "replace", replace_until_labels)
+        merge_again(stopping)
+    merge_again(stopping)
+    for table in ("url_topics", label_merge.REJECTED_TABLE):
+        assert_same_rows(stopping.read(table), merged_warehouse.read(table).collect())
+
+
+def test_labels_from_a_writer_that_leaves_no_success_file_survive(merged_warehouse):
+    labels = merged_warehouse.read("url_topics")
+    extended = stage(labels.union(labels.limit(1).withColumn("url", F.lit("added elsewhere"))))
+    writer = extended.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(merged_warehouse.path("url_topics"), mode="overwrite")
     merge_again(merged_warehouse)
-    assert_same_rows(merged_warehouse.read("url_topics"), before)
+    assert_same_rows(merged_warehouse.read("url_topics"), extended.collect())
 
 
 def test_model_call_health(spark, data_dir):

@@ -112,6 +112,22 @@ def test_rebuilding_with_views_gives_the_direct_fact_table(spark, awkward_dir, t
     assert not Warehouse(spark, tmp_path).exists(staging.TIMES_TABLE)
 
 
+def test_a_catalog_table_is_built_into_a_view_that_outlasts_the_session(
+    spark, awkward_dir, tmp_path
+):
+    history = read_table(spark, awkward_dir, "raw_history")
+    spark.sql("CREATE DATABASE analytics")
+    history.drop("favicon_url").withColumn("extra", F.lit(1)).write.saveAsTable("analytics.visits")
+    source = Warehouse(spark, tmp_path, {"raw_history": "analytics.visits"})
+    build.rebuild_models(source, "raw_history", tmp_path, [fact.FACT_TABLE], database="analytics")
+
+    view, later_session = f"analytics.{fact.FACT_TABLE}", spark.newSession()
+    assert later_session.catalog.getTable(view).tableType == "VIEW"
+    assert_same_rows(later_session.table(view), fact.fact_model(history).collect())
+    with pytest.raises(ValueError, match="read-only"):
+        source.append("raw_history", history)
+
+
 def test_merging_visits_in_any_order_equals_a_full_rebuild(spark, awkward_dir, tmp_path):
     history = read_table(spark, awkward_dir, "raw_history")
     table = session_refresh.session_table(spark, str(tmp_path))
