@@ -8,9 +8,9 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from tabtrail.plans import build, load_history, parse_exports, quality
+from tabtrail.plans.fact import FACT_TABLE
 from tabtrail.schemas import TABLES
 from tabtrail.session import build_session
-from tabtrail.sources import catalog
 from tabtrail.sources.activity_html import VideoMarkup
 from tabtrail.sources.export_folder import read_whole_files
 from tabtrail.sources.warehouse import Warehouse
@@ -52,16 +52,15 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the staging tables and the fact table."""
-    target = Warehouse(spark, args.target or args.warehouse)
     built = build.rebuild_models(
-        Warehouse(spark, args.warehouse),
+        Warehouse(spark, args.warehouse, _pairs(args.catalog_table)),
         args.source_table,
-        target.root,
+        args.target or args.warehouse,
+        views=[FACT_TABLE] if args.fact_view else [],
         timelines=["account_id"] if args.per_account else [],
-        topic_columns=dict(pair.split("=", 1) for pair in args.topic_column),
+        topic_columns=_pairs(args.topic_column),
+        database=args.database or ("default" if args.fact_view else None),
     )
-    for name in built if args.database else ():
-        catalog.publish(target, name, args.database)
     build.measure_models(built).show(truncate=False)
 
 
@@ -76,7 +75,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _topics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Discover, refine and assign topics for the given sites, or those in site_settings."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, _pairs(args.catalog_table))
     options = TopicOptions(**{name: getattr(args, name) for name in asdict(TopicOptions())})
     added = model_topics(warehouse, _settings(warehouse, args), _model(args), options=options)
     added.show(truncate=False)
@@ -107,10 +106,15 @@ _STREAMS = {
 }
 
 
+def _pairs(settings: Sequence[str]) -> dict[str, str]:
+    return dict(setting.split("=", 1) for setting in settings)
+
+
 def _model(args: argparse.Namespace) -> TextModel:
     if not args.model:
         raise SystemExit("this job needs --model")
-    return TextModel(pkgutil.resolve_name(args.model), args.model, args.tasks, args.calls_per_task)
+    complete = pkgutil.resolve_name(args.model)
+    return TextModel(complete, args.model, args.tasks, args.calls_per_task, args.wave_size)
 
 
 def _settings(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -137,13 +141,23 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(positional)
         return added
 
-    video, model, target = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    video, model, source, target = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     video.add_argument(
         "--video-site", type=VideoMarkup.of_site, default=VideoMarkup(), help="its address"
     )
     model.add_argument("--model", help="module:function that takes a prompt and returns the reply")
     model.add_argument("--tasks", type=int, help="tasks that call the model at once")
     model.add_argument("--calls-per-task", type=int, default=1)
+    model.add_argument(
+        "--wave-size", type=int, default=TextModel.wave_size, help="calls between saves"
+    )
+    source.add_argument(
+        "--catalog-table",
+        action="append",
+        default=[],
+        metavar="NAME=DATABASE.TABLE",
+        help="read a source, such as raw_history, from the catalog",
+    )
     target.add_argument("--target", help="warehouse to write to, if not the one read")
 
     kinds = ["browser", "video", "analytics"]
@@ -152,13 +166,14 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, None, "warehouse")
     command("query", _query, None, "name", "warehouse", parents=[target])
 
-    models = command("build", _build, None, "warehouse", parents=[target])
+    models = command("build", _build, None, "warehouse", parents=[source, target])
     models.add_argument("--source-table", default="raw_history")
     models.add_argument("--per-account", action="store_true", help="one timeline for each account")
     models.add_argument("--topic-column", action="append", default=[], metavar="NAME=SITE")
     models.add_argument("--database", help="catalog database to publish the models in")
+    models.add_argument("--fact-view", action="store_true", help="publish the facts as a view")
 
-    topics = command("topics", _topics, None, "warehouse", parents=[model])
+    topics = command("topics", _topics, None, "warehouse", parents=[source, model])
     topics.add_argument("--sites", nargs="+")
     topics.add_argument("--llm-limit", type=int, help="URLs that the model may label per site")
     topics.add_argument("--sample-limit", type=int, help="visits that discovery reads per site")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabtrail.operators.joins import lookup_join
+from tabtrail.operators.joins import lookup_join, narrowed
 from tabtrail.operators.ordering import Ordering
 from tabtrail.sources.scratch import stage
 from tabtrail.sources.warehouse import Warehouse
@@ -48,9 +48,7 @@ def pending_batches(
     visits: DataFrame, labels: DataFrame, sites: DataFrame, options: TopicOptions
 ) -> DataFrame:
     """The :func:`pending_urls` in labelling batches, oldest first."""
-    pending = stage(pending_urls(visits, labels, sites))
-    oldest_first = Ordering.of(pending, ["domain"], ["first_id"])
-    return in_batches(pending, oldest_first, options.labelling_batch_size)
+    return _oldest_first(_stored_pending(visits, labels, sites), options)
 
 
 def routed_batches(
@@ -63,11 +61,13 @@ def routed_batches(
 
     A batch goes to the language model whole if any budget is left when its turn comes.
     """
-    budgets = with_row_counts(settings, classified_urls=distinct_urls(labels)).select(
+    pending = _stored_pending(visits, labels, settings)
+    spent = distinct_urls(on_sites(labels, pending.select("domain").distinct()))
+    budgets = with_row_counts(settings, classified_urls=spent).select(
         "domain", budget_left(options).alias("budget_left")
     )
     affordable = F.col("batch_no") * options.labelling_batch_size < F.col("budget_left")
-    batches = pending_batches(visits, labels, settings, options)
+    batches = _oldest_first(pending, options)
     return (
         lookup_join(batches, budgets, ["domain"], "inner")
         .withColumn("route", F.when(affordable, "llm").otherwise("model"))
@@ -84,3 +84,14 @@ def llm_budget_routing(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.read("site_settings"),
     )
     return routed.select("domain", "url", "title", "first_id", "batch_no", "route")
+
+
+def _stored_pending(visits: DataFrame, labels: DataFrame, sites: DataFrame) -> DataFrame:
+    """For a micro-batch of visits, only the labels of its own URLs are shuffled."""
+    own_labels = narrowed(labels, visits, ["domain", "url"], visits.count())
+    return stage(pending_urls(visits, on_sites(own_labels, sites), sites))
+
+
+def _oldest_first(pending: DataFrame, options: TopicOptions) -> DataFrame:
+    per_site = Ordering.of(pending, ["domain"], ["first_id"])
+    return in_batches(pending, per_site, options.labelling_batch_size)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tabtrail.operators.joins import lookup_join
 from tabtrail.operators.ordering import Ordering
+from tabtrail.schemas import TABLES
 from tabtrail.sources.scratch import stage
-from tabtrail.sources.warehouse import Sandbox, Warehouse
+from tabtrail.sources.warehouse import Sandbox, Warehouse, empty_table
 from tabtrail.topics import prompts
 from tabtrail.topics.batches import in_batches
 from tabtrail.topics.language_model import LanguageModel, RecordedModel, ask
-from tabtrail.topics.replies import TOPIC_DETAILS, reply_topics
+from tabtrail.topics.replies import TOPIC_DETAILS, reply_topics, topic_count
 from tabtrail.topics.sites import TopicOptions, discovery_ready, on_sites, with_row_counts
 
 
@@ -60,21 +61,27 @@ def discover(
     """Discover topics for the listed sites that have too few, and return the ones appended.
 
     Of topics with the same name, the earliest batch's is kept. A batch whose call fails or whose
-    reply is unusable stays on record in the replies table and is passed over.
+    reply is unusable stays on record in the replies table and is passed over. It is asked again by
+    later runs for as long as its site has too few topics.
     """
     history = warehouse.read("raw_history")
     stored = warehouse.read_or_empty("discovered_topics")
     progress = with_row_counts(settings, visits=history, discovered_rows=stored)
     unfinished = stage(progress.where(~discovery_ready(options)))
+    if unfinished.where("visits > 0").isEmpty():
+        warehouse.ensure("discovered_topics")
+        none = empty_table(warehouse.spark, f"{TABLES['discovered_topics']}, batch_no bigint")
+        return none.select("domain", "topic_name", "batch_no", *TOPIC_DETAILS)
 
-    requests = shuffled_batches(history, unfinished, options).select(
+    visits = stage(on_sites(history, unfinished).select("domain", "id", "title", "url"))
+    requests = shuffled_batches(visits, unfinished, options).select(
         F.lit("discover").alias("stage"),
         "domain",
         "batch_no",
         prompts.discovery_prompt().alias("prompt"),
     )
     earliest = (
-        reply_topics(ask(warehouse, requests, model))
+        reply_topics(ask(warehouse, requests, model, usable=lambda reply: topic_count(reply) > 0))
         .groupBy("domain", "topic_name")
         .agg(F.min_by(F.struct("batch_no", *TOPIC_DETAILS), "batch_no").alias("first"))
         .select("domain", "topic_name", "first.*")

@@ -31,4 +31,4 @@ def label_by_keyword(prompt: str) -> str:
     return json.dumps({page["url"]: {"classes": classes(page["title"])} for page in pages})
 
 
-KEYWORD_MODEL = TextModel(label_by_keyword, name="keywords")
+KEYWORD_MODEL = TextModel(label_by_keyword, name="keywords", wave_size=None, attempts=1)

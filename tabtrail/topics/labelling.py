@@ -14,11 +14,13 @@ from tabtrail.topics import prompts
 from tabtrail.topics.batches import pending_batches, routed_batches
 from tabtrail.topics.keyword_model import KEYWORD_MODEL
 from tabtrail.topics.language_model import LanguageModel, ask
-from tabtrail.topics.replies import reply_labels, reply_reasons
+from tabtrail.topics.replies import reply_labels, reply_reasons, reply_statuses
 from tabtrail.topics.sites import TopicOptions, on_sites
 
 APPENDED_COLUMNS = ("domain", "url", "title", "label_source", "topics")
 
+_BATCH = ["domain", "batch_no"]
+
 
 def modelled_sites(warehouse: Warehouse, settings: DataFrame) -> DataFrame:
     """The settings of the listed sites that have refined topics to label with."""
@@ -35,7 +37,10 @@ def with_taxonomy_json(requests: DataFrame, taxonomy: DataFrame) -> DataFrame:
 def label_by_language_model(
     warehouse: Warehouse, pages: DataFrame, settings: DataFrame, model: LanguageModel
 ) -> DataFrame:
-    """Add ``topics`` and ``label_source`` to batched pages, with one request per batch."""
+    """Add ``topics`` and ``label_source`` to batched pages, with one request per batch.
+
+    The pages of a call that got no reply at all are left out.
+    """
     taxonomy = warehouse.read_or_empty("refined_topics")
     requests = with_taxonomy_json(prompts.pack_batches(pages), taxonomy).select(
         F.lit("assign").alias("stage"),
@@ -44,7 +49,7 @@ def label_by_language_model(
         "entries",
         prompts.labelling_prompt().alias("prompt"),
     )
-    return reply_labels(ask(warehouse, requests, model), settings)
+    return reply_labels(ask(warehouse, requests, model).where(F.isnotnull("reply")), settings)
 
 
 def label_by_classifier(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
@@ -54,7 +59,11 @@ def label_by_classifier(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
 
 
 def explain(warehouse: Warehouse, pages: DataFrame, model: LanguageModel) -> DataFrame:
-    """Ask, page by page, which topics fit and why: a way to audit labels that look wrong."""
+    """Ask, page by page, which topics fit and why: a way to audit labels that look wrong.
+
+    A page for which no topic is named has one row with a null topic. Its ``status`` tells why:
+    ``no_taxonomy``, ``no_reply``, ``no_object`` or ``invalid``, or ``ok`` if the model chose none.
+    """
     taxonomy = warehouse.read_or_empty("refined_topics")
     singles = pages.select("domain", F.array(F.struct("title", "url")).alias("entries"))
     requests = with_taxonomy_json(singles, taxonomy).select(
@@ -64,8 +73,11 @@ def explain(warehouse: Warehouse, pages: DataFrame, model: LanguageModel) -> Dat
         "entries",
         prompts.explanation_prompt().alias("prompt"),
     )
-    reasons = reply_reasons(ask(warehouse, requests, model), taxonomy)
-    return reasons.select("domain", "url", "title", "topic", "reasoning", "in_taxonomy")
+    calls = reply_statuses(ask(warehouse, requests, model))
+    unasked = lookup_join(singles, taxonomy.select("domain").distinct(), ["domain"], "left_anti")
+    calls = calls.unionByName(unasked.withColumn("status", F.lit("no_taxonomy")), True)
+    reasons = reply_reasons(calls, taxonomy, every_call=True)
+    return reasons.select("domain", "url", "title", "topic", "reasoning", "in_taxonomy", "status")
 
 
 @temporary_stages()
@@ -80,18 +92,21 @@ def classify(
 
     The label table is the only record of progress and of budget spent, so a run that stopped
     can simply be started again. The language model's rows are stored first, which lets the
-    classifiers learn from them.
+    classifiers learn from them. A batch that gets no reply spends nothing and stays pending, and
+    its site's classifier waits for it, so an outage only delays the result.
     """
     warehouse.ensure("url_topics")
     sites = modelled_sites(warehouse, settings)
     routed = stage(routed_batches(visits, warehouse.read("url_topics"), sites, options))
 
-    affordable = routed.where("route = 'llm'")
-    if not affordable.isEmpty():
-        labelled = label_by_language_model(warehouse, affordable, settings, model)
+    affordable, over_budget = routed.where("route = 'llm'"), routed.where("route = 'model'")
+    if paid_pages := affordable.count():
+        labelled = stage(label_by_language_model(warehouse, affordable, settings, model))
         warehouse.append("url_topics", labelled)
+        if labelled.count() < paid_pages:
+            waiting = affordable.select(_BATCH).subtract(labelled.select(_BATCH)).select("domain")
+            over_budget = lookup_join(over_budget, waiting.distinct(), ["domain"], "left_anti")
 
-    over_budget = routed.where("route = 'model'")
     if not over_budget.isEmpty():
         warehouse.append("url_topics", label_by_classifier(warehouse, over_budget))
 

@@ -1,19 +1,22 @@
 """Paid calls to a language model from a lazy engine.
 
-Any action on an unsaved plan would call the model again. So replies are written to a table as
-they arrive, only stored replies are ever used, and only prompts without one are sent.
+Any action on an unsaved plan would call the model again. So prompts go out in waves whose replies
+are written to a table, only stored replies are ever used, and only prompts without one are sent.
 """
 
+import math
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabtrail.operators.joins import lookup_join
+from tabtrail.operators.joins import lookup_join, narrowed
 from tabtrail.operators.layout import ship_code_with_tasks, shuffle_partitions
 from tabtrail.sources.scratch import stage
 from tabtrail.sources.warehouse import Warehouse
@@ -24,9 +27,10 @@ _CALL = ["stage", "domain", "batch_no"]
 
 
 class LanguageModel(Protocol):
-    """Anything that can answer a table of prompts."""
+    """Anything that can answer a table of prompts, about ``wave_size`` of them or all at a time."""
 
     name: str
+    wave_size: int | None
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Swap each request's ``prompt`` for a ``reply``, or for an ``error`` if the call fails."""
@@ -37,24 +41,33 @@ class TextModel:
     """The caller's function from prompt text to reply text, called inside Spark tasks.
 
     Stored replies are reused for the same ``name`` only. At most ``tasks`` times
-    ``calls_per_task`` calls are under way at once, which is how to respect a rate limit.
+    ``calls_per_task`` calls are under way at once, which is how to respect a rate limit. Replies
+    are stored after every ``wave_size`` calls or so, which is the most that a stop can lose.
+
+    A call that raises is made up to ``attempts`` times, with a pause that starts at
+    ``backoff_seconds`` and doubles. A ``ValueError`` or ``TypeError`` is taken to be about the
+    prompt itself, and ends the attempts.
     """
 
     complete: Callable[[str], str]
     name: str
     tasks: int | None = None
     calls_per_task: int = 1
+    wave_size: int | None = 5_000
+    attempts: int = 3
+    backoff_seconds: float = 1.0
 
     def answer(self, requests: DataFrame) -> DataFrame:
         ship_code_with_tasks()
-        complete, calls_per_task = self.complete, self.calls_per_task
+        calls_per_task = self.calls_per_task
+        call = partial(_call, self.complete, self.attempts, self.backoff_seconds)
 
         def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(calls_per_task) as pool:
                 call_each = pool.map if calls_per_task > 1 else map
                 for batch in batches:
                     prompts = batch["prompt"].to_pylist()
-                    outcomes = list(call_each(lambda text: _attempt(complete, text), prompts))
+                    outcomes = list(call_each(call, prompts))
                     answered = batch.drop_columns("prompt")
                     for index, name in enumerate(("reply", "error")):
                         values = pa.array([outcome[index] for outcome in outcomes], pa.string())
@@ -74,6 +87,7 @@ class RecordedModel:
 
     calls: DataFrame
     name: str = "recorded"
+    wave_size: int | None = None
 
     def answer(self, requests: DataFrame) -> DataFrame:
         # A site is refined in one request, whatever batch number the log gives it.
@@ -83,29 +97,40 @@ class RecordedModel:
         return answered.withColumn("error", F.when(F.isnull("reply"), "no reply was logged"))
 
 
-def ask(warehouse: Warehouse, requests: DataFrame, model: LanguageModel) -> DataFrame:
+def ask(
+    warehouse: Warehouse,
+    requests: DataFrame,
+    model: LanguageModel,
+    usable: Callable[[Column], Column] = F.isnotnull,
+) -> DataFrame:
     """Swap each request's ``prompt`` for its stored ``reply``, or its ``error`` if it has none.
 
     Requests also carry the ``stage``, ``domain`` and ``batch_no`` that the call is recorded
-    under. Equal prompts are paid for once, and failed ones are tried again by the next run.
+    under. Equal prompts are paid for once. One that has no ``usable`` reply yet is asked again
+    by each run, and meanwhile gets any reply that there is.
     """
     prompt_id = F.sha2(F.concat(F.lit(f"{model.name}\n"), "prompt"), 256)
     requests = stage(requests.withColumn("prompt_id", prompt_id))
-    paid_for = warehouse.read_or_empty(REPLIES_TABLE).where(F.isnotnull("reply"))
+    count = requests.count()
+
+    def stored_replies() -> DataFrame:
+        own = narrowed(warehouse.read_or_empty(REPLIES_TABLE), requests, ["prompt_id"], count)
+        usable_reply = F.min(F.when(usable(F.col("reply")), F.col("reply")))
+        return own.groupBy("prompt_id").agg(
+            usable_reply.isNotNull().alias("settled"),
+            F.coalesce(usable_reply, F.min("reply")).alias("reply"),
+            F.when(F.count("reply") == 0, F.min("error")).alias("error"),
+        )
+
     unanswered = (
         requests.select("prompt_id", *_CALL, "prompt")
         .dropDuplicates(["prompt_id"])
-        .join(paid_for, "prompt_id", "left_anti")
+        .join(stored_replies().where("settled"), "prompt_id", "left_anti")
     )
-    warehouse.append(REPLIES_TABLE, model.answer(unanswered), commit_each_task=True)
-
-    reply = F.min("reply")
-    outcomes = (
-        warehouse.read(REPLIES_TABLE)
-        .groupBy("prompt_id")
-        .agg(reply.alias("reply"), F.when(reply.isNull(), F.min("error")).alias("error"))
-    )
-    return lookup_join(requests.drop("prompt"), outcomes, ["prompt_id"], "left").drop("prompt_id")
+    for wave in _waves(unanswered, count, model.wave_size):
+        warehouse.append(REPLIES_TABLE, model.answer(wave), commit_each_task=True)
+    answered = lookup_join(requests.drop("prompt"), stored_replies(), ["prompt_id"], "left")
+    return answered.drop("prompt_id", "settled")
 
 
 def complete_prompts(warehouse: Warehouse, prompts: DataFrame, model: LanguageModel) -> DataFrame:
@@ -126,15 +151,33 @@ def complete_prompts(warehouse: Warehouse, prompts: DataFrame, model: LanguageMo
     )
 
 
-def _attempt(complete: Callable[[str], str], prompt: str) -> tuple[str | None, str | None]:
-    """The reply and the error of one call. Whatever the model raises belongs to that call."""
+def _waves(requests: DataFrame, at_most: int, size: int | None) -> Iterator[DataFrame]:
+    """The requests in parts of about ``size``, stored so that each part reads only its own."""
+    if size is None or at_most <= size:
+        yield requests
+        return
+    lot = F.pmod(F.xxhash64("prompt_id", F.lit("wave")), F.lit(at_most))
+    drawn = stage(requests.withColumn("lot", lot).orderBy("lot"))
+    waves = math.ceil(drawn.count() / size)
+    for wave in range(waves):
+        first, following = (at_most * number // waves for number in (wave, wave + 1))
+        yield drawn.where(F.col("lot").between(first, following - 1)).drop("lot")
+
+
+def _call(
+    complete: Callable[[str], str], attempts: int, pause: float, prompt: str
+) -> tuple[str | None, str | None]:
+    """The reply, or the error of the last attempt. Whatever the model raises belongs to the call."""
     try:
         reply = complete(prompt)
         if not isinstance(reply, str):
             raise TypeError(f"the model returned {type(reply).__name__} instead of text")
         return _storable(reply), None
     except Exception as error:
-        return None, _storable(f"{type(error).__name__}: {error}")
+        if attempts <= 1 or isinstance(error, TypeError | ValueError):
+            return None, _storable(f"{type(error).__name__}: {error}")
+    time.sleep(pause)
+    return _call(complete, attempts - 1, 2 * pause, prompt)
 
 
 def _storable(text: str) -> str:

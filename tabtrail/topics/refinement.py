@@ -8,7 +8,7 @@ from tabtrail.sources.warehouse import Sandbox, Warehouse, read_table
 from tabtrail.topics import prompts
 from tabtrail.topics.discovery import unstored_topics
 from tabtrail.topics.language_model import LanguageModel, RecordedModel, ask
-from tabtrail.topics.replies import TOPIC_DETAILS, reply_topics
+from tabtrail.topics.replies import TOPIC_DETAILS, reply_topics, topic_count
 from tabtrail.topics.sites import TopicOptions, on_sites, refinement_ready, with_row_counts
 
 # How a request lays out one discovered topic, and what stands for a missing description.
@@ -43,7 +43,8 @@ def refine(
     """Ask for a taxonomy for each listed site that lacks one, and return the topics appended.
 
     ``topics_sent`` is the number of discovered topics that the request held. A site whose call
-    fails or whose reply is unusable stays on record in the replies table and gets nothing.
+    fails or whose reply is unusable stays on record in the replies table and gets nothing. It is
+    asked again by each run until a reply has enough topics for a taxonomy.
     """
     stored = warehouse.read_or_empty("refined_topics")
     unfinished = with_row_counts(settings, refined_rows=stored).where(~refinement_ready(options))
@@ -59,9 +60,9 @@ def refine(
             prompts.refinement_prompt().alias("prompt"),
         )
     )
-    topics = reply_topics(ask(warehouse, requests, model)).select(
-        "domain", "topic_name", *TOPIC_DETAILS, "topics_sent"
-    )
+    enough = options.least_refined_topics
+    answered = ask(warehouse, requests, model, usable=lambda reply: topic_count(reply) >= enough)
+    topics = reply_topics(answered).select("domain", "topic_name", *TOPIC_DETAILS, "topics_sent")
     new = stage(unstored_topics(topics, stored))
     warehouse.append("refined_topics", new)
     return new

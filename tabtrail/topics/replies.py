@@ -31,6 +31,11 @@ def reply_statuses(calls: DataFrame) -> DataFrame:
     return named.withColumn("status", status)
 
 
+def topic_count(reply: Column) -> Column:
+    """How many topics a discovery or refinement reply describes; null if it is unusable."""
+    return F.array_size(F.filter(lj.reply_members(reply)["value"], lj.is_object))
+
+
 def reply_topics(calls: DataFrame) -> DataFrame:
     """One row per call and topic that its discovery or refinement ``reply`` describes."""
     details = F.col("details")
@@ -85,10 +90,13 @@ def reply_labels(calls: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def reply_reasons(calls: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """One row per single-page call and ``topic`` named, with its reason and if the site has it."""
+def reply_reasons(calls: DataFrame, taxonomy: DataFrame, every_call: bool = False) -> DataFrame:
+    """One row per single-page call and ``topic`` named, with its reason and if the site has it.
+
+    With ``every_call``, one that names no topic has a row with a null one.
+    """
     page = F.get("entries", 0)
-    reasons = _member_rows(calls).select(
+    reasons = _member_rows(calls, every_call).select(
         *calls.drop("reply", "entries").columns,
         F.col("key").alias("topic"),
         page["url"].alias("url"),
@@ -129,5 +137,6 @@ def assign_topics_explained(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _member_rows(calls: DataFrame) -> DataFrame:
-    return calls.select("*", F.inline(lj.reply_members(F.col("reply"))))
+def _member_rows(calls: DataFrame, every_call: bool = False) -> DataFrame:
+    inline = F.inline_outer if every_call else F.inline
+    return calls.select("*", inline(lj.reply_members(F.col("reply"))))

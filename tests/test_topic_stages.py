@@ -1,6 +1,7 @@
 """Discovery, refinement and labelling, and how they resume. The models here are made up."""
 
 import json
+import time
 import uuid
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -195,7 +196,7 @@ def logged_model(call_log, refuses="\0", **options):
             return label_by_keyword(prompt)
         return json.dumps({name: {"description": name} for name in ("Chess", "Garden", "Travel")})
 
-    return TextModel(complete, "test", **options)
+    return TextModel(complete, "test", **{"attempts": 1, **options})
 
 
 def calls_made(call_log):
@@ -252,28 +253,84 @@ def test_a_run_from_nothing_isolates_a_failing_site_and_then_resumes(
     assert_same_rows(warehouse.read("url_topics"), labels)
 
 
-def test_a_failed_batch_is_marked_and_spoils_no_other(spark, awkward_dir, call_log):
+def test_a_passing_failure_is_retried_after_a_pause(spark, tmp_path):
+    times = []
+
+    def complete(prompt):
+        times.append(time.monotonic())
+        if len(times) < 3:
+            raise TimeoutError("busy")
+        return str(times[2] - times[1] >= 0.1)
+
+    model = TextModel(complete, "busy", backoff_seconds=0.05)
+    prompts = spark.sql("SELECT 'a' AS prompt")
+    assert complete_prompts(Warehouse(spark, tmp_path), prompts, model).first().reply == "True"
+
+
+def test_a_stop_loses_at_most_one_wave_of_paid_calls(spark, tmp_path, call_log):
+    class StoppingWarehouse(Warehouse):
+        def append(self, name, rows, commit_each_task=False):
+            if self.exists(name):
+                rows.collect()
+                raise RuntimeError("stopped")
+            super().append(name, rows, commit_each_task)
+
+    model = logged_model(call_log, tasks=1, wave_size=40)
+    prompts = spark.range(120).selectExpr("string(id) AS prompt")
+    with pytest.raises(RuntimeError, match="stopped"):
+        complete_prompts(StoppingWarehouse(spark, tmp_path), prompts, model)
+    assert complete_prompts(Warehouse(spark, tmp_path), prompts, model).where("failed").isEmpty()
+    calls = calls_made(call_log)
+    assert len(set(calls)) == 120 and len(calls) <= 120 + 55
+
+
+def test_an_outage_spends_no_budget_and_only_delays_the_labels(spark, tmp_path, call_log):
+    write_table(tmp_path, "refined_topics", [{"domain": "a", "topic_name": "Chess"}])
+    write_table(tmp_path, "site_settings", [{"domain": "a", "llm_limit": 5}])
+    warehouse, options = Sandbox(spark, tmp_path), TopicOptions(labelling_batch_size=2)
+    visits = spark.range(9).selectExpr("id", "'a' AS domain", "'Chess' AS title", "'p' || id AS url")
+
+    def labels_after(model):
+        labelling.classify(warehouse, visits, warehouse.read("site_settings"), model, options)
+        return warehouse.read("url_topics").select("url", "label_source", "topics")
+
+    healthy = [(f"p{n}", "llm" if n < 6 else "model", ["Chess"]) for n in range(9)]
+    assert_same_rows(labels_after(logged_model(call_log, '"p3"')), healthy[:2] + healthy[4:6])
+    assert_same_rows(labels_after(logged_model(call_log)), healthy)
+
+
+def test_an_unusable_batch_reply_is_marked_and_not_paid_for_again(spark, awkward_dir):
     warehouse = Sandbox(spark, awkward_dir)
-    visits = spark.range(6).selectExpr(
-        "id", "'forum.example' AS domain", "'Chess' AS title", "'p' || id AS url"
-    )
-    model, options = logged_model(call_log, refuses='"p3"'), TopicOptions(labelling_batch_size=2)
-    labelling.classify(warehouse, visits, warehouse.read("site_settings"), model, options)
-    assert_same_rows(
-        warehouse.written("url_topics").selectExpr("url", "label_source", "size(topics) > 0"),
-        [
-            (f"p{n}", "llm_failed", False) if n in (2, 3) else (f"p{n}", "llm", True)
-            for n in range(6)
-        ],
-    )
+    visits = spark.sql("SELECT 1L AS id, 'forum.example' AS domain, 'Chess' AS title, 'p' AS url")
+    model = TextModel(lambda prompt: "I would rather not.", "test")
+    labelling.classify(warehouse, visits, warehouse.read("site_settings"), model)
+    stored = warehouse.written("url_topics").select("url", "label_source", "topics")
+    assert_same_rows(stored, [("p", "llm_failed", [])])
 
 
-def test_single_pages_are_explained(spark, tmp_path, call_log):
+@pytest.mark.parametrize("job", [discovery.discover, refinement.refine])
+def test_a_cut_off_reply_does_not_block_later_runs(spark, tmp_path, call_log, job):
+    write_table(tmp_path, "raw_history", [{"id": 1, "domain": "a", "title": "Chess"}])
+    write_table(tmp_path, "site_settings", [{"domain": "a"}])
+    warehouse = Warehouse(spark, tmp_path)
+    cut_off, healthy = TextModel(lambda prompt: '{"Chess": {}, "Ga', "test"), logged_model(call_log)
+    settings = warehouse.read("site_settings")
+    added = [job(warehouse, settings, model).count() for model in (cut_off, healthy, healthy)]
+    assert added == [0, 3, 0] and len(calls_made(call_log)) == 1
+
+
+def test_every_single_page_is_explained_or_accounted_for(spark, tmp_path, call_log):
     write_table(tmp_path, "refined_topics", [{"domain": "a", "topic_name": "Chess Study"}])
     pages = spark.createDataFrame(
-        [("a", None, "u"), ("unmodelled", "t", "v")], "domain string, title string, url string"
+        [("a", None, "u"), ("unmodelled", "t", "v"), ("a", "refused", "w")],
+        "domain string, title string, url string",
     )
     assert_same_rows(
-        labelling.explain(Warehouse(spark, tmp_path), pages, logged_model(call_log)),
-        [("a", "u", None, "Chess Study", "rooks", True), ("a", "u", None, "Made Up", None, False)],
+        labelling.explain(Warehouse(spark, tmp_path), pages, logged_model(call_log, "refused")),
+        [
+            ("a", "u", None, "Chess Study", "rooks", True, "ok"),
+            ("a", "u", None, "Made Up", None, False, "ok"),
+            ("unmodelled", "v", "t", None, None, False, "no_taxonomy"),
+            ("a", "w", "refused", None, None, False, "no_reply"),
+        ],
     )
