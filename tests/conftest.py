@@ -58,7 +58,9 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """A sample warehouse of realistic data."""
+    """A sample warehouse of realistic data. Tests that need it are skipped without one."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample warehouse sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
