@@ -1,17 +1,19 @@
 """Candidate topics from page titles alone, for sites that have no language-model budget.
 
-Each title first joins the topic of its most telling word. Then, twice over, it moves to
-the topic whose titles use its words most in excess of chance, which merges topics that were
-only split by wording. Titles are never compared in pairs, and all sites are handled at once.
+Each title first joins the topic of its most telling word. Then, a few times over, each word backs
+the topic that uses it most, and each title moves to the topic that its words back most in excess
+of chance. That merges topics which were only split by wording. A title meets only the topics of
+its own words, so the work is linear however many topics a site has.
 """
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtrail.classifier.features import TITLE, distinct_titles
 from tabtrail.functions.text import tokens
 from tabtrail.operators.joins import lookup_join
+from tabtrail.operators.ordering import numbered
 from tabtrail.operators.top_rows import top_rows
 from tabtrail.sources.scratch import stage
 from tabtrail.sources.warehouse import read_table
@@ -21,9 +23,7 @@ _LANGUAGES = ("english", "french")
 _TYPICAL_WORDS = 8
 _NAME_WORDS = 3
 _EXAMPLES = 3
-
-# Groups below this share of their site's largest one are leftovers rather than topics.
-_LEAST_RELATIVE_SIZE = 0.1
+_PASSES = 3
 
 _WORD = ["domain", "word"]
 _TOPIC = ["domain", "topic"]
@@ -36,41 +36,36 @@ def visits_without_budget(history: DataFrame, settings: DataFrame) -> DataFrame:
     return lookup_join(history.where(F.isnotnull("domain")), funded, ["domain"], "left_anti")
 
 
-def find_title_topics(visits: DataFrame, topics_per_site: int = 10) -> DataFrame:
-    """Each site's largest groups of related titles, with typical words and example titles.
+def find_title_topics(visits: DataFrame) -> DataFrame:
+    """Every group of related titles of each site, with typical words and example titles.
 
-    A topic needs two distinct titles that share a word, so a site that has none gets no rows.
+    ``topic_no`` ranks a site's topics by size, from 1. A topic needs two distinct titles that
+    share a word, so a site that has none gets no rows.
     """
     titles = distinct_titles(visits.where(F.col("title") != ""))
     titles = stage(titles.withColumn("words", _meaningful_words()))
     words = stage(_shared_words(titles))
     members = words.groupBy(TITLE).agg(F.max(F.struct("salience", "word"))["word"].alias("topic"))
-    # At first a topic's own word is in all its titles by construction, so it is no evidence.
-    for is_evidence in (F.col("word") != F.col("topic"), F.lit(True)):
-        usage = _word_usage(words, members).where(is_evidence)
-        members = stage(_best_topics(words, members, usage, 2 * topics_per_site))
+    for done in range(_PASSES):
+        members = stage(_best_topics(words, members, first_pass=not done))
 
     members = members.join(titles, TITLE)
     sizes = members.groupBy(_TOPIC).agg(F.count("*").alias("titles"), F.sum("rows").alias("visits"))
     usage = _word_usage(words, members).where("uses > 1")
     typical = _best_of(usage, F.expr("uses / word_titles * uses"), "word", _TYPICAL_WORDS)
     examples = _best_of(members, F.col("fit"), "title", _EXAMPLES)
-    described = sizes.join(typical, _TOPIC).join(examples, _TOPIC)
-
-    order = [F.desc("titles"), F.desc("visits"), "topic"]
-    return (
-        top_rows(described, ["domain"], order, topics_per_site)
-        .withColumn("largest", F.max("titles").over(Window.partitionBy("domain")))
-        .where(F.col("titles") >= _LEAST_RELATIVE_SIZE * F.col("largest"))
-        .select(
-            "domain",
-            F.col("place").alias("topic_no"),
-            F.array_join(F.slice("word", 1, _NAME_WORDS), ", ").alias("topic_name"),
-            F.col("word").alias("typical_words"),
-            F.col("title").alias("example_titles"),
-            "titles",
-            "visits",
-        )
+    described = stage(sizes.join(typical, _TOPIC).join(examples, _TOPIC)).withColumns(
+        {"fewer_titles": -F.col("titles"), "fewer_visits": -F.col("visits")}
+    )
+    ranked = numbered(described, ["domain"], ["fewer_titles", "fewer_visits", "topic"], "topic_no")
+    return ranked.select(
+        "domain",
+        "topic_no",
+        F.array_join(F.slice("word", 1, _NAME_WORDS), ", ").alias("topic_name"),
+        F.col("word").alias("typical_words"),
+        F.col("title").alias("example_titles"),
+        "titles",
+        "visits",
     )
 
 
@@ -96,12 +91,13 @@ def _meaningful_words() -> Column:
 def _shared_words(titles: DataFrame) -> DataFrame:
     """One row per title and word that another title of its site also has.
 
-    A word's ``salience`` is high if it is common on its site and keeps particular company.
+    A word's ``salience`` is high if it is common on its site and keeps particular company. Being
+    common counts by its square root, or filler would outweigh the words of every small theme.
     """
     words = titles.select(*TITLE, F.explode("words").alias("word"))
     on_site = words.groupBy(_WORD).agg(F.count("*").alias("word_titles")).where("word_titles > 1")
     shared = lookup_join(on_site, _word_lifts(titles), ["word"], "left").selectExpr(
-        *_WORD, "word_titles", "round(word_titles * ln(greatest(lift, 1.05)), 6) AS salience"
+        *_WORD, "word_titles", "round(sqrt(word_titles) * ln(greatest(lift, 1.05)), 6) AS salience"
     )
     return lookup_join(words, shared, _WORD, "inner")
 
@@ -135,13 +131,19 @@ def _word_usage(words: DataFrame, members: DataFrame) -> DataFrame:
     return used.groupBy(*_TOPIC, "word", "word_titles").agg(F.count("*").alias("uses"))
 
 
-def _best_topics(words: DataFrame, members: DataFrame, usage: DataFrame, topics: int) -> DataFrame:
-    """Move each title to whichever of its site's largest ``topics`` it has the best ``fit`` to."""
+def _best_topics(words: DataFrame, members: DataFrame, first_pass: bool) -> DataFrame:
+    """Move each title to the topic with the best ``fit``, of those that its words back."""
     sizes = members.groupBy(_TOPIC).count()
     totals = sizes.groupBy("domain").agg(F.sum("count").alias("total"))
-    largest = top_rows(sizes, ["domain"], [F.desc("count"), "topic"], topics).join(totals, "domain")
-    votes = lookup_join(usage, largest, _TOPIC, "inner").selectExpr(
-        *_WORD, "topic", "cast(uses / word_titles - count / total AS decimal(7, 6)) AS vote"
+    shares = lookup_join(sizes, totals, ["domain"], "inner")
+    # At first a topic's own word is in all its titles anyway, so it backs another if it can.
+    is_evidence = (F.col("word") != F.col("topic")) | F.lit(not first_pass)
+    vote = F.expr("cast(uses / word_titles - count / total AS decimal(7, 6)) AS vote")
+    votes = (
+        lookup_join(_word_usage(words, members), shares, _TOPIC, "inner")
+        .groupBy(_WORD)
+        .agg(F.max(F.struct(is_evidence, "uses", "count", "topic", vote)).alias("backed"))
+        .select(*_WORD, "backed.topic", "backed.vote")
     )
     return (
         lookup_join(words, votes, _WORD, "inner")

@@ -109,6 +109,25 @@ def test_planted_themes_are_found_in_titles(spark):
     assert len(found) <= 5 and set(covered) == set(themes) and covered.total() >= 285
 
 
+def test_no_theme_is_lost_among_many_or_beside_a_much_larger_one(spark):
+    dice = random.Random(3)
+    planted = {("many.test", f"theme{n}x"): 100 for n in range(30)}
+    planted |= {("uneven.test", f"field{n}x"): 100 if n else 3_000 for n in range(4)}
+    filler = "guide best update weekly review".split()
+    rows = [
+        (site, " ".join([*(theme + end for end in dice.sample("abcdefgh", 3)), *extra, str(n)]))
+        for (site, theme), size in planted.items()
+        for n in range(size)
+        for extra in [dice.sample(filler, 2)]
+    ]
+    visits = spark.createDataFrame(rows, "domain string, title string")
+    found, covered = title_topics.find_title_topics(visits).collect(), Counter()
+    for topic in found:
+        covered[topic.domain, topic.example_titles[0].split()[0][:-1]] += topic.titles
+    assert all(abs(covered[theme] - size) <= size / 20 for theme, size in planted.items())
+    assert len(found) <= 1.5 * len(planted)
+
+
 def test_title_topics_cover_only_sites_without_a_budget(spark, data_dir):
     funded = {
         site["domain"] for site in table_rows(data_dir, "site_settings") if site["llm_limit"] != 0
