@@ -19,13 +19,22 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     """
     # Hashed as text, so that equal numbers of different widths still meet.
     key_hash = F.expr(f"hash({', '.join(f'string(`{name}`)' for name in on)})")
+    hashed = unused_name(rows, "_key_hash")
     return (
-        rows.withColumn("_key_hash", key_hash)
-        .join(lookup.withColumn("_key_hash", key_hash), [*on, "_key_hash"], how)
-        .drop("_key_hash")
+        rows.withColumn(hashed, key_hash)
+        .join(lookup.withColumn(hashed, key_hash), [*on, hashed], how)
+        .drop(hashed)
     )
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The lower-case ``name``, lengthened until no column has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def narrowed(rows: DataFrame, others: DataFrame, on: Sequence[str], count: int) -> DataFrame:
     """Leave out, during their scan, ``rows`` that can't equal any of ``count`` ``others``.
 
