@@ -25,10 +25,15 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class RepetitionLimits:
-    """The largest shares of a text's word characters that may repeat something earlier in it."""
+    """The largest shares of a text's word characters that may repeat something earlier in it.
+
+    A mark that is repeated after every word, as in a menu, makes no n-gram repeat.
+    ``symbols_per_word`` bounds that kind of repetition.
+    """
 
     line_share: float = 0.20
     ngram_shares: Mapping[int, float] = field(default_factory=_NGRAM_SHARES.copy)
+    symbols_per_word: float = 0.1
 
 
 def with_repetition(docs: DataFrame, limits: RepetitionLimits | None = None) -> DataFrame:
@@ -61,14 +66,12 @@ def with_repetition(docs: DataFrame, limits: RepetitionLimits | None = None) ->
 
 
 def _failed_rules(limits: RepetitionLimits) -> Column:
-    rules = [("duplicate_lines", F.col("dup_line_chars"), limits.line_share)] + [
-        (f"duplicate_{n}_grams", F.col("dup_ngram_chars")[n], share)
-        for n, share in sorted(limits.ngram_shares.items())
-    ]
-    failed = [
-        F.when(F.try_divide(chars, F.col("word_chars")) > share, name) for name, chars, share in rules
-    ]
-    return F.array_compact(F.array(*failed))
+    failed = {"duplicate_lines": F.try_divide("dup_line_chars", "word_chars") > limits.line_share}
+    for n, share in sorted(limits.ngram_shares.items()):
+        covered = F.try_divide(F.col("dup_ngram_chars")[n], "word_chars")
+        failed[f"duplicate_{n}_grams"] = covered > share
+    failed["symbols"] = F.try_divide("n_symbols", "n_words") > limits.symbols_per_word
+    return F.array_compact(F.array(*[F.when(broken, name) for name, broken in failed.items()]))
 
 
 def measure(texts: pa.Array, lengths: Collection[int]) -> list:

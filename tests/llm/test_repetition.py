@@ -50,9 +50,10 @@ def test_odd_rows_and_texts_full_of_repeats(spark):
 def test_a_rule_fails_only_beyond_its_limit(spark):
     rows = [(1, "a\na\nbcd"), (2, "a\na\nbc"), (3, "a b a b"), (4, "a b a b a"), (5, prose(1, 99))]
     limits = RepetitionLimits(line_share=0.2, ngram_shares={2: 0.5})
-    result = with_repetition(corpus(spark, [*rows, (6, None)]), limits).collect()
+    docs = corpus(spark, [*rows, (6, None), (7, "a | b")])
+    result = with_repetition(docs, limits).collect()
     failed = {row.doc_id: row.failed_rules for row in result if row.failed_rules != []}
-    assert failed == {2: ["duplicate_lines"], 4: ["duplicate_2_grams"]}
+    assert failed == {2: ["duplicate_lines"], 4: ["duplicate_2_grams"], 7: ["symbols"]}
 
 
 def test_an_empty_corpus_and_empty_limits(spark):
