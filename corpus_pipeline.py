@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, through Parquet in the shared folder, and give the tokens."""
+    """The tokens of ``documents`` after all stages, which hand over through shared Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     for _, clean in cleaning:

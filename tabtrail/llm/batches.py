@@ -44,11 +44,16 @@ def one_by_one(compute: Callable) -> SliceFunction:
     return lambda texts: zip(*map(compute, texts.to_pylist()))
 
 
+def batch_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The rows in slices that have about a megabyte in the given column."""
+    return (batch[start:end] for batch in batches for start, end in _slice_bounds(batch[column]))
+
+
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    return (texts[start:end] for start, end in slice_bounds(texts))
+    return (texts[start:end] for start, end in _slice_bounds(texts))
 
 
-def slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def _slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts, each of at most a megabyte plus its first text."""
     filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _SLICE_BYTES
     starts = np.unique(filled, return_index=True)[1].tolist()

@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabtrail.llm.batches import apply_to_texts, one_by_one
+from tabtrail.llm.batches import SliceFunction, apply_to_texts, one_by_one
 from tabtrail.llm.corpus import text_of, with_fields
 from tabtrail.llm.vocabularies import read_ranks
 
@@ -62,10 +62,11 @@ def _with_codec(
     rows: DataFrame, values: Column, schema: str, rank_file: str, convert: Callable
 ) -> DataFrame:
     ranks = rows.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
-    return with_fields(
-        rows,
-        apply_to_texts(values, schema, lambda: one_by_one(partial(convert, ByteCodec(ranks.value)))),
-    )
+
+    def prepare() -> SliceFunction:
+        return one_by_one(partial(convert, ByteCodec(ranks.value)))
+
+    return with_fields(rows, apply_to_texts(values, schema, prepare))
 
 
 class ByteCodec:
@@ -76,9 +77,7 @@ class ByteCodec:
         self._splitting = self._new_encoding("pieces", pat_str=SPLIT_PATTERN)
         self._unsplit = None
         self._chunk_chars = chunk_chars
-        self._long_blank = re.compile(
-            rf"(?<!{_SPACE})({_SPACE}{{{chunk_chars},}})(?={_SPACE}|\Z)"
-        )
+        self._long_blank = re.compile(rf"(?<!{_SPACE})({_SPACE}{{{chunk_chars},}})(?={_SPACE}|\Z)")
 
     def encode(self, text: str) -> bytes:
         """The packed ids that encoding the text in one go would give."""

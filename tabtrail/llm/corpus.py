@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabtrail.operators.joins import lookup_join
+from tabtrail.operators.joins import lookup_join, unused_name
 from tabtrail.operators.layout import spread
 
 ROW_KEY = ("row_id", "row_digest")
@@ -45,14 +45,6 @@ def row_key() -> list[Column]:
     return [part.alias(name) for part, name in zip(parts, ROW_KEY)]
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, lengthened until no column has it."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_row_key(docs: DataFrame) -> tuple[DataFrame, list[str]]:
     """The corpus with its :func:`row_key` under names that were free, and those names."""
     names = [unused_name(docs, name) for name in ROW_KEY]

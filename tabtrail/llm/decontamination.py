@@ -2,26 +2,19 @@
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabtrail.llm.batches import SliceFunction, apply_to_texts, one_by_one
-from tabtrail.llm.corpus import (
-    ROW_KEY,
-    bytes_of,
-    row_key,
-    text_of,
-    unused_name,
-    with_fields,
-    with_findings,
-)
+from tabtrail.llm.corpus import ROW_KEY, bytes_of, row_key, text_of, with_fields, with_findings
 from tabtrail.llm.spans import SPANS, merged, text_outside, total_length
 from tabtrail.llm.suffix_automaton import ItemAutomaton
 from tabtrail.llm.words import FOLD_WORDS, WORD
+from tabtrail.operators.joins import unused_name
 from tabtrail.sources.scratch import stage
 
 _FOUND = {"hit_words": SPANS, "hit_bytes": SPANS, "item_ids": "array<string>"}
@@ -81,7 +74,12 @@ def decontaminate(
     return _with_result(docs, benchmark, rule or ContaminationRule(), cleaned)
 
 
-def _with_result(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule, use) -> DataFrame:
+def _with_result(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: ContaminationRule,
+    use: Callable[[DataFrame, Column], DataFrame],
+) -> DataFrame:
     """``use(rows, result)``, where ``result`` is a struct of the findings for all items.
 
     The last part of the benchmark is searched as the documents go by. Earlier parts, if there are
@@ -137,15 +135,12 @@ def _stored_hits(
 ) -> DataFrame:
     """For each row key with a hit, an array of the findings for each of the parts."""
 
-    def passes() -> Iterator[DataFrame]:
-        for part in parts:
-            searched = docs.select(*row_key(), _search(part, rule).alias("found"))
-            yield stage(searched.where(F.size("found.hit_words") > 0))
+    def hits_of(part: DataFrame) -> DataFrame:
+        searched = docs.select(*row_key(), _search(part, rule).alias("found"))
+        return stage(searched.where(F.size("found.hit_words") > 0))
 
-    first, *others = passes()
-    for other in others:
-        first = first.unionByName(other)
-    return first.groupBy(*ROW_KEY).agg(F.collect_set("found").alias(name))
+    hits = reduce(DataFrame.unionByName, map(hits_of, parts))
+    return hits.groupBy(*ROW_KEY).agg(F.collect_set("found").alias(name))
 
 
 def _search(part: DataFrame, rule: ContaminationRule) -> Column:

@@ -57,7 +57,7 @@ def composite_density(
 
 
 class DensityTree:
-    """A page without its declared furniture, with the ``density`` and ``density_sum`` of each node."""
+    """A page without its declared furniture, with each node's ``density`` and ``density_sum``."""
 
     def __init__(self, nodes: list[Node]):
         self._nodes = nodes
@@ -130,8 +130,9 @@ class DensityTree:
             )
             # Formatting is seen through, so that the text and blocks inside it count as children.
             formatting = node.tag and node.tag != "a" and node.tag not in BLOCKS
+            added = self.density_sum[n] if formatting else self.density[n]
             if n:
-                self.density_sum[node.parent] += (self.density_sum if formatting else self.density)[n]
+                self.density_sum[node.parent] += added
 
     def _containers(self) -> list[Node]:
         """Where the text may be: in an article that has the headline, or else anywhere."""
@@ -151,22 +152,25 @@ class DensityTree:
                 return [node]
         parts = [path[0]]
         for height, node in enumerate(path[:-1]):
-            for sibling in self._children[node.parent]:
-                dense = self.density[sibling.number] >= threshold
-                if sibling is not node and (
-                    dense and self._is_alike(sibling, node)
-                    or dense and height == 0 and sibling.tag in TEXT_BLOCKS and node.parent
-                    or height < 2 and self._is_headline_of(sibling, node)
-                ):
-                    parts.append(sibling)
+            siblings = (child for child in self._children[node.parent] if child is not node)
+            parts += [part for part in siblings if self._continues(part, node, height, threshold)]
         return parts
 
+    def _continues(self, sibling: Node, node: Node, height: int, threshold: float) -> bool:
+        """Whether a sibling of the node at ``height`` above the densest one is article too."""
+        if height < 2 and self._is_headline_of(sibling, node):
+            return True
+        # A loose paragraph in the body itself is more likely a notice than a lead.
+        is_lead = height == 0 and node.parent != 0 and sibling.tag in TEXT_BLOCKS
+        is_dense = self.density[sibling.number] >= threshold
+        return is_dense and (is_lead or self._is_alike(sibling, node))
+
     def _has_headline(self, node: Node) -> bool:
         return self._headlines_before[node.end] > self._headlines_before[node.number]
 
     def _is_headline_of(self, sibling: Node, node: Node) -> bool:
-        children = self._children[sibling.number]
-        is_headline = sibling.tag == "h1" or [c.tag for c in children if self._chars[c.number]] == ["h1"]
+        filled = [part.tag for part in self._children[sibling.number] if self._chars[part.number]]
+        is_headline = sibling.tag == "h1" or filled == ["h1"]
         return is_headline and sibling.number < node.number and not self._has_headline(node)
 
     def _is_alike(self, sibling: Node, node: Node) -> bool:

@@ -61,7 +61,7 @@ def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 class ClassModels(NamedTuple):
-    """Both models. Tables have a column per class, ordinary first, and a last row for the unseen."""
+    """Both models. Tables have an ordinary and a toxic column, and a last row for the unseen."""
 
     words: np.ndarray
     word_probability: np.ndarray

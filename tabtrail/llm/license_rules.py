@@ -51,7 +51,9 @@ class LicenseRule:
     @property
     def expression(self) -> str:
         """The pattern with both spellings of "license"."""
-        return self.pattern if self.kind == "phrase" else self.pattern.replace("licens", "licen[cs]")
+        if self.kind == "phrase":
+            return self.pattern
+        return self.pattern.replace("licens", "licen[cs]")
 
 
 def parse_rules(listing: str) -> list[LicenseRule]:

@@ -74,7 +74,7 @@ def _gated(words: Column, rules: Sequence[LicenseRule]) -> Column:
     spellings = sorted(keywords | {keyword.replace("licens", "licenc") for keyword in keywords})
 
     def due(found: Column) -> Column:
-        respelled = F.transform(found, lambda word: F.replace(word, F.lit("licenc"), F.lit("licens")))
+        respelled = F.transform(found, lambda word: F.regexp_replace(word, "licenc", "licens"))
         return F.when(F.size(found) > 0, let(F.array_union(found, respelled), opened_by))
 
     def opened_by(found: Column) -> Column:
@@ -87,7 +87,7 @@ def _gated(words: Column, rules: Sequence[LicenseRule]) -> Column:
 
 
 def _mentions(words: Column, rules: Column) -> Column:
-    """All matches of the rules: by start, then the longer, the higher priority, the earlier rule."""
+    """All matches by their start; then the longer, the higher priority and the earlier rule."""
 
     def sortable(rule: Column, match: Column) -> Column:
         first, last = (
@@ -104,8 +104,10 @@ def _mentions(words: Column, rules: Column) -> Column:
 
         return F.sort_array(F.flatten(F.transform(rules, of_rule)))["mention"]
 
-    pieces = F.transform(words, lambda word, i: F.concat(F.lit("<"), i.cast("string"), F.lit(">"), word))
-    numbered = F.concat(F.array_join(pieces, ""), F.lit("<"))
+    def with_number(word: Column, number: Column) -> Column:
+        return F.concat(F.lit("<"), number.cast("string"), F.lit(">"), word)
+
+    numbered = F.concat(F.array_join(F.transform(words, with_number), ""), F.lit("<"))
     return F.when(F.size(rules) > 0, let(numbered, matches)).otherwise(_no_mentions())
 
 
@@ -123,10 +125,11 @@ def _standing(mentions: Column) -> Column:
     def meet(so_far: Column, mention: Column) -> Column:
         last = so_far["last"]
         overlaps = mention["first_word"] <= last["last_word"]
+        lead = mention["priority"] - last["priority"]
         return (
             F.when(mention["last_word"] <= last["last_word"], so_far)
-            .when(overlaps & (mention["priority"] < last["priority"]), so_far)
-            .when(overlaps & (mention["priority"] > last["priority"]), state(so_far["settled"], mention))
+            .when(overlaps & (lead < 0), so_far)
+            .when(overlaps & (lead > 0), state(so_far["settled"], mention))
             .otherwise(state(settle(so_far), mention))
         )
 

@@ -43,7 +43,7 @@ def cell_keys(
 def spanning_links(
     fingerprints: np.ndarray, cells: np.ndarray, max_distance: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect whatever the close pairs within cells connect, one per fingerprint at most.
+    """At most one link per fingerprint, which connect what the close pairs within cells would.
 
     Members of a cell are adjacent in the arrays, and differ from each other.
     """
@@ -69,7 +69,7 @@ def _surviving_pairs(
     """Batches of the pairs of ``rows`` in one cell that no pivot can tell apart."""
     sizes = _cell_sizes(cells)
     ends = np.cumsum(sizes)
-    # More than 2**d distinct rows vary in more than d steps, so dividing them always makes progress.
+    # More than 2**d distinct rows vary in more than d steps, so dividing them makes progress.
     crowded = sizes > max(_SEARCHED_CELL, 2**max_distance)
 
     cell_end = np.repeat(ends, sizes)

@@ -101,7 +101,7 @@ def close_fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataF
 
 
 def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``doc_id`` and ``fingerprint``, with the id and key of its group's ``first`` row."""
+    """Each row's id and ``fingerprint``, with the id and key of its group's ``first`` row."""
     keyed = docs.select("doc_id", "text", *row_key())
     rows = stage(with_fingerprint(keyed, shingle_words).drop("text"))
     links = close_fingerprint_links(rows.select("fingerprint").distinct(), max_distance)

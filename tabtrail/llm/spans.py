@@ -58,10 +58,10 @@ def text_outside(text: Column, spans: Column) -> Column:
     """The text without every character that has a byte in its ordered spans; null stays null."""
 
     def cut(data: Column) -> Column:
-        widened = F.transform(
-            spans, lambda one: span(_boundary(data, one["start"], -1), _boundary(data, one["end"], 1))
-        )
-        return let(widened, lambda whole: bytes_outside(data, whole))
+        def widened(one: Column) -> Column:
+            return span(_boundary(data, one["start"], -1), _boundary(data, one["end"], 1))
+
+        return let(F.transform(spans, widened), lambda whole: bytes_outside(data, whole))
 
     text = text.cast("string")
     return F.when(F.size(spans) > 0, let(text.cast("binary"), cut).cast("string")).otherwise(text)

@@ -5,9 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabtrail.llm.corpus import ROW_KEY, bytes_of, row_key, unused_name, with_findings
+from tabtrail.llm.corpus import ROW_KEY, bytes_of, row_key, with_findings
 from tabtrail.llm.spans import SPANS, merged, or_no_spans, text_outside
 from tabtrail.llm.suffix_sort import SortLimits, sort_and_match
+from tabtrail.operators.joins import unused_name
 from tabtrail.sources.scratch import stage
 
 MIN_BYTES = 200

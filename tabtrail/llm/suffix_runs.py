@@ -65,7 +65,8 @@ def sample_suffixes(fragments: Sequence[Fragment], window: int, key_bytes: int)
     suffixes = []
     for first, place, end, offset, owner in zip(*(column.tolist() for column in columns)):
         row_id, row_digest, start, _ = fragments[owner]
-        suffixes.append(Suffix(data[place:end], data[first:place], row_id, row_digest, start + offset))
+        after, before = data[place:end], data[first:place]
+        suffixes.append(Suffix(after, before, row_id, row_digest, start + offset))
     return suffixes
 
 
@@ -120,7 +121,7 @@ def unpack_run(packed: bytes) -> Run:
 
 
 def merge_runs(runs: Sequence[Run]) -> Run:
-    """Merge with the LCP loser tree of Bingmann et al., "Engineering Parallel String Sorting" (2017).
+    """The LCP loser tree of Bingmann et al., "Engineering Parallel String Sorting" (2017).
 
     Every loser remembers how many bytes it shares with the suffix that beat it. When a run's next
     suffix climbs the tree, it and each loser on its way thus know what they share with the suffix

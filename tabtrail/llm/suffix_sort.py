@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabtrail.llm.batches import slice_bounds
+from tabtrail.llm.batches import batch_slices
 from tabtrail.llm.corpus import ROW_KEY
 from tabtrail.llm.suffix_groups import key_groups, repeats
 from tabtrail.llm.suffix_runs import (
@@ -171,8 +171,7 @@ class _Sort:
     def _portions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list[Fragment]]:
         """The fragments in lists of bounded size; long ones are cut so that no window is lost."""
         portion, size, overlap = [], 0, self.window - 1
-        parts = (batch[start:end] for batch in batches for start, end in slice_bounds(batch["data"]))
-        for part in parts:
+        for part in batch_slices(batches, "data"):
             for *key, start, data in zip(*(column.to_pylist() for column in part.columns)):
                 for offset in range(0, len(data) - overlap, _SAMPLED_AT_ONCE):
                     piece = data[offset : offset + _SAMPLED_AT_ONCE + overlap]

@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabtrail.llm.batches import apply_to_texts, slice_bounds
-from tabtrail.llm.corpus import text_of, unused_name
+from tabtrail.llm.batches import apply_to_texts, batch_slices
+from tabtrail.llm.corpus import text_of
 from tabtrail.llm.kneser_ney import ClassModels, bigrams, estimate, pair_keys
+from tabtrail.operators.joins import unused_name
 from tabtrail.operators.layout import ship_code_with_tasks
 from tabtrail.sources.scratch import stage, temporary_stages
 
@@ -161,19 +162,18 @@ def _outline(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of word pairs, and of single words, whose ``before`` is null."""
-    for batch in batches:
-        for start, end in slice_bounds(batch["text"]):
-            before, word, text = bigrams(batch["text"][start:end])
-            toxic = batch["toxic"][start:end].to_numpy(zero_copy_only=False)
-            for keys, single in ((word, True), (pair_keys(before, word), False)):
-                _, first, expression = np.unique(keys, return_index=True, return_inverse=True)
-                held, holder = np.divmod(np.unique(expression * len(toxic) + text), len(toxic))
-                yield pa.record_batch(
-                    {
-                        "before": pa.nulls(len(first), pa.int32()) if single else before[first],
-                        "word": word[first],
-                        "count": np.bincount(expression),
-                        "docs": np.bincount(held),
-                        "toxic_docs": np.bincount(held[toxic[holder]], minlength=len(first)),
-                    }
-                )
+    for batch in batch_slices(batches, "text"):
+        before, word, text = bigrams(batch["text"])
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+        for keys, single in ((word, True), (pair_keys(before, word), False)):
+            _, first, expression = np.unique(keys, return_index=True, return_inverse=True)
+            held, holder = np.divmod(np.unique(expression * len(toxic) + text), len(toxic))
+            yield pa.record_batch(
+                {
+                    "before": pa.nulls(len(first), pa.int32()) if single else before[first],
+                    "word": word[first],
+                    "count": np.bincount(expression),
+                    "docs": np.bincount(held),
+                    "toxic_docs": np.bincount(held[toxic[holder]], minlength=len(first)),
+                }
+            )

@@ -15,7 +15,7 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
-    """A short list of ``(host, path, verdict)`` as the table that :func:`with_url_verdict` takes."""
+    """A short list of ``(host, path, verdict)`` as a table for :func:`with_url_verdict`."""
     rows = F.array(*[F.struct(*map(F.lit, rule)) for rule in rules])
     typed = rows.cast("array<struct<host: string, path: string, verdict: string>>")
     return spark.range(1, numPartitions=1).select(F.inline(typed))

@@ -52,7 +52,7 @@ def _counter(pieces: Sequence[str]) -> SliceFunction:
 
 
 class LongestMatchAutomaton:
-    """A vocabulary trie with the failure links of Song et al., "Fast WordPiece Tokenization" (2021).
+    """A vocabulary trie with the failure links of Song et al., "Fast WordPiece Tokenization".
 
     Where a node has no edge for the next character, greedy matching would take some pieces off
     the front of what it has read until the rest is in the trie again. The node's failure link

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for results or for their own bookkeeping, and one that needs quoting.
 CLASHING_NAMES = (
-    "result", "row_id", "row_digest", "start", "end", "data", "words", "n_words", "fingerprint",
-    "root", "first", "likelihoods", "toxic", "latest_hits", "repeated_spans", "label", "odd.name",
-)
+    "result row_id row_digest start end data words n_words fingerprint root first likelihoods "
+    "toxic latest_hits repeated_spans label _key_hash odd.name"
+).split()
 
 
 def prose(seed: int, words: int) -> str:

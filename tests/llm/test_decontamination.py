@@ -38,7 +38,8 @@ def benchmark(spark, items):
 def test_the_automaton_on_items_that_overlap_in_every_way(window):
     rng = random.Random(window)
     for _ in range(300):
-        items = [(n % 5, rng.choices("abc", k=rng.randint(0, 11))) for n in range(rng.randint(0, 7))]
+        lengths = rng.choices(range(12), k=rng.randint(0, 7))
+        items = [(n % 5, rng.choices("abc", k=length)) for n, length in enumerate(lengths)]
         words = rng.choices("aaabbbcccd", k=rng.randint(0, 60)) + (items[0][1] if items else [])
         assert ItemAutomaton(items, window).search(words) == plain_search(items, words, window)
 
@@ -46,7 +47,8 @@ def test_the_automaton_on_items_that_overlap_in_every_way(window):
 @pytest.mark.parametrize("automaton_words", [200_000, 400])
 def test_odd_rows_with_a_benchmark_in_one_part_or_several(spark, automaton_words):
     items = [(10, prose(5, 60)), (9, prose(5, 20).upper()), (9, prose(6, 13)), (None, "One!")]
-    items += [(3, None), (4, "?!"), (5, prose(9, 150)), (5, prose(9, 150)), (6, prose(7, 12) + " x")]
+    items += [(3, None), (4, "?!"), (5, prose(9, 150)), (5, prose(9, 150))]
+    items += [(6, prose(7, 12) + " x")]
     docs = with_clashing_columns(corpus(spark, odd_rows()))
     rule = ContaminationRule(automaton_words=automaton_words)
     result = with_contamination(docs, benchmark(spark, items), rule).collect()
@@ -56,7 +58,7 @@ def test_odd_rows_with_a_benchmark_in_one_part_or_several(spark, automaton_words
         words = plain_words(row.text)
         spans, found = plain_search([(n, plain_words(text)) for n, text in items], words, 13)
         n_hit = sum(end - start for start, end in spans)
-        assert (row.n_words, row.n_hit, list(map(tuple, row.hit_words))) == (len(words), n_hit, spans)
+        assert (row.n_words, row.n_hit, row.hit_words) == (len(words), n_hit, spans)
         assert row.item_ids == sorted(map(str, found - {None}))
         assert row.contaminated == (n_hit > 0 and 20 * n_hit >= len(words))
         assert untouched(row, ["n_words"])
@@ -68,7 +70,7 @@ def test_documents_go_at_the_coverage_limit_and_are_cut_below_it(spark):
     cleaned = decontaminate(docs, benchmark(spark, [(1, "quick fox")]))
     result = cleaned.collect()
     assert cleaned.columns == docs.columns and all(map(untouched, result))
-    assert {r.doc_id: r.text for r in result} == {2: f"é: {prose(1, 38)}", 3: None, 4: "quick foxes"}
+    assert dict(row[:2] for row in result) == {2: f"é: {prose(1, 38)}", 3: None, 4: "quick foxes"}
 
 
 def test_empty_tables(spark):

@@ -26,9 +26,9 @@ def test_density_by_hand():
 @pytest.mark.parametrize(
     "page",
     [
-        f"<div><ul>{LINKS}</ul></div><div>We use cookies here.</div><div>{BODY}</div><div>© Us</div>",
+        f"<div><ul>{LINKS}</ul></div><div>We use cookies.</div><div>{BODY}</div><div>© Us</div>",
         f"<table><tr><td><ul>{LINKS}</ul><td><font>{BODY}</font><td>Buy now!</table>",
-        f"<div><div>{BODY}<ul>{LINKS}</ul></div><div><div><a href=a>Ann</a><p>Nice.</div></div></div>",
+        f"<div><div>{BODY}<ul>{LINKS}</ul></div><div><div><a href=a>Ann</a><p>Nice.</div></div>",
     ],
     ids=["divs", "table", "link-list"],
 )
@@ -52,7 +52,8 @@ def test_density_alone_finds_the_article(page):
 )
 def test_declared_furniture_goes_however_long_it_is(furniture):
     part = furniture.format(NOISE)
-    assert main_text(f"<header>Site</header>{part}<article>{BODY}</p>{part}</article>{part}") == TEXT
+    page = f"<header>Site</header>{part}<article>{BODY}</p>{part}</article>{part}"
+    assert main_text(page) == TEXT
 
 
 def test_an_article_in_several_parts_is_joined():
@@ -92,10 +93,11 @@ def test_hostile_markup_takes_linear_time(piece):
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None), (2, ""), (None, BODY), (None, BODY), (3, f"<p>{FIRST}" * 3000)]
-    pages = with_clashing_columns(corpus(spark, rows, ("page_id", "html"))).selectExpr("*", "1 text")
-    result = with_main_text(pages).collect()
+    pages = with_clashing_columns(corpus(spark, rows, ("page_id", "html")))
+    result = with_main_text(pages.selectExpr("*", "1 AS text")).collect()
     assert all(map(untouched, result))
-    assert sorted(row.text for row in result) == sorted(["", "", TEXT, TEXT, "\n".join([FIRST] * 3000)])
+    expected = ["", "", TEXT, TEXT, "\n".join([FIRST] * 3000)]
+    assert sorted(row.text for row in result) == sorted(expected)
     assert with_main_text(pages.limit(0)).collect() == []
 
 

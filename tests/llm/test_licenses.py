@@ -86,7 +86,7 @@ def test_a_text_of_nothing_but_notices_and_an_empty_corpus(spark):
 def test_the_report_on_the_sample(spark, sample_dir):
     report = document_licenses(spark, sample_dir)
     assert_matches_sql(report.select(report.columns[:6]), sample_dir, plain_sql("license_phrases"))
-    found = {tuple(row) for row in report.select("base_labels", "labels", "resolved_labels").collect()}
+    found = set(report.select("base_labels", "labels", "resolved_labels").collect())
     assert {("cc-by", "cc-by,cc-by-nc", "cc-by-nc"), ("", "mit", "mit"), ("", "", "")} <= found
 
 

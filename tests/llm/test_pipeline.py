@@ -12,12 +12,12 @@ from tabtrail.llm.byte_bpe import with_decoded
 from tabtrail.llm.vocabularies import tokenizer_file
 from tabtrail.sources.scratch import stage
 from tabtrail.sources.warehouse import read_table
-from tests.llm.corpora import prose
+from tests.llm.corpora import corpus, odd_rows, prose, untouched, with_clashing_columns
 
 _SCHEMAS = {
-    "documents": {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "n_chars": pa.int64()},
-    "labels": {"doc_id": pa.int64(), "toxic": pa.int32()},
-    "benchmark": {"item_id": pa.int64(), "text": pa.string()},
+    "documents": {"doc_id": "int64", "text": "string", "lang": "string", "n_chars": "int64"},
+    "labels": {"doc_id": "int64", "toxic": "int32"},
+    "benchmark": {"item_id": "int64", "text": "string"},
 }
 
 
@@ -56,6 +56,29 @@ def test_each_stage_removes_its_own_case(spark, tmp_path):
     assert {row.doc_id: row.decoded.decode() for row in tokens.collect()} == expected
 
 
+@pytest.mark.parametrize(
+    "name, rows_left",
+    [
+        ("toxicity", 13),
+        ("simhash_near_dedup", 9),
+        ("suffix_array_dedup", 13),
+        ("benchmark_decontamination", 11),
+        ("byte_bpe", 13),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, rows_left):
+    data_dir = write_tables(
+        tmp_path,
+        documents=odd_rows(),
+        labels=[(None, None), (1, 1), (5, 0), (5, 0), (6, None)],
+        benchmark=[(None, None), (1, ""), (2, prose(5, 20)), (2, prose(5, 20))],
+    )
+    docs = with_clashing_columns(corpus(spark, odd_rows()))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir).collect()
+    assert len(result) == rows_left
+    assert name == "byte_bpe" or all(map(untouched, result))
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
 

@@ -9,7 +9,11 @@ import xxhash
 
 from tabtrail.llm.pivots import distance_table
 from tabtrail.llm.queries import document_near_duplicates
-from tabtrail.llm.simhash import close_fingerprint_links, drop_near_duplicates, near_duplicate_groups
+from tabtrail.llm.simhash import (
+    close_fingerprint_links,
+    drop_near_duplicates,
+    near_duplicate_groups,
+)
 from tests.llm.corpora import corpus, odd_rows, prose, untouched, with_clashing_columns
 from tests.support.compare import assert_same_rows, table_rows
 
@@ -18,7 +22,8 @@ def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, bool(words)))]
     rows = [f"{xxhash.xxh64(shingle.encode(), seed=42).intdigest():064b}" for shingle in shingles]
-    return sum(1 << 63 - at for at, bits in enumerate(zip(*rows)) if 2 * bits.count("1") > len(rows))
+    ones = [bits.count("1") for bits in zip(*rows)]
+    return sum(1 << 63 - place for place, count in enumerate(ones) if 2 * count > len(rows))
 
 
 def groups_of(members, pairs):
@@ -76,8 +81,8 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     base, alone = prose(1, 5000), prose(2, 30)
-    rows = [(9, base), (4, base + " end"), (4, base + " end"), (None, base), (None, alone), (7, None)]
-    docs = with_clashing_columns(corpus(spark, [*rows, (8, ""), (7, "other")]))
+    rows = [(9, base), (4, base + " end"), (4, base + " end"), (None, base), (None, alone)]
+    docs = with_clashing_columns(corpus(spark, [*rows, (7, None), (8, ""), (7, "other")]))
     kept = drop_near_duplicates(docs)
     result = kept.collect()
     assert kept.columns == docs.columns and all(map(untouched, result))

@@ -31,7 +31,8 @@ def plain_spans(texts, window):
 
 
 def assert_plain_spans(result, rows, window):
-    expected = [(*row, spans) for row, spans in zip(rows, plain_spans([t for _, t in rows], window))]
+    texts = [text for _, text in rows]
+    expected = [(*row, spans) for row, spans in zip(rows, plain_spans(texts, window))]
     found = [(r.doc_id, r.text, list(map(tuple, r.repeated_spans))) for r in result]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
@@ -74,7 +75,9 @@ def test_sampled_suffixes_hold_every_window_once(key_bytes):
 
     def windows(parts):
         return sorted(
-            (p.row_id, p.start + i, p.data[i : i + 40]) for p in parts for i in range(len(p.data) - 39)
+            (part.row_id, part.start + i, part.data[i : i + 40])
+            for part in parts
+            for i in range(len(part.data) - 39)
         )
 
     assert windows(sampled) == windows(fragments)
@@ -88,7 +91,8 @@ def test_texts_of_two_letters_where_near_misses_abound(spark, window, limits):
     rng = random.Random(window)
     rows = [(n, "".join(rng.choices("ab", k=rng.randint(0, 150)))) for n in range(90)]
     rows += [(90, "c" * 17), (91, "de" * 40), (92, "f" * 16)]
-    assert_plain_spans(with_repeated_spans(corpus(spark, rows), window, limits).collect(), rows, window)
+    result = with_repeated_spans(corpus(spark, rows), window, limits).collect()
+    assert_plain_spans(result, rows, window)
 
 
 def test_a_passage_in_many_texts_is_deferred_and_then_found_to_the_byte(spark):

@@ -1,7 +1,7 @@
 """BPE ids and word-piece counts against the libraries' own results for whole texts."""
 
-import hashlib
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -9,7 +9,12 @@ import tiktoken
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tabtrail.llm.byte_bpe import ID_TYPE, SPLIT_PATTERN, ByteCodec, with_decoded, with_token_ids
-from tabtrail.llm.queries import PIECE_FILE, RANK_FILE, document_token_counts, document_token_digests
+from tabtrail.llm.queries import (
+    PIECE_FILE,
+    RANK_FILE,
+    document_token_counts,
+    document_token_digests,
+)
 from tabtrail.llm.vocabularies import read_ranks, read_word_pieces, tokenizer_file
 from tabtrail.llm.word_pieces import LongestMatchAutomaton, with_token_counts
 from tests.llm.corpora import corpus, odd_rows, untouched, with_clashing_columns
@@ -23,7 +28,9 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def plain_ids(ranks):
-    library = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: np.array(library.encode_ordinary(text or ""), ID_TYPE).tobytes()
 
 
@@ -56,7 +63,8 @@ def test_millions_of_spaces_make_a_round_trip(ranks):
 
 
 def test_odd_rows_make_a_round_trip(spark, plain_ids):
-    encoded = with_token_ids(with_clashing_columns(corpus(spark, odd_rows())), tokenizer_file(RANK_FILE))
+    docs = with_clashing_columns(corpus(spark, odd_rows()))
+    encoded = with_token_ids(docs, tokenizer_file(RANK_FILE))
     result = with_decoded(encoded, tokenizer_file(RANK_FILE)).collect()
     assert len(result) == len(odd_rows()) and all(map(untouched, result))
     for row in result:
@@ -120,7 +128,7 @@ def test_an_empty_corpus(spark):
 def test_the_reports_on_the_sample(spark, sample_dir, plain_ids, plain_counts):
     docs = [(doc["doc_id"], doc["text"]) for doc in table_rows(sample_dir, "documents")]
     digests = [
-        (doc_id, len(ids) // 4, *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode())))
+        (doc_id, len(ids) // 4, *(sha256(data).hexdigest() for data in (ids, text.encode())))
         for doc_id, text in docs
         for ids in [plain_ids(text)]
     ]

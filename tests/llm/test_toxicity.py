@@ -36,7 +36,8 @@ def models(spark):
     rows += [(1000 + n, f"{copied} {n}") for n in range(200)]
     labels += [(1000 + n, 1) for n in range(200)]
     labels += [(None, 1), (1, 1), (2, 0), (5, 0), (5, 0), (6, None), (4, 0), (4, 1), (77, 1)]
-    return fit_toxicity(with_clashing_columns(corpus(spark, rows + odd_rows())), labels_of(spark, labels))
+    docs = with_clashing_columns(corpus(spark, rows + odd_rows()))
+    return fit_toxicity(docs, labels_of(spark, labels))
 
 
 @pytest.mark.parametrize("context", ["get", "snarfle", "neverseen"])
@@ -85,6 +86,8 @@ def test_accuracy_on_held_out_documents_of_the_sample(spark, sample_dir):
     for doc_id, row in report.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert row.predicted == (row.score >= 0.5)
-    labels = [label for label in table_rows(sample_dir, "labels") if report[label["doc_id"]].held_out]
-    flagged = [[report[x["doc_id"]].predicted for x in labels if x["toxic"] == k] for k in (0, 1)]
+    flagged = {0: [], 1: []}
+    for label in table_rows(sample_dir, "labels"):
+        if report[label["doc_id"]].held_out:
+            flagged[label["toxic"]].append(report[label["doc_id"]].predicted)
     assert np.mean(flagged[0]) <= 0.02 and np.mean(flagged[1]) >= 0.5

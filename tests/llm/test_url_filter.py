@@ -22,7 +22,7 @@ def test_odd_urls_and_clashing_columns(spark):
         "": ("", "", None, "allow"),
         "example.org/es/": ("", "", None, "allow"),
         "://example.org/es/": ("example.org", "/es/", "example.org/es/", "block"),
-        "http://A.Example.ORG/en/15?x=/es/": ("a.example.org", "/en/15", "example.org/en/1", "block"),
+        "http://A.Example.ORG/en/15?/": ("a.example.org", "/en/15", "example.org/en/1", "block"),
         "http://example.org/ES/#a": ("example.org", "/ES/", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
         "http://example.org?u=http://a.com/de/": ("example.org", "", None, "allow"),
@@ -30,14 +30,15 @@ def test_odd_urls_and_clashing_columns(spark):
         "http://com/de/\n": ("com", "/de/\n", "com/de/", "block"),
         f"x://example.org{long_path}": ("example.org", long_path, "example.org/es/", "block"),
     }
-    rows = with_clashing_columns(pages(spark, 2 * list(expected))).selectExpr("*", "1 rule", "2 host")
+    rows = with_clashing_columns(pages(spark, 2 * list(expected)))
+    rows = rows.selectExpr("*", "1 AS rule", "2 AS host")
     result = with_url_verdict(rows, rule_table(spark, URL_RULES)).collect()
     assert len(result) == 2 * len(expected) and all(map(untouched, result))
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in result} == expected
 
 
 @pytest.mark.parametrize("prefix_bytes, broadcast_limit", [(1, "-1"), (4, "10m")])
-def test_many_rules_with_ties_and_colliding_prefixes(spark, configure, prefix_bytes, broadcast_limit):
+def test_rules_with_ties_and_colliding_prefixes(spark, configure, prefix_bytes, broadcast_limit):
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     rng = random.Random(1)
 
@@ -65,4 +66,5 @@ def test_empty_tables(spark):
 
 
 def test_the_report_on_the_sample(spark, sample_dir):
-    assert_matches_sql(page_url_verdicts(spark, sample_dir), sample_dir, plain_sql("page_url_verdicts"))
+    report = page_url_verdicts(spark, sample_dir)
+    assert_matches_sql(report, sample_dir, plain_sql("page_url_verdicts"))
