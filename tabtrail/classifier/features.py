@@ -77,7 +77,8 @@ def term_weights(titles: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def distinct_examples(training: DataFrame) -> DataFrame:
     """Like :func:`distinct_titles`, but a title counts once for each set of ``topics`` it has."""
     counted = training.groupBy("domain", "title", "topics").agg(F.count("*").alias("rows"))
-    return counted.withColumn("title_key", F.unhex(F.sha2(F.to_json(F.struct("title", "topics")), 256)))
+    both = F.to_json(F.struct("title", "topics"))
+    return counted.withColumn("title_key", F.unhex(F.sha2(both, 256)))
 
 
 def example_vectors(examples: DataFrame, vocabulary: DataFrame) -> DataFrame:

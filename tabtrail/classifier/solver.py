@@ -40,7 +40,7 @@ class Vectors(NamedTuple):
 
 
 class Problem(NamedTuple):
-    """One label to fit: it is on ``positive_rows`` of its site's rows, which have ``terms`` columns."""
+    """One label to fit, with its site's numbers of rows and of vocabulary ``terms``."""
 
     domain: str
     label: str

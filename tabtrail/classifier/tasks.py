@@ -56,7 +56,8 @@ def share_log_losses(
             for number, (site, label, point) in enumerate(points):
                 if site == domain:
                     vectors = vectors or _stored_vectors(examples, len(point) - 1)
-                    log_loss = vectors.log_loss(copies, _has_label(examples["topics"], label), point)
+                    positive = _has_label(examples["topics"], label)
+                    log_loss = vectors.log_loss(copies, positive, point)
                     totals[number] = totals.get(number, 0) + log_loss
     yield _packed(totals)
 

@@ -100,7 +100,10 @@ def _with_vocabulary(sites: DataFrame, vocabulary: DataFrame) -> DataFrame:
     entries = F.sort_array(F.collect_list(F.struct("term_index", "term", "idf"))).alias("entries")
     listed = sites.join(vocabulary.groupBy("domain").agg(entries), "domain", "left")
     return listed.withColumn("entries", F.coalesce("entries", F.array())).selectExpr(
-        *sites.columns, "bigint(size(entries)) AS terms", "entries.term AS vocabulary", "entries.idf"
+        *sites.columns,
+        "bigint(size(entries)) AS terms",
+        "entries.term AS vocabulary",
+        "entries.idf",
     )
 
 

@@ -61,7 +61,7 @@ class KeyedTable:
         return max((part.last for part in self._live_parts()), default=-1)
 
     def read(self, months: Sequence[int] | None = None) -> DataFrame:
-        """The current rows, of all or some ``months``. Filters and semi joins on keys reach the scan."""
+        """The current rows of all or some ``months``. Conditions on keys reach the scan."""
         parts = self._live_parts()
         if not parts:
             return empty_table(self.spark, self.schema)

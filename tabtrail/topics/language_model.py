@@ -167,7 +167,7 @@ def _waves(requests: DataFrame, at_most: int, size: int | None) -> Iterator[Data
 def _call(
     complete: Callable[[str], str], attempts: int, pause: float, prompt: str
 ) -> tuple[str | None, str | None]:
-    """The reply, or the error of the last attempt. Whatever the model raises belongs to the call."""
+    """The reply, or the last error. Whatever the model raises belongs to this call alone."""
     try:
         reply = complete(prompt)
         if not isinstance(reply, str):

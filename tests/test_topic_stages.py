@@ -288,7 +288,9 @@ def test_an_outage_spends_no_budget_and_only_delays_the_labels(spark, tmp_path,
     write_table(tmp_path, "refined_topics", [{"domain": "a", "topic_name": "Chess"}])
     write_table(tmp_path, "site_settings", [{"domain": "a", "llm_limit": 5}])
     warehouse, options = Sandbox(spark, tmp_path), TopicOptions(labelling_batch_size=2)
-    visits = spark.range(9).selectExpr("id", "'a' AS domain", "'Chess' AS title", "'p' || id AS url")
+    visits = spark.range(9).selectExpr(
+        "id", "'a' AS domain", "'Chess' AS title", "'p' || id AS url"
+    )
 
     def labels_after(model):
         labelling.classify(warehouse, visits, warehouse.read("site_settings"), model, options)
