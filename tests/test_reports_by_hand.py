@@ -28,7 +28,7 @@ def watch(url: str, channel: str, local_time: str, action: str = "Vous avez rega
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
-    """One account with three sessions. The visits of the first dwell 30, 60, 1,109 and 0 seconds."""
+    """One account with three sessions. Visits of the first dwell 30, 60, 1,109 and 0 seconds."""
     path = tmp_path_factory.mktemp("by-hand")
     visits = [
         (1, at("11:59:00.9"), "a", "a/feed/1", "phone"),
