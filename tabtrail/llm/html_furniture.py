@@ -16,6 +16,7 @@ _FURNITURE_WORDS = frozenset(
     "pager pagination popup promo related replies reply share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
@@ -41,4 +42,7 @@ def is_furniture(element: Node, in_article: bool, wraps_article: bool) -> bool:
             words.update(map(str.lower, _NAME_WORD.findall(value)))
     if in_article or words & _ARTICLE_WORDS:
         words.discard("header")
+    # Reader comments can have headlines and most of the text, so their plain name always counts.
+    if words and words <= _COMMENT_WORDS:
+        return True
     return not wraps_article and (element.tag == "form" or bool(words & _FURNITURE_WORDS))

@@ -96,7 +96,8 @@ class DensityTree:
             if node.tag and number >= code_end:
                 has_most = 2 * (chars_before[node.end] - chars_before[number]) > chars_before[-1]
                 has_main = mains_before[node.end] > mains_before[number]
-                wraps_article = has_main or has_most and self._has_headline(node)
+                is_headed = (has_most or node.tag == "article") and self._has_headline(node)
+                wraps_article = has_main or is_headed
                 if is_furniture(node, number < article_end, wraps_article):
                     number = node.end
                     continue

@@ -66,6 +66,12 @@ def test_an_article_in_several_parts_is_joined():
 
 def test_a_wrapper_of_the_whole_page_is_no_furniture():
     assert main_text(f'<form><div class="has-sidebar"><div>{BODY}</div></div></form>') == TEXT
+    assert main_text(f'<article class="tag-social">{BODY}</article><nav>{NOISE}</nav>') == TEXT
+
+
+def test_comments_that_are_most_of_the_page_are_not_taken_for_its_wrapper():
+    comments = f'<div id="comments"><article><h1>Re</h1><p>{NOISE}</article></div>'
+    assert main_text(f"<div>{BODY}</div>{comments}") == TEXT
 
 
 @pytest.mark.parametrize(
