@@ -70,7 +70,8 @@ def ends_invisibly(html: Column) -> Column:
 
 def until_div_end(html: Column) -> Column:
     """The part of ``html`` before the end tag of the div that it starts inside."""
-    return F.get(_outermost_divs(html, lambda piece: F.lit(False), depth=1), 0)
+    padded = F.get(_outermost_divs(html, lambda piece: F.lit(False), depth=1), 0)
+    return F.substr(padded, F.lit(2))
 
 
 def divs(html: Column, css_class: str) -> Column:
@@ -83,7 +84,8 @@ def divs(html: Column, css_class: str) -> Column:
 def _outermost_divs(html: Column, is_wanted: Callable[[Column], Column], depth: int) -> Column:
     """Each wanted div up to its own end tag, or the end of the text, however deep it nests.
 
-    ``html`` is cut before every div tag, and a scan of the pieces counts the ``depth``.
+    ``html`` is cut before every div tag, and a scan of the pieces counts the ``depth``. A space is
+    put in front, so that only a div tag can make a piece begin with ``<``.
     """
 
     def state(seen: Column, depth: Column, first: Column, found: Column) -> Column:
@@ -96,8 +98,8 @@ def _outermost_divs(html: Column, is_wanted: Callable[[Column], Column], depth:
             return F.concat(at["found"], F.array(F.array_join(own, "")))
 
         def step(at: Column, piece: Column) -> Column:
-            outside, closes = at["depth"] == 0, piece.rlike(r"(?i)\A</div\b")
-            opens = F.when(outside, is_wanted(piece)).otherwise(piece.rlike(r"(?i)\A<div\b"))
+            outside, closes = at["depth"] == 0, piece.startswith("</")
+            opens = piece.startswith("<") & ~closes & (~outside | is_wanted(piece))
             return state(
                 at["seen"] + 1,
                 at["depth"] + F.when(opens, 1).when(~outside & closes, -1).otherwise(0),
@@ -111,7 +113,7 @@ def _outermost_divs(html: Column, is_wanted: Callable[[Column], Column], depth:
         start = state(F.lit(0), F.lit(depth), F.lit(0), F.array().cast("array<string>"))
         return F.aggregate(pieces, start, step, finish)
 
-    return let(F.split(html, _BEFORE_DIV_TAG), scan)
+    return let(F.split(F.concat(F.lit(" "), html), _BEFORE_DIV_TAG), scan)
 
 
 def first_paragraph(html: Column) -> Column:
