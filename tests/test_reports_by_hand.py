@@ -58,7 +58,7 @@ def folder(tmp_path_factory):
         "url_topics": [{"domain": "a", "url": url, "topics": topics} for url, topics in labels],
         "refined_topics": [{"domain": "a", "topic_name": name} for name in ("Chess", "Garden")],
         "video_exports": [{"file_id": 1, "account_id": 1, "content": "".join(watches)}],
-        "analytics_exports": [],
+        "analytics_exports": [{"file_id": 1, "account_id": 1, "content": ""}],
     }
     for name, rows in tables.items():
         write_table(path, name, rows)
@@ -89,8 +89,8 @@ EXPECTED = {
         (1, date(2025, 2, 1), 1, "a", 1, 0, 90),
     ],
     time_spent.topic_time_by_week: [
-        (1, date(2025, 1, 27), "Chess", 2, 30.0),
-        (1, date(2025, 1, 27), "Scrolling", 1, 15.0),
+        (1, date(2025, 1, 27), "Chess", 3, 30.0),
+        (1, date(2025, 1, 27), "Scrolling", 2, 15.0),
         (1, date(2025, 1, 27), " chess", 1, 15.0),
         (1, date(2025, 1, 27), "Other", 1, 15.0),
         (1, date(2025, 1, 27), "Made Up", 1, 15.0),
