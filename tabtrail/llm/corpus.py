@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabtrail.operators.joins import lookup_join, unused_name
-from tabtrail.operators.layout import spread
 
 ROW_KEY = ("row_id", "row_digest")
 
@@ -21,7 +20,7 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if size < cores * _SMALL_BYTES_PER_CORE and len(rows.inputFiles()) < cores:
-        return spread(rows)
+        return rows.repartition(cores)
     return rows
 
 
