@@ -14,7 +14,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -32,6 +32,9 @@ MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 16
 _LEAST_SAMPLES = 2_048
 
+# The most text that the cuts may add to a plan.
+_MOST_PLAN_CHARS = 100_000
+
 # How much of a text decides which range of a whole-table sort its row falls in.
 _RANGE_CHARS = 200
 
@@ -181,16 +184,22 @@ class Ordering:
             return rows
         fields = _position_fields(self.keys, self.order)
         position_type = rows.select(fields).schema.toNullable()
-        cut_list = ArrayType(position_type)
         rows = rows.withColumns({_POSITION: F.struct(fields).cast(position_type), _SLICE: F.lit(0)})
         found = F.col(_SLICE)
-        for level in reversed(range(len(self.cuts).bit_length())):
-            stride = 2**level
-            probed = json.dumps(self.cuts[stride - 1 :: 2 * stride], default=_iso_text)
-            above = F.col(_POSITION) > F.get(F.from_json(F.lit(probed), cut_list), found)
+        for probed in self._cuts_per_step(rows.sparkSession, ArrayType(position_type)):
+            above = F.col(_POSITION) > F.get(probed, found)
             rows = rows.withColumn(_SLICE, found * 2 + F.when(above, 1).otherwise(0))
         return rows.withColumn(_SLICE, turn_number(self.keys, found)).drop(_POSITION)
 
+    def _cuts_per_step(self, spark: SparkSession, cut_list: ArrayType) -> list[Column]:
+        """The cuts that each step of the search can probe; from a table if they are many."""
+        strides = [2**level for level in reversed(range(len(self.cuts).bit_length()))]
+        lists = [json.dumps(self.cuts[n - 1 :: 2 * n], default=_iso_text) for n in strides]
+        if sum(map(len, lists)) <= _MOST_PLAN_CHARS:
+            return [F.from_json(F.lit(text), cut_list) for text in lists]
+        stored = stage(spark.createDataFrame([lists]))
+        return [stored.select(F.from_json(name, cut_list)).scalar() for name in stored.columns]
+
     def _is_cut(self) -> Column:
         return _key_hash(self.keys).isin({cut["key"] for cut in self.cuts})
 

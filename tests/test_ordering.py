@@ -130,3 +130,17 @@ def test_numbering_by_long_texts_keeps_them_out_of_the_plan(
     numbered.explain("extended")
     plan = capsys.readouterr().out
     assert "aaaa" not in plan and len(plan) < 20_000
+
+
+def test_many_cuts_are_read_from_a_table_instead_of_the_plan(spark, configure, capsys):
+    table = spark.range(3_000)
+    configure({"spark.sql.shuffle.partitions": "16384"})
+    ordering = Ordering.of(table, [], ["id"])
+    configure({"spark.sql.shuffle.partitions": "8"})
+    numbered = ordering.numbered(table, "number")
+    assert len(ordering.cuts) > 2_000
+    assert_same_rows(numbered, [(n, n + 1) for n in range(3_000)])
+    linked = ordering.with_neighbours(table, ["id"], {"total": F.col("id")})
+    assert linked.where("total != id * (id + 1) / 2 OR previous.id != id - 1").isEmpty()
+    numbered.explain("extended")
+    assert "false,2047]" not in capsys.readouterr().out
