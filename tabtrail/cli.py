@@ -7,7 +7,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabtrail.plans import build, load_history, parse_exports, quality
+from tabtrail.plans import build, dashboard, load_history, parse_exports, quality, refresh
 from tabtrail.plans.fact import FACT_TABLE
 from tabtrail.schemas import TABLES
 from tabtrail.session import build_session
@@ -66,19 +66,31 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the data checks, store the report, and exit with 1 if any check fails."""
-    report = quality.data_quality_report(spark, args.warehouse)
-    stored = Warehouse(spark, args.warehouse).replace("data_quality_report", report)
-    failed = stored.where("NOT passed")
-    failed.show(truncate=False)
-    return 0 if failed.isEmpty() else 1
+    warehouse = Warehouse(spark, args.warehouse)
+    report = quality.check_warehouse(warehouse)
+    return _show_failures(warehouse.replace(quality.REPORT_TABLE, report))
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load new JSON exports, model topics if there is a --model, rebuild the facts and check."""
+    warehouse, exports = Warehouse(spark, args.warehouse), read_whole_files(spark, args.exports)
+    model = _model(args) if args.model or args.sites else None
+    settings = _settings(warehouse, args) if model else None
+    done = refresh.refresh_warehouse(warehouse, exports, settings, model, options=_options(args))
+    return _show_failures(done.checks)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the fact view and the topic summary over two catalog tables."""
+    timelines = ["account_id"] if args.per_account else []
+    print(dashboard.publish_dashboard(spark, args.history, args.labels, args.database, timelines))
 
 
 def _topics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Discover, refine and assign topics for the given sites, or those in site_settings."""
     warehouse = Warehouse(spark, args.warehouse, _pairs(args.catalog_table))
-    options = TopicOptions(**{name: getattr(args, name) for name in asdict(TopicOptions())})
-    added = model_topics(warehouse, _settings(warehouse, args), _model(args), options=options)
-    added.show(truncate=False)
+    settings = _settings(warehouse, args)
+    model_topics(warehouse, settings, _model(args), options=_options(args)).show(truncate=False)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,6 +122,16 @@ def _pairs(settings: Sequence[str]) -> dict[str, str]:
     return dict(setting.split("=", 1) for setting in settings)
 
 
+def _show_failures(report: DataFrame) -> int:
+    failed = report.where("NOT passed")
+    failed.show(truncate=False)
+    return 0 if failed.isEmpty() else 1
+
+
+def _options(args: argparse.Namespace) -> TopicOptions:
+    return TopicOptions(**{name: getattr(args, name) for name in asdict(TopicOptions())})
+
+
 def _model(args: argparse.Namespace) -> TextModel:
     if not args.model:
         raise SystemExit("this job needs --model")
@@ -173,13 +195,18 @@ def _parser() -> argparse.ArgumentParser:
     models.add_argument("--database", help="catalog database to publish the models in")
     models.add_argument("--fact-view", action="store_true", help="publish the facts as a view")
 
-    topics = command("topics", _topics, None, "warehouse", parents=[source, model])
+    views = command("publish", _publish, None, "history", "labels", "database")
+    views.add_argument("--per-account", action="store_true", help="one timeline for each account")
+
+    topics = argparse.ArgumentParser(add_help=False, parents=[model])
     topics.add_argument("--sites", nargs="+")
     topics.add_argument("--llm-limit", type=int, help="URLs that the model may label per site")
     topics.add_argument("--sample-limit", type=int, help="visits that discovery reads per site")
     topics.add_argument("--scrolling-urls", help="comma-separated texts that mark feed URLs")
     for name, default in asdict(TopicOptions()).items():
         topics.add_argument(f"--{name.replace('_', '-')}", type=int, default=default)
+    command("topics", _topics, None, "warehouse", parents=[source, topics])
+    command("refresh", _refresh, None, "exports", "warehouse", parents=[topics])
 
     stream = command("stream", _stream, _STREAMS, "inbox", "warehouse", parents=[video, model])
     stream.add_argument("--every", help='such as "1 minute"; without it, stop when caught up')

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # The parts of the day, with their first and last hour. Every other hour is night.
 DAY_PARTS = (("Morning", 7, 11), ("Lunch", 12, 14), ("Afternoon", 15, 18), ("Evening", 19, 23))
+NIGHT = "Night"
 
 QUICK_SWITCH_SECONDS = 60
 
@@ -67,7 +68,7 @@ def time_of_day(time: Column) -> Column:
     """The part of the day; an unknown time counts as ``Night``."""
     hour = F.hour(time)
     parts = [F.when(hour.between(first, last), name) for name, first, last in DAY_PARTS]
-    return F.coalesce(*parts, F.lit("Night"))
+    return F.coalesce(*parts, F.lit(NIGHT))
 
 
 def gap_category(seconds: Column, long_gap_seconds: int = LONG_GAP_SECONDS) -> Column:

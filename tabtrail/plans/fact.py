@@ -74,8 +74,9 @@ def fact_statement(
     history: str, sessions: str, times: str, urls: str, timelines: Sequence[str] = ()
 ) -> str:
     """:func:`fact_from_staging` as SQL over named tables, which is what a catalog view stores."""
+    visits = ", ".join(dict.fromkeys([*timelines, "id", "title", "datetime", "url", "domain"]))
     return (
-        f"SELECT {', '.join([*timelines, *_FACT_COLUMNS])} FROM {history} "
+        f"SELECT {', '.join([*timelines, *_FACT_COLUMNS])} FROM (SELECT {visits} FROM {history}) "
         f"JOIN {sessions} USING (id) JOIN {times} USING (id) JOIN {urls} USING (url)"
     )
 
@@ -97,6 +98,26 @@ def with_topic_columns(
     return lookup_join(fact, per_url, ["url"], "left").select(*fact.columns, *columns)
 
 
+def with_all_labels(fact: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the ``label_sources`` and ``topics`` of all label rows with the URL, on whatever site.
+
+    Both lists are distinct and sorted, and null for a URL without label rows. A source is ``llm``,
+    ``model`` for the classifier, or ``stored`` for a row that doesn't say where it came from.
+    """
+    recorded = F.col("label_source")
+    source = F.when(recorded == "model", "model").when(recorded.isNotNull(), "llm")
+    per_url = (
+        labels.withColumn("label", F.explode_outer("topics"))
+        .groupBy("url")
+        .agg(
+            F.sort_array(F.collect_set(source.otherwise("stored"))).alias("label_sources"),
+            F.sort_array(F.collect_set("label")).alias("topics"),
+        )
+    )
+    labelled = lookup_join(fact, per_url, ["url"], "left")
+    return labelled.select(*fact.columns, "label_sources", "topics")
+
+
 def browsing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table on one timeline of all visits."""
     warehouse = Sandbox(spark, data_dir)

@@ -66,8 +66,8 @@ def load_export_folder(warehouse: Warehouse, export_folder: str) -> DataFrame:
 
 
 @temporary_stages()
-def append_new_visits(warehouse: Warehouse, files: DataFrame) -> None:
-    """Append the visits of JSON exports that the history lacks.
+def append_new_visits(warehouse: Warehouse, files: DataFrame) -> int:
+    """Append the visits of JSON exports that the history lacks; return the id that theirs follow.
 
     The table itself is the record of what was loaded, so the job can be repeated at any point.
     """
@@ -86,6 +86,7 @@ def append_new_visits(warehouse: Warehouse, files: DataFrame) -> None:
     last_id = history.agg(F.zeroifnull(F.max("id"))).first()[0]
     warehouse.append("raw_history", as_history(new, last_id))
     _require_sound_ids(warehouse.read("raw_history"))
+    return last_id
 
 
 def history_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:

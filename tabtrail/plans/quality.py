@@ -9,6 +9,8 @@ from tabtrail.operators.checks import ColumnChecks
 from tabtrail.plans.fact import FACT_TABLE, fact_visits
 from tabtrail.sources.warehouse import Warehouse, read_table
 
+REPORT_TABLE = "data_quality_report"
+
 DECLARED_CHECKS = (
     ColumnChecks("raw_history", "id"),
     ColumnChecks("browsing_activity", "id", parent=("raw_history", "id")),
@@ -16,12 +18,11 @@ DECLARED_CHECKS = (
 )
 
 
-def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_warehouse(warehouse: Warehouse) -> DataFrame:
     """Run every declared check and report its failures.
 
     Until a fact table has been built, its checks run on the visits that it would hold.
     """
-    warehouse = Warehouse(spark, data_dir)
     history = warehouse.read("raw_history")
     fact = warehouse.read(FACT_TABLE) if warehouse.exists(FACT_TABLE) else fact_visits(history)
     tables = {
@@ -32,6 +33,11 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.run_checks(DECLARED_CHECKS, tables).withColumnRenamed("scope", "domain")
 
 
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failures of every declared check on the history, the fact table and the labels."""
+    return check_warehouse(Warehouse(spark, data_dir))
+
+
 def check_unique_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URLs labelled more than once on a site, and whether their labels conflict."""
     labels = read_table(spark, data_dir, "url_topics")

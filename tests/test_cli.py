@@ -69,6 +69,22 @@ def test_from_an_export_to_labelled_facts(spark, run, tmp_path):
     assert run("check", home) == 1
 
 
+def test_refreshing_without_topics_and_then_with_them(spark, run, tmp_path):
+    exports, warehouse = tmp_path / "exports", Warehouse(spark, tmp_path / "warehouse")
+    columns = ["title", "is_new", "label_sources", "topics"]
+    export(exports, "History.json", ["Chess"])
+    assert run("refresh", exports, warehouse.root) == 0
+    assert_same_rows(warehouse.read(FACT_TABLE).select(columns), [("Chess", True, None, None)])
+
+    export(exports, "Later.json", ["Chess", "Garden"])
+    topics = ["--sites", "a.test", "--model", f"{__name__}:MODEL"]
+    assert run("refresh", exports, warehouse.root, *topics) == 0
+    assert_same_rows(
+        warehouse.read(FACT_TABLE).select(columns),
+        [("Chess", False, ["llm"], ["Chess"]), ("Garden", True, ["llm"], ["Garden"])],
+    )
+
+
 def test_topic_jobs_insist_on_a_model(run, tmp_path):
     with pytest.raises(SystemExit, match="--model"):
         run("topics", tmp_path, "--sites", "a.test")
