@@ -12,6 +12,10 @@ With shared counts n, class weights w and a discount of 1, the model of class c
 
 where ``followers`` and ``predecessors`` count distinct words, and the totals make each
 distribution sum to 1. What was seen only once is discounted to nothing, and needn't be stored.
+
+Most forms of an inflected or compound word are too rare to learn from. So a long word is read as
+two words, its stem and then itself. A form that was never seen still gets what the counts say of
+its stem, and the pair of the two tells apart frequent words that merely begin alike.
 """
 
 import zlib
@@ -27,6 +31,9 @@ from tabtrail.llm.words import FOLD_WORDS
 # The size of the open vocabulary over which the lowest order is spread evenly.
 UNSEEN_WORDS = 1e6
 
+# A word's stem is its first letters, a rule that needs no knowledge of the language.
+STEM_LETTERS = 5
+
 # The word before the first.
 _TEXT_START = 0
 
@@ -44,13 +51,16 @@ class Bigrams(NamedTuple):
     text: np.ndarray
 
 
-def bigrams(texts: pa.Array) -> Bigrams:
-    """The runs of letters and digits in the texts, in lower case."""
+def bigrams(texts: pa.Array, with_stems: bool = True) -> Bigrams:
+    """The runs of letters and digits in the texts, in lower case, each long one after its stem."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
     spaced = [text.translate(FOLD_WORDS) for text in plain.cast(pa.large_binary()).to_pylist()]
     vocabulary, ids, text = split_words(pa.array(spaced, pa.large_string()))
-    spellings = vocabulary.cast(pa.large_binary()).to_pylist()
-    word = np.fromiter(map(zlib.crc32, spellings), np.uint32).view(np.int32)[ids]
+    has_stem = with_stems & (pc.utf8_length(vocabulary).to_numpy() > STEM_LETTERS)[ids]
+    # Inverting the hash keeps a stem apart from the short word of the same letters.
+    stems = ~_hashes(pc.utf8_slice_codeunits(vocabulary, 0, STEM_LETTERS))
+    word = np.insert(_hashes(vocabulary)[ids], np.flatnonzero(has_stem), stems[ids[has_stem]])
+    text = np.repeat(text, 1 + has_stem)
     before = np.where(np.diff(text, prepend=-1) == 0, np.roll(word, 1), _TEXT_START)
     return Bigrams(before, word, text)
 
@@ -99,9 +109,10 @@ def estimate(words: pa.Table, pairs: pa.Table, totals: dict[str, int]) -> ClassM
     toxic_share = (totals["toxic_docs"] + 1) / (totals["docs"] + 2)
     shares = np.array([[1 - toxic_share, toxic_share]])
     word_weights = _class_weights(by_word, shares, 1)
-    expected = shares * word_weights[before] * word_weights[word]
-    expected /= expected.sum(axis=1, keepdims=True)
-    pair_weights = word_weights[word] * _class_weights(by_pair, expected, _PAIR_EVIDENCE)
+    # In a known pair, the second word counts only for what it tells beyond the first.
+    given = _as_shares(shares * word_weights[before])
+    expected = _as_shares(given * word_weights[word])
+    pair_weights = expected / given * _class_weights(by_pair, expected, _PAIR_EVIDENCE)
 
     discounted = totals["words"] + 1
     shared = np.maximum(by_word["predecessors"] - 1, 0)[:, None] + discounted / UNSEEN_WORDS
@@ -124,6 +135,15 @@ def estimate(words: pa.Table, pairs: pa.Table, totals: dict[str, int]) -> ClassM
     )
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    spellings = words.cast(pa.large_binary()).to_pylist()
+    return np.fromiter(map(zlib.crc32, spellings), np.uint32).view(np.int32)
+
+
+def _as_shares(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
 def _class_weights(counts: dict[str, np.ndarray], expected: np.ndarray, bar: float) -> np.ndarray:
     """How much more than ``expected`` each class has of each expression's documents.
 

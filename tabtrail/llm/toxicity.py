@@ -29,8 +29,8 @@ _COUNTS = "before int, word int, count long, docs long, toxic_docs long"
 class TrainingSample:
     """Bounds on the labelled text of each class that the models are fitted on.
 
-    They also bound the models, which go to every executor: at most 36 bytes for every two sampled
-    words, and in practice a tenth of that.
+    They also bound the models, which go to every executor: at most 36 bytes for every sampled
+    word with its stem, and in practice a tenth of that.
     """
 
     docs_per_class: int = 20_000
@@ -74,9 +74,9 @@ def fit_toxicity(
 def with_toxicity(docs: DataFrame, models: ClassModels) -> DataFrame:
     """Add the ``toxicity`` of each text, from 0 to 1, which depends on nothing but the text.
 
-    It compares ``toxic_log_likelihood`` with ``ordinary_log_likelihood``, both per word, and is
-    one half or more where the toxic model explains the text clearly better. A null text, or one
-    without words, has null likelihoods and a toxicity of 0.
+    It compares ``toxic_log_likelihood`` with ``ordinary_log_likelihood``, both per word or stem,
+    and is one half or more where the toxic model explains the text clearly better. A null text, or
+    one without words, has null likelihoods and a toxicity of 0.
     """
     name = unused_name(docs, "likelihoods")
     sums = F.col(name)
@@ -148,7 +148,7 @@ def _examples(docs: DataFrame, labels: DataFrame, sample: TrainingSample) -> Dat
 
 def _outline(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number of words, and its least shingle hash, which near copies tend to share."""
-    _, word, text = bigrams(texts)
+    _, word, text = bigrams(texts, with_stems=False)
     shingles = np.zeros(len(word), np.uint64)
     for back in range(_SHINGLE_WORDS):
         same_text = (np.roll(text, back) == text) & (np.arange(len(text)) >= back)

@@ -40,9 +40,9 @@ def models(spark):
     return fit_toxicity(docs, labels_of(spark, labels))
 
 
-@pytest.mark.parametrize("context", ["get", "snarfle", "neverseen"])
-def test_each_model_is_a_distribution_over_the_next_word(models, context):
-    before, unseen = bigrams(pa.array([f"{context} alsoneverseen"])).word
+@pytest.mark.parametrize("before", bigrams(pa.array(["get snarfle neverseen"])).word)
+def test_each_model_is_a_distribution_after_any_word_or_stem(models, before):
+    unseen = bigrams(pa.array(["alsoneverseen"])).word[-1]
     words = np.append(models.words, unseen)
     probabilities = models.probabilities(np.full(len(words), before), words)
     total = probabilities[:-1].sum(axis=0) + (UNSEEN_WORDS - len(models.words)) * probabilities[-1]
@@ -59,6 +59,17 @@ def test_toxic_words_and_phrases_go_and_everything_else_stays(spark, models):
     assert sorted((row[:2] for row in result), key=repr) == sorted(clean, key=repr)
 
 
+def test_unseen_forms_back_off_to_their_stem_and_known_lookalikes_do_not(spark):
+    # Each form of the made-up insult is in one text only, too few to learn it from.
+    rows = [(n, chatter(n, f"grozzle{n}")) for n in range(100)]
+    rows += [(n, chatter(n, "grozzberry" if n < 120 else "")) for n in range(100, 500)]
+    labels = labels_of(spark, [(n, int(n < 100)) for n, _ in rows])
+    fitted = fit_toxicity(corpus(spark, rows), labels)
+    phrases = {1: "grozzlingly", 2: "grozzberry", 3: "unheardof"}
+    unseen = corpus(spark, [(n, chatter(1000 + n, phrase)) for n, phrase in phrases.items()])
+    assert sorted(row.doc_id for row in drop_toxic(unseen, fitted).collect()) == [2, 3]
+
+
 def test_every_row_has_a_score_and_whole_texts_count(spark, models):
     late = chatter(5) * 20 + " snarfle" * 80
     result = with_toxicity(corpus(spark, [*odd_rows(), (50, late)]), models).collect()
@@ -77,7 +88,9 @@ def test_the_sample_bounds_the_models(spark):
     rows = [(n, f"{prose(n, 20)} {prose(n, 20)}") for n in range(100)]
     labels = labels_of(spark, [(n, n % 2) for n in range(100)])
     bounded = fit_toxicity(corpus(spark, rows), labels, TrainingSample(10, 120))
-    assert 100 < len(bounded.words) <= 121
+    whole_words = bigrams(pa.array([text for _, text in rows]), with_stems=False).word
+    learnt = np.isin(bounded.words, whole_words).sum()
+    assert 100 < learnt <= 120 and len(bounded.words) <= 2 * learnt + 1
 
 
 def test_accuracy_on_held_out_documents_of_the_sample(spark, sample_dir):
