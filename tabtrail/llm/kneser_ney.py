@@ -18,15 +18,13 @@ two words, its stem and then itself. A form that was never seen still gets what
 its stem, and the pair of the two tells apart frequent words that merely begin alike.
 """
 
-import zlib
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tabtrail.llm.batches import split_words
-from tabtrail.llm.words import FOLD_WORDS
+from tabtrail.llm.hashing import find, letter_codes, range_hashes, slot_table
 
 # The size of the open vocabulary over which the lowest order is spread evenly.
 UNSEEN_WORDS = 1e6
@@ -40,7 +38,8 @@ _TEXT_START = 0
 # A pair needs this many times a word's evidence, as whole passages repeat between documents.
 _PAIR_EVIDENCE = 3
 
-_OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]+"
+# Scoring this many words at a time bounds its memory, however long a text is.
+_WORDS_AT_ONCE = 1 << 15
 
 
 class Bigrams(NamedTuple):
@@ -53,14 +52,18 @@ class Bigrams(NamedTuple):
 
 def bigrams(texts: pa.Array, with_stems: bool = True) -> Bigrams:
     """The runs of letters and digits in the texts, in lower case, each long one after its stem."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
-    spaced = [text.translate(FOLD_WORDS) for text in plain.cast(pa.large_binary()).to_pylist()]
-    vocabulary, ids, text = split_words(pa.array(spaced, pa.large_string()))
-    has_stem = with_stems & (pc.utf8_length(vocabulary).to_numpy() > STEM_LETTERS)[ids]
+    letters = letter_codes(" ".join(["", *texts.to_pylist(), ""]))
+    starts, ends = (np.flatnonzero(np.diff(letters != 0)) + 1).reshape(-1, 2).T
+    readings = 1 + (with_stems & (ends - starts > STEM_LETTERS))
+    starts, ends = np.repeat(starts, readings), np.repeat(ends, readings)
+    stems = np.flatnonzero(starts[:-1] == starts[1:])
+    ends[stems] = starts[stems] + STEM_LETTERS
+    word = range_hashes(letters, starts, ends)
     # Inverting the hash keeps a stem apart from the short word of the same letters.
-    stems = ~_hashes(pc.utf8_slice_codeunits(vocabulary, 0, STEM_LETTERS))
-    word = np.insert(_hashes(vocabulary)[ids], np.flatnonzero(has_stem), stems[ids[has_stem]])
-    text = np.repeat(text, 1 + has_stem)
+    word[stems] = ~word[stems]
+
+    text_ends = np.cumsum(pc.utf8_length(texts).to_numpy() + 1)
+    text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, text_ends), prepend=0))
     before = np.where(np.diff(text, prepend=-1) == 0, np.roll(word, 1), _TEXT_START)
     return Bigrams(before, word, text)
 
@@ -74,23 +77,31 @@ class ClassModels(NamedTuple):
     """Both models. Tables have an ordinary and a toxic column, and a last row for the unseen."""
 
     words: np.ndarray
+    word_slots: np.ndarray
     word_probability: np.ndarray
     backoff_share: np.ndarray
     pairs: np.ndarray
+    pair_slots: np.ndarray
     pair_probability: np.ndarray
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's number of words, and its log-likelihood as ordinary and as toxic text."""
         before, word, text = bigrams(texts)
-        logs = np.log(self.probabilities(before, word))
-        sums = [np.bincount(text, column, len(texts)) for column in logs.T]
+        sums = np.zeros((2, len(texts)))
+        for start in range(0, len(word), _WORDS_AT_ONCE):
+            part = slice(start, start + _WORDS_AT_ONCE)
+            logs = np.log(self.probabilities(before[part], word[part]))
+            for totals, column in zip(sums, logs.T):
+                np.add.at(totals, text[part], column)
         return np.bincount(text, minlength=len(texts)), *sums
 
     def probabilities(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The probability of each word after the one before it, by class."""
-        lower_order = self.word_probability[_rows(self.words, word)].astype(np.float64)
-        backed_off = self.backoff_share[_rows(self.words, before)] * lower_order
-        return self.pair_probability[_rows(self.pairs, pair_keys(before, word))] + backed_off
+        first, second = (find(self.words, self.word_slots, side) for side in (before, word))
+        pair = find(self.pairs, self.pair_slots, pair_keys(before, word))
+        lower_order = self.word_probability.take(second, axis=0).astype(np.float64)
+        backed_off = self.backoff_share.take(first, axis=0) * lower_order
+        return self.pair_probability.take(pair, axis=0) + backed_off
 
 
 def estimate(words: pa.Table, pairs: pa.Table, totals: dict[str, int]) -> ClassModels:
@@ -104,7 +115,8 @@ def estimate(words: pa.Table, pairs: pa.Table, totals: dict[str, int]) -> ClassM
     known = words["word"].to_numpy()
     by_word = {name: np.append(words[name].to_numpy(), 0) for name in words.column_names}
     by_pair = {name: pairs[name].to_numpy() for name in pairs.column_names}
-    before, word = _rows(known, by_pair["before"]), _rows(known, by_pair["word"])
+    word_slots = slot_table(known)
+    before, word = (find(known, word_slots, by_pair[side]) for side in ("before", "word"))
 
     toxic_share = (totals["toxic_docs"] + 1) / (totals["docs"] + 2)
     shares = np.array([[1 - toxic_share, toxic_share]])
@@ -126,20 +138,17 @@ def estimate(words: pa.Table, pairs: pa.Table, totals: dict[str, int]) -> ClassM
     order = np.argsort(keys)
     return ClassModels(
         words=known,
+        word_slots=word_slots,
         word_probability=(shared * word_weights / total).astype(np.float32),
         backoff_share=(freed / (kept + freed)).astype(np.float32),
         pairs=keys[order],
+        pair_slots=slot_table(keys[order]),
         pair_probability=np.vstack(
             [(pair_mass / (kept + freed)[before])[order], [0, 0]], dtype=np.float32
         ),
     )
 
 
-def _hashes(words: pa.Array) -> np.ndarray:
-    spellings = words.cast(pa.large_binary()).to_pylist()
-    return np.fromiter(map(zlib.crc32, spellings), np.uint32).view(np.int32)
-
-
 def _as_shares(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=1, keepdims=True)
 
@@ -155,11 +164,3 @@ def _class_weights(counts: dict[str, np.ndarray], expected: np.ndarray, bar: flo
     gain = (seen * np.log(np.maximum(seen, 1) / (np.maximum(docs, 1) * expected))).sum(axis=1)
     telling = gain >= bar * np.log(len(docs) + 1)
     return np.where(telling[:, None], (seen + expected) / (docs + 1) / expected, 1)
-
-
-def _rows(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Where the keys are in the sorted array ``known``; its length for those that aren't."""
-    distinct, repeats = np.unique(keys, return_inverse=True)
-    rows = np.searchsorted(known, distinct)
-    rows[np.searchsorted(known, distinct, "right") == rows] = len(known)
-    return rows[repeats]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabtrail.llm.batches import apply_to_texts, batch_slices
 from tabtrail.llm.corpus import text_of
+from tabtrail.llm.hashing import MIX
 from tabtrail.llm.kneser_ney import ClassModels, bigrams, estimate, pair_keys
 from tabtrail.operators.joins import unused_name
 from tabtrail.operators.layout import ship_code_with_tasks
@@ -21,7 +22,6 @@ _MARGIN = 2.0
 _STEEPNESS = 50.0
 
 _SHINGLE_WORDS = 5
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 _COUNTS = "before int, word int, count long, docs long, toxic_docs long"
 
 
@@ -29,7 +29,7 @@ _COUNTS = "before int, word int, count long, docs long, toxic_docs long"
 class TrainingSample:
     """Bounds on the labelled text of each class that the models are fitted on.
 
-    They also bound the models, which go to every executor: at most 36 bytes for every sampled
+    They also bound the models, which go to every executor: at most 76 bytes for every sampled
     word with its stem, and in practice a tenth of that.
     """
 
@@ -152,7 +152,7 @@ def _outline(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shingles = np.zeros(len(word), np.uint64)
     for back in range(_SHINGLE_WORDS):
         same_text = (np.roll(text, back) == text) & (np.arange(len(text)) >= back)
-        shingles = (shingles + np.roll(word, back).view(np.uint32) * same_text) * _MIX
+        shingles = (shingles + np.roll(word, back).view(np.uint32) * same_text) * MIX
     # The first few shingles of a text lack words, and count only if the text ends there.
     counted = same_text | (np.diff(text, append=-1) != 0)
     least = np.full(len(texts), np.iinfo(np.int64).max)
@@ -166,14 +166,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, word, text = bigrams(batch["text"])
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         for keys, single in ((word, True), (pair_keys(before, word), False)):
-            _, first, expression = np.unique(keys, return_index=True, return_inverse=True)
-            held, holder = np.divmod(np.unique(expression * len(toxic) + text), len(toxic))
+            distinct, expression = np.unique(keys, return_inverse=True)
+            uses = np.sort(expression * len(toxic) + text)
+            held, holder = np.divmod(uses[np.diff(uses, prepend=-1) != 0], len(toxic))
+            example = np.empty(len(distinct), np.intp)
+            example[expression] = np.arange(len(keys))
             yield pa.record_batch(
                 {
-                    "before": pa.nulls(len(first), pa.int32()) if single else before[first],
-                    "word": word[first],
+                    "before": pa.nulls(len(example), pa.int32()) if single else before[example],
+                    "word": word[example],
                     "count": np.bincount(expression),
                     "docs": np.bincount(held),
-                    "toxic_docs": np.bincount(held[toxic[holder]], minlength=len(first)),
+                    "toxic_docs": np.bincount(held[toxic[holder]], minlength=len(example)),
                 }
             )
