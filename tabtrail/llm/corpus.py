@@ -1,6 +1,7 @@
 """Reading corpus tables, telling their rows apart and adding results to them."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ def bytes_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z in lower case, and all other letters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def row_key() -> list[Column]:
     """Two non-null columns, named as in ``ROW_KEY``, that identify a row by its id and text.
 

@@ -12,6 +12,7 @@ from tabtrail.llm.corpus import bytes_of, over_all_cores
 from tabtrail.llm.decontamination import with_contamination
 from tabtrail.llm.html_text import with_main_text
 from tabtrail.llm.licenses import with_licenses
+from tabtrail.llm.line_dedup import without_frequent_lines
 from tabtrail.llm.repetition import with_repetition
 from tabtrail.llm.simhash import near_duplicate_groups
 from tabtrail.llm.spans import bytes_outside, total_length
@@ -166,3 +167,10 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's numbers of words, word pieces and words that the vocabulary can't spell."""
     counted = with_token_counts(_documents(spark, data_dir), tokenizer_file(PIECE_FILE))
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
+
+
+def document_frequent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document ten or more documents have, and a digest of the rest."""
+    return without_frequent_lines(_documents(spark, data_dir)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(bytes_of(), 256).alias("kept_sha256")
+    )
