@@ -13,6 +13,7 @@ _SPARK_TYPES = {
     "BOOLEAN": "boolean",
     "DATE": "date",
     "DOUBLE": "double",
+    "INTEGER": "int",
     "TIMESTAMP": "timestamp_ntz",
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
