@@ -2,16 +2,17 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tabtrail.functions.labels import label_set
-from tabtrail.functions.text import title_terms
+from tabtrail.functions.text import null_to_empty, title_terms
 from tabtrail.operators.joins import lookup_join
-from tabtrail.operators.layout import spread
-from tabtrail.operators.ordering import numbered
+from tabtrail.operators.layout import copy_per_share, spread
 from tabtrail.sources.scratch import stage
 from tabtrail.sources.warehouse import read_table
 
 MAX_TERMS = 20_000
+HEATS = 512
 
 TITLE = ["domain", "title_key"]
 
@@ -36,57 +37,91 @@ def distinct_titles(rows: DataFrame) -> DataFrame:
     return counted.select("*", title_key())
 
 
-def term_frequencies(titles: DataFrame) -> DataFrame:
-    """How often each term occurs in each distinct title."""
-    return (
-        spread(titles, *TITLE)
-        .select(*TITLE, "rows", F.explode(title_terms(F.col("title"))).alias("term"))
-        .groupBy(*TITLE, "rows", "term")
-        .agg(F.count("*").alias("frequency"))
-    )
+def distinct_examples(training: DataFrame) -> DataFrame:
+    """Like :func:`distinct_titles`, but a title counts once for each set of ``topics`` it has."""
+    counted = training.groupBy("domain", "title", "topics").agg(F.count("*").alias("rows"))
+    both = F.to_json(F.struct("title", "topics"))
+    return counted.withColumn("title_key", F.unhex(F.sha2(both, 256)))
+
+
+def with_terms(titles: DataFrame) -> DataFrame:
+    """Add each title's ``terms``, sorted and with their repeats, unless it has them already."""
+    if "terms" in titles.columns:
+        return titles
+    return titles.withColumn("terms", F.sort_array(title_terms(F.col("title"))))
+
 
+def learn_vocabulary(
+    titles: DataFrame, max_terms: int = MAX_TERMS, heats: int = HEATS
+) -> DataFrame:
+    """Each site's most frequent terms, with their ``term_count`` and ``doc_count``.
 
-def learn_vocabulary(titles: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
-    """Each site's most frequent terms, with their ``term_index`` from 0 and smoothed ``idf``."""
-    counts = stage(
-        term_frequencies(titles)
+    Ties go to the lesser term. A site's terms first compete in that many ``heats``, so that no
+    task ranks all terms of a huge site. The number changes no result.
+    """
+    is_first = ~F.col("term").eqNullSafe(F.get("terms", F.col("place") - 1))
+    counts = (
+        with_terms(titles)
+        .select("domain", "rows", "terms", F.posexplode_outer("terms").alias("place", "term"))
+        .where(F.isnotnull("term"))
         .groupBy("domain", "term")
-        .agg(F.expr("sum(frequency * rows) AS term_count"), F.sum("rows").alias("doc_count"))
-    ).withColumn("rarity", -F.col("term_count"))
-    ranked = numbered(counts, ["domain"], ["rarity", "term"], "rank")
-    kept = ranked.where(F.col("rank") <= max_terms)
-    sizes = titles.groupBy("domain").agg(F.sum("rows").alias("site_rows"))
-    return lookup_join(kept, sizes, ["domain"], "inner").selectExpr(
-        "domain",
-        "term",
-        "int(rank - 1) AS term_index",
-        "term_count",
-        "doc_count",
-        "ln((1 + site_rows) / (1 + doc_count)) + 1 AS idf",
+        .agg(
+            F.sum("rows").alias("term_count"),
+            F.sum(F.when(is_first, F.col("rows"))).alias("doc_count"),
+        )
     )
 
+    def best(terms: DataFrame, *groups: str) -> DataFrame:
+        order = Window.partitionBy("domain", *groups).orderBy(F.desc("term_count"), "term")
+        ranked = spread(terms, "domain", *groups).withColumn("rank", F.row_number().over(order))
+        return ranked.where(F.col("rank") <= max_terms).drop("rank")
+
+    if heats > 1:
+        counts = best(counts.withColumn("heat", F.pmod(F.hash("term"), F.lit(heats))), "heat")
+    return best(counts.drop("heat"))
+
+
+def idf(site_rows: Column, doc_count: Column) -> Column:
+    """The smoothed inverse document frequency of a term."""
+    return F.ln((1 + site_rows) / (1 + doc_count)) + 1
+
+
+def weighted_vocabulary(titles: DataFrame) -> DataFrame:
+    """:func:`learn_vocabulary` with each term's ``idf``."""
+    sizes = titles.groupBy("domain").agg(F.sum("rows").alias("site_rows"))
+    sized = lookup_join(learn_vocabulary(titles), sizes, ["domain"], "inner")
+    return sized.withColumn("idf", idf(F.col("site_rows"), F.col("doc_count"))).drop("site_rows")
+
 
 def term_weights(titles: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row per distinct title and vocabulary term in it, with its unit-length ``weight``."""
-    known = lookup_join(term_frequencies(titles), vocabulary, ["domain", "term"], "inner")
+    frequencies = (
+        spread(with_terms(titles), *TITLE)
+        .select(*TITLE, F.explode("terms").alias("term"))
+        .groupBy(*TITLE, "term")
+        .agg(F.count("*").alias("frequency"))
+    )
+    known = lookup_join(frequencies, vocabulary, ["domain", "term"], "inner")
     product = F.col("frequency") * F.col("idf")
     length = F.sqrt(F.sum(product * product).over(Window.partitionBy("title_key", "domain")))
-    return known.select(*TITLE, "term", "term_index", (product / length).alias("weight"))
+    return known.select(*TITLE, "term", (product / length).alias("weight"))
 
 
-def distinct_examples(training: DataFrame) -> DataFrame:
-    """Like :func:`distinct_titles`, but a title counts once for each set of ``topics`` it has."""
-    counted = training.groupBy("domain", "title", "topics").agg(F.count("*").alias("rows"))
-    both = F.to_json(F.struct("title", "topics"))
-    return counted.withColumn("title_key", F.unhex(F.sha2(both, 256)))
-
+def in_shares(titles: DataFrame, sites: DataFrame, titles_per_share: int) -> PandasCogroupedOps:
+    """Bounded shares of each site's distinct titles, each with a copy of the site's rows.
 
-def example_vectors(examples: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Swap each example's title for its ``vector``, a list of ``term_index`` and ``weight``."""
-    cells = F.sort_array(F.collect_list(F.struct("term_index", "weight"))).alias("vector")
-    vectors = term_weights(examples, vocabulary).groupBy(TITLE).agg(cells)
-    joined = examples.drop("title").join(vectors, TITLE, "left")
-    return joined.withColumn("vector", F.coalesce("vector", F.array()))
+    The titles get their ``share`` and their ``terms``. So they are shuffled once, and their terms
+    never are.
+    """
+    shares = titles.groupBy("domain").agg(F.ceil(F.count("*") / titles_per_share).alias("shares"))
+    dealt = lookup_join(titles, shares, ["domain"], "inner").withColumn(
+        "share", F.pmod(F.xxhash64(*titles.columns), "shares")
+    )
+    copied = copy_per_share(sites.join(shares, "domain"), ["domain", "label"])
+    task = ["domain", "share"]
+    terms = title_terms(null_to_empty(F.col("title"))).alias("terms")
+    own = spread(dealt, *task).select(*titles.columns, "share", terms)
+    return own.groupBy(task).cogroup(spread(copied, *task).groupBy(task))
 
 
 def site_labels(training: DataFrame) -> DataFrame:
@@ -112,11 +147,12 @@ def label_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's most frequent title words and word pairs, with inverse document frequencies."""
     titles = distinct_titles(training_rows(read_table(spark, data_dir, "url_topics")))
-    return learn_vocabulary(titles).drop("term_index")
+    return weighted_vocabulary(titles)
 
 
 def title_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's training titles as sparse unit vectors, one row per title and term."""
     titles = distinct_titles(training_rows(read_table(spark, data_dir, "url_topics")))
-    weights = term_weights(titles, learn_vocabulary(titles))
+    titles = stage(with_terms(spread(titles, *TITLE)))
+    weights = term_weights(titles, weighted_vocabulary(titles))
     return weights.join(titles, ["title_key", "domain"]).select("domain", "title", "term", "weight")

@@ -7,12 +7,13 @@ it rescales sparse features in a way that takes ten times the steps on this obje
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabtrail.classifier import tasks
+from tabtrail.classifier import features, tasks
 from tabtrail.classifier.solver import Problem, fit_labels
 from tabtrail.operators.joins import lookup_join
 from tabtrail.schemas import TABLES
@@ -20,18 +21,21 @@ from tabtrail.sources.scratch import new_stage_folder, stage
 
 _ROWS_PER_TASK = 20_000
 
-# Bounds what a step broadcasts and brings back: 20 MB, or 128 labels of 20,000 terms.
+# Bounds what a step broadcasts and brings back: 20 MB, or 127 labels of 20,000 terms.
 _WEIGHTS_AT_ONCE = 2_560_000
 
-_LOG_LOSSES = "point int, log_loss binary"
+_LOG_LOSSES = "domain string, label string, log_loss binary"
 
 
 def fit_large_sites(examples: DataFrame, sites: DataFrame) -> DataFrame:
-    """The fitted labels of the ``sites``, which have their ``training_rows`` and ``terms``."""
+    """The fitted labels of the ``sites``, which have their sizes and vocabularies."""
     spark = examples.sparkSession
+    own = lookup_join(examples.drop("terms"), sites.select("domain"), ["domain"], "left_semi")
+    shares = features.in_shares(own, sites.withColumn("label", F.lit("")), _ROWS_PER_TASK)
+    schema = f"{own.schema.toDDL()}, columns array<bigint>, values array<double>"
     # Stored in order of site, so that a group of sites reads only its own rows.
-    own = lookup_join(examples, sites.select("domain"), ["domain"], "left_semi")
-    examples = stage(own.orderBy("domain", "title_key"))
+    vectors = stage(shares.applyInArrow(tasks.vectorize_share, schema))
+    examples = stage(vectors.orderBy("domain", "title_key"))
     labels = (
         examples.select("domain", "rows", F.explode("topics").alias("label"))
         .groupBy("domain", "label")
@@ -46,13 +50,13 @@ def fit_large_sites(examples: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def _groups(problems: Iterable[Problem]) -> Iterator[list[Problem]]:
-    group, weights = [], 0
+    group, width = [], 0
     for problem in problems:
-        group.append(problem)
-        weights += problem.terms + 1
-        if weights >= _WEIGHTS_AT_ONCE:
+        if group and (len(group) + 1) * max(width, problem.terms + 1) > _WEIGHTS_AT_ONCE:
             yield group
-            group, weights = [], 0
+            group, width = [], 0
+        group.append(problem)
+        width = max(width, problem.terms + 1)
     if group:
         yield group
 
@@ -62,31 +66,34 @@ def _fit_together(examples: DataFrame, problems: list[Problem]) -> list[dict]:
     shares = (
         examples.where(F.col("domain").isin(list(sizes)))
         .repartitionByRange(1 + sum(sizes.values()) // _ROWS_PER_TASK, "domain", "title_key")
-        .select("domain", "topics", "rows", "vector")
+        .select("domain", "topics", "rows", "columns", "values")
         .persist()
     )
     try:
-        return fit_labels(partial(_log_losses, shares), problems)
+        return fit_labels(partial(_log_losses, shares, problems), problems)
     finally:
         shares.unpersist()
 
 
 def _log_losses(
-    examples: DataFrame, points: dict[Problem, np.ndarray]
-) -> dict[Problem, np.ndarray]:
-    """Each label's log loss and its gradient at the label's point, summed over its site."""
-    problems = list(points)
-    shared = examples.sparkSession.sparkContext.broadcast(
-        [(problem.domain, problem.label, point) for problem, point in points.items()]
-    )
+    examples: DataFrame, problems: list[Problem], moving: np.ndarray, points: np.ndarray
+) -> np.ndarray:
+    """Each moving label's log loss and its gradient at the label's point, summed over its site."""
+    places = {problems[index][:2]: place for place, index in enumerate(moving)}
+    blocks = {}
+    for domain, keys in groupby(places, lambda key: key[0]):
+        labels = [label for _, label in keys]
+        blocks[domain] = labels, points[[places[domain, label] for label in labels]]
+    shared = examples.sparkSession.sparkContext.broadcast(blocks)
     try:
         totals = (
             examples.mapInArrow(
                 lambda rows: tasks.share_log_losses(rows, shared.value), _LOG_LOSSES
             )
-            .groupBy("point")
+            .groupBy("domain", "label")
             .applyInArrow(tasks.sum_log_losses, _LOG_LOSSES)
         )
-        return {problems[number]: np.frombuffer(log_loss) for number, log_loss in totals.collect()}
+        in_order = sorted(totals.collect(), key=lambda total: places[total[:2]])
+        return np.stack([np.frombuffer(total.log_loss) for total in in_order])
     finally:
         shared.destroy()

@@ -8,9 +8,7 @@ from tabtrail.classifier import features
 from tabtrail.classifier.tasks import predict_share
 from tabtrail.classifier.training import load_or_train, train
 from tabtrail.functions.labels import NONE
-from tabtrail.functions.text import null_to_empty, title_terms
-from tabtrail.operators.joins import lookup_join
-from tabtrail.operators.layout import copy_per_share, ship_code_with_tasks, spread
+from tabtrail.operators.layout import ship_code_with_tasks
 from tabtrail.sources.scratch import stage
 from tabtrail.sources.warehouse import Sandbox, read_table
 from tabtrail.topics.batches import pending_urls
@@ -33,20 +31,8 @@ def with_predicted_topics(
     classifier, so pages are shuffled once and their terms never are.
     """
     ship_code_with_tasks()
-    shares = pages.groupBy("domain").agg(F.ceil(F.count("*") / pages_per_share).alias("shares"))
-    dealt = lookup_join(pages, shares, ["domain"], "inner").withColumn(
-        "share", F.pmod(F.xxhash64(*pages.columns), "shares")
-    )
-    copied = copy_per_share(classifiers.join(shares, "domain"), ["domain", "label"])
-    task = ["domain", "share"]
-    terms = title_terms(null_to_empty(F.col("title"))).alias("terms")
-    scored = (
-        spread(dealt, *task)
-        .select(*pages.columns, "share", terms)
-        .groupBy(task)
-        .cogroup(spread(copied, *task).groupBy(task))
-        .applyInArrow(predict_share, StructType([*pages.schema, _TOPICS]))
-    )
+    shares = features.in_shares(pages, classifiers, pages_per_share)
+    scored = shares.applyInArrow(predict_share, StructType([*pages.schema, _TOPICS]))
     return scored.withColumn(
         "topics", F.when(F.col("title") != "", F.col("topics")).otherwise(F.lit([NONE]))
     )

@@ -1,11 +1,10 @@
-"""Logistic regression for several labels at once, on vectors in one task or across a cluster.
+"""Logistic regression for a block of labels at once, on vectors in one task or across a cluster.
 
-The objective is half the squared length of the weights plus the summed log loss. A *point* is
-the weights followed by the intercept, which isn't penalized.
+The objective is half the squared length of the weights plus the summed log loss. A *point* is the
+intercept, which isn't penalized, followed by the weights. A block has a row for each point.
 """
 
-from collections import deque
-from collections.abc import Callable, Generator, Iterable, Mapping
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,30 +12,34 @@ import numpy as np
 MAX_ITERATIONS = 1_000
 
 _GRADIENT_TOLERANCE = 1e-6
-_REMEMBERED_STEPS = 20
-_STEP_LENGTHS = [0.25**cuts for cuts in range(20)]
+_REMEMBERED_STEPS = 10
+_STEP_CUTS = 20
 
 
-class Vectors(NamedTuple):
-    """A sparse matrix by its cells."""
+class Vectors:
+    """A sparse matrix, from its cells in row order, with a column of ones put in front."""
 
-    row: np.ndarray
-    column: np.ndarray
-    value: np.ndarray
-    height: int
-    width: int
+    def __init__(self, row: np.ndarray, column: np.ndarray, value: np.ndarray, height: int):
+        firsts = np.searchsorted(row, np.arange(height))
+        self._starts = firsts + np.arange(height)
+        self._column, self._value = np.insert(column + 1, firsts, 0), np.insert(value, firsts, 1)
+        self._lengths = np.diff(self._starts, append=len(self._value))
+        self.cells = len(self._value)
 
-    def scores(self, point: np.ndarray) -> np.ndarray:
-        """Each row times the weights, plus the intercept."""
-        return np.bincount(self.row, self.value * point[self.column], self.height) + point[-1]
+    def scores(self, points: np.ndarray) -> np.ndarray:
+        """Each point times each row, in one sparse product."""
+        products = points.take(self._column, axis=1) * self._value
+        return np.add.reduceat(products, self._starts, axis=1)
 
-    def log_loss(self, copies: np.ndarray, positive: np.ndarray, point: np.ndarray) -> np.ndarray:
-        """The gradient of the rows' log loss, followed by the loss. Results of rows add up."""
-        scores = self.scores(point)
+    def log_loss(self, copies: np.ndarray, positive: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """For each point, the rows' log loss followed by its gradient. Results of rows add up."""
+        scores = self.scores(points)
+        losses = np.log1p(np.exp(-np.abs(scores))) + np.maximum(scores, 0) - positive * scores
         errors = copies * (0.5 + 0.5 * np.tanh(scores / 2) - positive)
-        per_term = np.bincount(self.column, self.value * errors[self.row], self.width)
-        loss = _dot(copies, np.logaddexp(0, np.where(positive, -scores, scores)))
-        return np.append(per_term, [errors.sum(), loss])
+        pulls = errors.repeat(self._lengths, axis=1) * self._value
+        targets = self._column + points.shape[1] * np.arange(len(points))[:, None]
+        gradients = np.bincount(targets.ravel(), pulls.ravel(), points.size).reshape(points.shape)
+        return np.column_stack([(copies * losses).sum(axis=1), gradients])
 
 
 class Problem(NamedTuple):
@@ -49,77 +52,83 @@ class Problem(NamedTuple):
     terms: int
 
 
-def fit_labels(
-    log_losses: Callable[[dict[Problem, np.ndarray]], Mapping[Problem, np.ndarray]],
-    problems: Iterable[Problem],
-) -> list[dict]:
-    """Minimize each label's objective, with one call of ``log_losses`` per step for all of them.
+LogLosses = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-    A label that all rows have gets no weights.
+
+def fit_labels(log_losses: LogLosses, problems: Sequence[Problem]) -> list[dict]:
+    """Minimize each label's objective by L-BFGS, with all labels taking their steps together.
+
+    ``log_losses`` is given the indexes of the labels that are still moving, and their points. A
+    label that all rows have gets no weights.
     """
-    fits = {label: label._asdict() for label in problems}
-    searches = {
-        label: _search(label.positive_rows, label.training_rows, label.terms)
-        for label in fits
-        if label.positive_rows < label.training_rows
-    }
-    points = {label: next(search) for label, search in searches.items()}
-    while points:
-        for label, log_loss in log_losses(points).items():
-            try:
-                points[label] = searches[label].send(_penalized(points[label], log_loss))
-            except StopIteration as finished:
-                fits[label].update(finished.value)
-                del points[label]
-    return list(fits.values())
-
-
-def _penalized(point: np.ndarray, log_loss: np.ndarray) -> tuple[float, np.ndarray]:
-    weights = np.append(point[:-1], 0)
-    return log_loss[-1] + _dot(weights, weights) / 2, log_loss[:-1] + weights
-
-
-def _search(positives: int, rows: int, width: int) -> Generator[np.ndarray, tuple, dict]:
-    """L-BFGS. Yields each point whose objective and gradient it needs, and returns the fit."""
-    rate = positives / rows
-    point = np.append(np.zeros(width), np.log(rate / (1 - rate)))
+    fits = [problem._asdict() for problem in problems]
+    rows, positives, terms = np.array([problem[2:] for problem in problems]).T
+    labels = np.flatnonzero(positives < rows)
+    if not len(labels):
+        return fits
+    rate = positives[labels] / rows[labels]
+    point = np.zeros((len(labels), terms.max() + 1))
+    point[:, 0] = np.log(rate / (1 - rate))
     # Every row pulls on the intercept, so its steps are scaled down by its curvature.
-    scale = np.append(np.ones(width), 1 / (rows * rate * (1 - rate)))
-    memory = deque(maxlen=_REMEMBERED_STEPS)
-    objective, gradient = yield point
-    for _ in range(MAX_ITERATIONS):
-        if np.abs(gradient).max() < _GRADIENT_TOLERANCE:
-            break
-        direction = _direction(gradient, memory, scale)
-        for length in _STEP_LENGTHS:
-            step = length * direction
-            reached, new_gradient = yield point + step
-            if reached <= objective * (1 + 1e-12) + 1e-4 * _dot(gradient, step):
-                break
-        change = new_gradient - gradient
-        bend = _dot(step, change)
-        if bend <= 0:
+    scale = np.ones_like(point)
+    scale[:, 0] = 1 / (rows[labels] * rate * (1 - rate))
+
+    here, memory = _penalized(log_losses, labels, point), []
+    for steps_left in reversed(range(MAX_ITERATIONS + 1)):
+        moving = (np.abs(here[:, 1:]).max(axis=1) >= _GRADIENT_TOLERANCE) & (steps_left > 0)
+        moving &= memory[-1][2][:, 0] > 0 if memory else True
+        for label, final, objective in zip(labels[~moving], point[~moving], here[~moving, 0]):
+            weights = final[1 : terms[label] + 1]
+            fits[label].update(intercept=final[0], weights=weights, objective=objective)
+        if not moving.any():
+            return fits
+        if not moving.all():
+            labels, point, scale, here = (part[moving] for part in (labels, point, scale, here))
+            memory = [[part[moving] for part in remembered] for remembered in memory]
+        step = _direction(here[:, 1:], memory, scale)
+        there = _shortened(log_losses, labels, point, here, step)
+        change = there[:, 1:] - here[:, 1:]
+        memory = [*memory[1 - _REMEMBERED_STEPS :], (step, change, _dots(step, change))]
+        point, here = point + step, there
+
+
+def _penalized(log_losses: LogLosses, labels: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """For each point, the objective followed by its gradient."""
+    totals, weights = log_losses(labels, points), points[:, 1:]
+    totals[:, :1] += _dots(weights, weights) / 2
+    totals[:, 2:] += weights
+    return totals
+
+
+def _shortened(
+    log_losses: LogLosses, labels: np.ndarray, point: np.ndarray, here: np.ndarray, step: np.ndarray
+) -> np.ndarray:
+    """Cut each step, in place, until it gains enough; return the objective and gradient there."""
+    there = _penalized(log_losses, labels, point + step)
+    for _ in range(_STEP_CUTS):
+        too_far = there[:, 0] > here[:, 0] * (1 + 1e-12) + 1e-4 * _dots(here[:, 1:], step)[:, 0]
+        if not too_far.any():
             break
-        memory.append((step, change, bend))
-        point, objective, gradient = point + step, reached, new_gradient
-    return {"weights": point[:-1], "intercept": point[-1], "objective": objective}
+        step[too_far] /= 4
+        there[too_far] = _penalized(log_losses, labels[too_far], point[too_far] + step[too_far])
+    return there
 
 
-def _direction(gradient: np.ndarray, memory: deque, scale: np.ndarray) -> np.ndarray:
+def _direction(gradient: np.ndarray, memory: list, scale: np.ndarray) -> np.ndarray:
     """The two-loop recursion: downhill, corrected by the curvature seen in recent steps."""
     direction, shares = -gradient, []
     for step, change, bend in reversed(memory):
-        shares.append(_dot(step, direction) / bend)
+        shares.append(_dots(step, direction) / bend)
         direction -= shares[-1] * change
     direction *= scale
     if memory:
         _, change, bend = memory[-1]
-        direction *= bend / _dot(change, scale * change)
+        direction *= bend / _dots(change, scale * change)
     for step, change, bend in memory:
-        direction += (shares.pop() - _dot(change, direction) / bend) * step
+        direction += (shares.pop() - _dots(change, direction) / bend) * step
     return direction
 
 
-def _dot(left: np.ndarray, right: np.ndarray) -> float:
-    """A dot product that avoids BLAS, whose threads would compete with the other tasks."""
-    return np.einsum("i,i", left, right)
+def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Row-wise dot products as a column. They avoid BLAS, whose threads would crowd other tasks."""
+    return np.einsum("ij,ij->i", left, right)[:, None]

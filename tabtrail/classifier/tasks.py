@@ -1,6 +1,6 @@
 """What one task does with a bounded share of one site's titles."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,10 @@ _CLASSIFIER_ROW = pa.schema(
         "idf": pa.list_(pa.float64()),
     }
 )
+_LOG_LOSS = pa.struct({"domain": pa.string(), "label": pa.string(), "log_loss": pa.binary()})
+
+# A block has as many labels as keep its product with the vectors within the processor's cache.
+_CELLS_AT_ONCE = 1 << 17
 
 
 def classifier_rows(fits: list[dict]) -> pa.Table:
@@ -29,36 +33,54 @@ def classifier_rows(fits: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(fits, _CLASSIFIER_ROW)
 
 
-def fit_share(examples: pa.Table) -> pa.Table:
-    """Fit one ``share`` of the labels of a small site on all its examples."""
-    (examples,) = examples.sort_by("title_key").combine_chunks().to_batches()
-    site = examples.select(["domain", "share", "shares", "terms"])[:1].to_pylist()[0]
-    copies, vectors = examples["rows"].to_numpy(), _stored_vectors(examples, site["terms"])
+def fit_share(examples: pa.Table, site: pa.Table) -> pa.Table:
+    """Fit one ``share`` of a small site's labels. The first share also returns the vocabulary."""
+    examples = examples.sort_by("title_key")
+    own = site.select(["domain", "training_rows", "terms", "share", "shares"]).to_pylist()[0]
+    share, shares, copies = own.pop("share"), own.pop("shares"), examples["rows"].to_numpy()
+    vectors = Vectors(*_title_cells(examples, site), examples.num_rows)
+    topics = examples["topics"].combine_chunks()
+
+    def fit(labels: list[str]) -> list[dict]:
+        positive = _indicators(topics, labels)
+        counts = (positive * copies).sum(axis=1)
+        block = [Problem(label=label, positive_rows=n, **own) for label, n in zip(labels, counts)]
+        return fit_labels(lambda some, at: vectors.log_loss(copies, positive[some], at), block)
+
+    labels = sorted(topics.flatten().unique().to_pylist())[share::shares]
+    at_once = max(1, _CELLS_AT_ONCE // vectors.cells)
+    fits = [one for at in range(0, len(labels), at_once) for one in fit(labels[at : at + at_once])]
+    if share == 0:
+        fits += site.select([*own, "vocabulary", "idf"]).to_pylist()
+    return classifier_rows(fits)
 
-    def fit(label: str) -> dict:
-        positive = _has_label(examples["topics"], label)
-        own = Problem(site["domain"], label, copies.sum(), copies[positive].sum(), site["terms"])
-        return fit_labels(lambda at: {own: vectors.log_loss(copies, positive, at[own])}, [own])[0]
 
-    labels = sorted(examples["topics"].flatten().unique().to_pylist())
-    return classifier_rows([fit(label) for label in labels[site["share"] :: site["shares"]]])
+def vectorize_share(examples: pa.Table, site: pa.Table) -> pa.Table:
+    """Swap the ``terms`` of some of a large site's examples for ``columns`` and ``values``."""
+    rows, columns, values = _title_cells(examples, site)
+    offsets = np.searchsorted(rows, np.arange(examples.num_rows + 1))
+    return (
+        examples.drop_columns(["share", "terms"])
+        .append_column("columns", pa.ListArray.from_arrays(offsets, columns))
+        .append_column("values", pa.ListArray.from_arrays(offsets, values))
+    )
 
 
 def share_log_losses(
-    batches: Iterable[pa.RecordBatch], points: Sequence[tuple[str, str, np.ndarray]]
+    batches: Iterable[pa.RecordBatch], blocks: Mapping[str, tuple[list[str], np.ndarray]]
 ) -> Iterator[pa.RecordBatch]:
-    """The log loss of one share of large sites' examples at each site's and label's point."""
+    """The log losses of some vectorized examples, given each site's labels and their points."""
     totals = {}
     for batch in batches:
-        for domain in batch["domain"].unique().to_pylist():
+        for domain in blocks.keys() & set(batch["domain"].unique().to_pylist()):
             examples = batch.filter(pc.equal(batch["domain"], domain))
-            copies, vectors = examples["rows"].to_numpy(), None
-            for number, (site, label, point) in enumerate(points):
-                if site == domain:
-                    vectors = vectors or _stored_vectors(examples, len(point) - 1)
-                    positive = _has_label(examples["topics"], label)
-                    log_loss = vectors.log_loss(copies, positive, point)
-                    totals[number] = totals.get(number, 0) + log_loss
+            rows = pc.list_parent_indices(examples["columns"]).to_numpy()
+            cells = (examples[name].flatten().to_numpy() for name in ("columns", "values"))
+            labels, points = blocks[domain]
+            copies, positive = examples["rows"].to_numpy(), _indicators(examples["topics"], labels)
+            log_losses = Vectors(rows, *cells, len(copies)).log_loss(copies, positive, points)
+            for label, log_loss in zip(labels, log_losses):
+                totals[domain, label] = totals.get((domain, label), 0) + log_loss
     yield _packed(totals)
 
 
@@ -66,8 +88,8 @@ def sum_log_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Add up what :func:`share_log_losses` gave, holding one batch at a time."""
     totals = {}
     for batch in batches:
-        for number, log_loss in zip(*batch.to_pydict().values()):
-            totals[number] = totals.get(number, 0) + np.frombuffer(log_loss)
+        for domain, label, log_loss in zip(*batch.to_pydict().values()):
+            totals[domain, label] = totals.get((domain, label), 0) + np.frombuffer(log_loss)
     yield _packed(totals)
 
 
@@ -75,34 +97,27 @@ def predict_share(pages: pa.Table, classifier: pa.Table) -> pa.Table:
     """Swap the pages' ``terms`` for the ``topics`` that their site's classifier rows give them."""
     if not classifier.num_rows:
         pages = pages.slice(0, 0)
-    topics = _predict(pages["terms"].combine_chunks(), classifier) if pages.num_rows else []
+    topics = _predict(pages, classifier.sort_by("label")) if pages.num_rows else []
     kept = pages.drop_columns(["share", "terms"])
     return kept.append_column("topics", pa.array(topics, pa.list_(pa.string())))
 
 
-def _predict(terms: pa.ListArray, classifier: pa.Table) -> list[list[str]]:
-    *fits, known = classifier.sort_by("label").to_struct_array()
-    vectors = _title_vectors(terms, known["vocabulary"].values, known["idf"].values.to_numpy())
-    topics = [[] for _ in range(len(terms))]
-    for fit in fits:
-        label, chosen = fit["label"].as_py(), range(len(terms))
+def _predict(pages: pa.Table, classifier: pa.Table) -> list[list[str]]:
+    vectors = Vectors(*_title_cells(pages, classifier[-1:]), pages.num_rows)
+    topics = [[] for _ in range(pages.num_rows)]
+    for fit in classifier[:-1].to_struct_array():
+        label, chosen = fit["label"].as_py(), range(pages.num_rows)
         if fit["weights"].is_valid:
-            point = np.append(fit["weights"].values, fit["intercept"].as_py())
-            chosen = np.flatnonzero(vectors.scores(point) > 0)
+            point = np.append(fit["intercept"].as_py(), fit["weights"].values)
+            chosen = np.flatnonzero(vectors.scores(point[None]) > 0)
         for title in chosen:
             topics[title].append(label)
     return topics
 
 
-def _packed(log_losses: Mapping[int, np.ndarray]) -> pa.RecordBatch:
-    packed = pa.array([log_loss.tobytes() for log_loss in log_losses.values()], pa.binary())
-    return pa.record_batch({"point": pa.array(list(log_losses), pa.int32()), "log_loss": packed})
-
-
-def _stored_vectors(examples: pa.RecordBatch, width: int) -> Vectors:
-    rows = pc.list_parent_indices(examples["vector"]).to_numpy()
-    columns, values = (part.to_numpy() for part in examples["vector"].flatten().flatten())
-    return Vectors(rows, columns.astype(np.intp), values, examples.num_rows, width)
+def _packed(log_losses: Mapping[tuple[str, str], np.ndarray]) -> pa.RecordBatch:
+    rows = [(*key, log_loss.tobytes()) for key, log_loss in log_losses.items()]
+    return pa.RecordBatch.from_struct_array(pa.array(rows, _LOG_LOSS))
 
 
 def _cells(lists: pa.ListArray, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,13 +128,17 @@ def _cells(lists: pa.ListArray, known: pa.Array) -> tuple[np.ndarray, np.ndarray
     return *np.divmod(cells, max(len(known), 1)), counts
 
 
-def _has_label(topics: pa.ListArray, label: str) -> np.ndarray:
-    holders = pc.list_parent_indices(topics).filter(pc.equal(topics.flatten(), label))
-    return np.bincount(holders, minlength=len(topics)) > 0
+def _indicators(topics: pa.ListArray, labels: list[str]) -> np.ndarray:
+    """Whether each example has each label, with a row per label."""
+    examples, indexes, _ = _cells(topics, pa.array(labels, pa.string()))
+    positive = np.zeros((len(labels), len(topics)), bool)
+    positive[indexes, examples] = True
+    return positive
 
 
-def _title_vectors(terms: pa.ListArray, vocabulary: pa.Array, idf: np.ndarray) -> Vectors:
-    rows, columns, counts = _cells(terms, vocabulary)
-    products = counts * idf[columns]
-    lengths = np.sqrt(np.bincount(rows, products**2))
-    return Vectors(rows, columns, products / lengths[rows], len(terms), len(idf))
+def _title_cells(titles: pa.Table, site: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cells of the titles' unit TF-IDF vectors, for training of any size and for prediction."""
+    terms, known = titles["terms"].combine_chunks(), site["vocabulary"][0].values
+    rows, columns, counts = _cells(terms, known)
+    products = counts * site["idf"][0].values.to_numpy()[columns]
+    return rows, columns, products / np.sqrt(np.bincount(rows, products**2))[rows]

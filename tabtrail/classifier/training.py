@@ -5,14 +5,14 @@ A site's classifier is a few rows of one table: a row per label with its ``weigh
 that every training row has can't be fitted. It has no weights and is always predicted.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tabtrail.classifier import features
 from tabtrail.classifier.large_sites import fit_large_sites
 from tabtrail.classifier.tasks import fit_share
 from tabtrail.operators.joins import lookup_join
-from tabtrail.operators.layout import deal, ship_code_with_tasks, turn_number
+from tabtrail.operators.layout import deal, ship_code_with_tasks, spread, turn_number
 from tabtrail.operators.top_rows import top_rows
 from tabtrail.schemas import TABLES
 from tabtrail.sources.scratch import stage
@@ -34,37 +34,46 @@ def train(
 ) -> DataFrame:
     """Fit one logistic regression per site and label, on the site's own training rows alone.
 
-    All sites get their vocabulary and vectors from the same Spark jobs, and are fitted by the
-    same solver. Their size decides only whether its sums are taken in one task or in many.
+    Titles are split into terms once. All sites get their vocabulary from the same aggregation and
+    their vectors from the same function, and are fitted by the same solver, a block of labels at a
+    time. Their size decides only whether its sums are taken in one task or in many.
     """
     ship_code_with_tasks()
-    examples = stage(features.distinct_examples(training))
+    examples = spread(features.distinct_examples(training), *features.TITLE)
+    examples = stage(features.with_terms(examples))
     row_bytes = F.octet_length(F.concat_ws(" ", "domain", "title", "topics"))
     sizes = examples.groupBy("domain").agg(
         F.sum(row_bytes).alias("bytes"), F.sum("rows").alias("training_rows")
     )
-    largest = sizes.agg(F.max("bytes")).first()[0]
+    largest = sizes.orderBy(F.desc("bytes")).first()
     if largest is None:
         return empty_table(training.sparkSession, TABLES[CLASSIFIERS_TABLE])
+    if largest.bytes <= task_bytes:
+        vocabulary = features.learn_vocabulary(examples, max_terms, heats=1)
+        return _fit_small_sites(examples, sizes, vocabulary)
 
     vocabulary = stage(features.learn_vocabulary(examples, max_terms))
-    vectors = features.example_vectors(examples, vocabulary)
-    sites = _with_vocabulary(sizes, vocabulary)
     is_small = F.col("bytes") <= task_bytes
-    fits = _fit_small_sites(vectors, sites.where(is_small))
-    if largest > task_bytes:
-        fits = fits.unionByName(fit_large_sites(vectors, sites.where(~is_small)))
-    return fits.unionByName(sites.drop("bytes"), allowMissingColumns=True)
+    large = stage(_with_vocabulary(sizes.where(~is_small).drop("bytes"), vocabulary))
+    small_fits = _fit_small_sites(examples, sizes.where(is_small), vocabulary)
+    fits = small_fits.unionByName(fit_large_sites(examples, large))
+    return fits.unionByName(large, allowMissingColumns=True)
 
 
 def load_or_train(warehouse: Warehouse, sites: DataFrame | None = None) -> DataFrame:
     """The saved classifiers, after training and saving those that ``sites``, or any site, lack."""
-    training = features.training_rows(warehouse.read_or_empty("url_topics"))
-    if sites is not None:
-        training = lookup_join(training, sites, ["domain"], "left_semi")
-    saved = warehouse.read_or_empty(CLASSIFIERS_TABLE).where(F.isnull("label")).select("domain")
-    untrained = lookup_join(training, saved, ["domain"], "left_anti")
-    warehouse.append(CLASSIFIERS_TABLE, train(untrained))
+    saved = warehouse.read_or_empty(CLASSIFIERS_TABLE)
+    trained = saved.where(F.isnull("label")).select("domain")
+    if sites is None:
+        labels = warehouse.read_or_empty("url_topics")
+        labels = lookup_join(labels, trained, ["domain"], "left_anti")
+    else:
+        untrained = stage(sites.join(trained, "domain", "left_anti"))
+        if untrained.isEmpty():
+            return saved
+        labels = warehouse.read_sites("url_topics", untrained)
+        labels = lookup_join(labels, untrained, ["domain"], "left_semi")
+    warehouse.append(CLASSIFIERS_TABLE, train(features.training_rows(labels)))
     return warehouse.read(CLASSIFIERS_TABLE)
 
 
@@ -97,23 +106,31 @@ def classifier_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_vocabulary(sites: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add each site's number of ``terms``, and its ``vocabulary`` and ``idf`` as lists."""
-    entries = F.sort_array(F.collect_list(F.struct("term_index", "term", "idf"))).alias("entries")
-    listed = sites.join(vocabulary.groupBy("domain").agg(entries), "domain", "left")
-    return listed.withColumn("entries", F.coalesce("entries", F.array())).selectExpr(
+    in_order = F.sort_array(F.collect_list(F.struct("term", "doc_count"))).alias("entries")
+    listed = sites.join(vocabulary.groupBy("domain").agg(in_order), "domain", "left")
+    entries, site_rows = F.coalesce("entries", F.array()), F.col("training_rows")
+    return listed.select(
         *sites.columns,
-        "bigint(size(entries)) AS terms",
-        "entries.term AS vocabulary",
-        "entries.idf",
+        F.size(entries).cast("bigint").alias("terms"),
+        entries["term"].alias("vocabulary"),
+        F.transform(entries["doc_count"], lambda docs: features.idf(site_rows, docs)).alias("idf"),
     )
 
 
-def _fit_small_sites(vectors: DataFrame, sites: DataFrame) -> DataFrame:
+def _fit_small_sites(examples: DataFrame, sizes: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Fit all sites of a checked size side by side, each share of a site's labels in one task."""
-    shares = F.least(F.ceil(F.col("bytes") / _SHARE_BYTES), F.lit(_MOST_SHARES)).alias("shares")
-    sized = lookup_join(vectors, sites.select("domain", "terms", shares), ["domain"], "inner")
-    copied = sized.withColumn("share", F.explode(F.expr("sequence(0, shares - 1)")))
+    shares = F.least(F.ceil(F.col("bytes") / _SHARE_BYTES), F.lit(_MOST_SHARES))
+    sites = sizes.withColumn("shares", shares).drop("bytes")
+
+    def per_share(rows: DataFrame) -> GroupedData:
+        # Aliases make the columns new ones, since the sides of a cogroup may not share any.
+        own = [F.col(name).alias(name) for name in rows.columns]
+        copied = rows.select(*own, F.explode(F.expr("sequence(0, shares - 1)")).alias("share"))
+        turn = turn_number(["domain"], F.col("share"))
+        return deal(copied.withColumn("turn", turn), "turn").groupBy("turn", "domain")
+
     return (
-        deal(copied.withColumn("turn", turn_number(["domain"], F.col("share"))), "turn")
-        .groupBy("turn", "domain")
+        per_share(lookup_join(examples.drop("title"), sites, ["domain"], "inner"))
+        .cogroup(per_share(_with_vocabulary(sites, vocabulary)))
         .applyInArrow(fit_share, TABLES[CLASSIFIERS_TABLE])
     )
