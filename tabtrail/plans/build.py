@@ -1,6 +1,7 @@
 """The full rebuild of the staging models and the fact table."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ MODELS = {
     FACT_TABLE: ("id", "session_id"),
 }
 
+Keep = Callable[[str, Callable[[], DataFrame]], DataFrame]
+
 
 def rebuild_models(
     source: Warehouse,
@@ -34,7 +37,11 @@ def rebuild_models(
 
     A model is stored as a table under ``target_root``, or, if it is named in ``views``, kept as
     a view of the session. ``topic_columns`` gives the fact table a column of labels for each
-    ``name: domain`` pair. A build that stopped halfway is simply run again.
+    ``name: domain`` pair.
+
+    Over an earlier build, the tables are first drafted aside, so a build that fails leaves the old
+    ones as they were, and is simply run again. :mod:`tabtrail.plans.release` does without the copy
+    that this takes, and never shows a reader half a table.
 
     With a ``database``, the models are also published in the catalog, where they outlast the
     session. Only the fact table, without topic columns, can be a view there.
@@ -44,29 +51,54 @@ def rebuild_models(
     if database and views and (set(views) != {FACT_TABLE} or topic_columns):
         raise ValueError("only the fact table without topic columns can be a view in a database")
     target = Warehouse(source.spark, target_root)
-    built = {}
-
-    def keep(name: str, rows: DataFrame) -> DataFrame:
-        if name in views:
-            rows.createOrReplaceTempView(name)
-        built[name] = source.spark.table(name) if name in views else target.replace(name, rows)
-        if database and name not in views:
-            catalog.publish(target, name, database)
-        return built[name]
-
-    history = source.read(source_table)
-    sessions = keep(staging.SESSIONS_TABLE, staging.sessions_model(history, timelines))
-    times = keep(staging.TIMES_TABLE, staging.times_model(history))
-    urls = keep(staging.URLS_TABLE, staging.urls_model(history))
+    history, tables = source.read(source_table), [name for name in MODELS if name not in views]
+
+    def models(table: Keep) -> dict[str, DataFrame]:
+        def keep(name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+            return rows() if name in views else table(name, rows)
+
+        def with_topics(fact: DataFrame) -> DataFrame:
+            return with_topic_columns(fact, source.read_or_empty("url_topics"), topic_columns)
+
+        return build_in_order(history, keep, timelines, with_topics if topic_columns else None)
+
+    is_rebuild = any(map(target.exists, tables))
+    with target.rewriting(tables) if is_rebuild else nullcontext(target) as place:
+        built = models(lambda name, rows: place.replace(name, rows()))
+    if is_rebuild:
+        built = models(lambda name, _: target.read(name))
+
+    for name in tables if database else ():
+        catalog.publish(target, name, database)
     if database and views:
         return built | {FACT_TABLE: _publish_fact_view(source, source_table, database, timelines)}
-    fact = fact_from_staging(history, sessions, times, urls, timelines)
-    if topic_columns:
-        fact = with_topic_columns(fact, source.read_or_empty("url_topics"), topic_columns)
-    keep(FACT_TABLE, fact)
+    for name in views:
+        built[name].createOrReplaceTempView(name)
     return built
 
 
+def build_in_order(
+    history: DataFrame,
+    keep: Keep,
+    timelines: Sequence[str] = (),
+    enrich: Callable[[DataFrame], DataFrame] | None = None,
+) -> dict[str, DataFrame]:
+    """The models by name, staging first. ``enrich`` may add to the fact table.
+
+    ``keep`` is given each model's name and a function that plans its rows. It returns the rows as
+    later models are to read them.
+    """
+
+    def fact() -> DataFrame:
+        rows = fact_from_staging(history, sessions, times, urls, timelines)
+        return enrich(rows) if enrich else rows
+
+    sessions = keep(staging.SESSIONS_TABLE, lambda: staging.sessions_model(history, timelines))
+    times = keep(staging.TIMES_TABLE, lambda: staging.times_model(history))
+    urls = keep(staging.URLS_TABLE, lambda: staging.urls_model(history))
+    return dict(zip(MODELS, (sessions, times, urls, keep(FACT_TABLE, fact))))
+
+
 def measure_models(built: Mapping[str, DataFrame]) -> DataFrame:
     """One row per model with its size, the state of its key and its distinct session numbers."""
     return reduce(DataFrame.unionByName, (_measure(name, rows) for name, rows in built.items()))

@@ -16,6 +16,7 @@ _TOPICS = (
 )
 # label_source is null in files written without it; those labels are the language model's.
 _LABELS = "domain string, title string, url string, topics array<string>, label_source string"
+_PAGE = "domain string, url string, title string"
 
 TABLES = {
     "raw_history": f"id bigint, {VISIT}, domain string",
@@ -33,7 +34,19 @@ TABLES = {
         "entries array<struct<title: string, url: string>>, reply string"
     ),
     "model_replies": (
-        "prompt_id string, stage string, domain string, batch_no bigint, reply string, error string"
+        "prompt_id string, stage string, domain string, batch_no bigint, reply string, "
+        "error string, refused boolean, asked_at timestamp"
+    ),
+    "label_queue": (
+        f"{_PAGE}, first_id bigint, position bigint, batch_no bigint, route string, "
+        "granted_limit bigint, error string"
+    ),
+    "refused_pages": f"{_PAGE}, first_id bigint, granted_limit bigint, error string",
+    "site_spend": "domain string, classified_urls bigint",
+    "migrated_sites": "migration string, domain string",
+    "relabelled_urls": (
+        f"migration string, {_PAGE}, reason string, old_topics array<string>, "
+        "topics array<string>, error string"
     ),
     "classifiers": (
         "domain string, label string, training_rows bigint, positive_rows bigint, terms bigint, "

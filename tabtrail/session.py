@@ -34,6 +34,13 @@ def build_session(
     return spark
 
 
+def another_session(spark: SparkSession) -> SparkSession:
+    """A session that shares the catalog and the shuffle size, but has looked up nothing yet."""
+    other = spark.newSession()
+    other.conf.set(_PARTITIONS, spark.conf.get(_PARTITIONS))
+    return other
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process rather than on a cluster."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -1,5 +1,7 @@
 """Questions to whichever file system holds a path."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,22 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if there is no such file."""
+    file_system, location = resolve(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it doesn't exist."""
     file_system, location = resolve(spark, folder)

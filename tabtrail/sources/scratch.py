@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -66,11 +66,29 @@ def temporary_stages() -> Iterator[None]:
     finally:
         _staged.reset(outer)
         for spark, path in made:
-            file_system, location = paths.resolve(spark, path)
-            file_system.delete(location, True)
+            _remove(spark, path)
+
+
+def staged_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the stored result of the one before, and keep only the last result."""
+    spark, previous = rows.sparkSession, None
+    for step in steps:
+        path = new_stage_folder(spark)
+        with temporary_stages():
+            result = step(rows)
+            result.write.parquet(path)
+        if previous:
+            _remove(spark, previous)
+        rows, previous = spark.read.schema(result.schema).parquet(path), path
+    return rows
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Checkpoint the state of an iteration, so that its plan stops growing."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _remove(spark: SparkSession, own_stage: str) -> None:
+    file_system, location = paths.resolve(spark, own_stage)
+    file_system.delete(location, True)

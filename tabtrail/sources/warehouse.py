@@ -1,15 +1,22 @@
 """A folder of named Parquet tables."""
 
+import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabtrail.schemas import TABLES
-from tabtrail.sources import paths
+from tabtrail.sources import named_tables, paths, site_buckets
 from tabtrail.sources.scratch import new_folder
 
+TOPIC_TABLES = ("discovered_topics", "refined_topics", "url_topics")
+
+# The note that lists the tables whose drafts have been committed, but not yet copied.
+_REWRITE = "rewrite"
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions that use them."""
@@ -19,26 +26,32 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 class Warehouse:
     """Tables stored as ``<root>/<name>.parquet``. Each table takes one writer at a time.
 
-    ``catalog_tables`` names sources that are read from Spark's catalog instead, such as
-    ``{"raw_history": "analytics.visits"}``. Jobs don't write to those.
+    ``catalog_tables`` names tables that live in Spark's catalog instead, such as
+    ``{"raw_history": "analytics.visits"}``. Of those, jobs may write only the ``writable`` ones.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, catalog_tables: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        catalog_tables: Mapping[str, str] | None = None,
+        writable: Collection[str] = TOPIC_TABLES,
     ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.catalog_tables = dict(catalog_tables or {})
+        self._writable = set(writable) & set(self.catalog_tables)
 
     def path(self, name: str) -> str:
         """Where the table lives."""
         if name in self.catalog_tables:
-            raise ValueError(f"{name} is the read-only catalog table {self.catalog_tables[name]}")
+            access = "writable" if name in self._writable else "read-only"
+            raise ValueError(f"{name} is the {access} catalog table {self.catalog_tables[name]}")
         return f"{self.root}/{name}.parquet"
 
     def exists(self, name: str) -> bool:
         """Whether the table has been created."""
-        return name in self.catalog_tables or paths.exists(self.spark, self.path(name))
+        return self._is_stored(name) or name in self._committed()
 
     def mark(self, name: str, step: str) -> None:
         """Note that a job has taken a step with the table. Replacing the table clears the notes."""
@@ -48,29 +61,38 @@ class Warehouse:
         """Whether the step has been noted since the table was last replaced."""
         return paths.exists(self.spark, f"{self.path(name)}/_{step}")
 
+    def note(self, subject: str) -> str:
+        """The short text that a job has left for its own restart; empty if there is none."""
+        return paths.read_text(self.spark, f"{self.root}/_notes/{subject}")
+
+    def set_note(self, subject: str, text: str) -> None:
+        """Replace that text."""
+        paths.write_text(self.spark, f"{self.root}/_notes/{subject}", text)
+
     def ensure(self, name: str) -> None:
         """Create a declared table, empty, if it is absent."""
         if not self.exists(name):
             self.append(name, empty_table(self.spark, TABLES[name]))
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows as of now: files appended later don't show up in the result."""
-        if name in self.catalog_tables:
-            table = self.spark.table(self.catalog_tables[name])
-            return table.to(StructType.fromDDL(TABLES[name])) if name in TABLES else table
-        reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
-        # Spark takes two scans of one folder to be the same, and may reuse one's shuffle for the
-        # other even if files were appended in between. An option of its own keeps each read apart.
-        return reader.option("read_id", uuid.uuid4().hex).parquet(self.path(name))
+        """The table's rows as of now. Later appends don't show, unless it is a catalog table."""
+        return (self._drafts() if name in self._committed() else self)._stored(name)
 
     def read_or_empty(self, name: str) -> DataFrame:
         """Like :meth:`read`, but a declared table that doesn't exist yet has no rows."""
         return self.read(name) if self.exists(name) else empty_table(self.spark, TABLES[name])
 
+    def read_sites(self, name: str, wanted: DataFrame) -> DataFrame:
+        """At least the rows of each ``domain`` in ``wanted``; see :meth:`bucket_by_site`."""
+        buckets = self.bucket_count(name)
+        if not buckets:
+            return self.read_or_empty(name)
+        return self._scan(name, *site_buckets.folders(self.path(name), wanted, buckets))
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Rebuild the table in full and return what was stored. ``rows`` must not read it."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        """Rebuild the table in place and return what was stored. ``rows`` must not read it."""
+        self.finish_rewrite(name)
+        return self._overwrite(name, rows)
 
     def append(self, name: str, rows: DataFrame, commit_each_task: bool = False) -> None:
         """Add rows to a declared table, creating it if it is absent.
@@ -78,10 +100,104 @@ class Warehouse:
         Normally nothing becomes visible unless the whole write succeeds. With
         ``commit_each_task``, the rows of finished tasks stay even if the job then fails.
         """
-        writer = rows.select(StructType.fromDDL(TABLES[name]).names).write.mode("append")
+        self.finish_rewrite(name)
+        rows = rows.select(StructType.fromDDL(TABLES[name]).names)
+        # Under the usual attempt number 0, a commit would also publish what a killed one left.
+        options = {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
         if commit_each_task:
-            writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-        writer.parquet(self.path(name))
+            options["mapreduce.fileoutputcommitter.algorithm.version"] = "2"
+        if name in self._writable:
+            declared = rows.to(StructType.fromDDL(TABLES[name]))
+            named_tables.insert(declared, self.catalog_tables[name], options=options)
+        else:
+            writer = site_buckets.writer(rows, self.bucket_count(name))
+            writer.options(**options).mode("append").parquet(self.path(name))
+
+    def rewrite(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables together or not at all; see :meth:`rewriting`.
+
+        The new rows may read the old ones, if those were read after :meth:`finish_rewrite`.
+        """
+        with self.rewriting(tables) as drafts:
+            for name, rows in tables.items():
+                drafts.replace(name, rows)
+
+    @contextmanager
+    def rewriting(self, names: Collection[str], buckets: int = 0) -> Iterator["Warehouse"]:
+        """A warehouse in which to draft the named tables; they replace the old ones on the way out.
+
+        A failure inside the block changes nothing. After it, one note commits all drafts, and they
+        are copied into place. If that stops halfway, reads get the drafts and the next write
+        finishes the copy. A warehouse takes one rewrite at a time.
+        """
+        self.finish_rewrite()
+        if read_only := set(names) & set(self.catalog_tables) - self._writable:
+            raise ValueError(f"read-only catalog tables: {', '.join(sorted(read_only))}")
+        layouts = {name: buckets or self.bucket_count(name) for name in names}
+        yield self._drafts()
+        for name in set(names) & self._writable:
+            named_tables.require_all_columns(self._drafts().read(name), self.catalog_tables[name])
+        self.set_note(_REWRITE, json.dumps(layouts))
+        self.finish_rewrite()
+
+    def finish_rewrite(self, of_table: str | None = None) -> None:
+        """Copy the drafts of a committed rewrite into place, and then empty them."""
+        committed, drafts = self._committed(), self._drafts()
+        if not committed or of_table not in (None, *committed):
+            return
+        for name, buckets in committed.items():
+            self._overwrite(name, drafts._stored(name), buckets)
+        self.set_note(_REWRITE, "")
+        for name in committed:
+            drafts._overwrite(name, empty_table(self.spark, "copied boolean"))
+
+    def bucket_by_site(self, name: str, buckets: int = site_buckets.BUCKETS) -> None:
+        """Lay out a declared table so that :meth:`read_sites` skips the files of most other sites.
+
+        Appends and rewrites keep the layout. A catalog table keeps the one it has.
+        """
+        if name not in self.catalog_tables and self.bucket_count(name) != buckets:
+            with self.rewriting([name], buckets) as drafts:
+                drafts.replace(name, self.read_or_empty(name))
+
+    def bucket_count(self, name: str) -> int:
+        """The number of site buckets that the table is stored in; 0 if it has none."""
+        if name in self.catalog_tables or name in self._committed():
+            return 0
+        return site_buckets.count(self.spark, self.path(name))
+
+    def _committed(self) -> dict[str, int]:
+        return json.loads(self.note(_REWRITE) or "{}")
+
+    def _drafts(self) -> "Warehouse":
+        return Warehouse(self.spark, f"{self.root}/_drafts")
+
+    def _is_stored(self, name: str) -> bool:
+        if name in self._writable:
+            return self.spark.catalog.tableExists(self.catalog_tables[name])
+        return name in self.catalog_tables or paths.exists(self.spark, self.path(name))
+
+    def _stored(self, name: str) -> DataFrame:
+        if name not in self.catalog_tables:
+            return self._scan(name, self.path(name))
+        if name in self._writable:
+            self.spark.catalog.refreshTable(self.catalog_tables[name])
+        table = self.spark.table(self.catalog_tables[name])
+        return table.to(StructType.fromDDL(TABLES[name])) if name in TABLES else table
+
+    def _scan(self, name: str, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
+        # Spark takes two scans of one folder to be the same, and may reuse one's shuffle for the
+        # other even if files were appended in between. An option of its own keeps each read apart.
+        rows = reader.option("read_id", uuid.uuid4().hex).parquet(*folders)
+        return rows.drop(site_buckets.COLUMN) if name in TABLES else rows
+
+    def _overwrite(self, name: str, rows: DataFrame, buckets: int = 0) -> DataFrame:
+        if name in self._writable:
+            named_tables.insert(rows, self.catalog_tables[name], overwrite=True)
+            return self._stored(name)
+        site_buckets.overwrite(rows, self.path(name), buckets)
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
 
 class Sandbox(Warehouse):
@@ -97,23 +213,23 @@ class Sandbox(Warehouse):
         self._written = Warehouse(spark, self.root)
         self._replaced: set[str] = set()
 
-    def exists(self, name: str) -> bool:
-        return self._written.exists(name) or self._original.exists(name)
+    def written(self, name: str) -> DataFrame:
+        """Only the rows that jobs wrote to a declared table inside this sandbox."""
+        return self._written.read_or_empty(name)
 
-    def read(self, name: str) -> DataFrame:
-        if not self._written.exists(name):
+    def _is_stored(self, name: str) -> bool:
+        return super()._is_stored(name) or self._original.exists(name)
+
+    def _stored(self, name: str) -> DataFrame:
+        if not super()._is_stored(name):
             return self._original.read(name)
         if name in self._replaced or not self._original.exists(name):
-            return self._written.read(name)
-        return self._original.read(name).unionByName(self._written.read(name))
+            return super()._stored(name)
+        return self._original.read(name).unionByName(super()._stored(name))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def _overwrite(self, name: str, rows: DataFrame, buckets: int = 0) -> DataFrame:
         self._replaced.add(name)
-        return super().replace(name, rows)
-
-    def written(self, name: str) -> DataFrame:
-        """Only the rows that jobs wrote to a declared table inside this sandbox."""
-        return self._written.read_or_empty(name)
+        return super()._overwrite(name, rows, buckets)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
