@@ -42,6 +42,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The table's current rows."""
 
+    def prepare(self) -> None:
+        """What has to happen at each start, whether or not any file has arrived."""
+
     def start(
         self,
         inbox: str,
@@ -54,6 +57,7 @@ class StreamJob(ABC):
         The inbox holds Parquet files of the ``source_table``. For a table of uploads it may hold
         the ``export_files`` themselves instead.
         """
+        self.prepare()
         reader = self.spark.readStream.options(
             maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE
         )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from tabtrail.sources.warehouse import Warehouse
 from tabtrail.streaming.job import StreamJob
-from tabtrail.topics.labelling import classify
-from tabtrail.topics.language_model import LanguageModel
+from tabtrail.topics.labelling import classify, drain_queue
+from tabtrail.topics.language_model import REPLIES_TABLE, LanguageModel
 from tabtrail.topics.sites import TopicOptions
 
 
@@ -15,6 +15,10 @@ class UrlLabels(StreamJob):
     Spent budget and saved classifiers live in the warehouse, so they carry over between batches
     and restarts, and a repeated batch finds nothing left to label. Settings are read anew for
     each batch.
+
+    A batch that meets an outage still commits: its pages wait in the retry queue, which each later
+    batch and each start works off. The first start lays out labels and replies by site, so that a
+    batch reads only the buckets of its own sites and of those with queued pages.
     """
 
     source_table = "raw_history"
@@ -31,6 +35,13 @@ class UrlLabels(StreamJob):
         self.model = model
         self.options = options
 
+    def prepare(self) -> None:
+        self.warehouse.finish_rewrite()
+        for name in ("url_topics", REPLIES_TABLE):
+            if not self.warehouse.bucket_count(name):
+                self.warehouse.bucket_by_site(name)
+        drain_queue(self.warehouse, self.warehouse.read("site_settings"), self.model, self.options)
+
     def update(self, batch: DataFrame, batch_id: int) -> None:
         settings = self.warehouse.read("site_settings")
         classify(self.warehouse, batch, settings, self.model, self.options)

@@ -10,9 +10,9 @@ from tabtrail.sources.warehouse import Warehouse
 from tabtrail.topics.sites import (
     TopicOptions,
     budget_left,
-    distinct_urls,
     on_sites,
-    with_row_counts,
+    site_limit,
+    with_classified_urls,
 )
 
 
@@ -48,7 +48,7 @@ def pending_batches(
     visits: DataFrame, labels: DataFrame, sites: DataFrame, options: TopicOptions
 ) -> DataFrame:
     """The :func:`pending_urls` in labelling batches, oldest first."""
-    return _oldest_first(_stored_pending(visits, labels, sites), options)
+    return _oldest_first(stored_pending(visits, labels, sites), options)
 
 
 def routed_batches(
@@ -57,24 +57,35 @@ def routed_batches(
     settings: DataFrame,
     options: TopicOptions = TopicOptions(),
 ) -> DataFrame:
-    """The :func:`pending_batches` with their ``route``: ``llm`` or the classifier's ``model``.
+    """The :func:`pending_batches`, :func:`with_routes` by what the label table has spent."""
+    pending = stored_pending(visits, labels, settings)
+    busy_sites = on_sites(settings, pending.select("domain").distinct())
+    return with_routes(pending, with_classified_urls(busy_sites, labels), options)
 
-    A batch goes to the language model whole if any budget is left when its turn comes.
+
+def with_routes(pending: DataFrame, sites: DataFrame, options: TopicOptions) -> DataFrame:
+    """Batch pages oldest first, and add their ``route``: ``llm`` or the classifier's ``model``.
+
+    A batch goes to the language model whole if, after the site's ``classified_urls``, any budget
+    is left when its turn comes. ``granted_limit`` is the limit under which that was decided.
     """
-    pending = _stored_pending(visits, labels, settings)
-    spent = distinct_urls(on_sites(labels, pending.select("domain").distinct()))
-    budgets = with_row_counts(settings, classified_urls=spent).select(
-        "domain", budget_left(options).alias("budget_left")
+    budgets = sites.select(
+        "domain", budget_left(options).alias("left"), site_limit(options).alias("granted_limit")
     )
-    affordable = F.col("batch_no") * options.labelling_batch_size < F.col("budget_left")
-    batches = _oldest_first(pending, options)
+    affordable = F.col("batch_no") * options.labelling_batch_size < F.col("left")
     return (
-        lookup_join(batches, budgets, ["domain"], "inner")
+        lookup_join(_oldest_first(pending, options), budgets, ["domain"], "inner")
         .withColumn("route", F.when(affordable, "llm").otherwise("model"))
-        .drop("budget_left")
+        .drop("left")
     )
 
 
+def stored_pending(visits: DataFrame, labels: DataFrame, sites: DataFrame) -> DataFrame:
+    """The :func:`pending_urls`, staged. For a few visits, only their URLs' labels are shuffled."""
+    own_labels = narrowed(labels, visits, ["domain", "url"], visits.count())
+    return stage(pending_urls(visits, on_sites(own_labels, sites), sites))
+
+
 def llm_budget_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed site's unlabelled URLs, with their batch and whether the budget pays for it."""
     warehouse = Warehouse(spark, data_dir)
@@ -86,12 +97,6 @@ def llm_budget_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("domain", "url", "title", "first_id", "batch_no", "route")
 
 
-def _stored_pending(visits: DataFrame, labels: DataFrame, sites: DataFrame) -> DataFrame:
-    """For a micro-batch of visits, only the labels of its own URLs are shuffled."""
-    own_labels = narrowed(labels, visits, ["domain", "url"], visits.count())
-    return stage(pending_urls(visits, on_sites(own_labels, sites), sites))
-
-
 def _oldest_first(pending: DataFrame, options: TopicOptions) -> DataFrame:
     per_site = Ordering.of(pending, ["domain"], ["first_id"])
     return in_batches(pending, per_site, options.labelling_batch_size)

@@ -1,5 +1,7 @@
 """Labelling URLs: by language model within each site's budget, and by classifier beyond it."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,11 @@ from tabtrail.classifier.training import load_or_train
 from tabtrail.functions.labels import label_set
 from tabtrail.operators.checks import repeated_values
 from tabtrail.operators.joins import lookup_join
+from tabtrail.schemas import TABLES
 from tabtrail.sources.scratch import stage, temporary_stages
-from tabtrail.sources.warehouse import Sandbox, Warehouse
-from tabtrail.topics import prompts
-from tabtrail.topics.batches import pending_batches, routed_batches
+from tabtrail.sources.warehouse import Sandbox, Warehouse, empty_table
+from tabtrail.topics import prompts, retry_queue
+from tabtrail.topics.batches import pending_batches
 from tabtrail.topics.keyword_model import KEYWORD_MODEL
 from tabtrail.topics.language_model import LanguageModel, ask
 from tabtrail.topics.replies import reply_labels, reply_reasons, reply_statuses
@@ -19,7 +22,10 @@ from tabtrail.topics.sites import TopicOptions, on_sites
 
 APPENDED_COLUMNS = ("domain", "url", "title", "label_source", "topics")
 
-_BATCH = ["domain", "batch_no"]
+_HALVES = """array(
+    slice(entries, 1, int(size(entries) div 2)),
+    slice(entries, int(size(entries) div 2) + 1, size(entries))
+)"""
 
 
 def modelled_sites(warehouse: Warehouse, settings: DataFrame) -> DataFrame:
@@ -35,27 +41,43 @@ def with_taxonomy_json(requests: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 
 def label_by_language_model(
-    warehouse: Warehouse, pages: DataFrame, settings: DataFrame, model: LanguageModel
+    warehouse: Warehouse,
+    pages: DataFrame,
+    settings: DataFrame,
+    model: LanguageModel,
+    taxonomy: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``topics`` and ``label_source`` to batched pages, with one request per batch.
 
-    The pages of a call that got no reply at all are left out.
-    """
-    taxonomy = warehouse.read_or_empty("refined_topics")
-    requests = with_taxonomy_json(prompts.pack_batches(pages), taxonomy).select(
-        F.lit("assign").alias("stage"),
-        "domain",
-        "batch_no",
-        "entries",
-        prompts.labelling_prompt().alias("prompt"),
-    )
-    return reply_labels(ask(warehouse, requests, model).where(F.isnotnull("reply")), settings)
-
+    A model that refuses a request needn't say which page it objects to. The batch is asked again
+    in halves, and those in halves, until each such page stands alone: one page of twenty costs at
+    most ten more requests. All sites' refused batches take these steps together.
 
-def label_by_classifier(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    """Add ``topics`` and ``label_source`` to the pages of the sites that can have a classifier."""
-    classifiers = load_or_train(warehouse, pages.select("domain").distinct())
-    return with_predicted_topics(pages, classifiers).withColumn("label_source", F.lit("model"))
+    A page without a reply has null in both columns. ``error`` says why, and ``refused`` whether
+    the page itself was the reason. The ``taxonomy`` is the stored one unless another is given.
+    """
+    if taxonomy is None:
+        taxonomy = warehouse.read_or_empty("refined_topics")
+    batches, settled = prompts.pack_batches(pages), []
+    divisible = F.col("refused") & (F.size("entries") > 1)
+    while True:
+        requests = with_taxonomy_json(batches, taxonomy).select(
+            F.lit("assign").alias("stage"),
+            "domain",
+            "batch_no",
+            "entries",
+            prompts.labelling_prompt().alias("prompt"),
+        )
+        calls = stage(ask(warehouse, requests, model))
+        settled.append(calls.where(~divisible))
+        if calls.where(divisible).isEmpty():
+            break
+        halves = F.explode(F.expr(_HALVES)).alias("entries")
+        batches = calls.where(divisible).select("domain", "batch_no", halves)
+
+    labelled = reply_labels(reduce(DataFrame.union, settled), settings)
+    answers = {name: F.when(F.isnull("error"), F.col(name)) for name in ("topics", "label_source")}
+    return labelled.withColumns(answers)
 
 
 def explain(warehouse: Warehouse, pages: DataFrame, model: LanguageModel) -> DataFrame:
@@ -90,25 +112,32 @@ def classify(
 ) -> None:
     """Append a label row for each URL among ``visits`` that a modelled site hasn't labelled.
 
-    The label table is the only record of progress and of budget spent, so a run that stopped
-    can simply be started again. The language model's rows are stored first, which lets the
-    classifiers learn from them. A batch that gets no reply spends nothing and stays pending, and
-    its site's classifier waits for it, so an outage only delays the result.
+    Progress and budget spent are read from the tables, so a run that stopped can simply be started
+    again. The language model's rows are stored first, which lets the classifiers learn from them.
+
+    No page is lost on the way. One that the model refuses is set aside with the error. Pages that
+    an outage leaves unanswered, and those that wait for a classifier, go into the
+    :mod:`~tabtrail.topics.retry_queue`, which every later run works off along with its own visits.
     """
+    warehouse.finish_rewrite()
     warehouse.ensure("url_topics")
-    sites = modelled_sites(warehouse, settings)
-    routed = stage(routed_batches(visits, warehouse.read("url_topics"), sites, options))
+    sites = stage(modelled_sites(warehouse, settings))
+    pages = stage(retry_queue.routed_pages(warehouse, visits, sites, options))
+    unanswered = _store_paid_labels(warehouse, pages.where("route = 'llm'"), sites, model)
+    waiting = _store_predicted_labels(warehouse, pages.where("route = 'model'"), unanswered)
+    retry_queue.keep_only(warehouse, sites, unanswered.unionByName(waiting))
 
-    affordable, over_budget = routed.where("route = 'llm'"), routed.where("route = 'model'")
-    if paid_pages := affordable.count():
-        labelled = stage(label_by_language_model(warehouse, affordable, settings, model))
-        warehouse.append("url_topics", labelled)
-        if labelled.count() < paid_pages:
-            waiting = affordable.select(_BATCH).subtract(labelled.select(_BATCH)).select("domain")
-            over_budget = lookup_join(over_budget, waiting.distinct(), ["domain"], "left_anti")
 
-    if not over_budget.isEmpty():
-        warehouse.append("url_topics", label_by_classifier(warehouse, over_budget))
+def drain_queue(
+    warehouse: Warehouse,
+    settings: DataFrame,
+    model: LanguageModel,
+    options: TopicOptions = TopicOptions(),
+) -> None:
+    """Finish the pages that earlier runs had to leave, without reading any visits."""
+    if not warehouse.read_or_empty(retry_queue.QUEUE_TABLE).isEmpty():
+        no_visits = empty_table(warehouse.spark, TABLES["raw_history"])
+        classify(warehouse, no_visits, settings, model, options)
 
 
 def labelling_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +178,39 @@ def explain_conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain(warehouse, repeated.where("disputed"), KEYWORD_MODEL)
 
 
+def _store_paid_labels(
+    warehouse: Warehouse, pages: DataFrame, sites: DataFrame, model: LanguageModel
+) -> DataFrame:
+    """Store what the model answers and what it refuses; return the pages that got neither."""
+    if pages.isEmpty():
+        return pages.limit(0)
+    labelled = label_by_language_model(warehouse, pages, sites, model)
+    warehouse.append("url_topics", labelled.where(F.isnull("error")))
+    failures = labelled.where(F.isnotnull("error")).select("domain", "url", "error", "refused")
+    if failures.isEmpty():
+        return pages.limit(0)
+    failed = stage(pages.drop("error").join(failures, ["domain", "url"]))
+    retry_queue.set_aside(warehouse, failed.where("refused"))
+    return failed.where("NOT refused").drop("refused")
+
+
+def _store_predicted_labels(
+    warehouse: Warehouse, pages: DataFrame, unanswered: DataFrame
+) -> DataFrame:
+    """Store the classifiers' labels, and return the pages of the sites that have none yet.
+
+    A classifier is trained once, so not while labels that it should learn from are outstanding.
+    """
+    if pages.isEmpty():
+        return pages.limit(0)
+    trainable = pages.select("domain").distinct().subtract(unanswered.select("domain").distinct())
+    classifiers = load_or_train(warehouse, trainable)
+    predicted = with_predicted_topics(pages.select("domain", "url", "title"), classifiers)
+    warehouse.append("url_topics", predicted.withColumn("label_source", F.lit("model")))
+    trained = classifiers.where(F.isnull("label")).select("domain")
+    return lookup_join(pages, trained, ["domain"], "left_anti")
+
+
 def _all_pending(warehouse: Warehouse) -> DataFrame:
     return pending_batches(
         warehouse.read("raw_history"),

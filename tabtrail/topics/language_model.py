@@ -9,7 +9,6 @@ import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
@@ -24,6 +23,10 @@ from tabtrail.sources.warehouse import Warehouse
 REPLIES_TABLE = "model_replies"
 
 _CALL = ["stage", "domain", "batch_no"]
+_OUTCOME = {"reply": pa.string(), "error": pa.string(), "refused": pa.bool_()}
+
+# After this many calls in a row have used up their attempts, a task takes the model to be down.
+_FAILURES_OF_AN_OUTAGE = 3
 
 
 class LanguageModel(Protocol):
@@ -33,7 +36,10 @@ class LanguageModel(Protocol):
     wave_size: int | None
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """Swap each request's ``prompt`` for a ``reply``, or for an ``error`` if the call fails."""
+        """Swap each request's ``prompt`` for a ``reply``, or for an ``error`` if the call fails.
+
+        ``refused`` says that the error is about the prompt, so that waiting wouldn't help.
+        """
 
 
 @dataclass(frozen=True)
@@ -45,8 +51,9 @@ class TextModel:
     are stored after every ``wave_size`` calls or so, which is the most that a stop can lose.
 
     A call that raises is made up to ``attempts`` times, with a pause that starts at
-    ``backoff_seconds`` and doubles. A ``ValueError`` or ``TypeError`` is taken to be about the
-    prompt itself, and ends the attempts.
+    ``backoff_seconds`` and doubles. During an outage, a task tries each prompt only once until a
+    call gets through again. An error that is one of the ``refusals``, like a reply that isn't
+    text, is taken to be about the prompt itself, and ends the attempts.
     """
 
     complete: Callable[[str], str]
@@ -56,11 +63,12 @@ class TextModel:
     wave_size: int | None = 5_000
     attempts: int = 3
     backoff_seconds: float = 1.0
+    refusals: tuple[type[Exception], ...] = (ValueError, TypeError)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         ship_code_with_tasks()
         calls_per_task = self.calls_per_task
-        call = partial(_call, self.complete, self.attempts, self.backoff_seconds)
+        call = _Caller(self.complete, self.attempts, self.backoff_seconds, self.refusals)
 
         def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(calls_per_task) as pool:
@@ -69,8 +77,8 @@ class TextModel:
                     prompts = batch["prompt"].to_pylist()
                     outcomes = list(call_each(call, prompts))
                     answered = batch.drop_columns("prompt")
-                    for index, name in enumerate(("reply", "error")):
-                        values = pa.array([outcome[index] for outcome in outcomes], pa.string())
+                    for index, (name, kind) in enumerate(_OUTCOME.items()):
+                        values = pa.array([outcome[index] for outcome in outcomes], kind)
                         answered = answered.append_column(name, values)
                     yield answered
 
@@ -78,7 +86,7 @@ class TextModel:
         # Spark would drop a repartition by the id itself as redundant, and then merge the tasks.
         tasks = self.tasks or shuffle_partitions(requests)
         dealt = requests.repartition(tasks, F.xxhash64("prompt_id"))
-        return dealt.mapInArrow(answer_batches, schema)
+        return dealt.mapInArrow(answer_batches, schema.add("refused", "boolean"))
 
 
 @dataclass(frozen=True)
@@ -94,7 +102,8 @@ class RecordedModel:
         calls = self.calls.withColumn("batch_no", F.expr("if(stage = 'refine', 0, batch_no)"))
         logged = calls.groupBy(_CALL).agg(F.min_by("reply", "call_id").alias("reply"))
         answered = requests.drop("prompt").join(logged, _CALL, "left")
-        return answered.withColumn("error", F.when(F.isnull("reply"), "no reply was logged"))
+        error = F.when(F.isnull("reply"), "no reply was logged")
+        return answered.withColumns({"error": error, "refused": F.lit(False)})
 
 
 def ask(
@@ -102,24 +111,30 @@ def ask(
     requests: DataFrame,
     model: LanguageModel,
     usable: Callable[[Column], Column] = F.isnotnull,
+    occasion: str = "",
 ) -> DataFrame:
-    """Swap each request's ``prompt`` for its stored ``reply``, or its ``error`` if it has none.
+    """Swap each request's ``prompt`` for its stored ``reply``, or for its latest ``error``.
 
-    Requests also carry the ``stage``, ``domain`` and ``batch_no`` that the call is recorded
-    under. Equal prompts are paid for once. One that has no ``usable`` reply yet is asked again
-    by each run, and meanwhile gets any reply that there is.
+    ``refused`` tells whether that error was about the prompt. Requests also carry the ``stage``,
+    ``domain`` and ``batch_no`` that the call is recorded under. Equal prompts are paid for once on
+    each ``occasion``. One that has no ``usable`` reply yet is asked again by each run, and
+    meanwhile gets any reply that there is.
     """
-    prompt_id = F.sha2(F.concat(F.lit(f"{model.name}\n"), "prompt"), 256)
+    asker = f"{model.name}\t{occasion}" if occasion else model.name
+    prompt_id = F.sha2(F.concat(F.lit(f"{asker}\n"), "prompt"), 256)
     requests = stage(requests.withColumn("prompt_id", prompt_id))
     count = requests.count()
 
     def stored_replies() -> DataFrame:
-        own = narrowed(warehouse.read_or_empty(REPLIES_TABLE), requests, ["prompt_id"], count)
+        nearby = warehouse.read_sites(REPLIES_TABLE, requests)
+        own = narrowed(nearby, requests, ["prompt_id"], count)
         usable_reply = F.min(F.when(usable(F.col("reply")), F.col("reply")))
+        failure = F.when(F.count("reply") == 0, F.max(F.struct("asked_at", "error", "refused")))
         return own.groupBy("prompt_id").agg(
             usable_reply.isNotNull().alias("settled"),
             F.coalesce(usable_reply, F.min("reply")).alias("reply"),
-            F.when(F.count("reply") == 0, F.min("error")).alias("error"),
+            failure["error"].alias("error"),
+            failure["refused"].eqNullSafe(True).alias("refused"),
         )
 
     unanswered = (
@@ -128,7 +143,8 @@ def ask(
         .join(stored_replies().where("settled"), "prompt_id", "left_anti")
     )
     for wave in _waves(unanswered, count, model.wave_size):
-        warehouse.append(REPLIES_TABLE, model.answer(wave), commit_each_task=True)
+        outcomes = model.answer(wave).withColumn("asked_at", F.current_timestamp())
+        warehouse.append(REPLIES_TABLE, outcomes, commit_each_task=True)
     answered = lookup_join(requests.drop("prompt"), stored_replies(), ["prompt_id"], "left")
     return answered.drop("prompt_id", "settled")
 
@@ -164,20 +180,36 @@ def _waves(requests: DataFrame, at_most: int, size: int | None) -> Iterator[Data
         yield drawn.where(F.col("lot").between(first, following - 1)).drop("lot")
 
 
-def _call(
-    complete: Callable[[str], str], attempts: int, pause: float, prompt: str
-) -> tuple[str | None, str | None]:
-    """The reply, or the last error. Whatever the model raises belongs to this call alone."""
-    try:
-        reply = complete(prompt)
+@dataclass
+class _Caller:
+    """One task's calls. Whatever the model raises belongs to that call alone."""
+
+    complete: Callable[[str], str]
+    attempts: int
+    first_pause: float
+    refusals: tuple[type[Exception], ...]
+    failures_in_a_row: int = 0
+
+    def __call__(self, prompt: str) -> tuple[str | None, str | None, bool]:
+        is_down = self.failures_in_a_row >= _FAILURES_OF_AN_OUTAGE
+        reply, error, refused = self._once(prompt)
+        for retry in range(0 if is_down else self.attempts - 1):
+            if error is None or refused:
+                break
+            time.sleep(self.first_pause * 2**retry)
+            reply, error, refused = self._once(prompt)
+        self.failures_in_a_row = 0 if error is None or refused else self.failures_in_a_row + 1
+        return reply, error, refused
+
+    def _once(self, prompt: str) -> tuple[str | None, str | None, bool]:
+        try:
+            reply = self.complete(prompt)
+        except Exception as error:
+            message = _storable(f"{type(error).__name__}: {error}")
+            return None, message, isinstance(error, self.refusals)
         if not isinstance(reply, str):
-            raise TypeError(f"the model returned {type(reply).__name__} instead of text")
-        return _storable(reply), None
-    except Exception as error:
-        if attempts <= 1 or isinstance(error, TypeError | ValueError):
-            return None, _storable(f"{type(error).__name__}: {error}")
-    time.sleep(pause)
-    return _call(complete, attempts - 1, 2 * pause, prompt)
+            return None, f"the model returned {type(reply).__name__} instead of text", True
+        return _storable(reply), None, False
 
 
 def _storable(text: str) -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtrail.functions.labels import OTHER
+from tabtrail.sources.scratch import stage
 from tabtrail.sources.warehouse import Sandbox, Warehouse
 from tabtrail.topics.batches import pending_urls
 from tabtrail.topics.discovery import discover
@@ -11,7 +12,7 @@ from tabtrail.topics.keyword_model import KEYWORD_MODEL
 from tabtrail.topics.labelling import classify
 from tabtrail.topics.language_model import LanguageModel, RecordedModel
 from tabtrail.topics.refinement import refine
-from tabtrail.topics.sites import TopicOptions, distinct_urls, with_row_counts
+from tabtrail.topics.sites import TopicOptions, with_row_counts
 
 
 def model_topics(
@@ -28,29 +29,25 @@ def model_topics(
     and a site whose calls fail holds up no other.
     """
     history = warehouse.read("raw_history")
-    labelled_before = distinct_urls(warehouse.read_or_empty("url_topics"))
+    counts_before = stage(_label_counts(warehouse.read_or_empty("url_topics"), -1))
 
     discovered = discover(warehouse, settings, model, options)
     refined = refine(warehouse, settings, model, options)
     classify(warehouse, history, settings, labelling_model or model, options)
 
     labels = warehouse.read("url_topics")
-    added = labels.where(F.isnotnull("label_source")).join(
-        labelled_before, ["domain", "url"], "left_anti"
-    )
-    by_language_model = added.where("label_source != 'model'")
-    return with_row_counts(
+    counts = _label_counts(labels, 1).union(counts_before)
+    added = counts.groupBy("domain").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
+    topics = with_row_counts(
         settings.select("domain"),
         visits=history,
         discovered_added=discovered,
         discovered_total=warehouse.read("discovered_topics"),
         refined_added=refined,
         refined_total=warehouse.read("refined_topics"),
-        llm_urls=by_language_model,
-        model_urls=added.where("label_source = 'model'"),
-        other_urls=by_language_model.where(F.array_contains("topics", OTHER)),
-        unlabelled_urls=pending_urls(history, labels, settings),
     )
+    report = topics.join(added, "domain", "left").fillna(0)
+    return with_row_counts(report, unlabelled_urls=pending_urls(history, labels, settings))
 
 
 def topic_modeling_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +55,14 @@ def topic_modeling_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Sandbox(spark, data_dir)
     recorded = RecordedModel(warehouse.read("llm_calls"))
     return model_topics(warehouse, warehouse.read("site_settings"), recorded, KEYWORD_MODEL)
+
+
+def _label_counts(labels: DataFrame, sign: int) -> DataFrame:
+    by_language_model = F.col("label_source") != "model"
+    kinds = {
+        "llm_urls": by_language_model,
+        "model_urls": ~by_language_model,
+        "other_urls": by_language_model & F.array_contains("topics", OTHER),
+    }
+    counts = [(sign * F.count_if(kind)).alias(name) for name, kind in kinds.items()]
+    return labels.where(F.isnotnull("label_source")).groupBy("domain").agg(*counts)

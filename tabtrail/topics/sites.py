@@ -66,10 +66,19 @@ def refinement_ready(options: TopicOptions) -> Column:
     return F.col("refined_rows") >= options.least_refined_topics
 
 
+def site_limit(options: TopicOptions) -> Column:
+    """How many of a site's URLs the language model may label in all."""
+    return F.coalesce("llm_limit", F.lit(options.default_llm_limit)).cast("bigint")
+
+
 def budget_left(options: TopicOptions) -> Column:
     """How many more URLs the language model may label, given the site's ``classified_urls``."""
-    limit = F.coalesce("llm_limit", F.lit(options.default_llm_limit))
-    return F.greatest(limit, "classified_urls") - F.col("classified_urls")
+    return F.greatest(site_limit(options), "classified_urls") - F.col("classified_urls")
+
+
+def with_classified_urls(sites: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each site's number of distinct labelled URLs, which is what it has spent."""
+    return with_row_counts(sites, classified_urls=distinct_urls(on_sites(labels, sites)))
 
 
 def stage_gates(

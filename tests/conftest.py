@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, settings
 from tabtrail.operators.ordering import LEAST_ROWS_SETTING
 from tabtrail.session import build_session
 from tests.support.awkward_tables import write_awkward_tables
+from tests.support.models import Requests
 
 # Tests are too short to repay the JVM's optimizing compiler.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -56,6 +57,12 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def requests(tmp_path_factory):
+    """Made-up language models, and the requests that they have had."""
+    return Requests(tmp_path_factory.mktemp("requests"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A sample warehouse of realistic data. Tests that need it are skipped without one."""
