@@ -34,23 +34,17 @@ def numbered_topic_text(discovered: DataFrame) -> DataFrame:
     )
 
 
-def refine(
+def proposed_topics(
     warehouse: Warehouse,
-    settings: DataFrame,
+    sites: DataFrame,
     model: LanguageModel,
-    options: TopicOptions = TopicOptions(),
+    options: TopicOptions,
+    occasion: str = "",
 ) -> DataFrame:
-    """Ask for a taxonomy for each listed site that lacks one, and return the topics appended.
-
-    ``topics_sent`` is the number of discovered topics that the request held. A site whose call
-    fails or whose reply is unusable stays on record in the replies table and gets nothing. It is
-    asked again by each run until a reply has enough topics for a taxonomy.
-    """
-    stored = warehouse.read_or_empty("refined_topics")
-    unfinished = with_row_counts(settings, refined_rows=stored).where(~refinement_ready(options))
-    discovered = on_sites(warehouse.read_or_empty("discovered_topics"), unfinished)
+    """The topics into which the model merges each site's discovered ones, in one request."""
+    discovered = on_sites(warehouse.read_or_empty("discovered_topics"), sites)
     requests = (
-        unfinished.join(numbered_topic_text(discovered), "domain", "left")
+        sites.join(numbered_topic_text(discovered), "domain", "left")
         .fillna({"topics": 0, "topic_text": ""})
         .select(
             F.lit("refine").alias("stage"),
@@ -61,9 +55,25 @@ def refine(
         )
     )
     enough = options.least_refined_topics
-    answered = ask(warehouse, requests, model, usable=lambda reply: topic_count(reply) >= enough)
-    topics = reply_topics(answered).select("domain", "topic_name", *TOPIC_DETAILS, "topics_sent")
-    new = stage(unstored_topics(topics, stored))
+    answered = ask(warehouse, requests, model, lambda reply: topic_count(reply) >= enough, occasion)
+    return reply_topics(answered).select("domain", "topic_name", *TOPIC_DETAILS, "topics_sent")
+
+
+def refine(
+    warehouse: Warehouse,
+    settings: DataFrame,
+    model: LanguageModel,
+    options: TopicOptions = TopicOptions(),
+) -> DataFrame:
+    """Ask for a taxonomy for each listed site that lacks one, and return the topics appended.
+
+    ``topics_sent`` is the number of discovered topics that the request held. A site whose call
+    fails or whose reply is unusable stays on record in the replies table and gets nothing. It is
+    asked again by each run until a reply has enough topics for a taxonomy.
+    """
+    stored = warehouse.read_or_empty("refined_topics")
+    unfinished = with_row_counts(settings, refined_rows=stored).where(~refinement_ready(options))
+    new = stage(unstored_topics(proposed_topics(warehouse, unfinished, model, options), stored))
     warehouse.append("refined_topics", new)
     return new
 
