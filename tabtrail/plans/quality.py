@@ -11,9 +11,12 @@ from tabtrail.sources.warehouse import Warehouse, read_table
 
 REPORT_TABLE = "data_quality_report"
 
-DECLARED_CHECKS = (
+MODEL_CHECKS = (
     ColumnChecks("raw_history", "id"),
     ColumnChecks("browsing_activity", "id", parent=("raw_history", "id")),
+)
+DECLARED_CHECKS = (
+    *MODEL_CHECKS,
     ColumnChecks("url_topics", "url", parent=("raw_history", "url"), per="domain"),
 )
 
