@@ -27,6 +27,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     )
 
 
+def lookup_condition(key: str, lookup_key: str) -> str:
+    """The SQL condition that shapes a join on one column like a :func:`lookup_join`."""
+    return f"{key} = {lookup_key} AND hash({key}) = hash({lookup_key})"
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """The lower-case ``name``, lengthened until no column has it."""
     taken = {column.lower() for column in rows.columns}

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from tabtrail.operators.joins import lookup_condition
 from tabtrail.plans.build import MODELS, rebuild_models
 from tabtrail.plans.fact import FACT_TABLE
 from tabtrail.sources.catalog import quoted
@@ -25,8 +26,9 @@ def publish_dashboard(
     staging tables are stored in the folder of ``database``, which is created if it is absent.
 
     The views hold no rows, so labels show as soon as they are appended. New visits show after
-    publishing again, which replaces all five. As with any table of files, a session that has
-    already read one needs ``REFRESH TABLE`` to see what another session wrote to it.
+    publishing again, which replaces all five, or none if the build fails. As with any table of
+    files, a session that has already read one needs ``REFRESH TABLE`` to see what another session
+    wrote to it.
     """
     for source in map(spark.catalog.getTable, (history_table, label_table)):
         in_database = (source.database or "").lower() == database.lower()
@@ -56,12 +58,12 @@ def summary_statement(fact: str, labels: str, timelines: Sequence[str] = ()) ->
             FROM {fact}
             GROUP BY ALL
         ), page_topics AS (
-            SELECT DISTINCT url, topic
+            SELECT DISTINCT url AS page, topic
             FROM (SELECT url, explode(topics) AS topic FROM {labels})
             WHERE topic IS NOT NULL
         )
         SELECT domain, topic, time_of_day, sum(visits) AS visits, count(DISTINCT url) AS urls,
                count(DISTINCT {session}) AS sessions
-        FROM pages LEFT JOIN page_topics USING (url)
+        FROM pages LEFT JOIN page_topics ON {lookup_condition("url", "page")}
         GROUP BY ALL
     """

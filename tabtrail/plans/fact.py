@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtrail.functions.times import LONG_GAP_SECONDS
-from tabtrail.operators.joins import lookup_join
+from tabtrail.operators.joins import lookup_condition, lookup_join
 from tabtrail.plans.staging import calendar_columns, with_sessions, with_url_parts
 from tabtrail.sources.warehouse import Sandbox
 
@@ -77,7 +77,9 @@ def fact_statement(
     visits = ", ".join(dict.fromkeys([*timelines, "id", "title", "datetime", "url", "domain"]))
     return (
         f"SELECT {', '.join([*timelines, *_FACT_COLUMNS])} FROM (SELECT {visits} FROM {history}) "
-        f"JOIN {sessions} USING (id) JOIN {times} USING (id) JOIN {urls} USING (url)"
+        f"JOIN {sessions} USING (id) JOIN {times} USING (id) "
+        f"JOIN (SELECT url AS page, * EXCEPT (url) FROM {urls}) "
+        f"ON {lookup_condition('url', 'page')}"
     )
 
 

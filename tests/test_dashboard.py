@@ -1,5 +1,6 @@
 """The lasting dashboard views, over a few made-up visits in the catalog."""
 
+import re
 import uuid
 from datetime import datetime
 
@@ -8,8 +9,11 @@ import pytest
 from tabtrail.cli import main
 from tabtrail.plans.build import MODELS
 from tabtrail.plans.dashboard import SUMMARY_VIEW, publish_dashboard
+from tabtrail.plans.dashboard_feed import feed_dashboard
 from tabtrail.plans.fact import FACT_TABLE
 from tabtrail.plans.staging import SESSIONS_TABLE
+from tabtrail.schemas import TABLES
+from tabtrail.sources.warehouse import TOPIC_TABLES, Warehouse
 from tests.support.compare import assert_same_rows
 
 # The last column has the name of one that the staging tables add.
@@ -75,3 +79,44 @@ def test_a_source_is_never_published_over(spark, names):
     spark.sql(f"CREATE VIEW {database}.{SESSIONS_TABLE} AS SELECT * FROM {history}")
     with pytest.raises(ValueError, match="replace the source"):
         publish_dashboard(spark, f"{database}.{SESSIONS_TABLE}", labels, database)
+
+
+def test_topic_runs_feed_the_views_by_name(spark, names, tmp_path, requests):
+    history, labels, database = names
+    summary = publish_dashboard(spark, *names)
+    tables = {name: f"{database}.{name}" for name in TOPIC_TABLES}
+    warehouse = Warehouse(spark, tmp_path, tables | {"raw_history": history, "url_topics": labels})
+    settings = spark.createDataFrame([("a", None, None, "u")], TABLES["site_settings"]).cache()
+
+    added = [("a", name, "added", 0, 0, 0) for name in ("Chess", "Garden", "Travel")]
+    gained = [("a", name, "absent", 1, 0, 2) for name in ("None", "Scrolling")]
+    gains = feed_dashboard(warehouse, summary, settings, requests.model())
+    assert_same_rows(gains, [("a", None, "absent", 0, 2, 0), *added, *gained])
+    assert requests.since_last_look() == [[], [], ["u"]]
+
+    again = feed_dashboard(warehouse, summary, settings, requests.model())
+    assert again.where("taxonomy = 'added' OR llm_urls > 0").isEmpty()
+    assert requests.since_last_look() == []
+    assert spark.newSession().table(tables["refined_topics"]).count() == 3
+    assert [path.name for path in tmp_path.iterdir()] == ["model_replies.parquet"]
+
+
+def test_a_hot_url_is_split_in_both_joins_of_the_views(spark, names, configure):
+    history, labels, _ = names
+    url = "if(id % 10 = 0, string(id), 'hot')"
+    columns = ["id", "1", "timestamp_ntz'2025-01-01'", "''", url, "md5(string(id))", "''"]
+    spark.range(10, 40_000).selectExpr(*columns).write.insertInto(history)
+    spark.sql(f"INSERT INTO {labels} VALUES ('hot', array('Chess'))")
+    summary = publish_dashboard(spark, *names)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    rows = spark.table(summary)
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"SortMergeJoin\(skew=true\) \[url", plan)) == 2
