@@ -13,8 +13,8 @@ from tabtrail.operators.ordering import numbered_by_content
 from tabtrail.plans.fact import FACT_TABLE, fact_model
 from tabtrail.schemas import VISIT_FIELDS, VISIT_IDENTITY, VISIT_TEXT_FIELDS
 from tabtrail.sources.browser_json import exported_visits
-from tabtrail.sources.export_folder import read_whole_files
-from tabtrail.sources.history_csv import bad_records, csv_visits
+from tabtrail.sources.history_csv import bad_records, csv_visits, read_csv_visits
+from tabtrail.sources.json_ranges import read_exported_visits
 from tabtrail.sources.scratch import stage, temporary_stages
 from tabtrail.sources.warehouse import Sandbox, Warehouse, read_table
 
@@ -38,7 +38,7 @@ def as_history(visits: DataFrame, last_id: int = 0, tie_breakers: Sequence[str]
 @temporary_stages()
 def load_csv_folder(warehouse: Warehouse, csv_folder: str) -> DataFrame:
     """Replace the history with the good records of CSV files, and set the bad ones aside."""
-    records = stage(csv_visits(read_whole_files(warehouse.spark, csv_folder)))
+    records = stage(read_csv_visits(warehouse.spark, csv_folder))
     warehouse.replace(REJECTED_TABLE, bad_records(records))
     good = records.where(F.isnull("problem"))
     return warehouse.replace("raw_history", as_history(good, tie_breakers=["file_id", "record_no"]))
@@ -50,7 +50,7 @@ def load_export_folder(warehouse: Warehouse, export_folder: str) -> DataFrame:
 
     A visit that several files hold is loaded once, and each account gets its own timeline.
     """
-    visits = exported_visits(read_whole_files(warehouse.spark, export_folder))
+    visits = read_exported_visits(warehouse.spark, export_folder)
     visits = visits.withColumns({name: empty_to_null(F.col(name)) for name in VISIT_TEXT_FIELDS})
     distinct = stage(visits.select(*VISIT_IDENTITY).distinct())
     history = warehouse.replace("raw_history", as_history(distinct))
@@ -66,13 +66,16 @@ def load_export_folder(warehouse: Warehouse, export_folder: str) -> DataFrame:
 
 
 @temporary_stages()
-def append_new_visits(warehouse: Warehouse, files: DataFrame) -> int:
+def append_new_visits(warehouse: Warehouse, files: DataFrame | str) -> int:
     """Append the visits of JSON exports that the history lacks; return the id that theirs follow.
 
-    The table itself is the record of what was loaded, so the job can be repeated at any point.
+    ``files`` is a table of uploads, or a folder. The history itself is the record of what was
+    loaded, so the job can be repeated at any point.
     """
     history = warehouse.read_or_empty("raw_history")
-    exported = stage(exported_visits(files).select(*VISIT_IDENTITY).distinct())
+    is_folder = isinstance(files, str)
+    visits = read_exported_visits(warehouse.spark, files) if is_folder else exported_visits(files)
+    exported = stage(visits.select(*VISIT_IDENTITY).distinct())
     of_uploaders = narrowed(history, exported, ["account_id"], exported.count())
     # Eight-byte fingerprints narrow the history down before whole visits are compared.
     fingerprint = F.xxhash64(*VISIT_IDENTITY).alias("fingerprint")

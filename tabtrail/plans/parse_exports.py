@@ -11,7 +11,9 @@ from tabtrail.sources import activity_html
 from tabtrail.sources.activity_html import VideoMarkup
 from tabtrail.sources.browser_json import exported_visits
 from tabtrail.sources.csv_files import replace_csv
-from tabtrail.sources.export_folder import read_activity_pages, read_whole_files
+from tabtrail.sources.export_folder import read_activity_pages
+from tabtrail.sources.json_ranges import read_exported_visits
+from tabtrail.sources.scratch import temporary_stages
 from tabtrail.sources.warehouse import read_table
 
 # The fields of the two activity CSV layouts, with their names in the header row.
@@ -46,9 +48,10 @@ def analytics_rows(files: DataFrame) -> DataFrame:
     return records.select(*_FILE_IDS, *ANALYTICS_HEADERS)
 
 
+@temporary_stages()
 def browser_folder_to_csv(spark: SparkSession, export_folder: str, csv_folder: str) -> DataFrame:
     """Write the visits of JSON exports as CSV, passing over unreadable files."""
-    return replace_csv(exported_visits(read_whole_files(spark, export_folder)), csv_folder)
+    return replace_csv(read_exported_visits(spark, export_folder), csv_folder)
 
 
 def video_folder_to_csv(

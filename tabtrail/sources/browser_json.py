@@ -37,14 +37,11 @@ def typed_visit(element: Column) -> Column:
 
 def exported_visits(files: DataFrame) -> DataFrame:
     """One row per visit of each readable file, with the file's ids. Repeats stay."""
-    visit = F.inline(F.transform("history", typed_visit))
-    return (
-        parse_exports(files)
-        .select("file_id", "account_id", visit)
-        .select(
-            "file_id",
-            "account_id",
-            from_epoch_micros(F.col("time_usec")).alias("datetime"),
-            *VISIT_TEXT_FIELDS,
-        )
-    )
+    return history_visits(parse_exports(files))
+
+
+def history_visits(parsed: DataFrame) -> DataFrame:
+    """One row per element of each ``history`` array, with the file's ids."""
+    visits = parsed.select("file_id", "account_id", F.inline(F.transform("history", typed_visit)))
+    time = from_epoch_micros(F.col("time_usec")).alias("datetime")
+    return visits.select("file_id", "account_id", time, *VISIT_TEXT_FIELDS)

@@ -47,12 +47,15 @@ def read_activity_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _with_ids(files: DataFrame, content: Column) -> DataFrame:
-    name = F.col("_metadata.file_name")
-    file_id = first_match(name, r"\A-?\d+_(-?\d+)\.\w+\z").try_cast("bigint")
-    account_id = first_match(name, r"\A(-?\d+)_-?\d+\.\w+\z").try_cast("bigint")
-    return files.select(
-        F.coalesce(file_id, F.xxhash64("_metadata.file_path")).alias("file_id"),
+def file_ids(path: Column) -> list[Column]:
+    """The ``file_id`` and ``account_id`` of the file at ``path``."""
+    file_id = first_match(path, r"/-?\d+_(-?\d+)\.\w+\z").try_cast("bigint")
+    account_id = first_match(path, r"/(-?\d+)_-?\d+\.\w+\z").try_cast("bigint")
+    return [
+        F.coalesce(file_id, F.xxhash64(path)).alias("file_id"),
         F.zeroifnull(account_id).alias("account_id"),
-        content.alias("content"),
-    )
+    ]
+
+
+def _with_ids(files: DataFrame, content: Column) -> DataFrame:
+    return files.select(*file_ids(F.col("_metadata.file_path")), content.alias("content"))

@@ -1,17 +1,21 @@
 """Visits in CSV files that may hold damaged records."""
 
+import re
+from collections.abc import Iterator
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtrail.functions.text import all_matches, first_match
 from tabtrail.schemas import VISIT_TEXT, VISIT_TEXT_FIELDS
+from tabtrail.sources.byte_ranges import CHUNK_BYTES, Chunk, Syntax, read_by_size
 
 _SCHEMA = f"datetime string, {VISIT_TEXT}"
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_ENDED_RECORD = re.compile(rf"{_FIELD}(?:,{_FIELD})*+\r?\n".encode())
 _WHOLE_VISIT = rf"\A({_FIELD}(?:,{_FIELD}){{{len(VISIT_TEXT_FIELDS)}}})\z"
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 
@@ -29,6 +33,23 @@ def csv_visits(files: DataFrame) -> DataFrame:
 
     ``problem`` is null for a good record. A bad one keeps its text in ``bad_record``.
     """
+    return _typed_records(files.withColumns({"part": F.lit(0), "opening": F.col("content")}))
+
+
+def read_csv_visits(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The :func:`csv_visits` of a folder, with each large file read and parsed by many tasks."""
+    files, parts = read_by_size(spark, folder, Syntax("\n", _scan, _cut), chunk_bytes)
+    return csv_visits(files) if parts is None else csv_visits(files).union(_typed_records(parts))
+
+
+def bad_records(records: DataFrame) -> DataFrame:
+    """Where each bad record among the :func:`csv_visits` is, what is wrong and what it says."""
+    bad = records.where(F.isnotnull("problem"))
+    return bad.select("file_id", "account_id", "record_no", "problem", "bad_record")
+
+
+def _typed_records(parts: DataFrame) -> DataFrame:
+    """The records of parts of files. A ``part`` is known by the number of its first record."""
     content, record, has_origin = F.col("content"), F.col("record"), F.col("has_origin")
     own_account = F.when(has_origin, first_match(record, _ORIGIN).try_cast("bigint"))
     fields = F.when(has_origin, F.regexp_replace(record, _ORIGIN, "")).otherwise(record)
@@ -39,8 +60,9 @@ def csv_visits(files: DataFrame) -> DataFrame:
         written.isNotNull() & F.isnull("datetime"), "unreadable time"
     )
     return (
-        files.withColumn("has_origin", content.startswith(_ORIGIN_HEADER))
+        parts.withColumn("has_origin", F.col("opening").startswith(_ORIGIN_HEADER))
         .select("*", F.posexplode(all_matches(content, _RECORD)).alias("record_no", "record"))
+        .withColumn("record_no", F.col("part") + F.col("record_no"))
         .where("record_no > 0")
         .withColumn("visit", F.explode(F.array(_parsed(fields))))
         .withColumn("datetime", time)
@@ -57,10 +79,26 @@ def csv_visits(files: DataFrame) -> DataFrame:
     )
 
 
-def bad_records(records: DataFrame) -> DataFrame:
-    """Where each bad record among the :func:`csv_visits` is, what is wrong and what it says."""
-    bad = records.where(F.isnotnull("problem"))
-    return bad.select("file_id", "account_id", "record_no", "problem", "bad_record")
+def _record_ends(data: bytes, quoted: bool) -> list[int]:
+    """Counting quotes wouldn't do, since one in the middle of a field opens nothing."""
+    text, ends = b'"' * quoted + data, [0]
+    while record := _ENDED_RECORD.match(text, ends[-1]):
+        ends.append(record.end())
+    return [end - quoted for end in ends[1:]]
+
+
+def _scan(data: bytes, quoted: bool) -> tuple[bool, int]:
+    ends = _record_ends(data, quoted)
+    return ends[-1:] != [len(data)], len(ends)
+
+
+def _cut(chunk: Chunk) -> Iterator[tuple[int, bytes]]:
+    """The first record's end, the whole records after it, and the start of an unfinished one."""
+    ends = _record_ends(chunk.data, chunk.quoted)
+    first, last = (ends[0], ends[-1]) if ends else (0, 0)
+    yield chunk.count, chunk.data[:first]
+    yield chunk.count + 1, chunk.data[first:last]
+    yield chunk.count + len(ends), chunk.data[last:]
 
 
 def _parsed(record: Column) -> Column:
