@@ -17,6 +17,9 @@ from tabtrail.topics.sites import TopicOptions
 
 _log = logging.getLogger(__name__)
 
+# The note that holds the last id from before a refresh, for as long as that is under way.
+_LAST_OLD_ID = "refresh"
+
 
 class Refreshed(NamedTuple):
     """The fact table and the report of the data checks, as a refresh stored them."""
@@ -27,25 +30,29 @@ class Refreshed(NamedTuple):
 
 def refresh_warehouse(
     warehouse: Warehouse,
-    exports: DataFrame,
+    exports: DataFrame | str,
     settings: DataFrame | None = None,
     model: LanguageModel | None = None,
     labelling_model: LanguageModel | None = None,
     options: TopicOptions = TopicOptions(),
 ) -> Refreshed:
-    """Bring a warehouse, which may be empty, up to date with the browser ``exports``.
+    """Bring a warehouse, which may be empty, up to date with a table or folder of ``exports``.
 
     Visits that the history lacks are appended. Given a ``model``, topics are then modelled on the
     grown history, for the sites in ``settings`` or else in the table ``site_settings``. The fact
     table is rebuilt with a timeline per account, :func:`all labels <with_all_labels>` of each URL,
-    and ``is_new`` for the visits that this call loaded. Failed checks are logged and stop nothing.
+    and ``is_new`` for the visits that it loaded. Failed checks are logged and stop nothing.
 
     Each step reads its progress from the tables, so a refresh that is repeated, or restarted after
-    a stop, loads no visit twice and labels no URL twice.
+    a stop, loads no visit twice and labels no URL twice. What was loaded before the stop is new.
     """
     if model is None and (settings is not None or labelling_model is not None):
         raise ValueError("topic modelling needs a model")
-    last_old_id = append_new_visits(warehouse, exports)
+    if not warehouse.note(_LAST_OLD_ID):
+        ids = warehouse.read_or_empty("raw_history").agg(F.zeroifnull(F.max("id")))
+        warehouse.set_note(_LAST_OLD_ID, str(ids.first()[0]))
+    last_old_id = int(warehouse.note(_LAST_OLD_ID))
+    append_new_visits(warehouse, exports)
     if model is not None:
         sites = warehouse.read("site_settings") if settings is None else settings
         model_topics(warehouse, sites, model, labelling_model, options)
@@ -58,6 +65,7 @@ def refresh_warehouse(
     checks = warehouse.replace(REPORT_TABLE, check_warehouse(warehouse))
     if failed := checks.where("NOT passed").count():
         _log.warning("%d data checks failed; see %s", failed, warehouse.path(REPORT_TABLE))
+    warehouse.set_note(_LAST_OLD_ID, "")
     return Refreshed(fact, checks)
 
 

@@ -61,6 +61,9 @@ def test_a_restart_after_a_stop_loads_and_labels_nothing_twice(spark, awkward_di
         assert_same_rows(warehouse.written(name), before[name])
     assert fact.count() == warehouse.read("raw_history").dropna(subset="url").count()
     assert warehouse.exists(REPORT_TABLE)
+    loaded = [(visit.id,) for visit in before["raw_history"] if visit.url is not None]
+    assert loaded
+    assert_same_rows(fact.where("is_new").select("id"), loaded)
 
 
 def test_sites_without_a_model_are_refused_before_anything_is_loaded(spark, awkward_dir):
