@@ -4,21 +4,26 @@ import argparse
 import pkgutil
 from collections.abc import Sequence
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabtrail.plans import build, dashboard, load_history, parse_exports, quality, refresh
+from tabtrail.plans import build, dashboard, erasure, load_history, parse_exports, quality, refresh
+from tabtrail.plans.dashboard_feed import feed_dashboard
 from tabtrail.plans.fact import FACT_TABLE
+from tabtrail.plans.release import Releases
 from tabtrail.schemas import TABLES
 from tabtrail.session import build_session
 from tabtrail.sources.activity_html import VideoMarkup
-from tabtrail.sources.export_folder import read_whole_files
 from tabtrail.sources.warehouse import Warehouse
 from tabtrail.streaming.exports import DailyChannelWatches, ExportedVisits
 from tabtrail.streaming.labelling import UrlLabels
 from tabtrail.streaming.sessions import AccountSessions
 from tabtrail.streaming.traffic import HourlySiteVisits, TopicTrends
+from tabtrail.topics import retry_queue
+from tabtrail.topics.labelling import drain_queue
 from tabtrail.topics.language_model import TextModel
+from tabtrail.topics.migration import migrate_taxonomies
 from tabtrail.topics.run import model_topics
 from tabtrail.topics.sites import TopicOptions
 
@@ -47,7 +52,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.kind == "json":
         load_history.load_export_folder(warehouse, args.files)
     else:
-        load_history.append_new_visits(warehouse, read_whole_files(spark, args.files))
+        load_history.append_new_visits(warehouse, args.files)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,7 +78,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load new JSON exports, model topics if there is a --model, rebuild the facts and check."""
-    warehouse, exports = Warehouse(spark, args.warehouse), read_whole_files(spark, args.exports)
+    warehouse, exports = Warehouse(spark, args.warehouse), args.exports
     model = _model(args) if args.model or args.sites else None
     settings = _settings(warehouse, args) if model else None
     done = refresh.refresh_warehouse(warehouse, exports, settings, model, options=_options(args))
@@ -89,8 +94,57 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _topics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Discover, refine and assign topics for the given sites, or those in site_settings."""
     warehouse = Warehouse(spark, args.warehouse, _pairs(args.catalog_table))
-    settings = _settings(warehouse, args)
-    model_topics(warehouse, settings, _model(args), options=_options(args)).show(truncate=False)
+    job = (_settings(warehouse, args), _model(args), None, _options(args))
+    if args.summary_view:
+        feed_dashboard(warehouse, args.summary_view, *job).show(truncate=False)
+    else:
+        model_topics(warehouse, *job).show(truncate=False)
+
+
+def _retry(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Label the pages that earlier runs left in the queue; exit with 1 if any gets no answer."""
+    warehouse = Warehouse(spark, args.warehouse, _pairs(args.catalog_table))
+    model = _model(args)
+    if args.refused_too:
+        retry_queue.requeue_refused(warehouse)
+    drain_queue(warehouse, _settings(warehouse, args), model, _options(args))
+    left = retry_queue.unlabelled_pages(warehouse)
+    left.groupBy("domain", "status").count().show(truncate=False)
+    return 0 if left.where("status = 'unanswered'").isEmpty() else 1
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refine the taxonomies anew and relabel outdated URLs. Give the same name again to resume."""
+    warehouse = Warehouse(spark, args.warehouse, _pairs(args.catalog_table))
+    job = (_settings(warehouse, args), _model(args), None, _options(args))
+    changes = migrate_taxonomies(warehouse, args.name, *job)
+    changes.groupBy("domain", "reason", "error").count().show(truncate=False)
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Build the models in a database, and make them live only if their checks pass."""
+    warehouse = Warehouse(spark, args.warehouse, _pairs(args.catalog_table))
+    history, labels = warehouse.read("raw_history"), warehouse.read_or_empty("url_topics")
+    attempt = Releases(spark, args.database).publish(
+        {"raw_history": history, "url_topics": labels},
+        quality.DECLARED_CHECKS if args.check_labels else quality.MODEL_CHECKS,
+        ["account_id"] if args.per_account else [],
+    )
+    print(attempt)
+    return 0 if attempt.outcome == "published" else 1
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make an earlier published attempt the live one again."""
+    Releases(spark, args.database).roll_back(args.attempt)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase for good the accounts without activity since a date, and pages only they visited."""
+    names = _pairs(args.catalog_table)
+    warehouse = Warehouse(spark, args.warehouse, names, writable=names)
+    report = erasure.erase_dormant_accounts(warehouse, args.dormant_since)
+    report.groupBy("table_name").sum("rows_deleted", "rows_changed").show(truncate=False)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -178,7 +232,7 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar="NAME=DATABASE.TABLE",
-        help="read a source, such as raw_history, from the catalog",
+        help="a table, such as raw_history or url_topics, that lives in the catalog",
     )
     target.add_argument("--target", help="warehouse to write to, if not the one read")
 
@@ -198,6 +252,14 @@ def _parser() -> argparse.ArgumentParser:
     views = command("publish", _publish, None, "history", "labels", "database")
     views.add_argument("--per-account", action="store_true", help="one timeline for each account")
 
+    release = command("release", _release, None, "warehouse", "database", parents=[source])
+    release.add_argument("--per-account", action="store_true", help="one timeline for each account")
+    release.add_argument("--check-labels", action="store_true", help="let label checks block too")
+    command("roll-back", _roll_back, None, "database").add_argument("attempt", type=int)
+
+    erase = command("erase", _erase, None, "warehouse", parents=[source])
+    erase.add_argument("--dormant-since", type=date.fromisoformat, required=True, metavar="DATE")
+
     topics = argparse.ArgumentParser(add_help=False, parents=[model])
     topics.add_argument("--sites", nargs="+")
     topics.add_argument("--llm-limit", type=int, help="URLs that the model may label per site")
@@ -205,7 +267,11 @@ def _parser() -> argparse.ArgumentParser:
     topics.add_argument("--scrolling-urls", help="comma-separated texts that mark feed URLs")
     for name, default in asdict(TopicOptions()).items():
         topics.add_argument(f"--{name.replace('_', '-')}", type=int, default=default)
-    command("topics", _topics, None, "warehouse", parents=[source, topics])
+    stages = command("topics", _topics, None, "warehouse", parents=[source, topics])
+    stages.add_argument("--summary-view", help="report what this published view has gained")
+    retry = command("retry", _retry, None, "warehouse", parents=[source, topics])
+    retry.add_argument("--refused-too", action="store_true", help="ask again about refused pages")
+    command("migrate", _migrate, None, "name", "warehouse", parents=[source, topics])
     command("refresh", _refresh, None, "exports", "warehouse", parents=[topics])
 
     stream = command("stream", _stream, _STREAMS, "inbox", "warehouse", parents=[video, model])
