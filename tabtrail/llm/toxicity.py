@@ -44,8 +44,12 @@ def fit_toxicity(
     """Fit both models on a hashed sample of the documents that ``labels`` marks as toxic or not.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Labels with a null in either are ignored, and
-    a document that is labelled both ways is toxic. Copies and near copies of a text count about
-    once. Without examples of both classes the models are alike, and find nothing toxic.
+    a document that is labelled both ways is toxic. Without examples of both classes the models are
+    alike, and find nothing toxic.
+
+    Every sampled document is learnt from. But a copy is no new evidence, so one that seems to share
+    passages with a shorter document of its class is compared with that, and contributes only the
+    words outside the five-word runs that both really have.
     """
     ship_code_with_tasks()
     examples = _examples(docs, labels, sample or TrainingSample())
@@ -132,18 +136,40 @@ def _examples(docs: DataFrame, labels: DataFrame, sample: TrainingSample) -> Dat
 
     # From here on there is one short row per sampled id, so a window per class is bounded.
     shuffled = [F.xxhash64("doc_id"), "doc_id"]
-    families = Window.partitionBy("toxic", "family").orderBy(*shuffled)
     classes = Window.partitionBy("toxic").orderBy(*shuffled)
-    within_bounds = (
-        texts.select("doc_id", "toxic", "outline.*")
+    families = Window.partitionBy("toxic", "family").orderBy("bytes", *shuffled)
+    within_bounds = stage(
+        texts.select("doc_id", "toxic", "outline.*", F.octet_length("text").alias("bytes"))
         .where(F.col("words") <= sample.words_per_class)
-        .withColumn("place", F.row_number().over(families))
-        .where("place = 1")
         .withColumn("words", F.sum("words").over(classes))
         .where(F.col("words") <= sample.words_per_class)
+        .select("doc_id", F.nullif(F.first("doc_id").over(families), "doc_id").alias("shortest"))
+    )
+    # The shortest of a family is copied to the others, which at most doubles the sample.
+    relatives = texts.selectExpr("doc_id AS shortest", "text AS relative").join(
+        F.broadcast(within_bounds), "shortest"
     )
-    kept = texts.join(F.broadcast(within_bounds.select("doc_id")), "doc_id", "left_semi")
-    return kept.select("text", "toxic")
+    kept = texts.join(F.broadcast(within_bounds), "doc_id")
+    alone = kept.where(F.isnull("shortest")).withColumn("relative", F.lit(None).cast("string"))
+    related = kept.where(F.isnotnull("shortest")).join(relatives.drop("shortest"), "doc_id")
+    return alone.unionByName(related).select("text", "relative", "toxic")
+
+
+def own_words(text: str, relative: str | None) -> str:
+    """The words of ``text`` that lie in no shingle of its ``relative``; all, if it has none."""
+    if relative is None:
+        return text
+    words, others = text.split(), relative.split()
+    width = min(_SHINGLE_WORDS, len(words))
+
+    def shingles(of: list[str]) -> Iterator[tuple[str, ...]]:
+        return zip(*(of[start:] for start in range(width)))
+
+    shared, own = set(shingles(others)), words[:]
+    for start, shingle in enumerate(shingles(words)):
+        if shingle in shared:
+            own[start : start + width] = [""] * width
+    return " ".join(own)
 
 
 def _outline(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +189,8 @@ def _outline(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of word pairs, and of single words, whose ``before`` is null."""
     for batch in batch_slices(batches, "text"):
-        before, word, text = bigrams(batch["text"])
+        own = map(own_words, batch["text"].to_pylist(), batch["relative"].to_pylist())
+        before, word, text = bigrams(pa.array(own, pa.string()))
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         for keys, single in ((word, True), (pair_keys(before, word), False)):
             distinct, expression = np.unique(keys, return_inverse=True)

@@ -1,7 +1,10 @@
 """The class models as distributions, and their verdicts on texts that they never saw."""
 
+import math
 import random
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +73,74 @@ def test_unseen_forms_back_off_to_their_stem_and_known_lookalikes_do_not(spark):
     assert sorted(row.doc_id for row in drop_toxic(unseen, fitted).collect()) == [2, 3]
 
 
+def test_a_long_common_footer_hides_no_training_text(spark):
+    footer = prose(77, 600)
+    rows = [(n, f"{chatter(n, f'foul{n % 40}' * (n % 2))} {footer}") for n in range(1000)]
+    labels = labels_of(spark, [(n, n % 2) for n in range(1000)])
+    fitted = fit_toxicity(corpus(spark, [(n, f"u{n} u{n} {text}") for n, text in rows]), labels)
+    own_marks = bigrams(pa.array([f"u{n}" for n in range(1000)])).word
+    assert np.isin(own_marks, fitted.words).all()
+
+    new = [(n, f"{chatter(n, f'foul{n % 40}' * (n % 2))} {footer}") for n in range(1000, 1200)]
+    kept = drop_toxic(corpus(spark, new), fitted).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(1000, 1200, 2))
+
+
+def plain_pairs(text):
+    readings = [[word[:5] + "-", word] if len(word) > 5 else [word] for word in text.split()]
+    return list(pairwise(sum(readings, ["^"])))
+
+
+def plain_kneser_ney(examples):
+    """The probability of a pair of words in a class, from dictionaries of counts."""
+    pairs, docs = Counter(), [Counter(), Counter()]
+    for text, toxic in examples:
+        pairs.update(plain_pairs(text))
+        docs[toxic].update({*plain_pairs(text), *(word for _, word in plain_pairs(text))})
+    words = Counter(word for _, word in pairs.elements())
+    followers, predecessors = (Counter(pair[side] for pair in pairs) for side in (0, 1))
+    known = {"^", None, *(word for word in words if words[word] > 1)}
+    repeated = [pair for pair in pairs if pairs[pair] > 1]
+
+    def weights(expression, expected, bar):
+        seen = np.array([own[expression] for own in docs])
+        gain = sum(n * math.log(n / seen.sum() / share) for n, share in zip(seen, expected) if n)
+        return (seen + expected) / (seen.sum() + 1) / expected if gain >= bar else np.ones(2)
+
+    def shares(amounts):
+        return amounts / amounts.sum()
+
+    prior = shares(np.array([sum(own[word] for word in words) + 1 for own in docs]))
+    weight = {word: weights(word, prior, math.log(len(known) + 1)) for word in known}
+    mass = {w: max(predecessors[w] - 1, 0) + (len(words) + 1) / UNSEEN_WORDS for w in known}
+    total = len(pairs) + 1 + sum(mass[word] * (weight[word] - 1) for word in known)
+    kept = {word: {} for word in known}
+    for first, second in repeated:
+        given = shares(prior * weight[first])
+        expected = shares(given * weight[second])
+        own = weights((first, second), expected, 3 * math.log(len(repeated) + 1))
+        kept[first][second] = (pairs[first, second] - 1) * expected / given * own
+
+    def probability(pair):
+        first, second = (word if word in known else None for word in pair)
+        freed, lower = max(followers[first], 1), mass[second] * weight[second] / total
+        return (kept[first].get(second, 0) + freed * lower) / (sum(kept[first].values()) + freed)
+
+    return probability
+
+
+def test_likelihoods_equal_those_from_plain_dictionaries(spark):
+    phrases = ["snarfle", "get lost", "", "lost get"]
+    examples = [(chatter(n, phrases[n % 4]), int(n % 4 < 2)) for n in range(300)]
+    labels = labels_of(spark, [(n, toxic) for n, (_, toxic) in enumerate(examples)])
+    fitted = fit_toxicity(corpus(spark, [(n, one[0]) for n, one in enumerate(examples)]), labels)
+    probability = plain_kneser_ney(examples)
+    new = [(n, chatter(900 + n, phrase)) for n, phrase in enumerate([*phrases, "never seenbefore"])]
+    for row in with_toxicity(corpus(spark, new), fitted).collect():
+        expected = np.log([probability(pair) for pair in plain_pairs(row.text)]).mean(axis=0)
+        assert [row.ordinary_log_likelihood, row.toxic_log_likelihood] == pytest.approx(expected)
+
+
 def test_every_row_has_a_score_and_whole_texts_count(spark, models):
     late = chatter(5) * 20 + " snarfle" * 80
     result = with_toxicity(corpus(spark, [*odd_rows(), (50, late)]), models).collect()
