@@ -2,25 +2,33 @@
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tabtrail.llm.batches import SliceFunction, apply_to_texts, one_by_one
 from tabtrail.llm.corpus import ROW_KEY, bytes_of, row_key, text_of, with_fields, with_findings
 from tabtrail.llm.spans import SPANS, merged, text_outside, total_length
 from tabtrail.llm.suffix_automaton import ItemAutomaton
-from tabtrail.llm.words import FOLD_WORDS, WORD
-from tabtrail.operators.joins import unused_name
+from tabtrail.llm.window_routing import parts_to_search
+from tabtrail.llm.words import WORD, folded_words
+from tabtrail.operators.joins import lookup_join, unused_name
+from tabtrail.operators.layout import copy_per_share, spread
 from tabtrail.sources.scratch import stage
 
 _FOUND = {"hit_words": SPANS, "hit_bytes": SPANS, "item_ids": "array<string>"}
 _SCHEMA = ", ".join(["n_words long", *(f"{name} {kind}" for name, kind in _FOUND.items())])
 _WORD_BYTES = re.compile(WORD.encode())
 
+# About the most text that one task searches with one part of a large benchmark.
+_SHARE_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class ContaminationRule:
@@ -30,7 +38,9 @@ class ContaminationRule:
     contaminated if matches cover ``coverage_percent`` of its words or more.
 
     ``automaton_words`` bounds the item words that a task holds at once, at roughly a kilobyte
-    each. A larger benchmark takes one pass over the corpus per part, with the same result.
+    each, and changes no result. A benchmark within it is searched as the documents go by. A larger
+    one is cut into parts, and each part gets only the documents that share a window with it. That
+    takes three scans of the corpus, one of them in Python, however many parts there are.
     """
 
     window_words: int = 13
@@ -74,27 +84,39 @@ def decontaminate(
     return _with_result(docs, benchmark, rule or ContaminationRule(), cleaned)
 
 
+def drop_remains_of_contaminated(
+    docs: DataFrame, uncut: DataFrame, benchmark: DataFrame, rule: ContaminationRule | None = None
+) -> DataFrame:
+    """Drop each document that is shorter than a contaminated one of its ``doc_id`` in ``uncut``.
+
+    Cleaning can remove a test item and leave its answer standing. Rows with a null id or text stay.
+    """
+    found = with_contamination(uncut.select("doc_id", "text"), benchmark, rule)
+    doc_id, size = unused_name(docs, "uncut_id"), unused_name(docs, "uncut_bytes")
+    sources = found.where("contaminated").select("doc_id", F.octet_length("text"))
+    is_remainder = (F.col("doc_id") == F.col(doc_id)) & (F.octet_length("text") < F.col(size))
+    return docs.join(stage(sources.toDF(doc_id, size)), is_remainder, "left_anti")
+
+
 def _with_result(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: ContaminationRule,
     use: Callable[[DataFrame, Column], DataFrame],
 ) -> DataFrame:
-    """``use(rows, result)``, where ``result`` is a struct of the findings for all items.
-
-    The last part of the benchmark is searched as the documents go by. Earlier parts, if there are
-    any, each have a pass of their own that stores only the hits.
-    """
-    *earlier_parts, last_part = _parts(benchmark, rule)
-    earlier, latest = unused_name(docs, "earlier_hits"), unused_name(docs, "latest_hits")
-    hits = F.array(latest)
-    if earlier_parts:
-        docs = with_findings(docs, _stored_hits(docs, earlier_parts, rule, earlier))
-        hits = F.coalesce(F.concat(earlier, hits), hits)
-    docs = docs.withColumn(latest, _search(last_part, rule))
-
-    found = {name: F.flatten(hits[name]) for name in _FOUND}
-    n_words, n_hit = F.col(latest)["n_words"], total_length(merged(found["hit_words"]))
+    """``use(rows, result)``, where ``result`` is a struct of the findings for all items."""
+    pieces, parts = _in_parts(benchmark, rule)
+    name = unused_name(docs, "hits")
+    if parts == 1:
+        docs = docs.withColumn(name, _search(pieces, rule))
+        hits, n_words = F.array(name), F.col(name)["n_words"]
+    else:
+        docs = with_findings(docs, _routed_hits(docs, stage(pieces), rule).toDF(*ROW_KEY, name))
+        hits = F.coalesce(name, F.array())
+        n_words = F.regexp_count(text_of(), F.lit(WORD)).cast("long")
+
+    found = {field: F.flatten(hits[field]) for field in _FOUND}
+    n_hit = total_length(merged(found["hit_words"]))
     result = F.struct(
         n_words.alias("n_words"),
         merged(found["hit_words"]).alias("hit_words"),
@@ -103,11 +125,11 @@ def _with_result(
         F.sort_array(F.array_distinct(found["item_ids"])).alias("item_ids"),
         ((n_hit > 0) & (100 * n_hit >= rule.coverage_percent * n_words)).alias("contaminated"),
     )
-    return use(docs, result).drop(earlier, latest)
+    return use(docs, result).drop(name)
 
 
-def _parts(benchmark: DataFrame, rule: ContaminationRule) -> list[DataFrame]:
-    """The items' ``words`` in parts that are each measured to fit one automaton.
+def _in_parts(benchmark: DataFrame, rule: ContaminationRule) -> tuple[DataFrame, int]:
+    """The items' ``text``, each in a ``part`` measured to fit one automaton; and how many parts.
 
     Long items are cut into pieces that overlap by just under a window, so each window is in one.
     """
@@ -126,42 +148,56 @@ def _parts(benchmark: DataFrame, rule: ContaminationRule) -> list[DataFrame]:
         sizes = pieces.groupBy(part).agg(F.sum(F.size("words")).alias("size"))
         largest = sizes.agg(F.max("size")).first()[0] or 0
         if largest <= rule.automaton_words:
-            return [pieces.where(part == number) for number in range(count)]
+            text = F.array_join("words", " ").cast("binary").alias("text")
+            return pieces.select("item_id", text, part.alias("part")), count
         count = math.ceil(1.1 * count * largest / rule.automaton_words)
 
 
-def _stored_hits(
-    docs: DataFrame, parts: list[DataFrame], rule: ContaminationRule, name: str
-) -> DataFrame:
-    """For each row key with a hit, an array of the findings for each of the parts."""
-
-    def hits_of(part: DataFrame) -> DataFrame:
-        searched = docs.select(*row_key(), _search(part, rule).alias("found"))
-        return stage(searched.where(F.size("found.hit_words") > 0))
-
-    hits = reduce(DataFrame.unionByName, map(hits_of, parts))
-    return hits.groupBy(*ROW_KEY).agg(F.collect_set("found").alias(name))
-
-
-def _search(part: DataFrame, rule: ContaminationRule) -> Column:
-    """The findings in each text for one bounded part of the benchmark."""
-    rows = part.select("item_id", F.array_join("words", " ")).collect()
-    items = part.sparkSession.sparkContext.broadcast([tuple(row) for row in rows])
+def _search(pieces: DataFrame, rule: ContaminationRule) -> Column:
+    """The findings in each text for a benchmark that fits one automaton."""
+    rows = pieces.select("item_id", "text").collect()
+    items = pieces.sparkSession.sparkContext.broadcast([(key, bytes(text)) for key, text in rows])
     window_words = rule.window_words
-
-    def prepare() -> SliceFunction:
-        split = [(item_id, _words(text.encode())) for item_id, text in items.value]
-        return one_by_one(partial(_findings, ItemAutomaton(split, window_words)))
-
-    return apply_to_texts(bytes_of(), _SCHEMA, prepare)
+    return apply_to_texts(bytes_of(), _SCHEMA, lambda: _searcher(items.value, window_words))
+
+
+def _routed_hits(docs: DataFrame, pieces: DataFrame, rule: ContaminationRule) -> DataFrame:
+    """For each row key with a hit, an array of the findings for the parts that it has hits in."""
+    window_words, task = rule.window_words, ["part", "share"]
+    texts = docs.select(*row_key(), bytes_of().alias("text"))
+    routes = stage(parts_to_search(texts, pieces, window_words))
+    wanted = texts.join(routes, list(ROW_KEY), "left_semi").dropDuplicates(list(ROW_KEY))
+    shares = routes.groupBy("part").agg(F.ceil(F.sum("bytes") / _SHARE_BYTES).alias("shares"))
+    dealt = lookup_join(routes, shares, ["part"], "inner").select(
+        *ROW_KEY, F.col("part").alias("part"), F.pmod(F.hash(*ROW_KEY), "shares").alias("share")
+    )
+    copies = copy_per_share(lookup_join(pieces, shares, ["part"], "inner"), ["item_id", "part"])
+    found = StructType.fromDDL(_SCHEMA)
+    fields = to_arrow_schema(found)
+
+    def search_share(share: pa.Table, part: pa.Table) -> pa.Table:
+        search = _searcher(zip(part["item_id"].to_pylist(), part["text"].to_pylist()), window_words)
+        result = share.select(list(ROW_KEY))
+        for field, values in zip(fields, search(share["text"])):
+            result = result.append_column(field, pa.array(values, field.type))
+        return result
+
+    hits = (
+        spread(wanted.join(dealt, list(ROW_KEY)), *task)
+        .groupBy(task)
+        .cogroup(spread(stage(copies), *task).groupBy(task))
+        .applyInArrow(search_share, StructType([*routes.select(*ROW_KEY).schema, *found]))
+    )
+    return stage(hits.groupBy(*ROW_KEY).agg(F.collect_list(F.struct(*_FOUND)).alias("hits")))
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(FOLD_WORDS).split()
+def _searcher(items: Iterable[tuple[str, bytes]], window_words: int) -> SliceFunction:
+    split = [(item_id, folded_words(text)) for item_id, text in items]
+    return one_by_one(partial(_findings, ItemAutomaton(split, window_words)))
 
 
 def _findings(automaton: ItemAutomaton, text: bytes) -> tuple:
-    words = _words(text)
+    words = folded_words(text)
     spans, item_ids = automaton.search(words)
     starts = [*(word.start() for word in _WORD_BYTES.finditer(text)), len(text)] if spans else []
     byte_spans = [(starts[first], starts[end]) for first, end in spans]

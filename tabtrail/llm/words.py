@@ -9,3 +9,8 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 FOLD_WORDS = bytes(
     value if re.match(WORD, chr(value)) else ord(" ") for value in range(256)
 ).lower()
+
+
+def folded_words(text: bytes) -> list[bytes]:
+    """The words of UTF-8 text, with A-Z in lower case."""
+    return text.translate(FOLD_WORDS).split()

@@ -10,7 +10,7 @@ from tabtrail.llm.queries import document_contamination
 from tabtrail.llm.suffix_automaton import ItemAutomaton
 from tabtrail.plain_sql import plain_sql
 from tests.llm.corpora import corpus, odd_rows, prose, untouched, with_clashing_columns
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows
 
 
 def plain_words(text):
@@ -64,6 +64,21 @@ def test_odd_rows_with_a_benchmark_in_one_part_or_several(spark, automaton_words
         assert untouched(row, ["n_words"])
 
 
+def test_a_benchmark_of_many_parts_takes_three_scans(spark):
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    items = [(n, prose(n, 5 + n % 30)) for n in range(400)]
+    rows = [(n, f"{prose(1000 + n, 9)} {prose(n, 20)}. {prose(399 - n, 15)}") for n in range(150)]
+    rows_read, docs = spark.sparkContext.accumulator(0), corpus(spark, rows)
+    rule = ContaminationRule(automaton_words=400)
+    found = with_contamination(docs.mapInArrow(counted, docs.schema), benchmark(spark, items), rule)
+    assert_same_rows(found, with_contamination(docs, benchmark(spark, items)).collect())
+    assert rows_read.value <= 3 * len(rows)
+
+
 def test_documents_go_at_the_coverage_limit_and_are_cut_below_it(spark):
     rows = [(1, f"{prose(1, 38)} Quick, fox"), (2, f"é: Quick, fox. {prose(1, 38)}"), (3, None)]
     docs = with_clashing_columns(corpus(spark, [*rows, (4, "quick foxes")]))
