@@ -1,6 +1,7 @@
 """The parts of a page whose markup says that they aren't the article."""
 
 import re
+from enum import Enum
 
 from tabtrail.llm.html_tree import HEADINGS, Node
 
@@ -8,41 +9,66 @@ _NEVER_CONTENT = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
 
-# Words in a class, id or role that name menus, sidebars, notices, adverts and reader comments.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split()
+# Words in a class, id or role that name reader comments; and menus, sidebars, notices and adverts.
+_COMMENT_WORDS = frozenset(
+    "comentario comentarios comment commentaire commentaires commentlist comments disqus kommentar "
+    "kommentare replies reply".split()
+)
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts alert anzeige banner breadcrumb "
+    "breadcrumbs complementary consent contentinfo cookie cookies dialog footer gdpr header "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "publicidad publicite related share sharing sidebar signup social sponsor sponsored subscribe "
+    "toolbar werbung widget".split()
 )
-_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
+# Words that say where or what shape a thing is, and so don't change what a name is about.
+_LAYOUT_WORDS = _ARTICLE_WORDS | frozenset(
+    "area articles bar block body bottom box btn button buttons container content form global "
+    "icons inline inner item left link links list main page panel posts primary reader right "
+    "section site slot stories text thread top unit user wrap wrapper".split()
+)
+
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
 
 
-def is_furniture(element: Node, in_article: bool, wraps_article: bool) -> bool:
-    """Whether the element is hidden, or marked as something that surrounds an article.
+class Role(Enum):
+    """What an element's markup says that it is."""
+
+    CONTENT = "nothing speaks against it"
+    DOUBTFUL = "a name has a telling word among others, as in related-work or ad-leaderboard"
+    FURNITURE = "it is hidden, or its tag or a whole name says that it surrounds the article"
+
+
+def declared_role(element: Node, in_article: bool, wraps_article: bool) -> Role:
+    """The element's role by its tag, its style and its names.
 
     A header is the article's own if it is inside one. Forms and telling names such as
     ``has-sidebar`` are also put around whole pages, so they don't count if it ``wraps_article``.
     """
     if element.tag in _NEVER_CONTENT:
-        return True
-    words = {"header"} if element.tag == "header" else set()
-    for name, *quoted in _ATTRIBUTE.findall(element.attributes):
-        name, value = name.lower(), "".join(quoted)
-        if name == "hidden" or name == "style" and _INVISIBLE.search(value):
-            return True
+        return Role.FURNITURE
+    names = [{"header"}] if element.tag == "header" else []
+    for attribute, *quoted in _ATTRIBUTE.findall(element.attributes):
+        attribute, value = attribute.lower(), "".join(quoted)
+        if attribute == "hidden" or attribute == "style" and _INVISIBLE.search(value):
+            return Role.FURNITURE
         # The id of a heading is usually made from its text.
-        if name in ("class", "role") or name == "id" and element.tag not in HEADINGS:
-            words.update(map(str.lower, _NAME_WORD.findall(value)))
-    if in_article or words & _ARTICLE_WORDS:
-        words.discard("header")
+        if attribute in ("class", "role") or attribute == "id" and element.tag not in HEADINGS:
+            names += [set(map(str.lower, _NAME_WORD.findall(name))) for name in value.split()]
+    words = set().union(*names)
     # Reader comments can have headlines and most of the text, so their plain name always counts.
     if words and words <= _COMMENT_WORDS:
-        return True
-    return not wraps_article and (element.tag == "form" or bool(words & _FURNITURE_WORDS))
+        return Role.FURNITURE
+    if wraps_article:
+        return Role.CONTENT
+    telling = words & _FURNITURE_WORDS
+    if in_article or words & _ARTICLE_WORDS:
+        telling.discard("header")
+    is_named = any(name & telling and name - telling <= _LAYOUT_WORDS for name in names)
+    if is_named or element.tag == "form":
+        return Role.FURNITURE
+    return Role.DOUBTFUL if telling else Role.CONTENT

@@ -2,11 +2,12 @@
 
 The measure is that of Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011):
 running text has many characters per tag and few links, and its container is the element whose
-children's densities add up to the most.
+children's densities add up to the most. The least density on the path from the body to that
+container sets the threshold for the subtrees in and beside it. Tags such as ``article`` are hints.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from itertools import accumulate, groupby
 from operator import attrgetter
 
@@ -14,12 +15,18 @@ from pyspark.sql import DataFrame
 
 from tabtrail.llm.batches import apply_to_texts, one_by_one
 from tabtrail.llm.corpus import text_of, with_fields
-from tabtrail.llm.html_furniture import is_furniture
-from tabtrail.llm.html_tree import BLOCKS, CONTAINERS, TEXT_BLOCKS, Node, parse
+from tabtrail.llm.html_furniture import Role, declared_role
+from tabtrail.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, TEXT_BLOCKS, Node, parse
 
 # A sibling of the same kind continues the article if it has this share of its density sum.
 _CONTINUATION_SHARE = 0.25
 
+# Density grows with size, so a subtree needs only this share of the least density on the path.
+_PATH_SHARE = 0.25
+
+# How many times its density sum counts for a container that is in an ``article`` or ``main``.
+_DECLARED_WEIGHT = 2
+
 
 def with_main_text(pages: DataFrame) -> DataFrame:
     """Add the article in each page's ``html`` as ``text``, one block per line.
@@ -62,7 +69,11 @@ class DensityTree:
     def __init__(self, nodes: list[Node]):
         self._nodes = nodes
         self._own_chars = [len(node.text.strip()) for node in nodes]
-        self._headlines_before = [0, *accumulate(node.tag == "h1" for node in nodes)]
+        self._has_headline, self._has_heading = _finder(nodes, {"h1"}), _finder(nodes, HEADINGS)
+        self._has_paragraph, self._has_blocks = _finder(nodes, {"p"}), _finder(nodes, TEXT_BLOCKS)
+        self._has_main = _finder(nodes, {"main"})
+        self._declared: set[Node] = set()
+        self._doubtful: set[Node] = set()
         self._visible = list(self._outside_furniture())
         self._children: dict[int, list[Node]] = {node.number: [] for node in self._visible}
         for node in self._visible[1:]:
@@ -71,43 +82,54 @@ class DensityTree:
 
     def article(self) -> Iterator[Node]:
         """The pieces of text of the densest container and of what continues it, in page order."""
-        densest = max(self._containers(), key=lambda node: self.density_sum[node.number])
-        path = [densest]
+        containers = (node for node in self._visible if node.tag in CONTAINERS)
+        path = [max(containers, key=self._weighted_sum)]
         while path[-1].number:
             path.append(self._nodes[path[-1].parent])
-        threshold = min(self.density[node.number] for node in path)
+        least = min(self.density[node.number] for node in path)
 
-        waiting = sorted(self._parts(path, threshold), key=attrgetter("number"), reverse=True)
+        on_path, block_end = set(path), 0
+        waiting = sorted(self._parts(path, least), key=attrgetter("number"), reverse=True)
         while waiting:
             node = waiting.pop()
             if not node.tag:
                 yield node
-            elif node is densest or not self._is_link_list(node, threshold):
+            elif node in on_path or not self._is_noise(node, least, node.number < block_end):
                 waiting.extend(reversed(self._children[node.number]))
+                if node.tag in TEXT_BLOCKS and node not in on_path:
+                    block_end = max(block_end, node.end)
 
     def _outside_furniture(self) -> Iterator[Node]:
         nodes = self._nodes
         chars_before = [0, *accumulate(self._own_chars)]
-        mains_before = [0, *accumulate(node.tag == "main" for node in nodes)]
         number = article_end = code_end = 0
         while number < len(nodes):
             node = nodes[number]
             # In code, a name such as "comment" only chooses a colour.
             if node.tag and number >= code_end:
                 has_most = 2 * (chars_before[node.end] - chars_before[number]) > chars_before[-1]
-                has_main = mains_before[node.end] > mains_before[number]
-                is_headed = (has_most or node.tag == "article") and self._has_headline(node)
-                wraps_article = has_main or is_headed
-                if is_furniture(node, number < article_end, wraps_article):
+                if self._is_furniture(node, number < article_end, has_most):
                     number = node.end
                     continue
                 if node.tag in ("article", "main"):
                     article_end = max(article_end, node.end)
                 elif node.tag in ("code", "pre"):
                     code_end = node.end
+                if number < article_end:
+                    self._declared.add(node)
             yield node
             number += 1
 
+    def _is_furniture(self, node: Node, in_article: bool, has_most: bool) -> bool:
+        """A doubtful name counts for nothing inline, and leaves prose to be judged by density."""
+        is_headed = (has_most or node.tag == "article") and self._has_headline(node)
+        role = declared_role(node, in_article, is_headed or self._has_main(node))
+        if role is Role.DOUBTFUL and node.tag in BLOCKS:
+            self._doubtful.add(node)
+            belongs = in_article or node.tag == "section" or self._has_heading(node)
+            return not (belongs and self._has_blocks(node))
+        return role is Role.FURNITURE
+
     def _measure(self) -> None:
         count = len(self._nodes)
         chars = self._own_chars[:]
@@ -135,39 +157,28 @@ class DensityTree:
             if n:
                 self.density_sum[node.parent] += added
 
-    def _containers(self) -> list[Node]:
-        """Where the text may be: in an article that has the headline, or else anywhere."""
-        containers = [node for node in self._visible if node.tag in CONTAINERS]
-        declared, end = [], 0
-        for node in containers:
-            if node.tag in ("article", "main") and self._has_headline(node):
-                end = max(end, node.end)
-            if node.number < end:
-                declared.append(node)
-        return declared or containers
-
-    def _parts(self, path: list[Node], threshold: float) -> list[Node]:
-        """The article around the densest container, or else it and what continues it."""
+    def _weighted_sum(self, node: Node) -> float:
+        return self.density_sum[node.number] * (_DECLARED_WEIGHT if node in self._declared else 1)
+
+    def _parts(self, path: list[Node], least: float) -> list[Node]:
+        """The subtrees to sift: the densest container with what continues it, or its article."""
         for node in path:
-            if node.tag == "article":
+            if node.tag in ("article", "main"):
                 return [node]
         parts = [path[0]]
         for height, node in enumerate(path[:-1]):
             siblings = (child for child in self._children[node.parent] if child is not node)
-            parts += [part for part in siblings if self._continues(part, node, height, threshold)]
+            parts += [part for part in siblings if self._continues(part, node, height, least)]
         return parts
 
-    def _continues(self, sibling: Node, node: Node, height: int, threshold: float) -> bool:
+    def _continues(self, sibling: Node, node: Node, height: int, least: float) -> bool:
         """Whether a sibling of the node at ``height`` above the densest one is article too."""
         if height < 2 and self._is_headline_of(sibling, node):
             return True
         # A loose paragraph in the body itself is more likely a notice than a lead.
-        is_lead = height == 0 and node.parent != 0 and sibling.tag in TEXT_BLOCKS
-        is_dense = self.density[sibling.number] >= threshold
-        return is_dense and (is_lead or self._is_alike(sibling, node))
-
-    def _has_headline(self, node: Node) -> bool:
-        return self._headlines_before[node.end] > self._headlines_before[node.number]
+        if height == 0 and node.parent != 0 and sibling.tag in TEXT_BLOCKS:
+            return self.density[sibling.number] >= least
+        return self.density[sibling.number] >= _PATH_SHARE * least and self._is_alike(sibling, node)
 
     def _is_headline_of(self, sibling: Node, node: Node) -> bool:
         filled = [part.tag for part in self._children[sibling.number] if self._chars[part.number]]
@@ -175,14 +186,35 @@ class DensityTree:
         return is_headline and sibling.number < node.number and not self._has_headline(node)
 
     def _is_alike(self, sibling: Node, node: Node) -> bool:
-        """Whether both are named alike; plain ``div`` elements say nothing by being so."""
-        named = node.attributes or node.tag != "div"
-        same_kind = named and (sibling.tag, sibling.attributes) == (node.tag, node.attributes)
-        least = _CONTINUATION_SHARE * self.density_sum[node.number]
-        return bool(same_kind) and self.density_sum[sibling.number] >= least
-
-    def _is_link_list(self, node: Node, threshold: float) -> bool:
+        """Whether it is a further section, or a fair amount of text in the same sort of element."""
+        if sibling.tag != node.tag:
+            return False
+        named_alike = node.attributes and sibling.attributes == node.attributes
+        enough = _CONTINUATION_SHARE * self.density_sum[node.number]
+        is_prose = named_alike or self._has_blocks(sibling)
+        return node.tag == "section" or is_prose and self.density_sum[sibling.number] >= enough
+
+    def _is_noise(self, node: Node, least: float, in_block: bool) -> bool:
+        """Whether a subtree falls below the threshold, and nothing shows it to be just short.
+
+        What lies ``in_block``, such as a table's cells, stays or goes with that block.
+        """
         n = node.number
-        is_group = node.tag in ("div", "ol", "section", "ul")
-        mostly_links = 4 * self._link_chars[n] > 3 * self._chars[n]
-        return is_group and mostly_links and self.density[n] <= threshold
+        density, chars, in_links = self.density[n], self._chars[n], self._link_chars[n]
+        if node.tag in ("div", "ol", "section", "ul") and 4 * in_links > 3 * chars:
+            return density <= least
+        if density >= _PATH_SHARE * least:
+            return False
+        if node in self._doubtful:
+            return True
+        if node.tag not in ("article", "center", "div") or in_block:
+            return False
+        # Bare text is a paragraph only where its neighbours have no paragraph markup either.
+        is_paragraph = self._has_blocks(node) or not self._has_paragraph(self._nodes[node.parent])
+        return 5 * in_links > chars or not is_paragraph
+
+
+def _finder(nodes: list[Node], tags: Collection[str]) -> Callable[[Node], bool]:
+    """Tells in constant time whether a node is, or holds, an element with one of the tags."""
+    before = [0, *accumulate(node.tag in tags for node in nodes)]
+    return lambda node: before[node.end] > before[node.number]

@@ -2,11 +2,14 @@
 
 import html
 import math
+import random
 import re
 
 import pytest
 
-from tabtrail.llm.html_text import composite_density, main_text, with_main_text
+from tabtrail.llm import html_text
+from tabtrail.llm.html_text import DensityTree, composite_density, main_text, with_main_text
+from tabtrail.llm.html_tree import parse
 from tabtrail.llm.queries import page_main_texts
 from tests.llm.corpora import corpus, prose, untouched, with_clashing_columns
 from tests.support.compare import assert_same_rows, table_rows
@@ -64,6 +67,82 @@ def test_an_article_in_several_parts_is_joined():
     assert main_text(f"<article>{sections}</article>") == TEXT
 
 
+@pytest.mark.parametrize("outer, inner", [("main", "section"), ("div", "section"), ("div", "div")])
+def test_parts_with_names_of_their_own_all_stay(outer, inner):
+    texts = [[prose(10 * n + line, 60 - 9 * n) for line in range(3 - bool(n))] for n in range(3)]
+    parts = [f'<{inner} id="s{n}"><p>{"<p>".join(own)}</{inner}>' for n, own in enumerate(texts)]
+    assert main_text(f"<{outer}>{''.join(parts)}</{outer}>").split("\n") == sum(texts, [])
+
+
+def test_one_word_of_a_name_drops_neither_prose_nor_inline_text():
+    dense = f'<section id="related-work"><p>{THIRD}</section><div id="social-impact"><p>{NOISE}'
+    inline = '</div><p>Its <span class="market-share">41%</span> won.'
+    thin = f'<div class="ad-leaderboard">{NOISE}</div><div class="promo-summer"><p>Sale!</div>'
+    page = f"<article>{BODY}{dense}{inline}{thin}</article>"
+    assert main_text(page) == f"{TEXT}\n{THIRD}\n{NOISE}\nIts 41% won."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><h1>Next</h1><p>A<p>short<p>teaser.</article><div>{BODY}</div>",
+        f'<article>{BODY}<div>Buy now!</div><div id="kommentare"><p>{NOISE}</div></article>',
+        f'<article>{BODY}<div><p>Shoes at half price. <a href="/">Order today</a></div></article>',
+    ],
+)
+def test_density_decides_on_pages_with_an_article_too(page, monkeypatch):
+    assert main_text(page) == TEXT
+    monkeypatch.setattr(html_text, "composite_density", lambda *_: 1.0)
+    assert main_text(page) != TEXT
+
+
+def test_short_headings_cells_and_bare_paragraphs_stay():
+    page = f"<article>{BODY}<div><h2>Data</h2></div><table><tr><td><div>1</div><td>2</table>"
+    assert main_text(page) == f"{TEXT}\nData\n1\n2"
+    bare = f"<div><h1>Title</h1><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div></div>"
+    assert main_text(bare) == TEXT
+
+
+def test_densities_and_the_densest_container_against_plain_recursion():
+    rng = random.Random(1)
+
+    def tree(tag, depth):
+        if tag in ("a", "p"):
+            return tag, [prose(rng.getrandbits(32), rng.randint(1, 30))]
+        tags = rng.choices(["a", "p", "p", "div", "div"][: 5 if depth else 3], k=rng.randint(1, 4))
+        return tag, [tree(child, depth - 1) for child in tags]
+
+    def markup(node):
+        is_text = isinstance(node, str)
+        return node if is_text else f"<{node[0]} href>{''.join(map(markup, node[1]))}</{node[0]}>"
+
+    def below(node):
+        return [] if isinstance(node, str) else [n for one in node[1] for n in (one, *below(one))]
+
+    def chars(node):
+        return sum(len(n) for n in (node, *below(node)) if isinstance(n, str))
+
+    def tagged(nodes, *tags):
+        return [n for n in nodes if not isinstance(n, str) and n[0] in tags]
+
+    def link_chars(node):
+        return sum(map(chars, tagged([node, *below(node)], "a")))
+
+    def density(node):
+        tags, links = (len(tagged(below(node), *of)) for of in (("a", "p", "div"), "a"))
+        page_share = link_chars(body) / chars(body)
+        return composite_density(chars(node), tags, link_chars(node), links, page_share)
+
+    for _ in range(60):
+        body = tree("body", 3)
+        nodes, measured = [body, "", *below(body)], DensityTree(parse(markup(body)))
+        sums = [0 if isinstance(node, str) else sum(map(density, node[1])) for node in nodes]
+        assert measured.density == pytest.approx([density(node) for node in nodes])
+        assert measured.density_sum == pytest.approx(sums)
+        densest = max(tagged(nodes, "body", "div"), key=lambda node: sums[nodes.index(node)])
+        assert all(text in main_text(markup(body)) for _, (text,) in tagged(densest[1], "p"))
+
+
 def test_a_wrapper_of_the_whole_page_is_no_furniture():
     assert main_text(f'<form><div class="has-sidebar"><div>{BODY}</div></div></form>') == TEXT
     assert main_text(f'<article class="tag-social">{BODY}</article><nav>{NOISE}</nav>') == TEXT
