@@ -60,12 +60,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the :func:`near_duplicate_groups`: that with the least id.
 
-    Null ids come last, and a hash of the text decides between rows of one id.
+    Null ids come last, and a hash of the text decides between rows of one id. Texts are only
+    joined to the keys of the rows that go, so they aren't shuffled if those are few.
     """
     grouped = _grouped_rows(docs, shingle_words, max_distance)
+    is_first = F.struct(*ROW_KEY) == F.struct(*[F.col(f"first.{name}") for name in ROW_KEY])
+    per_key = grouped.groupBy(*ROW_KEY, is_first.alias("is_first")).count()
     keyed, key = with_row_key(docs)
-    firsts = grouped.select(*[F.col(f"first.{a}").alias(b) for a, b in zip(ROW_KEY, key)])
-    return keyed.dropDuplicates(key).join(firsts.distinct(), key, "left_semi").drop(*key)
+    surplus = stage(per_key.where("count > 1 OR NOT is_first")).toDF(*key, "is_first", "count")
+    kept = keyed.join(surplus.select(key), key, "left_anti")
+    repeated_firsts = surplus.where("is_first").select(key)
+    if not repeated_firsts.isEmpty():
+        kept = kept.union(keyed.join(repeated_firsts, key, "left_semi").dropDuplicates(key))
+    return kept.drop(*key)
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

@@ -1,17 +1,23 @@
 """Small corpora for the tests. Every text here is made up."""
 
+import os
 import random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for results or for their own bookkeeping, and one that needs quoting.
 CLASHING_NAMES = (
     "result row_id row_digest start end data words n_words fingerprint root first likelihoods "
-    "toxic latest_hits repeated_spans label _key_hash odd.name"
+    "toxic latest_hits repeated_spans label _key_hash odd.name hits is_first count n_chars uncut_id"
 ).split()
 
+needs_vocabularies = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="set TOKENIZER_DIR to the folder of vocabulary files"
+)
+
 
 def prose(seed: int, words: int) -> str:
     """Invented words, of which no long run occurs twice."""

@@ -10,9 +10,19 @@ import corpus_pipeline
 from tabtrail.llm import queries
 from tabtrail.llm.byte_bpe import with_decoded
 from tabtrail.llm.vocabularies import tokenizer_file
-from tabtrail.sources.scratch import stage
+from tabtrail.sources import paths
+from tabtrail.sources.scratch import shared_folder, stage
 from tabtrail.sources.warehouse import read_table
-from tests.llm.corpora import corpus, odd_rows, prose, untouched, with_clashing_columns
+from tests.llm.corpora import (
+    corpus,
+    needs_vocabularies,
+    odd_rows,
+    prose,
+    untouched,
+    with_clashing_columns,
+)
+
+pytestmark = needs_vocabularies
 
 _SCHEMAS = {
     "documents": {"doc_id": "int64", "text": "string", "lang": "string", "n_chars": "int64"},
@@ -79,6 +89,15 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, r
     assert name == "byte_bpe" or all(map(untouched, result))
 
 
+def test_documents_that_share_a_test_item_both_go_and_one_copy_of_the_corpus_stays(spark, tmp_path):
+    item = prose(900, 60)
+    texts = {1: f"{prose(1, 90)} {item}", 2: f"{item} {prose(2, 90)}", 3: prose(3, 90)}
+    data_dir = write_tables(tmp_path, documents=texts.items(), benchmark=[(1, item)])
+    stages = len(paths.children(spark, shared_folder(spark)))
+    assert [row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()] == [3]
+    assert len(paths.children(spark, shared_folder(spark))) == stages + 1
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
 

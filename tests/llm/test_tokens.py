@@ -17,9 +17,11 @@ from tabtrail.llm.queries import (
 )
 from tabtrail.llm.vocabularies import read_ranks, read_word_pieces, tokenizer_file
 from tabtrail.llm.word_pieces import LongestMatchAutomaton, with_token_counts
-from tests.llm.corpora import corpus, odd_rows, untouched, with_clashing_columns
+from tests.llm.corpora import corpus, needs_vocabularies, odd_rows, untouched, with_clashing_columns
 from tests.support.compare import assert_same_rows, table_rows
 
+pytestmark = needs_vocabularies
+
 
 @pytest.fixture(scope="module")
 def ranks():
