@@ -1,22 +1,27 @@
 """From raw documents to training tokens.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns that they were given. A null text is an empty one, and
-a table without rows gives a table without rows.
+tables. All but the last return the columns that they were given, whatever their names; only a
+whole-number ``n_chars`` is counted again where texts are cut. A null text is an empty one, a long
+one is read whole, and a table without rows gives a table without rows. Repeated rows are copies
+like any others: one of them passes the second stage, and every other stage treats them alike.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tabtrail.llm.byte_bpe import with_token_ids
 from tabtrail.llm.corpus import over_all_cores
-from tabtrail.llm.decontamination import decontaminate
+from tabtrail.llm.decontamination import decontaminate, drop_remains_of_contaminated
 from tabtrail.llm.queries import RANK_FILE, is_held_out, token_digests
 from tabtrail.llm.simhash import drop_near_duplicates
 from tabtrail.llm.suffix_dedup import remove_repeated_passages
 from tabtrail.llm.toxicity import drop_toxic, fit_toxicity
 from tabtrail.llm.vocabularies import tokenizer_file
-from tabtrail.sources.scratch import stage
+from tabtrail.sources.scratch import staged_in_turn
 from tabtrail.sources.warehouse import read_table
 
 
@@ -41,8 +46,14 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are 5% or more ``benchmark`` text, and cut that text out of the rest."""
-    return _recounted(decontaminate(over_all_cores(docs), read_table(spark, sf_dir, "benchmark")))
+    """Drop documents that are 5% or more ``benchmark`` text, and cut that text out of the rest.
+
+    The stage before has cut out any test item that two documents share. So a document that has been
+    shortened also goes if it was contaminated as it stands in the table ``documents``.
+    """
+    uncut, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    others = drop_remains_of_contaminated(over_all_cores(docs), over_all_cores(uncut), benchmark)
+    return _recounted(decontaminate(others, benchmark))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,14 +75,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokens of ``documents`` after all stages, which hand over through shared Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
-    for _, clean in cleaning:
-        docs = stage(clean(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    steps = [partial(clean, spark, sf_dir=sf_dir) for _, clean in cleaning]
+    return last(spark, staged_in_turn(docs, steps), sf_dir)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
-    """Bring ``n_chars``, if there is such a column, in line with texts that have been cut."""
-    if "n_chars" not in docs.columns:
+    """Bring ``n_chars``, if it holds whole numbers, in line with texts that have been cut."""
+    kind = docs.schema["n_chars"].dataType if "n_chars" in docs.columns else None
+    if not isinstance(kind, IntegralType):
         return docs
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    return docs.withColumn("n_chars", F.coalesce(F.length("text").try_cast(kind), "n_chars"))
