@@ -17,21 +17,8 @@ def insert(
     spark, own = rows.sparkSession, rows.schema.toNullable()
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({own.toDDL()}) USING parquet")
     spark.catalog.refreshTable(table)
-    if lacking := _fields_not_in(own, spark.table(table).schema):
+    stored = {name.lower() for name in spark.table(table).columns}
+    if lacking := StructType([field for field in own if field.name.lower() not in stored]):
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({lacking.toDDL()})")
     aligned = rows.to(spark.table(table).schema.toNullable())
     aligned.write.options(**(options or {})).insertInto(table, overwrite)
-
-
-def require_all_columns(rows: DataFrame, table: str) -> None:
-    """Raise if putting the rows in place of the table's would blank any of its columns."""
-    spark = rows.sparkSession
-    if not spark.catalog.tableExists(table):
-        return
-    if lost := _fields_not_in(spark.table(table).schema, rows.schema):
-        raise ValueError(f"rewriting {table} would lose its columns {', '.join(lost.names)}")
-
-
-def _fields_not_in(schema: StructType, other: StructType) -> StructType:
-    names = {name.lower() for name in other.names}
-    return StructType([field for field in schema if field.name.lower() not in names])

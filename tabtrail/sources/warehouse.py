@@ -41,6 +41,7 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self.catalog_tables = dict(catalog_tables or {})
         self._writable = set(writable) & set(self.catalog_tables)
+        self._replaced: dict[str, set[str]] = {}
 
     def path(self, name: str) -> str:
         """Where the table lives."""
@@ -134,9 +135,12 @@ class Warehouse:
         if read_only := set(names) & set(self.catalog_tables) - self._writable:
             raise ValueError(f"read-only catalog tables: {', '.join(sorted(read_only))}")
         layouts = {name: buckets or self.bucket_count(name) for name in names}
-        yield self._drafts()
-        for name in set(names) & self._writable:
-            named_tables.require_all_columns(self._drafts().read(name), self.catalog_tables[name])
+        yield (drafts := self._drafts())
+        for name in names:
+            if name not in drafts._replaced:
+                raise ValueError(f"{name} has not been drafted")
+            if lost := self._undeclared_columns(name) - drafts._replaced[name]:
+                raise ValueError(f"rewriting {name} would lose its columns {', '.join(lost)}")
         self.set_note(_REWRITE, json.dumps(layouts))
         self.finish_rewrite()
 
@@ -192,7 +196,20 @@ class Warehouse:
         rows = reader.option("read_id", uuid.uuid4().hex).parquet(*folders)
         return rows.drop(site_buckets.COLUMN) if name in TABLES else rows
 
+    def _undeclared_columns(self, name: str) -> set[str]:
+        """The stored columns that :meth:`read` leaves out."""
+        if name not in TABLES or not Warehouse._is_stored(self, name):
+            return set()
+        if name in self.catalog_tables:
+            stored = self.spark.table(self.catalog_tables[name]).columns
+        else:
+            files = self._scan(name, self.path(name)).inputFiles()
+            stored = self.spark.read.parquet(self.path(name)).columns if files else []
+        declared = StructType.fromDDL(TABLES[name]).names
+        return set(map(str.lower, stored)) - {*declared, site_buckets.COLUMN}
+
     def _overwrite(self, name: str, rows: DataFrame, buckets: int = 0) -> DataFrame:
+        self._replaced[name] = set(map(str.lower, rows.columns))
         if name in self._writable:
             named_tables.insert(rows, self.catalog_tables[name], overwrite=True)
             return self._stored(name)
@@ -211,7 +228,6 @@ class Sandbox(Warehouse):
         super().__init__(spark, new_folder(spark, "sandbox"))
         self._original = Warehouse(spark, original_root)
         self._written = Warehouse(spark, self.root)
-        self._replaced: set[str] = set()
 
     def written(self, name: str) -> DataFrame:
         """Only the rows that jobs wrote to a declared table inside this sandbox."""
@@ -227,10 +243,6 @@ class Sandbox(Warehouse):
             return super()._stored(name)
         return self._original.read(name).unionByName(super()._stored(name))
 
-    def _overwrite(self, name: str, rows: DataFrame, buckets: int = 0) -> DataFrame:
-        self._replaced.add(name)
-        return super()._overwrite(name, rows, buckets)
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the warehouse at ``data_dir``."""

@@ -7,6 +7,7 @@ import pytest
 
 from tabtrail.plans import build
 from tabtrail.plans.fact import FACT_TABLE
+from tabtrail.sources import catalog
 from tabtrail.sources.warehouse import Warehouse
 from tests.support.awkward_tables import write_table
 from tests.support.compare import assert_same_rows
@@ -91,6 +92,27 @@ def test_labels_go_by_name_into_a_table_of_any_shape(spark, tmp_path):
     assert warehouse.read("url_topics").count() == 2
 
 
+def test_a_rewrite_loses_neither_undeclared_columns_nor_an_undrafted_table(spark, tmp_path):
+    write_table(tmp_path, "url_topics", [{"domain": "a", "url": "u", "checked_by": "someone"}])
+    warehouse = Warehouse(spark, tmp_path)
+    with pytest.raises(ValueError, match="lose its columns checked_by"):
+        warehouse.bucket_by_site("url_topics")
+    with pytest.raises(ValueError, match="not been drafted"), warehouse.rewriting(["url_topics"]):
+        pass
+    assert warehouse.read("url_topics").count() == 1
+
+
+def test_a_published_table_stays_readable_once_it_is_bucketed(spark, tmp_path):
+    warehouse, database = Warehouse(spark, tmp_path), f"published_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database}")
+    warehouse.append("url_topics", labels(spark, 2))
+    catalog.publish(warehouse, "url_topics", database)
+    warehouse.bucket_by_site("url_topics")
+    warehouse.append("url_topics", labels(spark, 1))
+    seen = spark.newSession().table(f"{database}.url_topics")
+    assert_same_rows(seen.select("url"), zip("010"))
+
+
 def test_a_failed_rebuild_leaves_the_old_models(spark, tmp_path, monkeypatch):
     source, target = Warehouse(spark, tmp_path), Warehouse(spark, tmp_path / "models")
     write_table(tmp_path, "raw_history", [{"id": 1, "url": "u"}])
