@@ -8,6 +8,7 @@ from tabtrail.cli import main
 from tabtrail.plans.fact import FACT_TABLE
 from tabtrail.sources.warehouse import Warehouse
 from tabtrail.topics.keyword_model import label_by_keyword
+from tests.support.awkward_tables import write_table
 from tests.support.compare import assert_same_rows
 
 
@@ -85,6 +86,18 @@ def test_refreshing_without_topics_and_then_with_them(spark, run, tmp_path):
     )
 
 
+def test_retrying_a_refused_page_and_then_migrating(spark, run, tmp_path):
+    page = {"domain": "a.test", "url": "u", "title": "Garden", "first_id": 1}
+    write_table(tmp_path, "refused_pages", [page])
+    write_table(tmp_path, "refined_topics", [{"domain": "a.test", "topic_name": "Chess"}])
+    warehouse = Warehouse(spark, tmp_path)
+    topics = ["--sites", "a.test", "--model", f"{__name__}:MODEL"]
+    assert run("retry", tmp_path, "--refused-too", *topics) == 0
+    assert warehouse.read("url_topics").first().topics == ["Other"]
+    run("migrate", "spring", tmp_path, *topics)
+    assert_same_rows(warehouse.read("url_topics").select("url", "topics"), [("u", ["Garden"])])
+
+
 def test_topic_jobs_insist_on_a_model(run, tmp_path):
     with pytest.raises(SystemExit, match="--model"):
         run("topics", tmp_path, "--sites", "a.test")

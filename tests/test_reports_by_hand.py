@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from tabtrail.plans import staging, unified_timeline
-from tabtrail.reports import sessions, time_spent, videos
+from tabtrail.reports import coverage, habits, navigation, sessions, time_spent, videos
 from tabtrail.topics import taxonomy
 from tests.support.awkward_tables import write_table
 from tests.support.compare import assert_same_rows
@@ -65,6 +65,8 @@ def folder(tmp_path_factory):
     return str(path)
 
 
+BUSY_HOURS = {(5, 11): (2, 1, 0.4), (5, 12): (2, 1, 0.4), (0, 6): (1, 1, 0.2)}
+
 EXPECTED = {
     time_spent.activity_rollups: [
         (3, "a", 5, "Morning", 2, 1, 90),
@@ -133,6 +135,31 @@ EXPECTED = {
         (1, at("12:19:59"), SECOND_VIDEO, None, None, False),
         (1, at("13:00:00"), FIRST_VIDEO, None, None, False),
     ],
+    sessions.session_threshold_sweep: [
+        (1, 5, 4, 2, 30 / 5),
+        *((minutes, 4, 3, 3, 90 / 4) for minutes in (5, 10)),
+        (20, 3, 2, 4, 1199 / 3),
+        *((minutes, 2, 1, 5, 2340 / 2) for minutes in (30, 60)),
+    ],
+    habits.weekday_hour_heatmap: [
+        (1, day, hour, *BUSY_HOURS.get((day, hour), (0, 0, 0.0)))
+        for day in range(7)
+        for hour in range(24)
+    ],
+    habits.attention_profile: [
+        (1, "Morning", "Session Break", 1, 0.5, None),
+        (1, "Morning", "Quick Switching", 1, 0.5, 30.0),
+        (1, "Lunch", "Quick Switching", 1, 0.5, 60.0),
+        (1, "Lunch", "Sustained Engagement", 1, 0.5, 1141.0),
+        (1, "Night", "Session Break", 1, 1.0, 148_920.0),
+    ],
+    habits.url_revisits: [("a", 3, 0, 1, 2340.0), ("b", 1, 0, 0, None)],
+    coverage.label_coverage: [("a", True, 5, 3, 2, 2, 0.8), ("b", False, 1, 1, 0, 0, 0.0)],
+    taxonomy.topic_cooccurrence: [
+        ("a", " chess", "Chess", 1, 1, 2, 1.0),
+        ("a", " chess", "Made Up", 1, 1, 1, 2.0),
+        ("a", "Chess", "Made Up", 1, 2, 1, 1.0),
+    ],
 }
 
 
@@ -141,6 +168,63 @@ def test_report(spark, folder, report):
     assert_same_rows(report(spark, folder), EXPECTED[report])
 
 
+def test_streaks_branches_and_overlap_of_two_accounts(spark, tmp_path):
+    visits = [
+        (1, "01-30", "a.test", "/x/1"),
+        (1, "01-31", "a.test", "/x/2"),
+        (1, "02-01", "a.test", "/"),
+        (1, "02-03", "a.test", "/x/1"),
+        (2, "01-31", "a.test", "/x/1"),
+        (1, "01-31", "b.test", ""),
+    ]
+    history = [
+        dict(id=n, account_id=who, datetime=at("12:00", day), domain=site, url=f"x://{site}{path}")
+        for n, (who, day, site, path) in enumerate(visits)
+    ]
+    # Half past midnight is still the day before in UTC.
+    records = [("WWW.a.test", 2), ("a.test", 3), ("c.test", 3)]
+    content = "".join(
+        f'<div class="outer-cell"><div class="content-cell"><a href="https://{host}/">Page</a> '
+        f"{day} févr. 2025, 00:30:00 CET</div></div>"
+        for host, day in records
+    )
+    write_table(tmp_path, "raw_history", history)
+    write_table(tmp_path, "analytics_exports", [dict(file_id=1, account_id=1, content=content)])
+
+    thursday, friday = date(2025, 1, 30), date(2025, 1, 31)
+    assert_same_rows(
+        habits.domain_habit_streaks(spark, str(tmp_path)),
+        [
+            (1, "a.test", 4, thursday, date(2025, 2, 3), 3, thursday),
+            (2, "a.test", 1, friday, friday, 1, friday),
+            (1, "b.test", 1, friday, friday, 1, friday),
+        ],
+    )
+    assert_same_rows(
+        navigation.url_hierarchy_drilldown(spark, str(tmp_path)),
+        [
+            (1, "a.test", None, 5, 3, 2, 5 / 6),
+            (2, "a.test/x", "a.test", 4, 2, 2, 0.8),
+            (3, "a.test/x/1", "a.test/x", 3, 1, 2, 0.75),
+            (3, "a.test/x/2", "a.test/x", 1, 1, 1, 0.25),
+            (2, "a.test/", "a.test", 1, 1, 1, 0.2),
+            (3, "a.test//", "a.test/", 1, 1, 1, 1.0),
+            (1, "b.test", None, 1, 1, 1, 1 / 6),
+            (2, "b.test/", "b.test", 1, 1, 1, 1.0),
+            (3, "b.test//", "b.test/", 1, 1, 1, 1.0),
+        ],
+    )
+    assert_same_rows(
+        coverage.analytics_site_overlap(spark, str(tmp_path)),
+        [
+            (1, "a.test", 4, 2, 1, "both"),
+            (2, "a.test", 1, 0, 0, "browser_only"),
+            (1, "b.test", 1, 0, 0, "browser_only"),
+            (1, "c.test", 0, 1, 0, "analytics_only"),
+        ],
+    )
+
+
 def test_each_part_of_the_day_begins_on_the_hour(spark, tmp_path):
     edges = {
         "00:00:00": "Night",
