@@ -11,6 +11,7 @@ from tabtrail.operators.joins import lookup_join, unused_name
 ROW_KEY = ("row_id", "row_digest")
 
 _SMALL_BYTES_PER_CORE = 32 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def over_all_cores(rows: DataFrame) -> DataFrame:
@@ -25,6 +26,17 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def for_python(docs: DataFrame) -> DataFrame:
+    """:func:`over_all_cores`, in a session that sends Python 2 MB at a time unless told otherwise.
+
+    By default a batch has up to 64 MB. The JVM and the worker each hold several copies of one, and
+    keep that memory for as long as the executor lives, which adds up over a job of many stages.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES, "2m")
+    return over_all_cores(docs)
+
+
 def text_of(column: str = "text") -> Column:
     """The column as valid Unicode, empty where it is null."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))

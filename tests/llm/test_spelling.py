@@ -44,7 +44,7 @@ def table(spark, words):
 
 @pytest.mark.parametrize("length", [1, 2, 5])
 def test_the_index_finds_each_near_pair_at_exactly_one_position(length):
-    every = [*itertools.product("ab🙂", repeat=length), *itertools.product("ab🙂", repeat=length - 1)]
+    every = [word for n in (length, length - 1) for word in itertools.product("ab🙂", repeat=n)]
     words = ["".join(word) for word in random.Random(1).sample(every, len(every) * 3 // 4)]
     near = [
         [n for n, b in enumerate(words) if is_near(a, b) and length in (len(a), len(b))]
