@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tabtrail.llm.byte_bpe import with_token_ids
-from tabtrail.llm.corpus import over_all_cores
+from tabtrail.llm.corpus import for_python
 from tabtrail.llm.decontamination import decontaminate, drop_remains_of_contaminated
 from tabtrail.llm.queries import RANK_FILE, is_held_out, token_digests
 from tabtrail.llm.simhash import drop_near_duplicates
@@ -32,17 +32,17 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     models = fit_toxicity(read_table(spark, sf_dir, "documents"), labels)
-    return drop_toxic(over_all_cores(docs), models)
+    return drop_toxic(for_python(docs), models)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the least id, of each group of copies and near copies."""
-    return drop_near_duplicates(over_all_cores(docs))
+    return drop_near_duplicates(for_python(docs))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 200 bytes or more that occurs twice out of the texts."""
-    return _recounted(remove_repeated_passages(over_all_cores(docs)))
+    return _recounted(remove_repeated_passages(for_python(docs)))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,13 +52,13 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     shortened also goes if it was contaminated as it stands in the table ``documents``.
     """
     uncut, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
-    others = drop_remains_of_contaminated(over_all_cores(docs), over_all_cores(uncut), benchmark)
+    others = drop_remains_of_contaminated(for_python(docs), for_python(uncut), benchmark)
     return _recounted(decontaminate(others, benchmark))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's packed ``token_ids``, with digests of them and of what they decode to."""
-    encoded = with_token_ids(over_all_cores(docs), tokenizer_file(RANK_FILE), decode=True)
+    encoded = with_token_ids(for_python(docs), tokenizer_file(RANK_FILE), decode=True)
     return encoded.select("doc_id", "n_tokens", *token_digests(), "token_ids")
 
 
