@@ -62,7 +62,7 @@ GAPS = [0, 0, 0.4, 1, 15, 16, 59, 60, 61, 180, 181, 241, 299, 1141, 1199, 1200,
 _TEXT, _NUMBER, _TIME = pa.string(), pa.int64(), pa.timestamp("us")
 _TYPES = {
     **dict.fromkeys(["id", "account_id", "file_id", "call_id", "batch_no"], _NUMBER),
-    **dict.fromkeys(["llm_limit", "sample_limit"], _NUMBER),
+    **dict.fromkeys(["llm_limit", "sample_limit", "first_id"], _NUMBER),
     **dict.fromkeys(["datetime", "uploaded_at", "called_at"], _TIME),
     **dict.fromkeys(["topics", "example_domains", "example_titles"], pa.list_(_TEXT)),
     "entries": pa.list_(pa.struct({"title": _TEXT, "url": _TEXT})),
