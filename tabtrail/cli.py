@@ -158,7 +158,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
     warehouse = Warehouse(spark, args.warehouse)
     job = _STREAMS[args.kind](warehouse, f"{warehouse.root}/streams/{args.kind}", args)
-    job.start(args.inbox, args.files_per_batch, args.every, args.export_files).awaitTermination()
+    job.attend(job.start(args.inbox, args.files_per_batch, args.every, args.export_files))
     job.read().show()
 
 

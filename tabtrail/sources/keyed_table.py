@@ -35,8 +35,8 @@ class KeyedTable:
     that folder complete. Reading takes the latest row of each key. To keep the folders few,
     every 8th version also absorbs the 7 before it, every 64th the 63 before it, and so on.
 
-    Files are sorted by the first key, so a filter on it skips most of their pages. If that is a
-    time, ``by_month`` also partitions them by its month. If the writer never repeats a key,
+    Files are sorted by the first two keys, so filters on those skip most of their pages. If the
+    first is a time, ``by_month`` also partitions them by month. If the writer never repeats a key,
     ``insert_only`` saves readers the search for the latest row.
     """
 
@@ -90,7 +90,7 @@ class KeyedTable:
         if self.folders:
             changes = changes.withColumn(MONTH, month_of(self.keys[0])).hint("rebalance", MONTH)
         (
-            changes.sortWithinPartitions(*self.folders, self.keys[0])
+            changes.sortWithinPartitions(*self.folders, *self.keys[:2])
             .write.partitionBy(self.folders)
             .mode("overwrite")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

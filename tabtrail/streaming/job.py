@@ -8,6 +8,8 @@ with the stored rows it touches, and upserted under its batch number, so a repla
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from tabtrail.sources.keyed_table import KeyedTable, month_of
 # Spark ignores files a week older than the newest it has seen, but copied files keep their dates.
 _ANY_AGE = "36500d"
 
+# The most owners that a scan's filter names one by one.
+_MOST_NAMED_OWNERS = 64
+
 
 class StreamJob(ABC):
     """A job that follows a folder of arriving files and keeps a table current.
@@ -73,6 +78,10 @@ class StreamJob(ABC):
             .start()
         )
 
+    def attend(self, query: StreamingQuery) -> None:
+        """Wait for the job's ``query`` to end, doing whatever is due between its batches."""
+        query.awaitTermination()
+
     def catch_up(self, inbox: str, files_per_batch: int = 1_000) -> DataFrame:
         """Apply every file that has arrived since the last run, and return the table."""
         self.start(inbox, files_per_batch).awaitTermination()
@@ -89,19 +98,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 class Reach:
-    """What a micro-batch touches: the months and the range of its ``time``, and its keys."""
+    """What a micro-batch touches: the months and the range of its ``time``, and its keys.
+
+    A late export touches most months, but only one account. So if the batch has few values of the
+    key ``owner``, scans ask for them by name, and Parquet skips the pages of the others.
+    """
 
-    def __init__(self, summary: DataFrame, time: str):
+    def __init__(self, summary: DataFrame, time: str, owner: str | None = None):
         column, kind = F.col(time), summary.schema[time].dataType
         self._summary = summary
-        self._rows, self._months, first, last = summary.agg(
+        self._rows, self._months, first, last, about_owners = summary.agg(
             F.count("*"),
             F.collect_set(month_of(time)),
             F.min(column).cast("string"),
             F.max(column).cast("string"),
+            F.approx_count_distinct(owner, 0.1) if owner else F.lit(0),
         ).first()
         covered = column.between(F.lit(first).cast(kind), F.lit(last).cast(kind))
         self._in_range = covered | column.isNull()
+        if 0 < about_owners <= _MOST_NAMED_OWNERS:
+            self._in_range &= _one_of_few(summary, owner)
 
     def stored(self, table: KeyedTable, on: Sequence[str] | None = None) -> DataFrame:
         """At least the table's rows that share their keys, or those ``on``, with the batch.
@@ -136,3 +152,12 @@ def first_seen(
     with cached(not_matching(rows, reach.stored(seen), seen.keys)) as new:
         yield new
         seen.upsert(new, batch_id)
+
+
+def _one_of_few(rows: DataFrame, name: str) -> Column:
+    """Whether the column has a value that it has in ``rows``; always true if those are many."""
+    values = rows.select(name).distinct().take(_MOST_NAMED_OWNERS + 1)
+    if len(values) > _MOST_NAMED_OWNERS:
+        return F.lit(True)
+    # For a long IN list, Parquet would read every page between its least and greatest value.
+    return reduce(or_, (F.col(name).eqNullSafe(value) for (value,) in values))

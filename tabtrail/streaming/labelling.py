@@ -1,13 +1,19 @@
 """Labelling new URLs as their visits arrive."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tabtrail.sources.warehouse import Warehouse
 from tabtrail.streaming.job import StreamJob
-from tabtrail.topics.labelling import classify, drain_queue
+from tabtrail.topics.labelling import classify, drain_queue, modelled_sites
 from tabtrail.topics.language_model import REPLIES_TABLE, LanguageModel
+from tabtrail.topics.retry_queue import awaits_model
 from tabtrail.topics.sites import TopicOptions
 
+_MOST_DOUBLINGS = 4
+
 
 class UrlLabels(StreamJob):
     """Runs the resumable labelling job on each micro-batch.
@@ -19,6 +25,9 @@ class UrlLabels(StreamJob):
     A batch that meets an outage still commits: its pages wait in the retry queue, which each later
     batch and each start works off. The first start lays out labels and replies by site, so that a
     batch reads only the buckets of its own sites and of those with queued pages.
+
+    Spark runs no batch while no file arrives. So :meth:`attend` also looks at the queue every
+    ``retry_seconds``. That pause doubles, up to sixteen times its length, while the model is down.
     """
 
     source_table = "raw_history"
@@ -29,11 +38,15 @@ class UrlLabels(StreamJob):
         folder: str,
         model: LanguageModel,
         options: TopicOptions = TopicOptions(),
+        retry_seconds: float = 60,
     ):
         super().__init__(warehouse.spark, folder)
         self.warehouse = warehouse
         self.model = model
         self.options = options
+        self.retry_seconds = retry_seconds
+        # Batches and retries run on different threads, and a table takes one writer at a time.
+        self._writing = Lock()
 
     def prepare(self) -> None:
         self.warehouse.finish_rewrite()
@@ -43,8 +56,28 @@ class UrlLabels(StreamJob):
         drain_queue(self.warehouse, self.warehouse.read("site_settings"), self.model, self.options)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        settings = self.warehouse.read("site_settings")
-        classify(self.warehouse, batch, settings, self.model, self.options)
+        with self._writing:
+            settings = self.warehouse.read("site_settings")
+            classify(self.warehouse, batch, settings, self.model, self.options)
+
+    def attend(self, query: StreamingQuery) -> None:
+        """Retry unanswered pages until the query ends. If a retry raises, the query is stopped."""
+        doublings = 0
+        try:
+            while not query.awaitTermination(self.retry_seconds * 2**doublings):
+                doublings = 0 if self._retry() else min(doublings + 1, _MOST_DOUBLINGS)
+        finally:
+            query.stop()
 
     def read(self) -> DataFrame:
         return self.warehouse.read_or_empty("url_topics")
+
+    def _retry(self) -> bool:
+        """Ask again about any unanswered pages, and say whether none is left."""
+        with self._writing:
+            settings = self.warehouse.read("site_settings")
+            sites = modelled_sites(self.warehouse, settings)
+            if not awaits_model(self.warehouse, sites):
+                return True
+            drain_queue(self.warehouse, settings, self.model, self.options)
+            return not awaits_model(self.warehouse, sites)

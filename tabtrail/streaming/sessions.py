@@ -36,7 +36,7 @@ class AccountSessions(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._spans(batch)) as spans:
-            stored = Reach(spans, "day").stored(self.table, _ACCOUNT_DAY)
+            stored = Reach(spans, "day", "account_id").stored(self.table, _ACCOUNT_DAY)
             merged = self._merged(
                 spans.unionByName(stored.withColumn("stored_end", F.col("ended_at")), True),
                 _ACCOUNT_DAY,

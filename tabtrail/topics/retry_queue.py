@@ -60,6 +60,11 @@ def routed_pages(
     return promised.unionByName(numbered_on, allowMissingColumns=True)
 
 
+def awaits_model(warehouse: Warehouse, sites: DataFrame) -> bool:
+    """Whether an outage has left any page of the ``sites`` unanswered."""
+    return not on_sites(_queue(warehouse).where("route = 'llm'"), sites).isEmpty()
+
+
 def keep_only(warehouse: Warehouse, sites: DataFrame, pages: DataFrame) -> None:
     """Make ``pages`` the whole queue of the ``sites``. Other sites' pages stay where they are."""
     queue = _queue(warehouse)

@@ -81,6 +81,31 @@ def test_a_stream_loses_no_url_in_an_outage(warehouse, tmp_path, requests):
     assert after(requests.model()) == named("model", range(110)) | named("llm", range(10, 50))
 
 
+def test_a_quiet_stream_backs_off_and_recovers_without_a_new_visit(warehouse, tmp_path, requests):
+    write_table(tmp_path, "site_settings", [{"domain": "a", "llm_limit": 40}])
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    write_table(inbox, "only", visit_rows(range(3)))
+    job = UrlLabels(warehouse, str(tmp_path / "job"), requests.model(down_for=""), retry_seconds=5)
+    query = job.start(str(inbox), interval="1 second")
+    query.processAllAvailable()
+    wait, pauses = query.awaitTermination, []
+
+    def wait_briefly(seconds):
+        pauses.append(seconds)
+        if len(pauses) == 2:
+            job.model = requests.model()
+        if len(pauses) == 4:
+            query.stop()
+        return wait(0.05)
+
+    query.awaitTermination = wait_briefly
+    job.attend(query)
+    assert pauses == [5, 10, 5, 5]
+    assert outcomes(warehouse) == named("llm", range(3))
+    assert requests.since_last_look() == [["a0", "a1", "a2"]] * 3
+
+
 def test_sites_wait_only_for_their_own_pages_and_limits_may_change(spark, warehouse, requests):
     both = visits(spark, visit_rows(range(10)), visit_rows(range(6), "b"))
     classify(warehouse, both, limits(spark, a=8, b=0), requests.model(down_for='"a5"'), IN_FOURS)
