@@ -10,7 +10,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tabtrail.functions.html import ends_invisibly
 from tabtrail.functions.text import first_match
+from tabtrail.operators.joins import lookup_join
+from tabtrail.sources.scratch import stage
 
+_FILE_PATH = "_metadata.file_path"
 _RECORD_START = '<div class="outer-cell'
 _REST_OF_START_TAG = r'\A[^"<>]*+"[^<>]*+>'
 
@@ -36,15 +39,19 @@ def read_activity_pages(spark: SparkSession, folder: str) -> DataFrame:
     pieces = spark.read.text(folder, lineSep=_RECORD_START, recursiveFileLookup=True)
     # The reader eats the separator. Every piece but a file's preamble gets it back.
     restored = F.regexp_replace("value", _REST_OF_START_TAG, f"{_RECORD_START}$0")
-    path = F.col("_metadata.file_path")
-    # These are at most the paths that Spark has just listed to plan the scan.
-    miscut = pieces.where(ends_invisibly(F.col("value"))).agg(F.collect_set(path)).first()[0]
-    if not miscut:
+    hidden_cuts = pieces.where(ends_invisibly(F.col("value")))
+    if not hidden_cuts.count():
         return _with_ids(pieces, restored)
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return _with_ids(pieces.where(~path.isin(miscut)), restored).unionByName(
-        _with_ids(files.where(path.isin(miscut)), F.col("value"))
-    )
+
+    path = F.col(_FILE_PATH).alias("path")
+    miscut = stage(hidden_cuts.select(path).distinct())
+    records = lookup_join(pieces.select(path, "value"), miscut, ["path"], "left_anti")
+    # Joining these files' pieces again spares a scan that would read every file as one value.
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id(), "value")
+    placed = lookup_join(pieces.select(path, place.alias("piece")), miscut, ["path"], "left_semi")
+    content = F.array_join(F.sort_array(F.collect_list("piece"))["value"], _RECORD_START)
+    files = placed.groupBy("path").agg(content.alias("value"))
+    return _with_ids(records, restored, "path").union(_with_ids(files, F.col("value"), "path"))
 
 
 def file_ids(path: Column) -> list[Column]:
@@ -57,5 +64,5 @@ def file_ids(path: Column) -> list[Column]:
     ]
 
 
-def _with_ids(files: DataFrame, content: Column) -> DataFrame:
-    return files.select(*file_ids(F.col("_metadata.file_path")), content.alias("content"))
+def _with_ids(files: DataFrame, content: Column, path: str = _FILE_PATH) -> DataFrame:
+    return files.select(*file_ids(F.col(path)), content.alias("content"))
