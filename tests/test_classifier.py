@@ -95,6 +95,21 @@ def test_sites_too_large_for_a_task_get_the_same_classifier(spark, awkward_dir):
         assert_same_rows(got, expected.collect(), 1e-7)
 
 
+def test_small_and_large_sites_are_trained_in_one_call(spark):
+    rows = spark.range(66).selectExpr(
+        "if(id < 6, 'small', 'large') AS domain",
+        "if(id % 2 = 0, 'chess opening ', 'garden tools ') || (id + 10) AS title",
+        "array(string(id % 2)) AS topics",
+    )
+    fits = training.train(rows, task_bytes=500).where("label IS NOT NULL")
+    sizes = "training_rows", "positive_rows", "terms"
+    assert_same_rows(
+        fits.select("domain", "label", *sizes, F.isnull("weights"), "objective"),
+        fit_rows(plain_classifiers(row.asDict() for row in rows.collect())),
+        1e-8,
+    )
+
+
 def test_eight_large_sites_take_about_as_many_jobs_as_one(spark):
     def jobs_for(sites):
         rows = spark.range(20 * sites).selectExpr(
