@@ -4,24 +4,24 @@ By the triangle inequality, two fingerprints that differ in at most d bits have
 pivot that differ by at most d. So a pair is discarded when its rows of the distance table differ
 by more than d in some coordinate, and only the survivors are compared bit by bit.
 
-That test alone would look at every pair. The pivots here form a chain, each one bit away from
-the one before, which gives the table a second property: the rows of two such fingerprints run
-parallel in all but at most d steps along the chain. If the chain is cut into stretches, they are
-thus parallel outside some d of them. Rows that are parallel outside the same d stretches form a
-*cell*, and pairs need to be considered only within cells.
+Most pairs are discarded in bulk: a group is cut at its median distance to one pivot, into two
+sides that overlap by d. The pairs of a small group are then tested in all coordinates.
 """
 
 from collections.abc import Iterator
-from itertools import combinations, count
 
 import numpy as np
 
-PIVOTS = np.array([(1 << bits) - 1 for bits in range(65)], np.uint64)
+PIVOTS = np.random.default_rng(0).integers(0, 2**64, 64, np.uint64)
 
-_ALL_STEPS = np.arange(len(PIVOTS) - 1)
+# A group of up to this many fingerprints isn't cut any further.
+_SMALL_GROUP = 128
 
-# Cells larger than this are divided again rather than searched.
-_SEARCHED_CELL = 32
+# Two sides of this share each have about as many pairs as the group itself.
+_USELESS_SIDE = 0.7
+
+# About one in 3,000 unrelated pairs survives this many coordinates, and needs the others.
+_FIRST_COORDINATES = 8
 
 
 def distance_table(fingerprints: np.ndarray) -> np.ndarray:
@@ -30,64 +30,80 @@ def distance_table(fingerprints: np.ndarray) -> np.ndarray:
     return np.stack(columns, axis=1).view(np.int8)
 
 
-def cell_keys(
-    table: np.ndarray, max_distance: int, parallel_stretches: int, steps: np.ndarray = _ALL_STEPS
-) -> Iterator[np.ndarray]:
-    """Each row's cell, for every way to overlook ``max_distance`` stretches of the ``steps``."""
-    rises = np.packbits(np.diff(table, axis=1) > 0, axis=1).view(np.int64).ravel()
-    stretches = np.array_split(steps, max_distance + parallel_stretches)
-    for kept in combinations(stretches, parallel_stretches):
-        yield rises & np.packbits(np.isin(_ALL_STEPS, np.concatenate(kept))).view(np.int64)
-
+def disjoint_parts(bits: int, max_distance: int) -> list[int]:
+    """The set ``bits`` as ``max_distance + 1`` masks, so that a close pair agrees under one."""
+    singles = [1 << place for place in range(64) if bits >> place & 1]
+    return [sum(singles[part :: max_distance + 1]) for part in range(max_distance + 1)]
 
-def spanning_links(
-    fingerprints: np.ndarray, cells: np.ndarray, max_distance: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """At most one link per fingerprint, which connect what the close pairs within cells would.
 
-    Members of a cell are adjacent in the arrays, and differ from each other.
-    """
-    sizes = _cell_sizes(cells)
-    has_company = np.repeat(sizes > 1, sizes)
-    distinct, rows = np.unique(fingerprints[has_company], return_inverse=True)
+def spanning_links(fingerprints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most one link per fingerprint, which connect what all close pairs would."""
+    distinct = np.unique(fingerprints)
     parents = np.arange(len(distinct))
-    table = distance_table(distinct)
-    for left, right in _surviving_pairs(table, rows, cells[has_company], max_distance):
+    for left, right in surviving_pairs(distinct, max_distance):
         close = np.bitwise_count(distinct[left] ^ distinct[right]) <= max_distance
         _unite(parents, left[close], right[close])
     roots = distinct[_roots(parents, np.arange(len(distinct)))]
     return distinct[distinct != roots], roots[distinct != roots]
 
 
-def _cell_sizes(cells: np.ndarray) -> np.ndarray:
-    return np.diff(np.flatnonzero(cells[1:] != cells[:-1]) + 1, prepend=0, append=len(cells))
-
-
-def _surviving_pairs(
-    table: np.ndarray, rows: np.ndarray, cells: np.ndarray, max_distance: int
+def surviving_pairs(
+    distinct: np.ndarray, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of the pairs of ``rows`` in one cell that no pivot can tell apart."""
-    sizes = _cell_sizes(cells)
-    ends = np.cumsum(sizes)
-    # More than 2**d distinct rows vary in more than d steps, so dividing them makes progress.
-    crowded = sizes > max(_SEARCHED_CELL, 2**max_distance)
-
-    cell_end = np.repeat(ends, sizes)
-    places = np.flatnonzero(np.repeat(~crowded, sizes))
-    for gap in count(1):
-        places = places[places + gap < cell_end[places]]
-        if not len(places):
-            break
-        left, right = rows[places], rows[places + gap]
-        survives = np.abs(table[left] - table[right]).max(axis=1) <= max_distance
-        yield left[survives], right[survives]
-
-    for size, end in zip(sizes[crowded], ends[crowded]):
-        members = rows[end - size : end]
-        varying = np.flatnonzero(np.ptp(np.diff(table[members], axis=1), axis=0))
-        for keys in cell_keys(table[members], max_distance, 1, varying):
-            order = np.argsort(keys)
-            yield from _surviving_pairs(table, members[order], keys[order], max_distance)
+    """Batches of index pairs that no pivot can tell apart. Every close pair is in at least one."""
+    table, groups = distance_table(distinct), [np.arange(len(distinct))]
+    while groups:
+        members = groups.pop()
+        if len(members) > max(_SMALL_GROUP, 2**max_distance):
+            sides = _sides(table[members], max_distance)
+            parts = sides or _divided_cloud(distinct[members], max_distance)
+            groups += [members[part] for part in parts]
+        elif len(members) > 1:
+            left, right = _within_reach(table[members], max_distance)
+            yield members[left], members[right]
+
+
+def _widest_first(rows: np.ndarray) -> np.ndarray:
+    """The pivots in order of how far the rows' distances to them are spread."""
+    return np.argsort(-np.abs(rows - rows[::-1]).sum(axis=0, dtype=np.int32))
+
+
+def _sides(rows: np.ndarray, max_distance: int) -> list[np.ndarray]:
+    """The rows near the widest pivot and those far from it; nothing if that would save no work."""
+    distances = rows[:, _widest_first(rows)[0]]
+    below = np.cumsum(np.bincount(distances + 1, minlength=66 + max_distance))
+    # A close pair's lesser distance is either below the start of the far side, or on that side.
+    larger = np.maximum(below[max_distance:], len(rows) - below[:66])
+    start = larger.argmin()
+    if larger[start] > _USELESS_SIDE * len(rows):
+        return []
+    return [distances < start + max_distance, distances >= start]
+
+
+def _divided_cloud(distinct: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Smaller groups of near copies, which are about equally far from every pivot.
+
+    Those that agree in a part of the varying bits stay together, and small such cells are pooled.
+    More than 2**d distinct values vary in more than d bits, so no cell is the whole cloud.
+    """
+    varying = int(np.bitwise_or.reduce(distinct ^ distinct[0]))
+    half = _SMALL_GROUP // 2
+    for mask in disjoint_parts(varying, max_distance):
+        keys = distinct & np.uint64(mask)
+        order = np.argsort(keys)
+        _, starts, sizes = np.unique(keys[order], return_index=True, return_counts=True)
+        opens_group = (np.diff(starts // half) > 0) | (sizes[1:] > half)
+        yield from np.split(order, starts[1:][opens_group])
+
+
+def _within_reach(rows: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a few rows whose greatest coordinate difference is at most ``max_distance``."""
+    first = np.ascontiguousarray(rows[:, _widest_first(rows)[:_FIRST_COORDINATES]].T)
+    gaps = np.abs(first[:, :, None] - first[:, None, :]).max(axis=0)
+    left, right = np.divmod(np.flatnonzero(gaps <= max_distance), len(rows))
+    left, right = left[left < right], right[left < right]
+    survives = np.abs(rows[left] - rows[right]).max(axis=1) <= max_distance
+    return left[survives], right[survives]
 
 
 def _roots(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:

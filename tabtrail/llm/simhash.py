@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash fingerprints."""
 
-from collections.abc import Iterator
-from functools import partial
+import math
+from functools import reduce
 from itertools import islice, repeat
 
 import numpy as np
@@ -12,21 +12,21 @@ from pyspark.sql import functions as F
 
 from tabtrail.llm.batches import apply_to_texts, one_by_one
 from tabtrail.llm.corpus import ROW_KEY, bytes_of, row_key, with_fields, with_row_key
-from tabtrail.llm.pivots import cell_keys, distance_table, spanning_links
+from tabtrail.llm.pivots import disjoint_parts, spanning_links
 from tabtrail.operators.components import connected_components
 from tabtrail.operators.joins import lookup_join
-from tabtrail.operators.layout import ship_code_with_tasks
+from tabtrail.operators.layout import ship_code_with_tasks, spread
 from tabtrail.sources.scratch import stage
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
+SHARE_SIZE = 8_192
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 
-# At a distance of 2, this puts each fingerprint in 15 cells whose members agree in 42 or more
-# steps. Unrelated documents then hardly ever meet, and no cell can have over 2**22 members.
-_PARALLEL_STRETCHES = 4
+# A share of this many times the usual size is divided again.
+_CROWDED = 8
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -88,23 +88,47 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
 
 
-def close_fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def close_fingerprint_links(
+    fingerprints: DataFrame, max_distance: int, share_size: int = SHARE_SIZE
+) -> DataFrame:
     """Edges that connect distinct ``fingerprint`` values just as all their close pairs would.
 
     The pairs themselves are never listed: a dense cloud of near copies has far more of them than
-    members. See :mod:`tabtrail.llm.pivots` for how they are found.
+    members. Each of the :func:`shares` is searched with a table of :mod:`~tabtrail.llm.pivots`.
+    Their size changes no result.
     """
-    if not 0 <= max_distance <= 6:
-        raise ValueError("max_distance must be from 0 to 6")
+    if not 0 <= max_distance <= 6 or share_size < 2**max_distance:
+        raise ValueError("max_distance must be from 0 to 6, and share_size 2**max_distance or more")
     ship_code_with_tasks()
-    members = fingerprints.select("fingerprint").mapInArrow(
-        partial(_cell_members, max_distance), "choice int, cell long, fingerprint long"
-    )
-    return (
-        members.repartition("choice", "cell")
-        .sortWithinPartitions("cell", "choice", "fingerprint")
-        .mapInArrow(partial(_links, max_distance), "fingerprint long, other long")
-    )
+
+    def links(share: pa.Table) -> pa.Table:
+        ends = spanning_links(share["fingerprint"].to_numpy().view(np.uint64), max_distance)
+        return pa.table([end.view(np.int64) for end in ends], ["fingerprint", "other"])
+
+    dealt = spread(shares(fingerprints, max_distance, share_size), "share")
+    return dealt.groupBy("share").applyInArrow(links, "fingerprint long, other long")
+
+
+def shares(fingerprints: DataFrame, max_distance: int, size: int) -> DataFrame:
+    """Each distinct ``fingerprint`` in a few shares of about ``size``, so that close ones meet.
+
+    At a distance of 2, a close pair agrees in one of three thirds of the bits, so a hash of each
+    third picks a ``share``. Near copies can crowd one. Its members are then dealt again, by that
+    third together with each third of the other bits, until no share is crowded.
+    """
+    crowd, settled = fingerprints.selectExpr("fingerprint", "0L AS mask"), []
+    while True:
+        crowd = stage(crowd)
+        per_mask = dict(crowd.groupBy("mask").count().collect())
+        members = _dealt_by_more_bits(crowd, per_mask, max_distance, size, len(settled))
+        if max(per_mask.values(), default=0) <= _CROWDED * size:
+            break
+        crowded = stage(members.groupBy("share").count().where(F.col("count") > _CROWDED * size))
+        if crowded.isEmpty():
+            break
+        settled.append(lookup_join(members, crowded, ["share"], "left_anti"))
+        crowd = lookup_join(members, crowded, ["share"], "left_semi").drop("share").distinct()
+    return reduce(DataFrame.unionByName, settled, members).drop("mask")
 
 
 def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -121,32 +145,23 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     return lookup_join(rooted, firsts, ["root"], "inner")
 
 
-def _cell_members(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        table = distance_table(batch["fingerprint"].to_numpy().view(np.uint64))
-        for choice, cells in enumerate(cell_keys(table, max_distance, _PARALLEL_STRETCHES)):
-            choices = np.full(len(cells), choice, np.int32)
-            yield pa.record_batch(
-                {"choice": choices, "cell": cells, "fingerprint": batch["fingerprint"]}
-            )
-
-
-def _links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for members in _whole_cells(batches):
-        cells = np.cumsum(np.diff(members[:2], prepend=members[:2, :1]).any(axis=0))
-        ends = spanning_links(members[2].view(np.uint64), cells, max_distance)
-        yield pa.record_batch([end.view(np.int64) for end in ends], ["fingerprint", "other"])
-
-
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The sorted columns as the rows of arrays that end only where a cell ends."""
-    held: list[np.ndarray] = []
-    for batch in batches:
-        members = np.stack([column.to_numpy() for column in batch.columns])
-        changes = np.flatnonzero(np.diff(members[:2]).any(axis=0))
-        if len(changes):
-            yield np.hstack([*held, members[:, : changes[-1] + 1]])
-            held, members = [], members[:, changes[-1] + 1 :]
-        held.append(members)
-    if held:
-        yield np.hstack(held)
+def _dealt_by_more_bits(
+    crowd: DataFrame, per_mask: dict[int, int], max_distance: int, size: int, seed: int
+) -> DataFrame:
+    """Each row once for every way to widen its ``mask``, with the ``share`` that its bits pick."""
+    masks, wider, slots = [], [], []
+    for mask, count in per_mask.items():
+        for part in disjoint_parts(~mask, max_distance):
+            masks.append(mask)
+            wider.append((mask | part) % 2**64)
+            slots.append(math.ceil(count / size))
+    ways = {
+        "mask": np.array(masks, np.int64),
+        "wider": np.array(wider, np.uint64).view(np.int64),
+        "slots": np.array(slots, np.int64),
+    }
+    # The masks don't grow with the corpus: at a distance of 2, there are 3, then 9, then 27.
+    widened = crowd.join(F.broadcast(crowd.sparkSession.createDataFrame(pa.table(ways))), "mask")
+    slot = f"pmod(xxhash64({seed}, fingerprint & wider), slots)"
+    share = f"xxhash64({seed}, mask, wider, {slot}) AS share"
+    return widened.selectExpr(share, "fingerprint", "wider AS mask")

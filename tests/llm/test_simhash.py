@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 import xxhash
 
-from tabtrail.llm.pivots import distance_table
+from tabtrail.llm import pivots
+from tabtrail.llm.pivots import distance_table, surviving_pairs
 from tabtrail.llm.queries import document_near_duplicates
 from tabtrail.llm.simhash import (
     close_fingerprint_links,
     drop_near_duplicates,
     near_duplicate_groups,
+    shares,
 )
 from tests.llm.corpora import corpus, odd_rows, prose, untouched, with_clashing_columns
 from tests.support.compare import assert_same_rows, table_rows
@@ -58,6 +60,45 @@ def test_pivot_distances_bound_the_true_distance_from_below():
     assert (bound > 2).mean() > 0.99
 
 
+def scattered_pairs_and_a_cloud(seed, distance):
+    rng = random.Random(seed)
+
+    def flipped(value, flips):
+        return value ^ sum(1 << bit for bit in rng.sample(range(64), flips))
+
+    centres = [rng.getrandbits(64) for _ in range(700)]
+    partners = [flipped(centre, rng.randint(distance, distance + 1)) for centre in centres]
+    cloud = [flipped(centres[0], rng.randint(1, 4)) for _ in range(700)]
+    return np.unique(np.array([0, 2**64 - 1, *centres, *partners, *cloud], np.uint64))
+
+
+def survivors(values, distance):
+    batches = surviving_pairs(values, distance)
+    return {(min(pair), max(pair)) for ends in batches for pair in zip(*map(list, ends))}
+
+
+@pytest.mark.parametrize("distance", [1, 2, 3, 4])
+def test_every_close_pair_survives_the_pivots(distance):
+    values = scattered_pairs_and_a_cloud(distance, distance)
+    close = np.triu(np.bitwise_count(values[:, None] ^ values) <= distance, 1)
+    assert close.sum() > 300 and set(zip(*close.nonzero())) <= survivors(values, distance)
+
+
+def test_it_is_the_pivots_that_discard_unrelated_pairs(monkeypatch):
+    values = np.random.default_rng(1).integers(0, 2**64, 1000, np.uint64)
+    assert survivors(values, 2) == set()
+    monkeypatch.setattr(pivots, "PIVOTS", np.zeros(64, np.uint64))
+    assert len(survivors(values, 2)) > 10_000
+
+
+def test_a_cloud_of_near_copies_crowds_no_share_and_loses_no_link(spark):
+    values = scattered_pairs_and_a_cloud(0, 2).tolist()
+    table = spark.createDataFrame([(signed(value),) for value in values], "fingerprint long")
+    assert shares(table, 2, 12).groupBy("share").count().where("count > 8 * 12").isEmpty()
+    links = [(a % 2**64, b % 2**64) for a, b in close_fingerprint_links(table, 2, 12).collect()]
+    assert groups_of(values, links) == plain_groups(values, 2)
+
+
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])
 def test_links_connect_what_all_close_pairs_would(spark, configure, distance):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
