@@ -1,99 +1,129 @@
 """Fitting across the cluster, for sites whose vectors don't fit in one task.
 
-The vectors stay spread over the executors. Each step of the solver is one job that sums the loss
-and gradient of many labels of many sites at once. Spark ML would run a job per label and step, and
-it rescales sparse features in a way that takes ten times the steps on this objective.
+The vectors stay where they are, in shares of bounded size, and the solver's state is a table with
+a row per site and label. A step sends each label's trial point to its site's shares, adds up their
+losses and gradients, and writes the next table. All labels of all sites take that step together,
+so the number of jobs doesn't depend on them, and no weight passes through the driver. A lost
+executor costs only its part of one step.
+
+Spark ML would run a job per label and step, and it rescales sparse features in a way that takes
+ten times the steps on this objective.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tabtrail.classifier import features, tasks
-from tabtrail.classifier.solver import Problem, fit_labels
+from tabtrail.classifier.solver import Descent, Problem
 from tabtrail.operators.joins import lookup_join
+from tabtrail.operators.layout import copy_per_share, shuffle_partitions, spread
 from tabtrail.schemas import TABLES
-from tabtrail.sources.scratch import new_stage_folder, stage
+from tabtrail.sources.scratch import stage, staged_until
+
+ROWS_PER_SHARE = 20_000
 
-_ROWS_PER_TASK = 20_000
+# A task meets about this many of its site's labels: 20 MB of points at 20,000 terms. A site with
+# more labels has a copy of its vectors for each such block.
+LABELS_PER_BLOCK = 128
 
-# Bounds what a step broadcasts and brings back: 20 MB, or 127 labels of 20,000 terms.
-_WEIGHTS_AT_ONCE = 2_560_000
+# A label's state takes up to 4 MB, and Parquet buffers all that one task writes.
+_LABELS_PER_FILE = 8
 
+_LABEL = ["domain", "label"]
+_TILE = ["domain", "block", "share"]
+_VECTORS = (
+    "domain string, share bigint, topics array<string>, rows bigint, "
+    "columns array<bigint>, values array<double>"
+)
 _LOG_LOSSES = "domain string, label string, log_loss binary"
+_STATE = f"{TABLES['classifiers']}, block bigint, shares bigint, trial binary, descent binary"
 
 
 def fit_large_sites(examples: DataFrame, sites: DataFrame) -> DataFrame:
     """The fitted labels of the ``sites``, which have their sizes and vocabularies."""
-    spark = examples.sparkSession
     own = lookup_join(examples.drop("terms"), sites.select("domain"), ["domain"], "left_semi")
-    shares = features.in_shares(own, sites.withColumn("label", F.lit("")), _ROWS_PER_TASK)
-    schema = f"{own.schema.toDDL()}, columns array<bigint>, values array<double>"
-    # Stored in order of site, so that a group of sites reads only its own rows.
-    vectors = stage(shares.applyInArrow(tasks.vectorize_share, schema))
-    examples = stage(vectors.orderBy("domain", "title_key"))
+    shares = features.in_shares(own, sites.withColumn("label", F.lit("")), ROWS_PER_SHARE)
+    vectors = stage(shares.applyInArrow(tasks.vectorize_share, _VECTORS))
+    problems = stage(_problems(vectors, sites))
+    files = max(shuffle_partitions(problems), math.ceil(problems.count() / _LABELS_PER_FILE))
+
+    blocks = problems.select("domain", "block").distinct()
+    tiles = spread(lookup_join(vectors, blocks, ["domain"], "inner"), *_TILE)
+    tiles = tiles.sortWithinPartitions(_TILE).persist()
+    try:
+        # Once the tiles are in the cache, Spark knows their layout and never shuffles them again.
+        tiles.count()
+        states = staged_until(
+            _advanced(problems, files),
+            partial(_step, tiles, files=files),
+            lambda states: states.where(F.isnotnull("trial")).isEmpty(),
+        )
+    finally:
+        tiles.unpersist()
+    return states.drop("block", "shares", "trial", "descent")
+
+
+def _problems(vectors: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each label as a :class:`Problem`, with its ``block`` and its site's number of ``shares``."""
     labels = (
-        examples.select("domain", "rows", F.explode("topics").alias("label"))
-        .groupBy("domain", "label")
+        vectors.select("domain", "rows", F.explode("topics").alias("label"))
+        .groupBy(_LABEL)
         .agg(F.sum("rows").alias("positive_rows"))
     )
-    problems = lookup_join(labels, sites, ["domain"], "inner").select(*Problem._fields)
-    folder = new_stage_folder(spark)
-    for group in _groups(map(Problem._make, problems.orderBy("domain", "label").toLocalIterator())):
-        fits = tasks.classifier_rows(_fit_together(examples, group))
-        spark.createDataFrame(fits).write.mode("append").parquet(folder)
-    return spark.read.schema(TABLES["classifiers"]).parquet(folder)
-
-
-def _groups(problems: Iterable[Problem]) -> Iterator[list[Problem]]:
-    group, width = [], 0
-    for problem in problems:
-        if group and (len(group) + 1) * max(width, problem.terms + 1) > _WEIGHTS_AT_ONCE:
-            yield group
-            group, width = [], 0
-        group.append(problem)
-        width = max(width, problem.terms + 1)
-    if group:
-        yield group
-
-
-def _fit_together(examples: DataFrame, problems: list[Problem]) -> list[dict]:
-    sizes = {problem.domain: problem.training_rows for problem in problems}
-    shares = (
-        examples.where(F.col("domain").isin(list(sizes)))
-        .repartitionByRange(1 + sum(sizes.values()) // _ROWS_PER_TASK, "domain", "title_key")
-        .select("domain", "topics", "rows", "columns", "values")
-        .persist()
+    blocks = labels.groupBy("domain").agg(F.ceil(F.count("*") / LABELS_PER_BLOCK).alias("blocks"))
+    shares = vectors.groupBy("domain").agg((F.max("share") + 1).alias("shares"))
+    layouts = sites.join(blocks, "domain").join(shares, "domain")
+    return lookup_join(labels, layouts, ["domain"], "inner").select(
+        *Problem._fields, F.pmod(F.xxhash64("label"), "blocks").alias("block"), "shares"
     )
-    try:
-        return fit_labels(partial(_log_losses, shares, problems), problems)
-    finally:
-        shares.unpersist()
-
-
-def _log_losses(
-    examples: DataFrame, problems: list[Problem], moving: np.ndarray, points: np.ndarray
-) -> np.ndarray:
-    """Each moving label's log loss and its gradient at the label's point, summed over its site."""
-    places = {problems[index][:2]: place for place, index in enumerate(moving)}
-    blocks = {}
-    for domain, keys in groupby(places, lambda key: key[0]):
-        labels = [label for _, label in keys]
-        blocks[domain] = labels, points[[places[domain, label] for label in labels]]
-    shared = examples.sparkSession.sparkContext.broadcast(blocks)
-    try:
-        totals = (
-            examples.mapInArrow(
-                lambda rows: tasks.share_log_losses(rows, shared.value), _LOG_LOSSES
-            )
-            .groupBy("domain", "label")
-            .applyInArrow(tasks.sum_log_losses, _LOG_LOSSES)
-        )
-        in_order = sorted(totals.collect(), key=lambda total: places[total[:2]])
-        return np.stack([np.frombuffer(total.log_loss) for total in in_order])
-    finally:
-        shared.destroy()
+
+
+def _step(tiles: DataFrame, states: DataFrame, files: int) -> DataFrame:
+    """The states after one more pass over the vectors. A settled label has no ``trial``."""
+    moving = states.where(F.isnotnull("trial"))
+    trials = copy_per_share(moving.select(*_LABEL, "block", "shares", "trial"), _LABEL)
+    log_losses = (
+        tiles.groupBy(_TILE)
+        .cogroup(spread(trials, *_TILE).groupBy(_TILE))
+        .applyInArrow(tasks.share_log_losses, _LOG_LOSSES)
+    )
+    moved = _advanced(moving.unionByName(log_losses, allowMissingColumns=True), files)
+    return moved.union(states.where(F.isnull("trial")))
+
+
+def _advanced(rows: DataFrame, files: int) -> DataFrame:
+    """Each label's next state from its last one and its log losses, or its first from a problem."""
+    state = StructType.fromDDL(_STATE)
+    schema = to_arrow_schema(state)
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_rows = (row for batch in batches for row in batch.to_pylist())
+        yield pa.RecordBatch.from_pylist([_next_state(own_rows)], schema)
+
+    return rows.repartition(files, *_LABEL).groupBy(_LABEL).applyInArrow(advance, state)
+
+
+def _next_state(rows: Iterator[dict]) -> dict:
+    state, total = {}, 0
+    for row in rows:
+        if row.get("log_loss"):
+            total = total + np.frombuffer(row["log_loss"])
+        else:
+            state = row
+    if "descent" in state:
+        descent = cloudpickle.loads(state["descent"])
+        descent.advance(total[None])
+    else:
+        descent = Descent([Problem(*map(state.get, Problem._fields))])
+    if not len(descent.waiting):
+        return descent.fits[0]
+    return state | {"trial": descent.trials.tobytes(), "descent": cloudpickle.dumps(descent)}

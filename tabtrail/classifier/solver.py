@@ -4,7 +4,7 @@ The objective is half the squared length of the weights plus the summed log loss
 intercept, which isn't penalized, followed by the weights. A block has a row for each point.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -52,66 +52,58 @@ class Problem(NamedTuple):
     terms: int
 
 
-LogLosses = Callable[[np.ndarray, np.ndarray], np.ndarray]
+class Descent:
+    """L-BFGS for labels that take their steps together. It can be stored between any two steps.
 
-
-def fit_labels(log_losses: LogLosses, problems: Sequence[Problem]) -> list[dict]:
-    """Minimize each label's objective by L-BFGS, with all labels taking their steps together.
-
-    ``log_losses`` is given the indexes of the labels that are still moving, and their points. A
-    label that all rows have gets no weights.
+    ``waiting`` indexes the labels whose log losses are wanted at ``trials``. Once there are none,
+    ``fits`` is complete. A label that all rows have gets no weights.
     """
-    fits = [problem._asdict() for problem in problems]
-    rows, positives, terms = np.array([problem[2:] for problem in problems]).T
-    labels = np.flatnonzero(positives < rows)
-    if not len(labels):
-        return fits
-    rate = positives[labels] / rows[labels]
-    point = np.zeros((len(labels), terms.max() + 1))
-    point[:, 0] = np.log(rate / (1 - rate))
-    # Every row pulls on the intercept, so its steps are scaled down by its curvature.
-    scale = np.ones_like(point)
-    scale[:, 0] = 1 / (rows[labels] * rate * (1 - rate))
-
-    here, memory = _penalized(log_losses, labels, point), []
-    for steps_left in reversed(range(MAX_ITERATIONS + 1)):
-        moving = (np.abs(here[:, 1:]).max(axis=1) >= _GRADIENT_TOLERANCE) & (steps_left > 0)
-        moving &= memory[-1][2][:, 0] > 0 if memory else True
-        for label, final, objective in zip(labels[~moving], point[~moving], here[~moving, 0]):
-            weights = final[1 : terms[label] + 1]
-            fits[label].update(intercept=final[0], weights=weights, objective=objective)
-        if not moving.any():
-            return fits
+
+    def __init__(self, problems: Sequence[Problem]):
+        self.fits = [problem._asdict() for problem in problems]
+        rows, positives, terms = np.array([problem[2:] for problem in problems]).T
+        labels = np.flatnonzero(positives < rows)
+        rate = positives[labels] / rows[labels]
+        self._point = np.zeros((len(labels), terms.max() + 1))
+        self._point[:, 0] = np.log(rate / (1 - rate))
+        # Every row pulls on the intercept, so its steps are scaled down by its curvature.
+        self._scale = np.ones_like(self._point)
+        self._scale[:, 0] = 1 / (rows[labels] * rate * (1 - rate))
+        self._here, self._memory, self._steps, self._cuts = None, [], 0, 0
+        self.waiting, self.trials = labels, self._point
+
+    def advance(self, log_losses: np.ndarray) -> None:
+        """Move to the trials, or cut the steps to those that gain too little."""
+        there, weights, here = log_losses, self.trials[:, 1:], self._here
+        there[:, :1] += _dots(weights, weights) / 2
+        there[:, 2:] += weights
+        if here is not None:
+            step, change = self.trials - self._point, there[:, 1:] - here[:, 1:]
+            too_far = there[:, :1] > here[:, :1] * (1 + 1e-12) + 1e-4 * _dots(here[:, 1:], step)
+            if too_far.any() and self._cuts < _STEP_CUTS:
+                self.trials = np.where(too_far, self._point + step / 4, self.trials)
+                self._cuts += 1
+                return
+            recent = self._memory[1 - _REMEMBERED_STEPS :]
+            self._memory = [*recent, (step, change, _dots(step, change))]
+        self._point, self._here, self._cuts = self.trials, there, 0
+        self._settle()
+        self.trials = self._point + _direction(self._here[:, 1:], self._memory, self._scale)
+        self._steps += 1
+
+    def _settle(self) -> None:
+        """Record the labels that have reached their minimum, and forget them."""
+        moving = np.abs(self._here[:, 1:]).max(axis=1) >= _GRADIENT_TOLERANCE
+        moving &= self._steps < MAX_ITERATIONS
+        moving &= self._memory[-1][2][:, 0] > 0 if self._memory else True
+        for index in np.flatnonzero(~moving):
+            fit, final = self.fits[self.waiting[index]], self._point[index]
+            weights = final[1 : fit["terms"] + 1]
+            fit.update(intercept=final[0], weights=weights, objective=self._here[index, 0])
         if not moving.all():
-            labels, point, scale, here = (part[moving] for part in (labels, point, scale, here))
-            memory = [[part[moving] for part in remembered] for remembered in memory]
-        step = _direction(here[:, 1:], memory, scale)
-        there = _shortened(log_losses, labels, point, here, step)
-        change = there[:, 1:] - here[:, 1:]
-        memory = [*memory[1 - _REMEMBERED_STEPS :], (step, change, _dots(step, change))]
-        point, here = point + step, there
-
-
-def _penalized(log_losses: LogLosses, labels: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """For each point, the objective followed by its gradient."""
-    totals, weights = log_losses(labels, points), points[:, 1:]
-    totals[:, :1] += _dots(weights, weights) / 2
-    totals[:, 2:] += weights
-    return totals
-
-
-def _shortened(
-    log_losses: LogLosses, labels: np.ndarray, point: np.ndarray, here: np.ndarray, step: np.ndarray
-) -> np.ndarray:
-    """Cut each step, in place, until it gains enough; return the objective and gradient there."""
-    there = _penalized(log_losses, labels, point + step)
-    for _ in range(_STEP_CUTS):
-        too_far = there[:, 0] > here[:, 0] * (1 + 1e-12) + 1e-4 * _dots(here[:, 1:], step)[:, 0]
-        if not too_far.any():
-            break
-        step[too_far] /= 4
-        there[too_far] = _penalized(log_losses, labels[too_far], point[too_far] + step[too_far])
-    return there
+            parts = self.waiting, self._point, self._scale, self._here
+            self.waiting, self._point, self._scale, self._here = (part[moving] for part in parts)
+            self._memory = [[part[moving] for part in remembered] for remembered in self._memory]
 
 
 def _direction(gradient: np.ndarray, memory: list, scale: np.ndarray) -> np.ndarray:

@@ -1,12 +1,12 @@
 """What one task does with a bounded share of one site's titles."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tabtrail.classifier.solver import Problem, Vectors, fit_labels
+from tabtrail.classifier.solver import Descent, Problem, Vectors
 
 _CLASSIFIER_ROW = pa.schema(
     {
@@ -22,17 +22,11 @@ _CLASSIFIER_ROW = pa.schema(
         "idf": pa.list_(pa.float64()),
     }
 )
-_LOG_LOSS = pa.struct({"domain": pa.string(), "label": pa.string(), "log_loss": pa.binary()})
 
 # A block has as many labels as keep its product with the vectors within the processor's cache.
 _CELLS_AT_ONCE = 1 << 17
 
 
-def classifier_rows(fits: list[dict]) -> pa.Table:
-    """Fitted labels as rows of the classifiers table."""
-    return pa.Table.from_pylist(fits, _CLASSIFIER_ROW)
-
-
 def fit_share(examples: pa.Table, site: pa.Table) -> pa.Table:
     """Fit one ``share`` of a small site's labels. The first share also returns the vocabulary."""
     examples = examples.sort_by("title_key")
@@ -45,14 +39,16 @@ def fit_share(examples: pa.Table, site: pa.Table) -> pa.Table:
         positive = _indicators(topics, labels)
         counts = (positive * copies).sum(axis=1)
         block = [Problem(label=label, positive_rows=n, **own) for label, n in zip(labels, counts)]
-        return fit_labels(lambda some, at: vectors.log_loss(copies, positive[some], at), block)
+        descent = Descent(block)
+        while len(descent.waiting):
+            descent.advance(vectors.log_loss(copies, positive[descent.waiting], descent.trials))
+        return descent.fits
 
     labels = sorted(topics.flatten().unique().to_pylist())[share::shares]
-    at_once = max(1, _CELLS_AT_ONCE // vectors.cells)
-    fits = [one for at in range(0, len(labels), at_once) for one in fit(labels[at : at + at_once])]
+    fits = [one for block in _blocks(len(labels), vectors) for one in fit(labels[block])]
     if share == 0:
         fits += site.select([*own, "vocabulary", "idf"]).to_pylist()
-    return classifier_rows(fits)
+    return pa.Table.from_pylist(fits, _CLASSIFIER_ROW)
 
 
 def vectorize_share(examples: pa.Table, site: pa.Table) -> pa.Table:
@@ -60,37 +56,28 @@ def vectorize_share(examples: pa.Table, site: pa.Table) -> pa.Table:
     rows, columns, values = _title_cells(examples, site)
     offsets = np.searchsorted(rows, np.arange(examples.num_rows + 1))
     return (
-        examples.drop_columns(["share", "terms"])
+        examples.select(["domain", "share", "topics", "rows"])
         .append_column("columns", pa.ListArray.from_arrays(offsets, columns))
         .append_column("values", pa.ListArray.from_arrays(offsets, values))
     )
 
 
-def share_log_losses(
-    batches: Iterable[pa.RecordBatch], blocks: Mapping[str, tuple[list[str], np.ndarray]]
-) -> Iterator[pa.RecordBatch]:
-    """The log losses of some vectorized examples, given each site's labels and their points."""
-    totals = {}
-    for batch in batches:
-        for domain in blocks.keys() & set(batch["domain"].unique().to_pylist()):
-            examples = batch.filter(pc.equal(batch["domain"], domain))
-            rows = pc.list_parent_indices(examples["columns"]).to_numpy()
-            cells = (examples[name].flatten().to_numpy() for name in ("columns", "values"))
-            labels, points = blocks[domain]
-            copies, positive = examples["rows"].to_numpy(), _indicators(examples["topics"], labels)
-            log_losses = Vectors(rows, *cells, len(copies)).log_loss(copies, positive, points)
-            for label, log_loss in zip(labels, log_losses):
-                totals[domain, label] = totals.get((domain, label), 0) + log_loss
-    yield _packed(totals)
-
-
-def sum_log_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up what :func:`share_log_losses` gave, holding one batch at a time."""
-    totals = {}
-    for batch in batches:
-        for domain, label, log_loss in zip(*batch.to_pydict().values()):
-            totals[domain, label] = totals.get((domain, label), 0) + np.frombuffer(log_loss)
-    yield _packed(totals)
+def share_log_losses(examples: pa.Table, trials: pa.Table) -> pa.Table:
+    """The ``log_loss`` of some vectorized examples at the ``trial`` point of each label."""
+    losses = []
+    if examples.num_rows and trials.num_rows:
+        columns, values, topics = (
+            examples[name].combine_chunks() for name in ("columns", "values", "topics")
+        )
+        cells = pc.list_parent_indices(columns), columns.flatten(), values.flatten()
+        vectors = Vectors(*(part.to_numpy() for part in cells), examples.num_rows)
+        positive = _indicators(topics, trials["label"].to_pylist())
+        points = np.stack([np.frombuffer(trial) for trial in trials["trial"].to_pylist()])
+        copies = examples["rows"].to_numpy()
+        for block in _blocks(len(points), vectors):
+            losses.extend(vectors.log_loss(copies, positive[block], points[block]))
+    packed = pa.array([loss.tobytes() for loss in losses], pa.binary())
+    return trials.select(["domain", "label"])[: len(losses)].append_column("log_loss", packed)
 
 
 def predict_share(pages: pa.Table, classifier: pa.Table) -> pa.Table:
@@ -115,9 +102,9 @@ def _predict(pages: pa.Table, classifier: pa.Table) -> list[list[str]]:
     return topics
 
 
-def _packed(log_losses: Mapping[tuple[str, str], np.ndarray]) -> pa.RecordBatch:
-    rows = [(*key, log_loss.tobytes()) for key, log_loss in log_losses.items()]
-    return pa.RecordBatch.from_struct_array(pa.array(rows, _LOG_LOSS))
+def _blocks(labels: int, vectors: Vectors) -> Iterator[slice]:
+    at_once = max(1, _CELLS_AT_ONCE // vectors.cells)
+    return (slice(first, first + at_once) for first in range(0, labels, at_once))
 
 
 def _cells(lists: pa.ListArray, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -5,6 +5,9 @@ A site's classifier is a few rows of one table: a row per label with its ``weigh
 that every training row has can't be fitted. It has no weights and is always predicted.
 """
 
+import json
+import math
+
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +27,11 @@ CLASSIFIERS_TABLE = "classifiers"
 # usual labelling budget. Larger sites are trained across the cluster.
 TASK_BYTES = 16_000_000
 
-# A site's labels are dealt out to one task per this many bytes, and to eight tasks at most.
+# So that the job doesn't wait for them, the labels of the 64 largest sites are dealt out to one
+# task per this many bytes, and to eight tasks at most. All other sites' rows are shuffled only once.
 _SHARE_BYTES = 100_000
 _MOST_SHARES = 8
+_DIVIDED_SITES = 64
 
 
 def train(
@@ -39,23 +44,24 @@ def train(
     time. Their size decides only whether its sums are taken in one task or in many.
     """
     ship_code_with_tasks()
-    examples = spread(features.distinct_examples(training), *features.TITLE)
-    examples = stage(features.with_terms(examples))
+    examples = features.distinct_examples(training.where(F.isnotnull("domain")))
+    examples = stage(features.with_terms(spread(examples, *features.TITLE)))
     row_bytes = F.octet_length(F.concat_ws(" ", "domain", "title", "topics"))
     sizes = examples.groupBy("domain").agg(
         F.sum(row_bytes).alias("bytes"), F.sum("rows").alias("training_rows")
     )
-    largest = sizes.orderBy(F.desc("bytes")).first()
-    if largest is None:
+    largest = _largest(sizes)
+    if not largest:
         return empty_table(training.sparkSession, TABLES[CLASSIFIERS_TABLE])
-    if largest.bytes <= task_bytes:
+    if max(largest.values()) <= task_bytes:
         vocabulary = features.learn_vocabulary(examples, max_terms, heats=1)
-        return _fit_small_sites(examples, sizes, vocabulary)
+        return _fit_small_sites(examples, _with_vocabulary(sizes, vocabulary), largest)
 
-    vocabulary = stage(features.learn_vocabulary(examples, max_terms))
-    is_small = F.col("bytes") <= task_bytes
-    large = stage(_with_vocabulary(sizes.where(~is_small).drop("bytes"), vocabulary))
-    small_fits = _fit_small_sites(examples, sizes.where(is_small), vocabulary)
+    vocabulary, sizes = stage(features.learn_vocabulary(examples, max_terms)), stage(sizes)
+    small = sizes.where(F.col("bytes") <= task_bytes)
+    large = stage(_with_vocabulary(sizes.where(F.col("bytes") > task_bytes), vocabulary))
+    of_small = lookup_join(examples, small.select("domain"), ["domain"], "left_semi")
+    small_fits = _fit_small_sites(of_small, _with_vocabulary(small, vocabulary), _largest(small))
     fits = small_fits.unionByName(fit_large_sites(examples, large))
     return fits.unionByName(large, allowMissingColumns=True)
 
@@ -104,33 +110,46 @@ def classifier_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return telling_terms(load_or_train(Sandbox(spark, data_dir)))
 
 
-def _with_vocabulary(sites: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add each site's number of ``terms``, and its ``vocabulary`` and ``idf`` as lists."""
+def _largest(sizes: DataFrame) -> dict[str, int]:
+    """The ``bytes`` of the few largest sites."""
+    return dict(sizes.select("domain", "bytes").orderBy(F.desc("bytes")).take(_DIVIDED_SITES))
+
+
+def _with_vocabulary(sizes: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each site's ``training_rows`` and ``terms``, with its ``vocabulary`` and ``idf`` as lists."""
     in_order = F.sort_array(F.collect_list(F.struct("term", "doc_count"))).alias("entries")
-    listed = sites.join(vocabulary.groupBy("domain").agg(in_order), "domain", "left")
+    # Both sides are laid out by site already. A broadcast would take all lists through the driver.
+    listed = sizes.join(vocabulary.groupBy("domain").agg(in_order).hint("merge"), "domain", "left")
     entries, site_rows = F.coalesce("entries", F.array()), F.col("training_rows")
     return listed.select(
-        *sites.columns,
+        "domain",
+        site_rows,
         F.size(entries).cast("bigint").alias("terms"),
         entries["term"].alias("vocabulary"),
         F.transform(entries["doc_count"], lambda docs: features.idf(site_rows, docs)).alias("idf"),
     )
 
 
-def _fit_small_sites(examples: DataFrame, sizes: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _fit_small_sites(examples: DataFrame, sites: DataFrame, largest: dict[str, int]) -> DataFrame:
     """Fit all sites of a checked size side by side, each share of a site's labels in one task."""
-    shares = F.least(F.ceil(F.col("bytes") / _SHARE_BYTES), F.lit(_MOST_SHARES))
-    sites = sizes.withColumn("shares", shares).drop("bytes")
+    divided = {
+        domain: min(math.ceil(size / _SHARE_BYTES), _MOST_SHARES)
+        for domain, size in largest.items()
+        if size > _SHARE_BYTES
+    }
+    listed = F.from_json(F.lit(json.dumps(divided)), "map<string, int>")
+    shares = F.coalesce(F.try_element_at(listed, "domain"), F.lit(1))
+    share = F.explode(F.sequence(F.lit(0), shares - 1))
 
     def per_share(rows: DataFrame) -> GroupedData:
         # Aliases make the columns new ones, since the sides of a cogroup may not share any.
         own = [F.col(name).alias(name) for name in rows.columns]
-        copied = rows.select(*own, F.explode(F.expr("sequence(0, shares - 1)")).alias("share"))
+        copied = rows.select(*own, shares.alias("shares"), share.alias("share"))
         turn = turn_number(["domain"], F.col("share"))
         return deal(copied.withColumn("turn", turn), "turn").groupBy("turn", "domain")
 
     return (
-        per_share(lookup_join(examples.drop("title"), sites, ["domain"], "inner"))
-        .cogroup(per_share(_with_vocabulary(sites, vocabulary)))
+        per_share(examples.drop("title"))
+        .cogroup(per_share(sites))
         .applyInArrow(fit_share, TABLES[CLASSIFIERS_TABLE])
     )

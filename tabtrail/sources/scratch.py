@@ -83,6 +83,22 @@ def staged_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFr
     return rows
 
 
+def staged_until(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Repeat a step on stored rows until they are done, and keep only the last result."""
+    spark, previous = rows.sparkSession, None
+    while True:
+        path = new_stage_folder(spark)
+        rows.write.parquet(path)
+        if previous:
+            _remove(spark, previous)
+        stored, previous = spark.read.schema(rows.schema).parquet(path), path
+        if is_done(stored):
+            return stored
+        rows = step(stored)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Checkpoint the state of an iteration, so that its plan stops growing."""
     shared_folder(rows.sparkSession)

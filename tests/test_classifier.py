@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabtrail.classifier import features, prediction, training
+from tabtrail.classifier import features, large_sites, prediction, training
 from tabtrail.plain_sql import plain_sql
 from tabtrail.sources.warehouse import Sandbox, read_table
 from tests.support.compare import assert_same_rows, run_sql, table_rows
@@ -110,6 +110,44 @@ def test_small_and_large_sites_are_trained_in_one_call(spark):
     )
 
 
+def test_a_site_in_many_shares_and_label_blocks_survives_the_loss_of_its_cache(spark, monkeypatch):
+    rows = spark.range(40).selectExpr(
+        "'large' AS domain",
+        "elt(int(id % 3) + 1, 'chess opening', 'garden tools', '?') AS title",
+        "array('all', 'half ' || id % 2, 'third ' || id % 3) AS topics",
+    )
+    step, plans = large_sites._step, []
+
+    def watched_step(tiles, states, files):
+        if len(plans) == 2:
+            spark.catalog.clearCache()
+        following = step(tiles, states, files)
+        plans.append(following._jdf.queryExecution().executedPlan().toString())
+        return following
+
+    monkeypatch.setattr(large_sites, "ROWS_PER_SHARE", 1)
+    monkeypatch.setattr(large_sites, "LABELS_PER_BLOCK", 2)
+    monkeypatch.setattr(large_sites, "_step", watched_step)
+    monkeypatch.delattr(type(spark.sparkContext), "broadcast")
+    fits = training.train(rows, task_bytes=1).where("label IS NOT NULL")
+    sizes = "training_rows", "positive_rows", "terms"
+    assert_same_rows(
+        fits.select("domain", "label", *sizes, F.isnull("weights"), "objective"),
+        fit_rows(plain_classifiers(row.asDict() for row in rows.collect())),
+        1e-8,
+    )
+    above_vectors = plans[0].split("FlatMapCoGroupsInArrow")[1].split("InMemoryTableScan")[0]
+    assert "Exchange" not in above_vectors
+
+
+def test_results_do_not_depend_on_which_sites_are_divided(spark, awkward_dir, monkeypatch):
+    rows = features.training_rows(read_table(spark, awkward_dir, "url_topics"))
+    whole = training.train(rows).drop("weights", "intercept", "idf").collect()
+    monkeypatch.setattr(training, "_SHARE_BYTES", 50)
+    monkeypatch.setattr(training, "_DIVIDED_SITES", 2)
+    assert_same_rows(training.train(rows).drop("weights", "intercept", "idf"), whole, 1e-8)
+
+
 def test_eight_large_sites_take_about_as_many_jobs_as_one(spark):
     def jobs_for(sites):
         rows = spark.range(20 * sites).selectExpr(
