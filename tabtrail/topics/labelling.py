@@ -56,28 +56,7 @@ def label_by_language_model(
     A page without a reply has null in both columns. ``error`` says why, and ``refused`` whether
     the page itself was the reason. The ``taxonomy`` is the stored one unless another is given.
     """
-    if taxonomy is None:
-        taxonomy = warehouse.read_or_empty("refined_topics")
-    batches, settled = prompts.pack_batches(pages), []
-    divisible = F.col("refused") & (F.size("entries") > 1)
-    while True:
-        requests = with_taxonomy_json(batches, taxonomy).select(
-            F.lit("assign").alias("stage"),
-            "domain",
-            "batch_no",
-            "entries",
-            prompts.labelling_prompt().alias("prompt"),
-        )
-        calls = stage(ask(warehouse, requests, model))
-        settled.append(calls.where(~divisible))
-        if calls.where(divisible).isEmpty():
-            break
-        halves = F.explode(F.expr(_HALVES)).alias("entries")
-        batches = calls.where(divisible).select("domain", "batch_no", halves)
-
-    labelled = reply_labels(reduce(DataFrame.union, settled), settings)
-    answers = {name: F.when(F.isnull("error"), F.col(name)) for name in ("topics", "label_source")}
-    return labelled.withColumns(answers)
+    return _page_labels(_settled_calls(warehouse, pages, model, taxonomy)[0], settings)
 
 
 def explain(warehouse: Warehouse, pages: DataFrame, model: LanguageModel) -> DataFrame:
@@ -178,17 +157,52 @@ def explain_conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain(warehouse, repeated.where("disputed"), KEYWORD_MODEL)
 
 
+def _settled_calls(
+    warehouse: Warehouse, pages: DataFrame, model: LanguageModel, taxonomy: DataFrame | None = None
+) -> tuple[DataFrame, bool]:
+    """The last call about each page, and whether all batches got a reply at the first asking."""
+    if taxonomy is None:
+        taxonomy = warehouse.read_or_empty("refined_topics")
+
+    def asked(batches: DataFrame) -> DataFrame:
+        requests = with_taxonomy_json(batches, taxonomy).select(
+            F.lit("assign").alias("stage"),
+            "domain",
+            "batch_no",
+            "entries",
+            prompts.labelling_prompt().alias("prompt"),
+        )
+        return stage(ask(warehouse, requests, model))
+
+    calls, settled = asked(prompts.pack_batches(pages)), []
+    if calls.where(F.isnotnull("error")).isEmpty():
+        return calls, True
+    divisible = F.col("refused") & (F.size("entries") > 1)
+    while not calls.where(divisible).isEmpty():
+        settled.append(calls.where(~divisible))
+        halves = F.explode(F.expr(_HALVES)).alias("entries")
+        calls = asked(calls.where(divisible).select("domain", "batch_no", halves))
+    return reduce(DataFrame.union, settled, calls), False
+
+
+def _page_labels(calls: DataFrame, settings: DataFrame) -> DataFrame:
+    answers = {name: F.when(F.isnull("error"), F.col(name)) for name in ("topics", "label_source")}
+    return reply_labels(calls, settings).withColumns(answers)
+
+
 def _store_paid_labels(
     warehouse: Warehouse, pages: DataFrame, sites: DataFrame, model: LanguageModel
 ) -> DataFrame:
     """Store what the model answers and what it refuses; return the pages that got neither."""
     if pages.isEmpty():
         return pages.limit(0)
-    labelled = label_by_language_model(warehouse, pages, sites, model)
-    warehouse.append("url_topics", labelled.where(F.isnull("error")))
-    failures = labelled.where(F.isnotnull("error")).select("domain", "url", "error", "refused")
-    if failures.isEmpty():
+    calls, all_answered = _settled_calls(warehouse, pages, model)
+    warehouse.append("url_topics", reply_labels(calls.where(F.isnull("error")), sites))
+    if all_answered:
         return pages.limit(0)
+    failures = calls.where(F.isnotnull("error")).select(
+        "domain", F.explode("entries.url").alias("url"), "error", "refused"
+    )
     failed = stage(pages.drop("error").join(failures, ["domain", "url"]))
     retry_queue.set_aside(warehouse, failed.where("refused"))
     return failed.where("NOT refused").drop("refused")

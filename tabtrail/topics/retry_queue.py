@@ -9,6 +9,7 @@ the site's budget. So every other URL takes the route that it would have taken w
 """
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,40 +36,40 @@ def routed_pages(
     A page that was queued for the language model keeps its route and batch, so that its request is
     the same again, unless the site's limit has been lowered since. All others are routed anew.
     """
-    queued = on_sites(_queue(warehouse), sites)
-    as_visits = queued.select(*_PAGE, "title", F.col("first_id").alias("id"))
-    arrivals = visits.select(as_visits.columns).union(as_visits)
+    queue, refused = (_if_any(warehouse, name) for name in (QUEUE_TABLE, REFUSED_TABLE))
+    arrivals = visits.select(*_PAGE, "title", "id")
+    if queue is not None:
+        arrivals = arrivals.union(on_sites(queue, sites).select(*_PAGE, "title", "first_id"))
     labels = warehouse.read_sites("url_topics", on_sites(arrivals, sites)).select(_PAGE)
-    refused = warehouse.read_or_empty(REFUSED_TABLE).select(_PAGE)
-    pending = stored_pending(arrivals, labels.union(refused), sites)
+    held = [] if refused is None else [refused.select(_PAGE)]
+    pending = stored_pending(arrivals, reduce(DataFrame.union, held, labels), sites)
+    busy_sites = on_sites(sites, pending.select("domain").distinct())
+    spent = with_spend(warehouse, busy_sites, labels, options)
+    if queue is None:
+        routed = with_routes(pending, _with_held(spent, held), options)
+        return routed.withColumn("error", F.lit(None).cast("string"))
 
     limits = sites.select("domain", site_limit(options).alias("limit"))
-    promises = lookup_join(queued.where("route = 'llm'"), limits, ["domain"], "inner")
+    promises = lookup_join(queue.where("route = 'llm'"), limits, ["domain"], "inner")
     promises = promises.where("granted_limit <= limit").drop("limit")
-    last_batch = promises.agg(F.max("batch_no")).first()[0]
-    if last_batch is None:
-        promises, last_batch = promises.limit(0), -1
+    next_batch = promises.agg(F.greatest(F.max("batch_no") + 1, F.lit(0))).first()[0]
     promised = promises.join(pending, _PAGE, "left_semi")
-
-    busy_sites = on_sites(sites, pending.select("domain").distinct())
-    spent = with_row_counts(
-        with_spend(warehouse, busy_sites, labels, options),
-        held=promised.select(_PAGE).union(refused),
-    ).withColumn("classified_urls", F.col("classified_urls") + F.col("held"))
+    spent = _with_held(spent, [*held, promised.select(_PAGE)])
     routed = with_routes(pending.join(promises, _PAGE, "left_anti"), spent, options)
-    numbered_on = routed.withColumn("batch_no", F.col("batch_no") + max(last_batch + 1, 0))
+    numbered_on = routed.withColumn("batch_no", F.col("batch_no") + next_batch)
     return promised.unionByName(numbered_on, allowMissingColumns=True)
 
 
 def awaits_model(warehouse: Warehouse, sites: DataFrame) -> bool:
     """Whether an outage has left any page of the ``sites`` unanswered."""
-    return not on_sites(_queue(warehouse).where("route = 'llm'"), sites).isEmpty()
+    queue = _if_any(warehouse, QUEUE_TABLE)
+    return queue is not None and not on_sites(queue.where("route = 'llm'"), sites).isEmpty()
 
 
 def keep_only(warehouse: Warehouse, sites: DataFrame, pages: DataFrame) -> None:
     """Make ``pages`` the whole queue of the ``sites``. Other sites' pages stay where they are."""
-    queue = _queue(warehouse)
-    if not on_sites(queue, sites).isEmpty():
+    queue = _if_any(warehouse, QUEUE_TABLE)
+    if queue is not None and not on_sites(queue, sites).isEmpty():
         others = lookup_join(queue, sites.select("domain"), ["domain"], "left_anti")
         warehouse.rewrite({QUEUE_TABLE: others.unionByName(pages)})
     elif not pages.isEmpty():
@@ -122,7 +123,16 @@ def page_outcomes(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _queue(warehouse: Warehouse) -> DataFrame:
-    """The queue; if it is empty, in a form that adds nothing to a plan."""
-    queue = warehouse.read_or_empty(QUEUE_TABLE)
-    return queue.limit(0) if queue.isEmpty() else queue
+def _if_any(warehouse: Warehouse, name: str) -> DataFrame | None:
+    """The table if it has rows. Most runs have had no failures, and shouldn't plan for them."""
+    if warehouse.exists(name) and not (rows := warehouse.read(name)).isEmpty():
+        return rows
+    return None
+
+
+def _with_held(spent: DataFrame, held: list[DataFrame]) -> DataFrame:
+    """Count the pages that keep their place in the budget among the ``classified_urls``."""
+    if not held:
+        return spent
+    counted = with_row_counts(spent, held=reduce(DataFrame.union, held))
+    return counted.withColumn("classified_urls", F.col("classified_urls") + F.col("held"))
