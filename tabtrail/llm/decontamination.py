@@ -2,24 +2,25 @@
 
 import math
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabtrail.llm.batches import SliceFunction, apply_to_texts, one_by_one
+from tabtrail.llm.batches import apply_to_texts, batch_slices
 from tabtrail.llm.corpus import ROW_KEY, bytes_of, row_key, text_of, with_fields, with_findings
 from tabtrail.llm.spans import SPANS, merged, text_outside, total_length
 from tabtrail.llm.suffix_automaton import ItemAutomaton
 from tabtrail.llm.window_routing import parts_to_search
 from tabtrail.llm.words import WORD, folded_words
 from tabtrail.operators.joins import lookup_join, unused_name
-from tabtrail.operators.layout import copy_per_share, spread
+from tabtrail.operators.layout import copy_per_share, ship_code_with_tasks, spread
 from tabtrail.sources.scratch import stage
 
 _FOUND = {"hit_words": SPANS, "hit_bytes": SPANS, "item_ids": "array<string>"}
@@ -37,10 +38,11 @@ class ContaminationRule:
     A match must have ``window_words`` words, or be the whole of a shorter item. A document is
     contaminated if matches cover ``coverage_percent`` of its words or more.
 
-    ``automaton_words`` bounds the item words that a task holds at once, at roughly a kilobyte
-    each, and changes no result. A benchmark within it is searched as the documents go by. A larger
-    one is cut into parts, and each part gets only the documents that share a window with it. That
-    takes three scans of the corpus, one of them in Python, however many parts there are.
+    ``automaton_words`` bounds the item words of one automaton, and changes no result. A word takes
+    under a kilobyte in the one task that builds it, and under 100 bytes in those that search. A
+    benchmark within the bound is searched as the documents go by. A larger one is cut into parts,
+    and each part gets only the documents that share a window with it. That takes three scans of
+    the corpus, one of them in Python, however many parts there are.
     """
 
     window_words: int = 13
@@ -108,10 +110,11 @@ def _with_result(
     pieces, parts = _in_parts(benchmark, rule)
     name = unused_name(docs, "hits")
     if parts == 1:
-        docs = docs.withColumn(name, _search(pieces, rule))
+        docs = docs.withColumn(name, _search(pieces, rule.window_words))
         hits, n_words = F.array(name), F.col(name)["n_words"]
     else:
-        docs = with_findings(docs, _routed_hits(docs, stage(pieces), rule).toDF(*ROW_KEY, name))
+        routed = _routed_hits(docs, stage(pieces), parts, rule.window_words)
+        docs = with_findings(docs, routed.toDF(*ROW_KEY, name))
         hits = F.coalesce(name, F.array())
         n_words = F.regexp_count(text_of(), F.lit(WORD)).cast("long")
 
@@ -153,17 +156,32 @@ def _in_parts(benchmark: DataFrame, rule: ContaminationRule) -> tuple[DataFrame,
         count = math.ceil(1.1 * count * largest / rule.automaton_words)
 
 
-def _search(pieces: DataFrame, rule: ContaminationRule) -> Column:
+def _automata(pieces: DataFrame, parts: int, window_words: int) -> DataFrame:
+    """The pickled ``automaton`` of each ``part``, built once for all tasks that search with it."""
+
+    def build(own: pa.Table) -> pa.Table:
+        items = zip(own["item_id"].to_pylist(), map(folded_words, own["text"].to_pylist()))
+        automaton = cloudpickle.dumps(ItemAutomaton(list(items), window_words))
+        return pa.table({"part": own["part"][:1], "automaton": [automaton]})
+
+    ship_code_with_tasks()
+    per_part = pieces.repartition(parts, "part").groupBy("part")
+    return per_part.applyInArrow(build, "part long, automaton binary")
+
+
+def _search(pieces: DataFrame, window_words: int) -> Column:
     """The findings in each text for a benchmark that fits one automaton."""
-    rows = pieces.select("item_id", "text").collect()
-    items = pieces.sparkSession.sparkContext.broadcast([(key, bytes(text)) for key, text in rows])
-    window_words = rule.window_words
-    return apply_to_texts(bytes_of(), _SCHEMA, lambda: _searcher(items.value, window_words))
+    built = _automata(pieces, 1, window_words).collect()
+    pickled = built[0].automaton if built else cloudpickle.dumps(ItemAutomaton([], window_words))
+    shared = pieces.sparkSession.sparkContext.broadcast(bytes(pickled))
+    return apply_to_texts(
+        bytes_of(), _SCHEMA, lambda: partial(_findings, cloudpickle.loads(shared.value))
+    )
 
 
-def _routed_hits(docs: DataFrame, pieces: DataFrame, rule: ContaminationRule) -> DataFrame:
+def _routed_hits(docs: DataFrame, pieces: DataFrame, parts: int, window_words: int) -> DataFrame:
     """For each row key with a hit, an array of the findings for the parts that it has hits in."""
-    window_words, task = rule.window_words, ["part", "share"]
+    task = ["part", "share"]
     texts = docs.select(*row_key(), bytes_of().alias("text"))
     routes = stage(parts_to_search(texts, pieces, window_words))
     wanted = texts.join(routes, list(ROW_KEY), "left_semi").dropDuplicates(list(ROW_KEY))
@@ -171,34 +189,38 @@ def _routed_hits(docs: DataFrame, pieces: DataFrame, rule: ContaminationRule) ->
     dealt = lookup_join(routes, shares, ["part"], "inner").select(
         *ROW_KEY, F.col("part").alias("part"), F.pmod(F.hash(*ROW_KEY), "shares").alias("share")
     )
-    copies = copy_per_share(lookup_join(pieces, shares, ["part"], "inner"), ["item_id", "part"])
+    automata = _automata(lookup_join(pieces, shares, ["part"], "left_semi"), parts, window_words)
+    copies = copy_per_share(stage(automata.join(shares, "part")), ["part"])
     found = StructType.fromDDL(_SCHEMA)
     fields = to_arrow_schema(found)
 
     def search_share(share: pa.Table, part: pa.Table) -> pa.Table:
-        search = _searcher(zip(part["item_id"].to_pylist(), part["text"].to_pylist()), window_words)
-        result = share.select(list(ROW_KEY))
-        for field, values in zip(fields, search(share["text"])):
-            result = result.append_column(field, pa.array(values, field.type))
-        return result
+        automaton, results = cloudpickle.loads(part["automaton"][0].as_py()), []
+        for some in batch_slices(share.to_batches(), "text"):
+            result = some.select(list(ROW_KEY))
+            for field, values in zip(fields, _findings(automaton, some["text"])):
+                result = result.append_column(field, pa.array(values, field.type))
+            results.append(result)
+        return pa.Table.from_batches(results)
 
     hits = (
         spread(wanted.join(dealt, list(ROW_KEY)), *task)
         .groupBy(task)
-        .cogroup(spread(stage(copies), *task).groupBy(task))
+        .cogroup(spread(copies, *task).groupBy(task))
         .applyInArrow(search_share, StructType([*routes.select(*ROW_KEY).schema, *found]))
     )
     return stage(hits.groupBy(*ROW_KEY).agg(F.collect_list(F.struct(*_FOUND)).alias("hits")))
 
 
-def _searcher(items: Iterable[tuple[str, bytes]], window_words: int) -> SliceFunction:
-    split = [(item_id, folded_words(text)) for item_id, text in items]
-    return one_by_one(partial(_findings, ItemAutomaton(split, window_words)))
+def _findings(automaton: ItemAutomaton, some_texts: pa.Array) -> Iterable[Sequence]:
+    """The fields of ``_SCHEMA`` for one or more texts."""
+    texts = some_texts.to_pylist()
+    words = [folded_words(text) for text in texts]
+    spans, item_ids = zip(*automaton.search_all(words))
+    byte_spans = [_in_bytes(text, own) if own else [] for text, own in zip(texts, spans)]
+    return [*map(len, words)], spans, byte_spans, [sorted(own - {None}) for own in item_ids]
 
 
-def _findings(automaton: ItemAutomaton, text: bytes) -> tuple:
-    words = folded_words(text)
-    spans, item_ids = automaton.search(words)
-    starts = [*(word.start() for word in _WORD_BYTES.finditer(text)), len(text)] if spans else []
-    byte_spans = [(starts[first], starts[end]) for first, end in spans]
-    return len(words), spans, byte_spans, sorted(item_ids - {None})
+def _in_bytes(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    starts = [*(word.start() for word in _WORD_BYTES.finditer(text)), len(text)]
+    return [(starts[first], starts[end]) for first, end in spans]

@@ -1,10 +1,21 @@
 """A generalised suffix automaton over the words of test items."""
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import chain, count, repeat
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 _START, _NOWHERE = 0, -1
 
+# The number of a word that no item has. It also separates texts.
+_UNKNOWN = -1
+
+# The length of a lane in windows. Each lane reads one window more than it reports on.
+_LANE_WINDOWS = 6
+
+Findings = tuple[list[tuple[int, int]], set[str]]
+
 
 class ItemAutomaton:
     """Recognises every run of words that is in some item, in space linear in the items.
@@ -12,104 +23,171 @@ class ItemAutomaton:
     A *window* is ``window_words`` consecutive words of an item, or all of a shorter item. Each
     state stands for runs that end at the same places; its suffix link leads to the state of their
     longest suffix that ends elsewhere too.
+
+    States, edges and the items of each window are flat integer arrays. So an automaton is built
+    once, is cheap to send to any number of tasks, and reads many places of the texts at a time.
     """
 
     def __init__(self, items: Sequence[tuple[str, Sequence[bytes]]], window_words: int):
         self._window_words = window_words
-        self._edges: list[dict[bytes, int]] = [{}]
-        self._link = [_NOWHERE]
-        self._longest = [0]
-        items = [(item_id, words) for item_id, words in items if words]
-        for _, words in items:
-            state = _START
-            for word in words:
-                state = self._extend(state, word)
+        self._item_ids = [item_id for item_id, words in items if words]
+        texts = [words for _, words in items if words]
+        self._numbers = dict(zip(dict.fromkeys(chain.from_iterable(texts)), count()))
+        graph = _Graph()
+        for words in texts:
+            graph.add([self._numbers[word] for word in words])
+        self._link, self._longest = np.array([graph.link, graph.longest], np.int32)
+        self._edge_key, self._edge_target = graph.sorted_edges(len(self._numbers))
 
+        numbers, starts = self._numbered(texts)
+        state, length = self._longest_matches(numbers)
         # A whole item is the longest run of its state, since no word can come before it there.
-        self._short_items: dict[int, set[str]] = defaultdict(set)
-        for item_id, words in items:
-            if len(words) < window_words:
-                *_, (_, state, _) = self._matches(words, 1)
-                self._short_items[state].add(item_id)
-        self._follow_links()
-        self._window_items: dict[int, set[str]] = defaultdict(set)
-        for item_id, words in items:
-            for _, state, _ in self._matches(words, window_words):
-                self._window_items[self._window[state]].add(item_id)
-        self._shortest_window = min([window_words, *(len(words) for _, words in items)])
-
-    def search(self, words: Sequence[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+        short_ends = starts[1:][np.diff(starts) <= window_words] - 2
+        is_short_item = np.zeros(len(self._link), bool)
+        is_short_item[state[short_ends]] = True
+        self._short = self._nearest(is_short_item)
+        self._window = self._nearest(self._longest[self._link] < window_words)
+
+        ends = np.concatenate([short_ends, np.flatnonzero(length >= window_words)])
+        owners = self._window[state[ends]], np.searchsorted(starts, ends, "right") - 1
+        self._owned_state, self._owner = np.unique(np.array(owners, np.int32), axis=1).copy()
+
+    def search(self, words: Sequence[bytes]) -> Findings:
         """The maximal ranges of ``words`` that windows cover, and the items of those windows."""
-        spans: list[tuple[int, int]] = []
-        windows, short_items = set(), set()
-        for end, state, length in self._matches(words, self._shortest_window):
-            # The state's own item has been read only if the match is as long as it can be.
-            whole = self._short[state if length == self._longest[state] else self._link[state]]
-            covered = self._longest[whole]
-            while whole != _START and whole not in short_items:
-                short_items.add(whole)
+        return self.search_all([words])[0]
+
+    def search_all(self, texts: Sequence[Sequence[bytes]]) -> list[Findings]:
+        """:meth:`search` for each text, in one pass over them all."""
+        numbers, starts = self._numbered(texts)
+        state, length = self._longest_matches(numbers)
+        # The state's own item has been read only if the match is as long as it can be.
+        short = self._short[np.where(length == self._longest[state], state, self._link[state])]
+        is_window = length >= self._window_words
+        covered = np.where(is_window, self._window_words, self._longest[short])
+
+        at = np.flatnonzero(covered)
+        owner = np.searchsorted(starts, at, "right") - 1
+        window = np.where(is_window[at], self._window[state[at]], _START)
+        hits = owner, at + 1 - starts[owner], covered[at], window, short[at]
+        found = [([], set()) for _ in texts]
+        for text, end, width, window, whole in zip(*(column.tolist() for column in hits)):
+            spans, states = found[text]
+            states.add(window)
+            while whole != _START and whole not in states:
+                states.add(whole)
                 whole = self._short[self._link[whole]]
-            if length >= self._window_words:
-                covered = self._window_words
-                windows.add(self._window[state])
-            if covered:
-                start = end - covered
-                while spans and spans[-1][1] >= start:
-                    start = min(start, spans.pop()[0])
-                spans.append((start, end))
-        found = [*map(self._window_items.get, windows), *map(self._short_items.get, short_items)]
-        return spans, set().union(*found)
-
-    def _matches(self, words: Sequence[bytes], least: int) -> Iterator[tuple[int, int, int]]:
-        """``(end, state, length)`` wherever the longest run in any item has ``least`` words."""
-        edges, link, longest = self._edges, self._link, self._longest
-        state, length = _START, 0
-        for end, word in enumerate(words, 1):
-            while state and word not in edges[state]:
-                state = link[state]
-                length = longest[state]
-            state = edges[state].get(word, _START)
-            if state:
-                length += 1
-                if length >= least:
-                    yield end, state, length
-
-    def _follow_links(self) -> None:
-        """Find, for each state, the state of its last window and its longest short item."""
-        self._window = list(range(len(self._link)))
-        self._short = [_START] * len(self._link)
-        for state in sorted(range(1, len(self._link)), key=self._longest.__getitem__):
-            link = self._link[state]
-            if self._longest[link] >= self._window_words:
-                self._window[state] = self._window[link]
-            self._short[state] = state if state in self._short_items else self._short[link]
-
-    def _extend(self, last: int, word: bytes) -> int:
+            start = end - width
+            while spans and spans[-1][1] >= start:
+                start = min(start, spans.pop()[0])
+            spans.append((start, end))
+        return [(spans, self._items_of(states) if spans else set()) for spans, states in found]
+
+    def _numbered(self, texts: Sequence[Sequence[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """All words' numbers with a separator after each text, and where the texts start."""
+        ends = np.cumsum([0, *map(len, texts)])
+        numbers = map(self._numbers.get, chain.from_iterable(texts), repeat(_UNKNOWN))
+        separated = np.insert(np.fromiter(numbers, np.int32, ends[-1]), ends[1:], _UNKNOWN)
+        return separated, ends + np.arange(len(ends))
+
+    def _longest_matches(self, numbers: np.ndarray) -> np.ndarray:
+        """The state and the length of the longest run in any item that ends at each word.
+
+        The words are cut into lanes that are streamed side by side. Each lane starts a window
+        early, so a length is exact up to that of a window, and no less than that otherwise.
+        """
+        lead, stride = self._window_words - 1, _LANE_WINDOWS * self._window_words
+        padded = np.pad(numbers, (lead, stride - len(numbers) % stride), constant_values=_UNKNOWN)
+        steps = sliding_window_view(padded, lead + stride)[::stride].T.copy()
+        matches = np.zeros((1 + len(steps), 2, steps.shape[1]), np.int32)
+        for step, words in enumerate(steps):
+            matches[step + 1] = self._read(*matches[step], words)
+        return matches[1 + lead :].transpose(1, 2, 0).reshape(2, -1)[:, : len(numbers)]
+
+    def _read(
+        self, state: np.ndarray, length: np.ndarray, words: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each lane's state and length after a word, following links until one has its edge."""
+        known = words != _UNKNOWN
+        # The first edges are those of the start, which has one for every word.
+        next_state, next_length = self._edge_target[words], known.astype(np.int32)
+        lanes = np.flatnonzero(known & (state != _START))
+        state, length = state[lanes], length[lanes]
+        while len(lanes):
+            keys = state * np.int64(len(self._numbers)) + words[lanes]
+            edges = np.searchsorted(self._edge_key, keys)
+            exists = self._edge_key[edges] == keys
+            next_state[lanes[exists]] = self._edge_target[edges[exists]]
+            next_length[lanes[exists]] = length[exists] + 1
+            state = self._link[state]
+            goes_on = ~exists & (state != _START)
+            lanes, state = lanes[goes_on], state[goes_on]
+            length = self._longest[state]
+        return next_state, next_length
+
+    def _nearest(self, wanted: np.ndarray) -> np.ndarray:
+        """For each state, the first ``wanted`` one along its links, from itself to the start."""
+        nearest = np.where(wanted, np.arange(len(wanted), dtype=np.int32), self._link)
+        nearest[_START] = _START
+        while not np.array_equal(further := nearest[nearest], nearest):
+            nearest = further
+        return nearest
+
+    def _items_of(self, states: set[int]) -> set[str]:
+        wanted = np.fromiter(states, np.int32)
+        bounds = (np.searchsorted(self._owned_state, wanted, side) for side in ("left", "right"))
+        owners = np.concatenate([self._owner[first:end] for first, end in zip(*bounds)])
+        return {self._item_ids[owner] for owner in np.unique(owners)}
+
+
+class _Graph:
+    """The automaton while it grows, a numbered word at a time."""
+
+    def __init__(self):
+        self._edges: list[dict[int, int]] = [{}]
+        self.link = [_NOWHERE]
+        self.longest = [0]
+
+    def add(self, words: Sequence[int]) -> None:
+        state = _START
+        for word in words:
+            state = self._extend(state, word)
+
+    def sorted_edges(self, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of state and word, and their targets.
+
+        An extra edge at the end stops every search, and leads an unknown word to the start.
+        """
+        keys = [state * words + word for state, edges in enumerate(self._edges) for word in edges]
+        targets = [target for edges in self._edges for target in edges.values()]
+        keys, order = np.unique([*keys, len(self._edges) * words], return_index=True)
+        return keys, np.array([*targets, _START], np.int32)[order]
+
+    def _extend(self, last: int, word: int) -> int:
         if word in self._edges[last]:
             return self._direct_successor(last, word)
-        state = self._new_state({}, _START, self._longest[last] + 1)
+        state = self._new_state({}, _START, self.longest[last] + 1)
         while last != _NOWHERE and word not in self._edges[last]:
             self._edges[last][word] = state
-            last = self._link[last]
+            last = self.link[last]
         if last != _NOWHERE:
-            self._link[state] = self._direct_successor(last, word)
+            self.link[state] = self._direct_successor(last, word)
         return state
 
-    def _direct_successor(self, state: int, word: bytes) -> int:
+    def _direct_successor(self, state: int, word: int) -> int:
         """The state whose longest run is that of ``state`` plus the word, split off if need be."""
         target = self._edges[state][word]
-        longest = self._longest[state] + 1
-        if self._longest[target] == longest:
+        longest = self.longest[state] + 1
+        if self.longest[target] == longest:
             return target
-        clone = self._new_state(self._edges[target].copy(), self._link[target], longest)
-        self._link[target] = clone
+        clone = self._new_state(self._edges[target].copy(), self.link[target], longest)
+        self.link[target] = clone
         while state != _NOWHERE and self._edges[state].get(word) == target:
             self._edges[state][word] = clone
-            state = self._link[state]
+            state = self.link[state]
         return clone
 
-    def _new_state(self, edges: dict[bytes, int], link: int, longest: int) -> int:
+    def _new_state(self, edges: dict[int, int], link: int, longest: int) -> int:
         self._edges.append(edges)
-        self._link.append(link)
-        self._longest.append(longest)
+        self.link.append(link)
+        self.longest.append(longest)
         return len(self._edges) - 1

@@ -1,5 +1,6 @@
 """Benchmark matches against a search for every window."""
 
+import pickle
 import random
 import re
 
@@ -44,6 +45,26 @@ def test_the_automaton_on_items_that_overlap_in_every_way(window):
         assert ItemAutomaton(items, window).search(words) == plain_search(items, words, window)
 
 
+@pytest.mark.parametrize("window", [1, 3, 13])
+def test_matches_cross_lanes_but_not_texts(window):
+    rng = random.Random(window)
+    for _ in range(40):
+        items = [(n, rng.choices("abcdef", k=rng.choice([2, 5, 13, 14, 200]))) for n in range(4)]
+        words = sum((rng.choice(items)[1][rng.randrange(3) :] for _ in range(12)), [])
+        cuts = sorted(rng.choices(range(len(words) + 1), k=9))
+        texts = [words[first:end] for first, end in zip([0, *cuts], [*cuts, None])] + [[]]
+        expected = [plain_search(items, text, window) for text in texts]
+        assert ItemAutomaton(items, window).search_all(texts) == expected
+
+
+def test_an_automaton_travels_in_under_a_hundred_bytes_a_word():
+    rng = random.Random(0)
+    items = [(n, [b"w%d" % rng.randrange(3000) for _ in range(50)]) for n in range(400)]
+    pickled = pickle.dumps(ItemAutomaton(items, 13))
+    assert len(pickled) < 100 * 50 * len(items)
+    assert pickle.loads(pickled).search([b"x", *items[7][1][3:20]]) == ([(1, 18)], {7})
+
+
 @pytest.mark.parametrize("automaton_words", [200_000, 400])
 def test_odd_rows_with_a_benchmark_in_one_part_or_several(spark, automaton_words):
     items = [(10, prose(5, 60)), (9, prose(5, 20).upper()), (9, prose(6, 13)), (None, "One!")]
