@@ -4,7 +4,8 @@ The vectors stay where they are, in shares of bounded size, and the solver's sta
 a row per site and label. A step sends each label's trial point to its site's shares, adds up their
 losses and gradients, and writes the next table. All labels of all sites take that step together,
 so the number of jobs doesn't depend on them, and no weight passes through the driver. A lost
-executor costs only its part of one step.
+executor costs only its part of one step. A step has as many tasks as its own vectors and labels
+call for, however many partitions the session gives to larger tables.
 
 Spark ML would run a job per label and step, and it rescales sparse features in a way that takes
 ten times the steps on this objective.
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 from tabtrail.classifier import features, tasks
 from tabtrail.classifier.solver import Descent, Problem
 from tabtrail.operators.joins import lookup_join
-from tabtrail.operators.layout import copy_per_share, shuffle_partitions, spread
+from tabtrail.operators.layout import copy_per_share, deal, task_slots, turn_number
 from tabtrail.schemas import TABLES
 from tabtrail.sources.scratch import stage, staged_until
 
@@ -35,30 +36,35 @@ ROWS_PER_SHARE = 20_000
 # more labels has a copy of its vectors for each such block.
 LABELS_PER_BLOCK = 128
 
-# A label's state takes up to 4 MB, and Parquet buffers all that one task writes.
+# A point and its gradient travel once for each tile, which holds this many shares.
+_SHARES_PER_TILE = 3
+_TILES_PER_TASK = 8
+
+# A label's state is stored after every step, so it remembers few of them.
+_REMEMBERED_STEPS = 3
+
+# That state takes about 1 MB, and Parquet buffers all that one task writes.
 _LABELS_PER_FILE = 8
 
 _LABEL = ["domain", "label"]
-_TILE = ["domain", "block", "share"]
-_VECTORS = (
-    "domain string, share bigint, topics array<string>, rows bigint, "
-    "columns array<bigint>, values array<double>"
-)
+_TILE = ["turn", "domain", "block"]
+_VECTORS = "domain string, share bigint, pack binary"
 _LOG_LOSSES = "domain string, label string, log_loss binary"
-_STATE = f"{TABLES['classifiers']}, block bigint, shares bigint, trial binary, descent binary"
+_PROGRESS = "block bigint, shares bigint, trial binary, curvature boolean, descent binary"
 
 
 def fit_large_sites(examples: DataFrame, sites: DataFrame) -> DataFrame:
     """The fitted labels of the ``sites``, which have their sizes and vocabularies."""
     own = lookup_join(examples.drop("terms"), sites.select("domain"), ["domain"], "left_semi")
     shares = features.in_shares(own, sites.withColumn("label", F.lit("")), ROWS_PER_SHARE)
-    vectors = stage(shares.applyInArrow(tasks.vectorize_share, _VECTORS))
-    problems = stage(_problems(vectors, sites))
-    files = max(shuffle_partitions(problems), math.ceil(problems.count() / _LABELS_PER_FILE))
-
-    blocks = problems.select("domain", "block").distinct()
-    tiles = spread(lookup_join(vectors, blocks, ["domain"], "inner"), *_TILE)
-    tiles = tiles.sortWithinPartitions(_TILE).persist()
+    vectors = shares.applyInArrow(tasks.vectorize_share, _VECTORS)
+    vectors = stage(vectors.withColumn("share", F.expr(f"share div {_SHARES_PER_TILE}")))
+    problems = stage(_problems(own, vectors, sites))
+    blocks = problems.groupBy("domain", "block", "shares").count()
+    files = _task_count(blocks)
+
+    copied = lookup_join(vectors, blocks.select("domain", "block"), ["domain"], "inner")
+    tiles = _by_tile(copied, files).sortWithinPartitions(_TILE).persist()
     try:
         # Once the tiles are in the cache, Spark knows their layout and never shuffles them again.
         tiles.count()
@@ -69,13 +75,13 @@ def fit_large_sites(examples: DataFrame, sites: DataFrame) -> DataFrame:
         )
     finally:
         tiles.unpersist()
-    return states.drop("block", "shares", "trial", "descent")
+    return states.drop(*StructType.fromDDL(_PROGRESS).names)
 
 
-def _problems(vectors: DataFrame, sites: DataFrame) -> DataFrame:
+def _problems(examples: DataFrame, vectors: DataFrame, sites: DataFrame) -> DataFrame:
     """Each label as a :class:`Problem`, with its ``block`` and its site's number of ``shares``."""
     labels = (
-        vectors.select("domain", "rows", F.explode("topics").alias("label"))
+        examples.select("domain", "rows", F.explode("topics").alias("label"))
         .groupBy(_LABEL)
         .agg(F.sum("rows").alias("positive_rows"))
     )
@@ -87,22 +93,33 @@ def _problems(vectors: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def _task_count(blocks: DataFrame) -> int:
+    """Enough tasks to use the cluster and to bound what each one holds, and no more."""
+    tiles, labels = blocks.agg(F.sum("shares"), F.sum("count")).first()
+    needed = math.ceil(max(tiles / _TILES_PER_TASK, labels / _LABELS_PER_FILE))
+    return max(needed, min(tiles, task_slots(blocks)))
+
+
+def _by_tile(rows: DataFrame, files: int) -> DataFrame:
+    turn = turn_number(["domain", "block"], F.col("share"))
+    return deal(rows.withColumn("turn", turn), "turn", files)
+
+
 def _step(tiles: DataFrame, states: DataFrame, files: int) -> DataFrame:
     """The states after one more pass over the vectors. A settled label has no ``trial``."""
     moving = states.where(F.isnotnull("trial"))
-    trials = copy_per_share(moving.select(*_LABEL, "block", "shares", "trial"), _LABEL)
+    trials = moving.select(*_LABEL, "block", "shares", "trial", "curvature")
     log_losses = (
         tiles.groupBy(_TILE)
-        .cogroup(spread(trials, *_TILE).groupBy(_TILE))
+        .cogroup(_by_tile(copy_per_share(trials, _LABEL, files), files).groupBy(_TILE))
         .applyInArrow(tasks.share_log_losses, _LOG_LOSSES)
     )
-    moved = _advanced(moving.unionByName(log_losses, allowMissingColumns=True), files)
-    return moved.union(states.where(F.isnull("trial")))
+    return _advanced(states.unionByName(log_losses, allowMissingColumns=True), files)
 
 
 def _advanced(rows: DataFrame, files: int) -> DataFrame:
     """Each label's next state from its last one and its log losses, or its first from a problem."""
-    state = StructType.fromDDL(_STATE)
+    state = StructType.fromDDL(f"{TABLES['classifiers']}, {_PROGRESS}")
     schema = to_arrow_schema(state)
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,11 +136,17 @@ def _next_state(rows: Iterator[dict]) -> dict:
             total = total + np.frombuffer(row["log_loss"])
         else:
             state = row
-    if "descent" in state:
+    if "descent" not in state:
+        descent = Descent([Problem(*map(state.get, Problem._fields))], _REMEMBERED_STEPS)
+    elif state["descent"] is None:
+        return state
+    else:
         descent = cloudpickle.loads(state["descent"])
         descent.advance(total[None])
-    else:
-        descent = Descent([Problem(*map(state.get, Problem._fields))])
     if not len(descent.waiting):
         return descent.fits[0]
-    return state | {"trial": descent.trials.tobytes(), "descent": cloudpickle.dumps(descent)}
+    return state | {
+        "trial": descent.trials.tobytes(),
+        "curvature": descent.wants_curvature,
+        "descent": cloudpickle.dumps(descent),
+    }

@@ -4,7 +4,7 @@ The objective is half the squared length of the weights plus the summed log loss
 intercept, which isn't penalized, followed by the weights. A block has a row for each point.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,16 @@ _GRADIENT_TOLERANCE = 1e-6
 _REMEMBERED_STEPS = 10
 _STEP_CUTS = 20
 
+# From this many rows on, frequent terms bend the objective far more than the penalty does, and
+# unscaled steps would grow in number with the site.
+_ROWS_TO_RESCALE = 10_000
+
+# The curvature is measured in this many first passes, and then once in as many.
+_RESCALING_PASSES = 8
+
+# A word also stands in two pairs, so about a third of a term's curvature is its own.
+_OWN_CURVATURE = 1 / 3
+
 
 class Vectors:
     """A sparse matrix, from its cells in row order, with a column of ones put in front."""
@@ -28,18 +38,34 @@ class Vectors:
 
     def scores(self, points: np.ndarray) -> np.ndarray:
         """Each point times each row, in one sparse product."""
-        products = points.take(self._column, axis=1) * self._value
+        products = points.take(self._column, axis=1)
+        products *= self._value
         return np.add.reduceat(products, self._starts, axis=1)
 
-    def log_loss(self, copies: np.ndarray, positive: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """For each point, the rows' log loss followed by its gradient. Results of rows add up."""
-        scores = self.scores(points)
+    def log_loss(
+        self, copies: np.ndarray, positive: np.ndarray, points: np.ndarray, curvature: bool = False
+    ) -> np.ndarray:
+        """For each point, the rows' log loss followed by its gradient. Results of rows add up.
+
+        With ``curvature``, the first row and the diagonal of its Hessian follow.
+        """
+        scores, targets = self.scores(points), self._column
+        if len(points) > 1:
+            targets = (targets + points.shape[1] * np.arange(len(points))[:, None]).ravel()
+
+        def per_column(per_row: np.ndarray, values: np.ndarray) -> np.ndarray:
+            cells = per_row.repeat(self._lengths, axis=1)
+            cells *= values
+            return np.bincount(targets, cells.ravel(), points.size).reshape(points.shape)
+
         losses = np.log1p(np.exp(-np.abs(scores))) + np.maximum(scores, 0) - positive * scores
-        errors = copies * (0.5 + 0.5 * np.tanh(scores / 2) - positive)
-        pulls = errors.repeat(self._lengths, axis=1) * self._value
-        targets = self._column + points.shape[1] * np.arange(len(points))[:, None]
-        gradients = np.bincount(targets.ravel(), pulls.ravel(), points.size).reshape(points.shape)
-        return np.column_stack([(copies * losses).sum(axis=1), gradients])
+        chances = 0.5 + 0.5 * np.tanh(scores / 2)
+        errors = copies * (chances - positive)
+        sums = [(copies * losses).sum(axis=1), per_column(errors, self._value)]
+        if curvature:
+            bends = copies * chances * (1 - chances)
+            sums += [per_column(bends, self._value), per_column(bends, self._value**2)]
+        return np.column_stack(sums)
 
 
 class Problem(NamedTuple):
@@ -57,9 +83,12 @@ class Descent:
 
     ``waiting`` indexes the labels whose log losses are wanted at ``trials``. Once there are none,
     ``fits`` is complete. A label that all rows have gets no weights.
+
+    On a site with many rows, each term's steps are scaled by its measured curvature. That changes
+    the way to the minimum, but neither the minimum nor the test for having reached it.
     """
 
-    def __init__(self, problems: Sequence[Problem]):
+    def __init__(self, problems: Sequence[Problem], remembered_steps: int = _REMEMBERED_STEPS):
         self.fits = [problem._asdict() for problem in problems]
         rows, positives, terms = np.array([problem[2:] for problem in problems]).T
         labels = np.flatnonzero(positives < rows)
@@ -69,12 +98,30 @@ class Descent:
         # Every row pulls on the intercept, so its steps are scaled down by its curvature.
         self._scale = np.ones_like(self._point)
         self._scale[:, 0] = 1 / (rows[labels] * rate * (1 - rate))
-        self._here, self._memory, self._steps, self._cuts = None, [], 0, 0
+        self._means, self._rescales = None, rows.max() >= _ROWS_TO_RESCALE
+        self._memory, self._remembered_steps = [], remembered_steps
+        self._here, self._passes, self._steps, self._cuts = None, 0, 0, 0
         self.waiting, self.trials = labels, self._point
 
+    def __getstate__(self) -> dict:
+        """What only steers the search is stored in single precision."""
+        return self.__dict__ | {
+            "_memory": [(*map(np.float32, pair), bend) for *pair, bend in self._memory],
+            "_scale": np.float32(self._scale),
+            "_means": None if self._means is None else np.float32(self._means),
+        }
+
+    @property
+    def wants_curvature(self) -> bool:
+        """Whether the next log losses should come with their curvature."""
+        is_due = self._passes < _RESCALING_PASSES or self._passes % _RESCALING_PASSES == 0
+        return bool(self._rescales and is_due)
+
     def advance(self, log_losses: np.ndarray) -> None:
         """Move to the trials, or cut the steps to those that gain too little."""
-        there, weights, here = log_losses, self.trials[:, 1:], self._here
+        there, curvature = np.hsplit(log_losses, [1 + self.trials.shape[1]])
+        weights, here = self.trials[:, 1:], self._here
+        self._passes += 1
         there[:, :1] += _dots(weights, weights) / 2
         there[:, 2:] += weights
         if here is not None:
@@ -84,13 +131,30 @@ class Descent:
                 self.trials = np.where(too_far, self._point + step / 4, self.trials)
                 self._cuts += 1
                 return
-            recent = self._memory[1 - _REMEMBERED_STEPS :]
-            self._memory = [*recent, (step, change, _dots(step, change))]
+            latest = step, change, _dots(step, change)
+            self._memory = [*self._memory, latest][-self._remembered_steps :]
         self._point, self._here, self._cuts = self.trials, there, 0
+        if curvature.size:
+            self._rescale(*np.hsplit(curvature, 2))
         self._settle()
-        self.trials = self._point + _direction(self._here[:, 1:], self._memory, self._scale)
+        self.trials = self._point + _direction(self._here[:, 1:], self._memory, self._scaled)
         self._steps += 1
 
+    def _rescale(self, first_row: np.ndarray, diagonal: np.ndarray) -> None:
+        """Centre each term on its mean, which frees it of the intercept, and scale what is left."""
+        total = np.maximum(first_row[:, :1], 1)
+        self._means = first_row / total
+        self._scale = 1 / (1 + _OWN_CURVATURE * (diagonal - self._means * first_row))
+        self._means[:, :1], self._scale[:, :1] = 0, 1 / total
+
+    def _scaled(self, slopes: np.ndarray) -> np.ndarray:
+        """The slopes times an estimate of the inverse Hessian."""
+        if self._means is None:
+            return self._scale * slopes
+        scaled = self._scale * (slopes - self._means * slopes[:, :1])
+        scaled[:, :1] -= _dots(self._means, scaled)
+        return scaled
+
     def _settle(self) -> None:
         """Record the labels that have reached their minimum, and forget them."""
         moving = np.abs(self._here[:, 1:]).max(axis=1) >= _GRADIENT_TOLERANCE
@@ -104,18 +168,19 @@ class Descent:
             parts = self.waiting, self._point, self._scale, self._here
             self.waiting, self._point, self._scale, self._here = (part[moving] for part in parts)
             self._memory = [[part[moving] for part in remembered] for remembered in self._memory]
+            self._means = None if self._means is None else self._means[moving]
 
 
-def _direction(gradient: np.ndarray, memory: list, scale: np.ndarray) -> np.ndarray:
+def _direction(gradient: np.ndarray, memory: list, scaled: Callable) -> np.ndarray:
     """The two-loop recursion: downhill, corrected by the curvature seen in recent steps."""
     direction, shares = -gradient, []
     for step, change, bend in reversed(memory):
         shares.append(_dots(step, direction) / bend)
         direction -= shares[-1] * change
-    direction *= scale
+    direction = scaled(direction)
     if memory:
         _, change, bend = memory[-1]
-        direction *= bend / _dots(change, scale * change)
+        direction *= bend / _dots(change, scaled(change))
     for step, change, bend in memory:
         direction += (shares.pop() - _dots(change, direction) / bend) * step
     return direction

@@ -26,6 +26,9 @@ _CLASSIFIER_ROW = pa.schema(
 # A block has as many labels as keep its product with the vectors within the processor's cache.
 _CELLS_AT_ONCE = 1 << 17
 
+# Spark hands a pack of vectors to Python as plain bytes, about 500 KB, and not cell by cell.
+_ROWS_PER_PACK = 2_000
+
 
 def fit_share(examples: pa.Table, site: pa.Table) -> pa.Table:
     """Fit one ``share`` of a small site's labels. The first share also returns the vocabulary."""
@@ -41,7 +44,8 @@ def fit_share(examples: pa.Table, site: pa.Table) -> pa.Table:
         block = [Problem(label=label, positive_rows=n, **own) for label, n in zip(labels, counts)]
         descent = Descent(block)
         while len(descent.waiting):
-            descent.advance(vectors.log_loss(copies, positive[descent.waiting], descent.trials))
+            wanted = positive[descent.waiting], descent.trials, descent.wants_curvature
+            descent.advance(vectors.log_loss(copies, *wanted))
         return descent.fits
 
     labels = sorted(topics.flatten().unique().to_pylist())[share::shares]
@@ -52,20 +56,26 @@ def fit_share(examples: pa.Table, site: pa.Table) -> pa.Table:
 
 
 def vectorize_share(examples: pa.Table, site: pa.Table) -> pa.Table:
-    """Swap the ``terms`` of some of a large site's examples for ``columns`` and ``values``."""
+    """Some of a large site's examples as vectors with their labels, many to each ``pack``."""
     rows, columns, values = _title_cells(examples, site)
     offsets = np.searchsorted(rows, np.arange(examples.num_rows + 1))
-    return (
-        examples.select(["domain", "share", "topics", "rows"])
-        .append_column("columns", pa.ListArray.from_arrays(offsets, columns))
+    vectors = (
+        examples.select(["topics", "rows"])
+        .append_column("columns", pa.ListArray.from_arrays(offsets, columns.astype(np.int32)))
         .append_column("values", pa.ListArray.from_arrays(offsets, values))
     )
+    firsts = range(0, vectors.num_rows, _ROWS_PER_PACK)
+    packs = pa.array([_pack(vectors.slice(first, _ROWS_PER_PACK)) for first in firsts], pa.binary())
+    return examples.select(["domain", "share"])[: len(packs)].append_column("pack", packs)
 
 
-def share_log_losses(examples: pa.Table, trials: pa.Table) -> pa.Table:
-    """The ``log_loss`` of some vectorized examples at the ``trial`` point of each label."""
+def share_log_losses(packs: pa.Table, trials: pa.Table) -> pa.Table:
+    """The ``log_loss`` of some packs of vectors at the ``trial`` point of each label."""
     losses = []
-    if examples.num_rows and trials.num_rows:
+    if packs.num_rows and trials.num_rows:
+        examples = pa.concat_tables(
+            pa.ipc.open_stream(pack.as_py()).read_all() for pack in packs["pack"]
+        )
         columns, values, topics = (
             examples[name].combine_chunks() for name in ("columns", "values", "topics")
         )
@@ -73,9 +83,9 @@ def share_log_losses(examples: pa.Table, trials: pa.Table) -> pa.Table:
         vectors = Vectors(*(part.to_numpy() for part in cells), examples.num_rows)
         positive = _indicators(topics, trials["label"].to_pylist())
         points = np.stack([np.frombuffer(trial) for trial in trials["trial"].to_pylist()])
-        copies = examples["rows"].to_numpy()
+        copies, curvature = examples["rows"].to_numpy(), pc.any(trials["curvature"]).as_py()
         for block in _blocks(len(points), vectors):
-            losses.extend(vectors.log_loss(copies, positive[block], points[block]))
+            losses.extend(vectors.log_loss(copies, positive[block], points[block], curvature))
     packed = pa.array([loss.tobytes() for loss in losses], pa.binary())
     return trials.select(["domain", "label"])[: len(losses)].append_column("log_loss", packed)
 
@@ -102,6 +112,13 @@ def _predict(pages: pa.Table, classifier: pa.Table) -> list[list[str]]:
     return topics
 
 
+def _pack(vectors: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, vectors.schema) as stream:
+        stream.write_table(vectors)
+    return sink.getvalue().to_pybytes()
+
+
 def _blocks(labels: int, vectors: Vectors) -> Iterator[slice]:
     at_once = max(1, _CELLS_AT_ONCE // vectors.cells)
     return (slice(first, first + at_once) for first in range(0, labels, at_once))

@@ -16,6 +16,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_slots(rows: DataFrame) -> int:
+    """The number of tasks that the cluster runs at once.
+
+    A small job that is repeated many times gains nothing from more, and pays for starting each.
+    """
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Hash rows over all tasks before work that costs far more than their size suggests.
 
@@ -29,15 +37,15 @@ def turn_number(keys: Sequence[str], part: Column) -> Column:
     return (F.shiftrightunsigned(F.hash(*keys), 2) + part if keys else part).cast("int")
 
 
-def deal(rows: DataFrame, turn: str) -> DataFrame:
+def deal(rows: DataFrame, turn: str, tasks: int | None = None) -> DataFrame:
     """Hand parts to the tasks in order of their :func:`turn_number`.
 
     Hashing a few large parts would give some tasks several of them and others none.
     """
-    return rows.repartitionById(shuffle_partitions(rows), turn)
+    return rows.repartitionById(tasks or shuffle_partitions(rows), turn)
 
 
-def copy_per_share(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def copy_per_share(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Repeat each row once for every ``share`` from 0 up to its number of ``shares``.
 
     The copies are made in two steps with a shuffle between them, so that no task has to write
@@ -46,7 +54,8 @@ def copy_per_share(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     block = "bigint(ceil(sqrt(shares)))"
     blocks = rows.withColumn("first", F.explode(F.expr(f"sequence(0, shares - 1, {block})")))
     own_shares = F.expr(f"sequence(first, least(first + {block}, shares) - 1)")
-    return spread(blocks, *keys, "first").withColumn("share", F.explode(own_shares)).drop("first")
+    blocks = blocks.repartition(tasks or shuffle_partitions(rows), *keys, "first")
+    return blocks.withColumn("share", F.explode(own_shares)).drop("first")
 
 
 def filter_afterwards(rows: DataFrame, condition: Column) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabtrail.classifier import features, large_sites, prediction, training
+from tabtrail.classifier import features, large_sites, prediction, solver, training
 from tabtrail.plain_sql import plain_sql
 from tabtrail.sources.warehouse import Sandbox, read_table
 from tests.support.compare import assert_same_rows, run_sql, table_rows
@@ -163,6 +163,62 @@ def test_eight_large_sites_take_about_as_many_jobs_as_one(spark):
     assert jobs_for(8) <= jobs_for(1) + 5
 
 
+def test_a_site_with_many_rows_reaches_the_minimum_in_few_passes():
+    random, height, terms = np.random.default_rng(0), 20_000, 500
+    row = np.arange(height).repeat(4)
+    column = (terms ** random.random(len(row))).astype(int) - 1
+    vectors = solver.Vectors(row, column, np.full(len(row), 0.5), height)
+    truth = random.normal(size=(1, terms + 1))
+    positive = vectors.scores(truth) + random.logistic(size=height) > 0
+    copies, passes = np.full(height, 20), 0
+
+    descent = solver.Descent([solver.Problem("a", "b", 20 * height, 20 * positive.sum(), terms)])
+    while len(descent.waiting):
+        descent.advance(vectors.log_loss(copies, positive, descent.trials, descent.wants_curvature))
+        passes += 1
+    point = np.append(descent.fits[0]["intercept"], descent.fits[0]["weights"])
+    gradient = vectors.log_loss(copies, positive, point[None])[0, 1:] + np.append(0, point[1:])
+    assert np.abs(gradient).max() < 1e-6
+    assert passes < 120
+
+
+def test_rescaled_steps_reach_the_exact_minimum_in_tasks_and_across_the_cluster(spark, monkeypatch):
+    rows = spark.range(30).selectExpr(
+        "'large' AS domain",
+        "elt(int(id % 3) + 1, 'chess opening', 'chess tools', '?') AS title",
+        "array('all', if(id % 3 = 0 OR id = 1, 'some', 'rest')) AS topics",
+    )
+    expected = fit_rows(plain_classifiers(row.asDict() for row in rows.collect()))
+    monkeypatch.setattr(solver, "_ROWS_TO_RESCALE", 1)
+    monkeypatch.setattr("tabtrail.classifier.tasks._ROWS_PER_PACK", 3)
+    sizes = "training_rows", "positive_rows", "terms"
+    for task_bytes in (training.TASK_BYTES, 1):
+        fits = training.train(rows, task_bytes=task_bytes).where("label IS NOT NULL")
+        got = fits.select("domain", "label", *sizes, F.isnull("weights"), "objective")
+        assert_same_rows(got, expected, 1e-8)
+
+
+def test_a_step_s_tasks_do_not_grow_with_the_session_s_partitions(spark, configure, monkeypatch):
+    rows = spark.range(20).selectExpr(
+        "'large' AS domain",
+        "if(id % 2 = 0, 'chess opening', 'garden tools') AS title",
+        "array(string(id % 2)) AS topics",
+    )
+    step, context = large_sites._step, spark.sparkContext
+
+    def watched_step(tiles, states, files):
+        context.setJobGroup("solver steps", "")
+        return step(tiles, states, files)
+
+    configure({"spark.sql.shuffle.partitions": "20"})
+    monkeypatch.setattr(large_sites, "_step", watched_step)
+    training.train(rows, task_bytes=1)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("solver steps"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 2
+
+
 def test_vocabulary_keeps_the_most_frequent_terms_and_breaks_ties_by_term(spark):
     rows = [
         ("a", "spark sql"),
