@@ -52,6 +52,19 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def staged_parts(rows: DataFrame, part: str) -> Iterator[DataFrame]:
+    """Like :func:`stage`, but the rows of each value of ``part`` in turn, without that column.
+
+    Each has a folder of its own, so reading one costs the same however many others there are.
+    """
+    spark, schema = rows.sparkSession, rows.drop(part).schema
+    path = new_stage_folder(spark)
+    rows.hint("rebalance", part).write.partitionBy(part).parquet(path)
+    for name in paths.children(spark, path):
+        if name.startswith(f"{part}="):
+            yield spark.read.schema(schema).parquet(f"{path}/{name}")
+
+
 @contextmanager
 def temporary_stages() -> Iterator[None]:
     """Remove, at the end, the folders that :func:`stage` makes inside this block or function.

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabtrail.operators.joins import lookup_join, narrowed
-from tabtrail.operators.layout import ship_code_with_tasks, shuffle_partitions
-from tabtrail.sources.scratch import stage
+from tabtrail.operators.layout import ship_code_with_tasks, shuffle_partitions, task_slots
+from tabtrail.sources.scratch import stage, staged_parts
 from tabtrail.sources.warehouse import Warehouse
 
 REPLIES_TABLE = "model_replies"
@@ -48,7 +48,8 @@ class TextModel:
 
     Stored replies are reused for the same ``name`` only. At most ``tasks`` times
     ``calls_per_task`` calls are under way at once, which is how to respect a rate limit. Replies
-    are stored after every ``wave_size`` calls or so, which is the most that a stop can lose.
+    are stored after every ``wave_size`` calls or so, which is the most that a stop can lose. Unless
+    ``tasks`` is given, a wave has no more tasks than the cluster runs at once.
 
     A call that raises is made up to ``attempts`` times, with a pause that starts at
     ``backoff_seconds`` and doubles. During an outage, a task tries each prompt only once until a
@@ -83,9 +84,11 @@ class TextModel:
                     yield answered
 
         schema = requests.drop("prompt").schema.add("reply", "string").add("error", "string")
+        tasks = shuffle_partitions(requests)
+        if self.wave_size is not None:
+            tasks = min(tasks, task_slots(requests))
         # Spark would drop a repartition by the id itself as redundant, and then merge the tasks.
-        tasks = self.tasks or shuffle_partitions(requests)
-        dealt = requests.repartition(tasks, F.xxhash64("prompt_id"))
+        dealt = requests.repartition(self.tasks or tasks, F.xxhash64("prompt_id"))
         return dealt.mapInArrow(answer_batches, schema.add("refused", "boolean"))
 
 
@@ -171,13 +174,9 @@ def _waves(requests: DataFrame, at_most: int, size: int | None) -> Iterator[Data
     """The requests in parts of about ``size``, stored so that each part reads only its own."""
     if size is None or at_most <= size:
         yield requests
-        return
-    lot = F.pmod(F.xxhash64("prompt_id", F.lit("wave")), F.lit(at_most))
-    drawn = stage(requests.withColumn("lot", lot).orderBy("lot"))
-    waves = math.ceil(drawn.count() / size)
-    for wave in range(waves):
-        first, following = (at_most * number // waves for number in (wave, wave + 1))
-        yield drawn.where(F.col("lot").between(first, following - 1)).drop("lot")
+    elif waves := math.ceil(requests.count() / size):
+        wave = F.pmod(F.xxhash64("prompt_id", F.lit("wave")), F.lit(waves))
+        yield from staged_parts(requests.withColumn("wave", wave), "wave")
 
 
 @dataclass

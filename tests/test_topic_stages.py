@@ -284,6 +284,28 @@ def test_a_stop_loses_at_most_one_wave_of_paid_calls(spark, tmp_path, call_log):
     assert len(set(calls)) == 120 and len(calls) <= 120 + 55
 
 
+def test_a_wave_reads_only_its_own_files_and_starts_few_tasks(spark, tmp_path, configure):
+    slots, files, tasks = spark.sparkContext.defaultParallelism, [], []
+    configure({"spark.sql.shuffle.partitions": str(3 * slots)})
+
+    class WatchedModel(TextModel):
+        def answer(self, requests):
+            answered = super().answer(requests)
+            files.extend(requests.inputFiles())
+            tasks.append(answered.rdd.getNumPartitions())
+            return answered
+
+    model = WatchedModel(str.upper, "upper", wave_size=40)
+    prompts = spark.range(120).selectExpr("'p' || id AS prompt")
+    for _ in range(2):
+        replies = complete_prompts(Warehouse(spark, tmp_path), prompts, model)
+        assert_same_rows(
+            replies.select("prompt", "reply"), [(f"p{n}", f"P{n}") for n in range(120)]
+        )
+    assert tasks == [slots] * 3
+    assert len(set(files)) == len(files)
+
+
 def test_an_outage_spends_no_budget_and_only_delays_the_labels(spark, tmp_path, call_log):
     write_table(tmp_path, "refined_topics", [{"domain": "a", "topic_name": "Chess"}])
     write_table(tmp_path, "site_settings", [{"domain": "a", "llm_limit": 5}])
