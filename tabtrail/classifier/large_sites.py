@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabtrail.classifier import features, tasks
+from tabtrail.classifier.scaling import linked_terms
 from tabtrail.classifier.solver import Descent, Problem
 from tabtrail.operators.joins import lookup_join
 from tabtrail.operators.layout import copy_per_share, deal, task_slots, turn_number
@@ -40,10 +41,10 @@ LABELS_PER_BLOCK = 128
 _SHARES_PER_TILE = 3
 _TILES_PER_TASK = 8
 
-# A label's state is stored after every step, so it remembers few of them.
-_REMEMBERED_STEPS = 3
+# A step costs a Spark job, and a longer memory than in one task saves about a fifth of them.
+_REMEMBERED_STEPS = 20
 
-# That state takes about 1 MB, and Parquet buffers all that one task writes.
+# A label's state takes up to 2.5 MB, and Parquet buffers all that one task writes.
 _LABELS_PER_FILE = 8
 
 _LABEL = ["domain", "label"]
@@ -79,7 +80,7 @@ def fit_large_sites(examples: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def _problems(examples: DataFrame, vectors: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each label as a :class:`Problem`, with its ``block`` and its site's number of ``shares``."""
+    """Each label as a :class:`Problem`, with its ``block`` and its site's terms and ``shares``."""
     labels = (
         examples.select("domain", "rows", F.explode("topics").alias("label"))
         .groupBy(_LABEL)
@@ -88,8 +89,9 @@ def _problems(examples: DataFrame, vectors: DataFrame, sites: DataFrame) -> Data
     blocks = labels.groupBy("domain").agg(F.ceil(F.count("*") / LABELS_PER_BLOCK).alias("blocks"))
     shares = vectors.groupBy("domain").agg((F.max("share") + 1).alias("shares"))
     layouts = sites.join(blocks, "domain").join(shares, "domain")
+    block = F.pmod(F.xxhash64("label"), "blocks").alias("block")
     return lookup_join(labels, layouts, ["domain"], "inner").select(
-        *Problem._fields, F.pmod(F.xxhash64("label"), "blocks").alias("block"), "shares"
+        *Problem._fields, "vocabulary", "idf", block, "shares"
     )
 
 
@@ -137,7 +139,8 @@ def _next_state(rows: Iterator[dict]) -> dict:
         else:
             state = row
     if "descent" not in state:
-        descent = Descent([Problem(*map(state.get, Problem._fields))], _REMEMBERED_STEPS)
+        links = linked_terms(state.pop("vocabulary"), state.pop("idf"))
+        descent = Descent([Problem(*map(state.get, Problem._fields))], _REMEMBERED_STEPS, links)
     elif state["descent"] is None:
         return state
     else:

@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tabtrail.classifier.scaling import Terms, dots, linked_terms, step_scaling
+
 MAX_ITERATIONS = 1_000
 
 _GRADIENT_TOLERANCE = 1e-6
@@ -22,9 +24,6 @@ _ROWS_TO_RESCALE = 10_000
 # The curvature is measured in this many first passes, and then once in as many.
 _RESCALING_PASSES = 8
 
-# A word also stands in two pairs, so about a third of a term's curvature is its own.
-_OWN_CURVATURE = 1 / 3
-
 
 class Vectors:
     """A sparse matrix, from its cells in row order, with a column of ones put in front."""
@@ -84,11 +83,17 @@ class Descent:
     ``waiting`` indexes the labels whose log losses are wanted at ``trials``. Once there are none,
     ``fits`` is complete. A label that all rows have gets no weights.
 
-    On a site with many rows, each term's steps are scaled by its measured curvature. That changes
-    the way to the minimum, but neither the minimum nor the test for having reached it.
+    On a site with many rows, steps are scaled by the measured curvature and by the ``links``
+    between pairs and their words. That changes the way to the minimum, but neither the minimum nor
+    the test for having reached it.
     """
 
-    def __init__(self, problems: Sequence[Problem], remembered_steps: int = _REMEMBERED_STEPS):
+    def __init__(
+        self,
+        problems: Sequence[Problem],
+        remembered_steps: int = _REMEMBERED_STEPS,
+        links: Terms | None = None,
+    ):
         self.fits = [problem._asdict() for problem in problems]
         rows, positives, terms = np.array([problem[2:] for problem in problems]).T
         labels = np.flatnonzero(positives < rows)
@@ -96,21 +101,26 @@ class Descent:
         self._point = np.zeros((len(labels), terms.max() + 1))
         self._point[:, 0] = np.log(rate / (1 - rate))
         # Every row pulls on the intercept, so its steps are scaled down by its curvature.
-        self._scale = np.ones_like(self._point)
-        self._scale[:, 0] = 1 / (rows[labels] * rate * (1 - rate))
-        self._means, self._rescales = None, rows.max() >= _ROWS_TO_RESCALE
+        self._scale = 1 / (rows[labels] * rate * (1 - rate))
+        self._curvature, self._rescales = None, rows.max() >= _ROWS_TO_RESCALE
+        self._links = links or linked_terms([], np.ones(terms.max()))
         self._memory, self._remembered_steps = [], remembered_steps
         self._here, self._passes, self._steps, self._cuts = None, 0, 0, 0
         self.waiting, self.trials = labels, self._point
 
     def __getstate__(self) -> dict:
-        """What only steers the search is stored in single precision."""
+        """What only steers the search is stored with less precision."""
         return self.__dict__ | {
-            "_memory": [(*map(np.float32, pair), bend) for *pair, bend in self._memory],
-            "_scale": np.float32(self._scale),
-            "_means": None if self._means is None else np.float32(self._means),
+            "_memory": [(*map(_halved, pair), bend) for *pair, bend in self._memory],
+            "_curvature": None if self._curvature is None else np.float32(self._curvature),
         }
 
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._memory = [
+            (*(values * unit for values, unit in pair), bend) for *pair, bend in self._memory
+        ]
+
     @property
     def wants_curvature(self) -> bool:
         """Whether the next log losses should come with their curvature."""
@@ -122,38 +132,30 @@ class Descent:
         there, curvature = np.hsplit(log_losses, [1 + self.trials.shape[1]])
         weights, here = self.trials[:, 1:], self._here
         self._passes += 1
-        there[:, :1] += _dots(weights, weights) / 2
+        there[:, :1] += dots(weights, weights) / 2
         there[:, 2:] += weights
         if here is not None:
             step, change = self.trials - self._point, there[:, 1:] - here[:, 1:]
-            too_far = there[:, :1] > here[:, :1] * (1 + 1e-12) + 1e-4 * _dots(here[:, 1:], step)
+            too_far = there[:, :1] > here[:, :1] * (1 + 1e-12) + 1e-4 * dots(here[:, 1:], step)
             if too_far.any() and self._cuts < _STEP_CUTS:
                 self.trials = np.where(too_far, self._point + step / 4, self.trials)
                 self._cuts += 1
                 return
-            latest = step, change, _dots(step, change)
+            latest = step, change, dots(step, change)
             self._memory = [*self._memory, latest][-self._remembered_steps :]
         self._point, self._here, self._cuts = self.trials, there, 0
         if curvature.size:
-            self._rescale(*np.hsplit(curvature, 2))
+            self._curvature = curvature
         self._settle()
-        self.trials = self._point + _direction(self._here[:, 1:], self._memory, self._scaled)
+        if len(self.waiting):
+            self.trials = self._point + _direction(self._here[:, 1:], self._memory, self._scaling())
         self._steps += 1
 
-    def _rescale(self, first_row: np.ndarray, diagonal: np.ndarray) -> None:
-        """Centre each term on its mean, which frees it of the intercept, and scale what is left."""
-        total = np.maximum(first_row[:, :1], 1)
-        self._means = first_row / total
-        self._scale = 1 / (1 + _OWN_CURVATURE * (diagonal - self._means * first_row))
-        self._means[:, :1], self._scale[:, :1] = 0, 1 / total
-
-    def _scaled(self, slopes: np.ndarray) -> np.ndarray:
-        """The slopes times an estimate of the inverse Hessian."""
-        if self._means is None:
-            return self._scale * slopes
-        scaled = self._scale * (slopes - self._means * slopes[:, :1])
-        scaled[:, :1] -= _dots(self._means, scaled)
-        return scaled
+    def _scaling(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The product of slopes with an estimate of the inverse Hessian."""
+        if self._curvature is None:
+            return lambda slopes: np.column_stack([self._scale * slopes[:, 0], slopes[:, 1:]])
+        return step_scaling(self._links, *np.hsplit(self._curvature, 2))
 
     def _settle(self) -> None:
         """Record the labels that have reached their minimum, and forget them."""
@@ -168,24 +170,25 @@ class Descent:
             parts = self.waiting, self._point, self._scale, self._here
             self.waiting, self._point, self._scale, self._here = (part[moving] for part in parts)
             self._memory = [[part[moving] for part in remembered] for remembered in self._memory]
-            self._means = None if self._means is None else self._means[moving]
+            self._curvature = None if self._curvature is None else self._curvature[moving]
 
 
 def _direction(gradient: np.ndarray, memory: list, scaled: Callable) -> np.ndarray:
     """The two-loop recursion: downhill, corrected by the curvature seen in recent steps."""
     direction, shares = -gradient, []
     for step, change, bend in reversed(memory):
-        shares.append(_dots(step, direction) / bend)
+        shares.append(dots(step, direction) / bend)
         direction -= shares[-1] * change
     direction = scaled(direction)
     if memory:
         _, change, bend = memory[-1]
-        direction *= bend / _dots(change, scaled(change))
+        direction *= bend / dots(change, scaled(change))
     for step, change, bend in memory:
-        direction += (shares.pop() - _dots(change, direction) / bend) * step
+        direction += (shares.pop() - dots(change, direction) / bend) * step
     return direction
 
 
-def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Row-wise dot products as a column. They avoid BLAS, whose threads would crowd other tasks."""
-    return np.einsum("ij,ij->i", left, right)[:, None]
+def _halved(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in half precision, and each row's unit, which keeps it within that range."""
+    unit = np.abs(rows).max(axis=1, keepdims=True) / 2**15
+    return np.float16(rows / unit), unit

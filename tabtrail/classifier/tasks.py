@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tabtrail.classifier.scaling import linked_terms
 from tabtrail.classifier.solver import Descent, Problem, Vectors
 
 _CLASSIFIER_ROW = pa.schema(
@@ -37,12 +38,13 @@ def fit_share(examples: pa.Table, site: pa.Table) -> pa.Table:
     share, shares, copies = own.pop("share"), own.pop("shares"), examples["rows"].to_numpy()
     vectors = Vectors(*_title_cells(examples, site), examples.num_rows)
     topics = examples["topics"].combine_chunks()
+    links = linked_terms(site["vocabulary"][0].as_py(), site["idf"][0].values.to_numpy())
 
     def fit(labels: list[str]) -> list[dict]:
         positive = _indicators(topics, labels)
         counts = (positive * copies).sum(axis=1)
         block = [Problem(label=label, positive_rows=n, **own) for label, n in zip(labels, counts)]
-        descent = Descent(block)
+        descent = Descent(block, links=links)
         while len(descent.waiting):
             wanted = positive[descent.waiting], descent.trials, descent.wants_curvature
             descent.advance(vectors.log_loss(copies, *wanted))
