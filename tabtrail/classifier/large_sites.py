@@ -47,6 +47,9 @@ _REMEMBERED_STEPS = 20
 # A label's state takes up to 2.5 MB, and Parquet buffers all that one task writes.
 _LABELS_PER_FILE = 8
 
+# Up to this many tasks, the files of the states spread the copying of points well enough.
+_FEW_TASKS = 16
+
 _LABEL = ["domain", "label"]
 _TILE = ["turn", "domain", "block"]
 _VECTORS = "domain string, share bigint, pack binary"
@@ -109,11 +112,14 @@ def _by_tile(rows: DataFrame, files: int) -> DataFrame:
 
 def _step(tiles: DataFrame, states: DataFrame, files: int) -> DataFrame:
     """The states after one more pass over the vectors. A settled label has no ``trial``."""
-    moving = states.where(F.isnotnull("trial"))
-    trials = moving.select(*_LABEL, "block", "shares", "trial", "curvature")
+    moving, trial = states.where("trial IS NOT NULL"), [*_LABEL, "block", "trial", "curvature"]
+    if files <= _FEW_TASKS:
+        trials = moving.selectExpr(*trial, "explode(sequence(0, shares - 1)) AS share")
+    else:
+        trials = copy_per_share(moving.select(*trial, "shares"), _LABEL, files)
     log_losses = (
         tiles.groupBy(_TILE)
-        .cogroup(_by_tile(copy_per_share(trials, _LABEL, files), files).groupBy(_TILE))
+        .cogroup(_by_tile(trials, files).groupBy(_TILE))
         .applyInArrow(tasks.share_log_losses, _LOG_LOSSES)
     )
     return _advanced(states.unionByName(log_losses, allowMissingColumns=True), files)

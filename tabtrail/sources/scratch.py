@@ -99,11 +99,14 @@ def staged_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFr
 def staged_until(
     rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
 ) -> DataFrame:
-    """Repeat a step on stored rows until they are done, and keep only the last result."""
+    """Repeat a step on stored rows until they are done, and keep only the last result.
+
+    Each result lasts for one step only, so no time is spent on making it small.
+    """
     spark, previous = rows.sparkSession, None
     while True:
         path = new_stage_folder(spark)
-        rows.write.parquet(path)
+        rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="none")
         if previous:
             _remove(spark, previous)
         stored, previous = spark.read.schema(rows.schema).parquet(path), path

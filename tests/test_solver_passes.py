@@ -7,6 +7,8 @@ import pyarrow as pa
 import pytest
 
 from tabtrail.classifier import large_sites, solver, tasks
+from tabtrail.schemas import TABLES
+from tests.support.jobs import shuffled_columns
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +62,19 @@ def test_frequent_word_pairs_take_few_steps_with_a_stored_state(busy_site):
         state, steps = large_sites._next_state([state, *log_losses(busy_site, state)]), steps + 1
     assert steps < 60
     assert steepest_slope(busy_site, state) < 1e-6
+
+
+def test_a_step_of_few_tasks_saves_a_shuffle_and_reaches_the_same_point(spark, busy_site):
+    problem = busy_site[1].to_pylist()[0] | {"label": "some", "positive_rows": 1_000}
+    state = large_sites._next_state([problem]) | {"block": 0, "shares": 2}
+    states = spark.createDataFrame([state], f"{TABLES['classifiers']}, {large_sites._PROGRESS}")
+    packs = tasks.vectorize_share(*busy_site)["pack"]
+    vectors = pa.table({"domain": ["a", "a"], "block": [0, 0], "share": [0, 1], "pack": packs})
+    expected = large_sites._next_state([state, *log_losses(busy_site, state)])["trial"]
+
+    for files, shuffles in ((2, 2), (17, 3)):
+        tiles = large_sites._by_tile(spark.createDataFrame(vectors), files)
+        following = large_sites._step(tiles, states, files)
+        assert sum("trial" in moved for moved in shuffled_columns(following)) == shuffles
+        (reached,) = following.collect()
+        assert np.frombuffer(reached.trial) == pytest.approx(np.frombuffer(expected))
