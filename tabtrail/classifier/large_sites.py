@@ -72,11 +72,8 @@ def fit_large_sites(examples: DataFrame, sites: DataFrame) -> DataFrame:
     try:
         # Once the tiles are in the cache, Spark knows their layout and never shuffles them again.
         tiles.count()
-        states = staged_until(
-            _advanced(problems, files),
-            partial(_step, tiles, files=files),
-            lambda states: states.where(F.isnotnull("trial")).isEmpty(),
-        )
+        step = partial(_step, tiles, files=files)
+        states = staged_until(_advanced(problems, files), step, _all_settled)
     finally:
         tiles.unpersist()
     return states.drop(*StructType.fromDDL(_PROGRESS).names)
@@ -125,6 +122,11 @@ def _step(tiles: DataFrame, states: DataFrame, files: int) -> DataFrame:
     return _advanced(states.unionByName(log_losses, allowMissingColumns=True), files)
 
 
+def _all_settled(states: DataFrame) -> bool:
+    """Whether no label moves. ``isEmpty`` would start a task for every file; this stops at one."""
+    return not states.where("shares IS NOT NULL").selectExpr("shares").take(1)
+
+
 def _advanced(rows: DataFrame, files: int) -> DataFrame:
     """Each label's next state from its last one and its log losses, or its first from a problem."""
     state = StructType.fromDDL(f"{TABLES['classifiers']}, {_PROGRESS}")

@@ -1,6 +1,9 @@
 """What Spark plans and runs for a piece of work."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shuffled_columns(rows: DataFrame) -> list[set[str]]:
@@ -14,3 +17,14 @@ def shuffled_columns(rows: DataFrame) -> list[set[str]]:
             moved.append(set(node.schema().fieldNames()))
         nodes.extend(map(node.children().apply, range(node.children().size())))
     return moved
+
+
+def tasks_run(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The number of tasks in the stages that the work starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "")
+    work()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    return sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)

@@ -8,7 +8,7 @@ import pytest
 
 from tabtrail.classifier import large_sites, solver, tasks
 from tabtrail.schemas import TABLES
-from tests.support.jobs import shuffled_columns
+from tests.support.jobs import shuffled_columns, tasks_run
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +78,12 @@ def test_a_step_of_few_tasks_saves_a_shuffle_and_reaches_the_same_point(spark, b
         assert sum("trial" in moved for moved in shuffled_columns(following)) == shuffles
         (reached,) = following.collect()
         assert np.frombuffer(reached.trial) == pytest.approx(np.frombuffer(expected))
+
+
+def test_one_task_reports_that_labels_still_move(spark):
+    def states(moving):
+        return spark.range(0, 12, 1, 12).selectExpr(f"if({moving}, 2L, NULL) AS shares")
+
+    assert tasks_run(spark, lambda: large_sites._all_settled(states("id >= 0"))) == 1
+    assert not large_sites._all_settled(states("id = 11"))
+    assert large_sites._all_settled(states("id < 0"))
