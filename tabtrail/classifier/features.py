@@ -111,13 +111,18 @@ def in_shares(titles: DataFrame, sites: DataFrame, titles_per_share: int) -> Pan
     """Bounded shares of each site's distinct titles, each with a copy of the site's rows.
 
     The titles get their ``share`` and their ``terms``. So they are shuffled once, and their terms
-    never are.
+    never are. Both inputs are read twice, so stage those that are costly to compute.
     """
-    shares = titles.groupBy("domain").agg(F.ceil(F.count("*") / titles_per_share).alias("shares"))
-    dealt = lookup_join(titles, shares, ["domain"], "inner").withColumn(
-        "share", F.pmod(F.xxhash64(*titles.columns), "shares")
+    titles = titles.where(F.isnotnull("domain"))
+    count = F.ceil(F.count("*") / titles_per_share).alias("shares")
+    # Unless it knows how small these are, Spark shuffles the titles and the sites just to join them.
+    shares = stage(titles.groupBy("domain").agg(count))
+    divided = stage(shares.where("shares > 1"))
+    dealt = lookup_join(titles, divided, ["domain"], "left").withColumn(
+        "share", F.pmod(F.xxhash64(*titles.columns), F.coalesce("shares", F.lit(1)))
     )
-    copied = copy_per_share(sites.join(shares, "domain"), ["domain", "label"])
+    whole = sites.join(shares.where("shares = 1"), "domain").withColumn("share", F.lit(0))
+    copied = copy_per_share(sites.join(divided, "domain"), ["domain", "label"]).unionByName(whole)
     task = ["domain", "share"]
     terms = title_terms(null_to_empty(F.col("title"))).alias("terms")
     own = spread(dealt, *task).select(*titles.columns, "share", terms)

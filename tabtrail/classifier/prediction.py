@@ -45,7 +45,7 @@ def holdout_quality(labels: DataFrame) -> DataFrame:
     """
     is_held_out = F.coalesce(F.md5("url").rlike(_HELD_OUT), F.lit(False))
     rows = features.training_rows(labels)
-    classifiers = train(rows.where(~is_held_out))
+    classifiers = stage(train(rows.where(~is_held_out)))
     held_out = rows.where(is_held_out).withColumnRenamed("topics", "given")
     tests = held_out.groupBy("domain", "title", "given").count()
     outcomes = stage(with_predicted_topics(tests, classifiers).drop("title"))

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from tabtrail.classifier import features, large_sites, prediction, solver, training
 from tabtrail.plain_sql import plain_sql
+from tabtrail.schemas import TABLES
+from tabtrail.sources.scratch import stage
 from tabtrail.sources.warehouse import Sandbox, read_table
 from tests.support.compare import assert_same_rows, run_sql, table_rows
+from tests.support.jobs import shuffled_columns
 from tests.support.plain_classifier import plain_classifiers
 
 
@@ -258,3 +261,23 @@ def test_top_terms_are_the_heaviest_weights(spark, data_dir, exact):
         weights = exact[domain].fits[label][0]
         assert weight == pytest.approx(weights[exact[domain].index[term]], abs=1e-5)
         assert weight == pytest.approx(np.sort(weights)[-place], abs=1e-5)
+
+
+def test_pages_are_shuffled_once_to_meet_their_classifiers(spark, configure):
+    parts = [
+        {"vocabulary": ["chess"], "idf": [1.0]},
+        {"label": "Chess", "intercept": -1.0, "weights": [2.0]},
+    ]
+    fits = [part | {"domain": domain} for domain in ("small", "large", "idle") for part in parts]
+    classifiers = stage(spark.createDataFrame(fits, TABLES["classifiers"]))
+    pages = spark.range(3_000).selectExpr(
+        "elt(int(least(id div 2, 3)) + 1, 'small', 'untrained', NULL, 'large') AS domain",
+        "if(id % 2 = 0, 'chess ', 'garden ') || sha2(string(id), 256) AS title",
+    )
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    labelled = prediction.with_predicted_topics(stage(pages), classifiers, pages_per_share=500)
+    assert sum("title" in moved for moved in shuffled_columns(labelled)) == 1
+    assert_same_rows(
+        labelled.groupBy("domain", "topics").count(),
+        [(site, own, n) for site, n in (("small", 1), ("large", 1_497)) for own in ([], ["Chess"])],
+    )
