@@ -73,8 +73,9 @@ def with_routes(pending: DataFrame, sites: DataFrame, options: TopicOptions) ->
         "domain", budget_left(options).alias("left"), site_limit(options).alias("granted_limit")
     )
     affordable = F.col("batch_no") * options.labelling_batch_size < F.col("left")
+    # Spark would size unstaged budgets by the labels behind them, and shuffle all pages again.
     return (
-        lookup_join(_oldest_first(pending, options), budgets, ["domain"], "inner")
+        lookup_join(_oldest_first(pending, options), stage(budgets), ["domain"], "inner")
         .withColumn("route", F.when(affordable, "llm").otherwise("model"))
         .drop("left")
     )

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from tabtrail.sources.scratch import stage
 from tabtrail.sources.warehouse import Sandbox, Warehouse
 from tabtrail.streaming.labelling import UrlLabels
 from tabtrail.topics import retry_queue
@@ -13,6 +14,7 @@ from tabtrail.topics.site_spend import SPEND_TABLE, spend_records, with_spend
 from tabtrail.topics.sites import TopicOptions
 from tests.support.awkward_tables import write_table
 from tests.support.compare import assert_same_rows
+from tests.support.jobs import shuffled_columns
 
 IN_FOURS = TopicOptions(labelling_batch_size=4)
 
@@ -188,3 +190,15 @@ def test_a_spent_budget_is_not_counted_again_until_it_is_raised(spark, tmp_path)
     warehouse.rewrite({"url_topics": labels.limit(1)})
     assert warehouse.bucket_count("url_topics") == 2
     assert not spend_records(warehouse).exists(SPEND_TABLE)
+
+
+def test_pages_are_shuffled_once_to_get_their_batches_and_routes(spark, warehouse, configure):
+    pages = spark.range(6_000).selectExpr(
+        "id", "'a' AS domain", "sha2(string(id), 256) AS url", "'Chess' AS title"
+    )
+    warehouse.replace("url_topics", pages.where("id < 3000"))
+    sites = stage(limits(spark, a=3_005))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    routed = retry_queue.routed_pages(warehouse, pages, sites, IN_FOURS)
+    assert sum("title" in moved for moved in shuffled_columns(routed)) == 1
+    assert_same_rows(routed.groupBy("route").count(), [("llm", 8), ("model", 2_992)])
