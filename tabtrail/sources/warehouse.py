@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -233,6 +234,14 @@ class Sandbox(Warehouse):
         """Only the rows that jobs wrote to a declared table inside this sandbox."""
         return self._written.read_or_empty(name)
 
+    def written_since(self, name: str, earlier: DataFrame) -> DataFrame:
+        """The rows appended since :meth:`written` gave ``earlier``. Only their files are read."""
+        before, now = (set(rows.inputFiles()) for rows in (earlier, self.written(name)))
+        if not before <= now:
+            raise ValueError(f"{name} has been replaced in the meantime")
+        added = sorted(map(unquote, now - before))
+        return self._scan(name, *added) if added else empty_table(self.spark, TABLES[name])
+
     def _is_stored(self, name: str) -> bool:
         return super()._is_stored(name) or self._original.exists(name)
 

@@ -13,6 +13,7 @@ from tabtrail.sources.keyed_table import KeyedTable
 from tabtrail.sources.scratch import shared_folder, stage, temporary_stages
 from tabtrail.sources.warehouse import Sandbox, Warehouse, read_table
 from tests.support.compare import assert_same_rows
+from tests.support.jobs import shuffled_columns
 
 
 def test_staged_rows_go_to_the_configured_shared_folder(spark):
@@ -160,3 +161,21 @@ def test_planted_faults_are_counted_and_an_empty_table_passes(spark):
             ("empty", "not_null", 0),
         ],
     )
+
+
+@pytest.mark.parametrize("buckets", [0, 2])
+def test_appended_rows_are_found_without_comparing_any(spark, tmp_path, buckets):
+    warehouse = Sandbox(spark, tmp_path)
+    rows = spark.range(3).selectExpr("string(id) AS domain", "id AS classified_urls")
+    warehouse.bucket_by_site("site_spend", buckets)
+    for _ in range(2):
+        earlier = warehouse.written("site_spend")
+        assert warehouse.written_since("site_spend", earlier).isEmpty()
+        warehouse.append("site_spend", rows)
+        appended = warehouse.written_since("site_spend", earlier)
+        assert shuffled_columns(appended) == []
+        assert_same_rows(appended, rows.collect())
+
+    warehouse.replace("site_spend", rows)
+    with pytest.raises(ValueError, match="replaced"):
+        warehouse.written_since("site_spend", earlier)
