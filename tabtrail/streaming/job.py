@@ -35,6 +35,9 @@ class StreamJob(ABC):
 
     source_table: str
 
+    # Spark reads every column of a micro-batch each time it is used, whichever of them are needed.
+    source_columns: Sequence[str] = ("*",)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -72,7 +75,8 @@ class StreamJob(ABC):
             arrivals = reader.schema(TABLES[self.source_table]).parquet(inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            arrivals.writeStream.foreachBatch(self.update)
+            arrivals.select(*self.source_columns)
+            .writeStream.foreachBatch(self.update)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()

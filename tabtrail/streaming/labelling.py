@@ -31,6 +31,7 @@ class UrlLabels(StreamJob):
     """
 
     source_table = "raw_history"
+    source_columns = ("id", "domain", "url", "title")
 
     def __init__(
         self,
