@@ -27,9 +27,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     )
 
 
-def lookup_condition(key: str, lookup_key: str) -> str:
-    """The SQL condition that shapes a join on one column like a :func:`lookup_join`."""
-    return f"{key} = {lookup_key} AND hash({key}) = hash({lookup_key})"
+def lookup_condition(key: str, lookup_key: str, digest: str = "hash") -> str:
+    """The SQL condition that shapes a join on one column like a :func:`lookup_join`.
+
+    Two such joins in a row on one key would share their partitioning, unless ``digest`` differs.
+    """
+    return f"{key} = {lookup_key} AND {digest}({key}) = {digest}({lookup_key})"
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -49,21 +49,17 @@ def summary_statement(fact: str, labels: str, timelines: Sequence[str] = ()) ->
     """SQL for the visits, distinct URLs and sessions of each site, topic and part of the day.
 
     A visit counts under every distinct label that any site gave its URL, or else under a null
-    topic. Visits are counted per page and session first, which thins out popular pages.
+    topic. The visits of a popular page are split over tasks in the join.
     """
     session = ", ".join([*timelines, "session_id"])
     return f"""
-        WITH pages AS (
-            SELECT domain, time_of_day, url, {session}, count(*) AS visits
-            FROM {fact}
-            GROUP BY ALL
-        ), page_topics AS (
+        WITH page_topics AS (
             SELECT DISTINCT url AS page, topic
             FROM (SELECT url, explode(topics) AS topic FROM {labels})
             WHERE topic IS NOT NULL
         )
-        SELECT domain, topic, time_of_day, sum(visits) AS visits, count(DISTINCT url) AS urls,
+        SELECT domain, topic, time_of_day, count(*) AS visits, count(DISTINCT url) AS urls,
                count(DISTINCT {session}) AS sessions
-        FROM pages LEFT JOIN page_topics ON {lookup_condition("url", "page")}
+        FROM {fact} LEFT JOIN page_topics ON {lookup_condition("url", "page", "xxhash64")}
         GROUP BY ALL
     """

@@ -15,6 +15,7 @@ from tabtrail.plans.staging import SESSIONS_TABLE
 from tabtrail.schemas import TABLES
 from tabtrail.sources.warehouse import TOPIC_TABLES, Warehouse
 from tests.support.compare import assert_same_rows
+from tests.support.jobs import shuffled_columns
 
 # The last column has the name of one that the staging tables add.
 VISITS = (
@@ -120,3 +121,11 @@ def test_a_hot_url_is_split_in_both_joins_of_the_views(spark, names, configure):
     rows.collect()
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"SortMergeJoin\(skew=true\) \[url", plan)) == 2
+
+
+def test_counting_visits_shuffles_them_only_for_the_joins(spark, names, configure):
+    summary = publish_dashboard(spark, *names)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    visits = spark.table(summary).select("domain", "topic", "visits")
+    assert sum({"domain", "url"} <= moved for moved in shuffled_columns(visits)) == 3
+    assert_same_rows(visits, [("a", None, 2), (None, None, 1)])
