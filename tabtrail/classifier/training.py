@@ -15,7 +15,7 @@ from tabtrail.classifier import features
 from tabtrail.classifier.large_sites import fit_large_sites
 from tabtrail.classifier.tasks import fit_share
 from tabtrail.operators.joins import lookup_join
-from tabtrail.operators.layout import deal, ship_code_with_tasks, spread, turn_number
+from tabtrail.operators.layout import deal, ship_code_with_tasks, spread, task_slots, turn_number
 from tabtrail.operators.top_rows import top_rows
 from tabtrail.schemas import TABLES
 from tabtrail.sources.scratch import stage
@@ -27,12 +27,15 @@ CLASSIFIERS_TABLE = "classifiers"
 # usual labelling budget. Larger sites are trained across the cluster.
 TASK_BYTES = 16_000_000
 
-# So that the job doesn't wait for them, the labels of the 64 largest sites are dealt out to one
-# task per this many bytes, and to eight tasks at most. All other sites' rows are shuffled only once.
+# So that the job doesn't wait for them, the labels of the 64 largest sites are dealt out to up to
+# eight tasks, at most one per this many bytes. All other sites' rows are shuffled only once.
 _SHARE_BYTES = 100_000
 _MOST_SHARES = 8
 _DIVIDED_SITES = 64
 
+# Each share costs a copy of its site's rows, and this many shares per core balance the job.
+_SHARES_PER_SLOT = 3
+
 
 def train(
     training: DataFrame, max_terms: int = features.MAX_TERMS, task_bytes: int = TASK_BYTES
@@ -130,13 +133,19 @@ def _with_vocabulary(sizes: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _fit_small_sites(examples: DataFrame, sites: DataFrame, largest: dict[str, int]) -> DataFrame:
-    """Fit all sites of a checked size side by side, each share of a site's labels in one task."""
-    divided = {
-        domain: min(math.ceil(size / _SHARE_BYTES), _MOST_SHARES)
+def _share_counts(largest: dict[str, int], slots: int) -> dict[str, int]:
+    """The number of shares of each site that would otherwise keep the other tasks waiting."""
+    share_bytes = max(_SHARE_BYTES, sum(largest.values()) / (_SHARES_PER_SLOT * slots))
+    return {
+        domain: min(math.ceil(size / share_bytes), _MOST_SHARES)
         for domain, size in largest.items()
-        if size > _SHARE_BYTES
+        if size > share_bytes
     }
+
+
+def _fit_small_sites(examples: DataFrame, sites: DataFrame, largest: dict[str, int]) -> DataFrame:
+    """Fit all sites of a checked size side by side, each share of a site's labels in one task."""
+    divided = _share_counts(largest, task_slots(examples))
     listed = F.from_json(F.lit(json.dumps(divided)), "map<string, int>")
     shares = F.coalesce(F.try_element_at(listed, "domain"), F.lit(1))
     share = F.explode(F.sequence(F.lit(0), shares - 1))

@@ -281,3 +281,10 @@ def test_pages_are_shuffled_once_to_meet_their_classifiers(spark, configure):
         labelled.groupBy("domain", "topics").count(),
         [(site, own, n) for site, n in (("small", 1), ("large", 1_497)) for own in ([], ["Chess"])],
     )
+
+
+def test_sites_are_copied_only_while_that_keeps_cores_busy():
+    alike = {f"site {number}": 1_000_000 for number in range(63)}
+    assert training._share_counts(alike, slots=8) == {}
+    assert training._share_counts(alike | {"large": 15_000_000}, slots=8) == {"large": 5}
+    assert training._share_counts(alike, slots=500) == dict.fromkeys(alike, 8)
