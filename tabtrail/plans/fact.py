@@ -105,6 +105,8 @@ def with_all_labels(fact: DataFrame, labels: DataFrame) -> DataFrame:
 
     Both lists are distinct and sorted, and null for a URL without label rows. A source is ``llm``,
     ``model`` for the classifier, or ``stored`` for a row that doesn't say where it came from.
+
+    The fact's URL parts are derived after the join, so that their text isn't shuffled for it.
     """
     recorded = F.col("label_source")
     source = F.when(recorded == "model", "model").when(recorded.isNotNull(), "llm")
@@ -116,7 +118,7 @@ def with_all_labels(fact: DataFrame, labels: DataFrame) -> DataFrame:
             F.sort_array(F.collect_set("label")).alias("topics"),
         )
     )
-    labelled = lookup_join(fact, per_url, ["url"], "left")
+    labelled = with_url_parts(lookup_join(fact, per_url, ["url"], "left"))
     return labelled.select(*fact.columns, "label_sources", "topics")
 
 

@@ -6,11 +6,13 @@ import pytest
 
 from tabtrail.plain_sql import plain_sql
 from tabtrail.plans import refresh
+from tabtrail.plans.fact import fact_model, with_all_labels
 from tabtrail.plans.quality import REPORT_TABLE
 from tabtrail.sources.warehouse import Sandbox, Warehouse
 from tabtrail.topics.keyword_model import KEYWORD_MODEL
 from tabtrail.topics.language_model import RecordedModel
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, table_rows
+from tests.support.jobs import shuffled_columns
 
 
 def run_refresh(warehouse):
@@ -72,3 +74,14 @@ def test_sites_without_a_model_are_refused_before_anything_is_loaded(spark, awkw
     with pytest.raises(ValueError, match="needs a model"):
         refresh.refresh_warehouse(warehouse, exports, settings)
     assert warehouse.written("raw_history").isEmpty()
+
+
+def test_url_parts_are_not_shuffled_to_meet_the_labels(spark, awkward_dir, configure):
+    warehouse = Warehouse(spark, awkward_dir)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    fact = fact_model(warehouse.read("raw_history"), ["account_id"])
+    labelled = with_all_labels(fact, warehouse.read("url_topics"))
+    moved = set().union(*shuffled_columns(labelled))
+    assert "url" in moved
+    assert not [name for name in moved if name.startswith(("path_level", "domain_depth"))]
+    assert_same_rows(labelled.drop("label_sources", "topics"), fact.collect())
