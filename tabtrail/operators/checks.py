@@ -80,14 +80,20 @@ def _value_counts(
     return groups.agg(F.count("*").alias("n_records"), *details)
 
 
+def _counted_together(cells: DataFrame, known: DataFrame) -> DataFrame:
+    """Each value's ``count`` of cells and whether it is ``known``, with one shuffle of both."""
+    both = cells.unionByName(known, allowMissingColumns=True)
+    count = F.count_if(F.isnull("known")).alias("count")
+    return both.groupBy("value").agg(count, F.max("known").alias("known"))
+
+
 def _check_column(checks: ColumnChecks, tables: Mapping[str, DataFrame]) -> DataFrame:
     """All of a column's checks from a single count of its values."""
     scope = F.col(checks.per) if checks.per else F.lit(None)
-    values = (
-        tables[checks.table]
-        .groupBy(scope.cast("string").alias("scope"), F.col(checks.column).alias("value"))
-        .count()
+    cells = tables[checks.table].select(
+        scope.cast("string").alias("scope"), F.col(checks.column).alias("value")
     )
+    values = cells.groupBy("scope", "value").count()
     failures = {}
     if checks.unique:
         failures["unique"] = F.expr("count_if(value IS NOT NULL AND count > 1)")
@@ -96,7 +102,10 @@ def _check_column(checks: ColumnChecks, tables: Mapping[str, DataFrame]) -> Data
     if checks.parent:
         table, column = checks.parent
         known = tables[table].select(F.col(column).alias("value"), F.lit(True).alias("known"))
-        values = lookup_join(values, known.distinct(), ["value"], "left")
+        if checks.per or cells.schema["value"].dataType != known.schema["value"].dataType:
+            values = lookup_join(values, known.distinct(), ["value"], "left")
+        else:
+            values = _counted_together(cells, known)
         failures["relationships"] = F.expr(
             "sum(count) FILTER (WHERE value IS NOT NULL AND known IS NULL)"
         )

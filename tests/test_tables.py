@@ -179,3 +179,14 @@ def test_appended_rows_are_found_without_comparing_any(spark, tmp_path, buckets)
     warehouse.replace("site_spend", rows)
     with pytest.raises(ValueError, match="replaced"):
         warehouse.written_since("site_spend", earlier)
+
+
+def test_a_column_and_its_parent_are_checked_in_one_shuffle(spark):
+    keys = {"child": (1, 2, 2, None, None, 9, 9, 9), "parent": (1, 1, 2, 3, 3, None)}
+    tables = {name: spark.createDataFrame(list(zip(own)), "key int") for name, own in keys.items()}
+    report = run_checks([ColumnChecks("child", "key", parent=("parent", "key"))], tables)
+    assert sum("value" in moved for moved in shuffled_columns(report)) == 1
+    assert_same_rows(
+        report.select("check_name", "failures"),
+        [("unique", 2), ("not_null", 2), ("relationships", 3)],
+    )
