@@ -115,7 +115,7 @@ def in_shares(titles: DataFrame, sites: DataFrame, titles_per_share: int) -> Pan
     """
     titles = titles.where(F.isnotnull("domain"))
     count = F.ceil(F.count("*") / titles_per_share).alias("shares")
-    # Unless it knows how small these are, Spark shuffles the titles and the sites just to join them.
+    # Unless it knows how small these are, Spark shuffles titles and sites just to join them.
     shares = stage(titles.groupBy("domain").agg(count))
     divided = stage(shares.where("shares > 1"))
     dealt = lookup_join(titles, divided, ["domain"], "left").withColumn(
